@@ -1,0 +1,235 @@
+"""Fitted models of revenue, theater counts and lookups.
+
+The predictive ones learn from what lies before a cut-off date and are applied to what follows,
+so their results can be checked on data that they have not seen.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reeltally import states
+from reeltally.functions.measures import total
+from reeltally.functions.text import normalized_title
+from reeltally.operators.keyed import join_skewed
+from reeltally.session import materialize
+
+OPENING_DAYS = 7
+RUN_DAYS = 56
+
+# With fewer examples than this a model is not fitted, and a plain rule stands in for it.
+_MIN_EXAMPLES = 30
+
+
+def revenue_decay(revenue: DataFrame, min_points: int = 7) -> DataFrame:
+    """The least-squares line through each title's log daily revenue in its first eight weeks."""
+    return (
+        _first_weeks(revenue)
+        .where("revenue > 0")
+        .withColumn("level", F.log("revenue"))
+        .groupBy("title")
+        .agg(
+            F.count("*").alias("point_count"),
+            F.regr_slope("level", "age").alias("slope"),
+            F.regr_intercept("level", "age").alias("intercept"),
+        )
+        .where(F.col("point_count") >= min_points)
+        .withColumn("weekly_retention", F.exp(F.col("slope") * 7))
+    )
+
+
+def predict_run_revenue(revenue: DataFrame, cut_off: date, last_opening: date) -> DataFrame:
+    """Predict eight-week revenue from the opening week, for titles that opened after the cut-off.
+
+    The model is linear in the logarithm of the later weeks' revenue, relative to a typical opening
+    day. Using the median day keeps one mistyped amount from being extrapolated.
+    """
+    opening = f"FILTER (WHERE age < {OPENING_DAYS} AND revenue > 0)"
+    titles = (
+        _first_weeks(revenue)
+        .groupBy("title")
+        .agg(
+            F.min("revenue_date").alias("first_date"),
+            total("revenue", F.col("age") < OPENING_DAYS).alias("opening_revenue"),
+            F.sum("revenue").alias("actual_revenue"),
+            F.expr(f"median(ln(revenue)) {opening} AS level"),
+            F.expr(f"avg(ln(revenue)) {opening} AS mean_level"),
+            F.expr(f"max(theaters) {opening} AS theaters"),
+            F.expr(f"max(age) FILTER (WHERE age < {OPENING_DAYS}) AS last_age"),
+            F.expr(f"count(*) {opening} AS days"),
+        )
+        .where("opening_revenue > 0 AND actual_revenue > 0")
+    )
+    titles = materialize(titles, "openings").selectExpr(
+        "*",
+        f"least(double(opening_revenue), 2 * {OPENING_DAYS} * exp(level)) AS steady_revenue",
+        f"if(last_age >= {OPENING_DAYS - 2}, 1D, 0D) AS playing",
+        "ln(greatest(theaters, 1)) AS reach",
+        "mean_level - reach AS draw",
+    )
+    later = "greatest(double(actual_revenue) - double(opening_revenue), 0)"
+    growth = _fit_line(
+        titles.where(F.col("first_date") < cut_off),
+        target=f"ln(1 + {later} / steady_revenue)",
+        features=[
+            f"playing * {term}"
+            for term in ("1", "last_age", "days", "reach", "reach * reach", "draw", "draw * draw", "draw * reach")
+        ],
+        fallback=F.expr("playing * ln(2)"),
+    )
+    predicted = F.col("opening_revenue").cast("double") + F.col("steady_revenue") * F.expm1(
+        _clamped(growth, 0, 10)
+    )
+    return titles.where(F.col("first_date").between(cut_off, last_opening)).select(
+        "title", "first_date", "opening_revenue", "actual_revenue", predicted.alias("predicted_revenue")
+    )
+
+
+def impute_theaters(revenue: DataFrame, cut_off: date) -> DataFrame:
+    """Estimate empty theater counts, and for a check also the known ones from the cut-off on.
+
+    The estimate weighs the title's nearest known days before and after, which the model learns to
+    trust less across a change of programme. Without either it rests on the revenue. Nothing from
+    the row's own day but revenue is used.
+    """
+    day = ["title", "revenue_date"]
+    days = revenue.groupBy(day).agg(
+        F.expr("avg(ln(theaters)) FILTER (WHERE theaters > 0) AS reach"),
+        F.expr("avg(log1p(abs(double(revenue)))) AS level"),
+        F.count("*").alias("row_count"),
+    )
+    known = F.when(F.isnotnull("reach"), F.struct("revenue_date", "reach", "level"))
+    history = Window.partitionBy("title").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumns(
+        {
+            "earlier": F.last(known, ignorenulls=True).over(history.orderBy("revenue_date")),
+            "later": F.last(known, ignorenulls=True).over(history.orderBy(F.desc("revenue_date"))),
+        }
+    )
+
+    # Cinemas change their programme on Fridays, so a day of the same week is the nearer one.
+    def distance(side: str) -> str:
+        new_week = f"next_day({side}.revenue_date, 'Fri') != next_day(revenue_date, 'Fri')"
+        return f"abs(datediff({side}.revenue_date, revenue_date)) + if({new_week}, 7, 0)"
+
+    days = days.selectExpr(
+        "*", f"if(later IS NULL OR {distance('earlier')} <= {distance('later')}, earlier, later) AS near"
+    ).selectExpr(
+        *day,
+        "reach",
+        "level",
+        "row_count",
+        "coalesce(near.reach, 0) AS near_reach",
+        "if(near IS NULL, 1D, 0D) AS alone",
+        f"if({distance('near')} > 7, 1D, 0D) AS apart",
+        "coalesce(level - near.level, 0) AS rise",
+        "coalesce(sign(datediff(revenue_date, near.revenue_date)), 0) AS direction",
+    )
+    days = materialize(days, "title-days")
+    correction = _fit_line(
+        days.where(F.isnotnull("reach") & (F.col("revenue_date") < cut_off)),
+        target="reach - near_reach",
+        features=["alone", "alone * level", "apart * rise", "apart * direction"],
+        fallback=F.lit(0.0),
+    )
+    estimate = F.round(F.exp(_clamped(F.col("near_reach") + correction, 0, 40))).cast("bigint")
+
+    checked = (F.col("theaters") > 0) & (F.col("revenue_date") >= cut_off)
+    return join_skewed(
+        revenue.where(F.isnull("theaters") | checked),
+        days.select(*day, estimate.alias("estimated_theaters")),
+        day,
+        spread_by=["id"],
+        counts=days,
+    ).selectExpr(
+        "id", "if(theaters IS NULL, 'missing', 'check') AS row_kind", "theaters", "estimated_theaters"
+    )
+
+
+def predict_lookup_success(control: DataFrame, revenue: DataFrame, cut_off: date) -> DataFrame:
+    """The chance of being found, for waiting movies and as a check for recently settled ones.
+
+    A logistic regression reads the words of the title, which give away re-releases and events,
+    and the size of the release. It sees none of the lookup columns.
+    """
+    releases = revenue.groupBy(F.col("title").alias("source_title")).agg(
+        F.expr("log1p(greatest(sum(double(revenue)), 0)) AS takings"),
+        F.expr("log1p(greatest(max(theaters), 0)) AS reach"),
+        F.expr("log1p(count(*)) AS records"),
+    )
+    labels = {states.SUCCEEDED: True, states.NOT_FOUND: False}
+    movies = control.where(F.col("status").isin(*labels, *states.WAITING_STATUSES))
+    measures = releases.columns[1:]
+    examples = (
+        join_skewed(movies, releases, ["source_title"], spread_by=["source_movie_id"])
+        .fillna(0, measures)
+        .select(
+            "source_movie_id",
+            F.when(F.col("status").isin(*labels), F.col("status") == states.SUCCEEDED).alias("was_found"),
+            (F.col("first_revenue_date") < cut_off).alias("is_old"),
+            F.split(normalized_title("source_title"), " ").alias("words"),
+            *measures,
+        )
+    )
+    examples = materialize(examples, "lookup-examples")
+    is_training = F.expr("was_found IS NOT NULL AND is_old")
+    training = examples.where(is_training).withColumn("label", F.col("was_found").cast("double"))
+    return _score(training, examples.where(~is_training), measures).selectExpr(
+        "source_movie_id",
+        "if(was_found IS NULL, 'waiting', 'check') AS row_kind",
+        "was_found",
+        "match_probability",
+    )
+
+
+def _first_weeks(revenue: DataFrame) -> DataFrame:
+    """Each title's daily revenue and widest release in its first eight weeks, by ``age``."""
+    opening = F.min("revenue_date").over(Window.partitionBy("title"))
+    return (
+        revenue.groupBy("title", "revenue_date")
+        .agg(F.sum("revenue").alias("revenue"), F.max("theaters").alias("theaters"))
+        .withColumn("age", F.datediff("revenue_date", opening))
+        .where(F.col("age") < RUN_DAYS)
+    )
+
+
+def _fit_line(training: DataFrame, target: str, features: Sequence[str], fallback: Column) -> Column:
+    """Fit ridge regression on SQL expressions, and return its prediction as an expression."""
+    names = [f"feature_{i}" for i in range(len(features))]
+    examples = training.selectExpr(target, *features).toDF("label", *names)
+    count, spread, mean = examples.selectExpr("count(*)", "stddev(label)", "avg(label)").first()
+    if count < _MIN_EXAMPLES:
+        return fallback
+    if spread < 1e-6:
+        return F.lit(mean)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(regParam=1e-4).fit(vectors)
+    terms = (F.expr(x) * float(weight) for x, weight in zip(features, model.coefficients, strict=True))
+    return sum(terms, F.lit(model.intercept))
+
+
+def _score(training: DataFrame, unseen: DataFrame, measures: Sequence[str]) -> DataFrame:
+    count, found = training.agg(F.count("*"), F.count_if("was_found")).first()
+    if count < _MIN_EXAMPLES or found in (0, count):
+        return unseen.withColumn("match_probability", F.lit((found + 1) / (count + 2)))
+
+    # The vocabulary has a fixed size, which bounds the model whatever the number of titles.
+    words = CountVectorizer(inputCol="words", outputCol="word_flags", vocabSize=2048, minDF=3, binary=True)
+    vocabulary = words.fit(training)
+    inputs = [*measures, "word_flags"] if vocabulary.vocabulary else list(measures)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    model = LogisticRegression(regParam=0.01, elasticNetParam=0.8, maxIter=25, tol=1e-4).fit(
+        assembler.transform(vocabulary.transform(training))
+    )
+    scored = model.transform(assembler.transform(vocabulary.transform(unseen)))
+    return scored.withColumn("match_probability", vector_to_array("probability")[1])
+
+
+def _clamped(value: Column, least: float, most: float) -> Column:
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
