@@ -5,6 +5,23 @@ from pyspark.sql import functions as F
 
 from reeltally import states
 from reeltally.functions.conditions import charged_requests, is_match, is_unfinished
+from reeltally.sources.tables import Table
+
+
+def declared_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """One row that counts how often a table breaks its declaration.
+
+    Parquet enforces neither required columns nor keys, so a table that another system wrote
+    should be checked before the jobs rely on it.
+    """
+    gaps = [f"{column.name} IS NULL" for column in table.schema if not column.nullable]
+    distinct_keys = F.count_distinct(F.struct(*table.key)) if table.key else F.count("*")
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.expr(" OR ".join(gaps) or "false")).alias("incomplete_rows"),
+        (F.count("*") - distinct_keys).alias("surplus_keys"),
+    )
 
 
 def queue_drift(control: DataFrame, log: DataFrame) -> DataFrame:
@@ -70,7 +87,9 @@ def ledger_audit(ledger: DataFrame, log: DataFrame, control: DataFrame) -> DataF
     )
 
 
-def run_history(runs: DataFrame, ledger: DataFrame, log: DataFrame, revenue: DataFrame) -> DataFrame:
+def run_history(
+    runs: DataFrame, ledger: DataFrame, log: DataFrame, revenue: DataFrame
+) -> DataFrame:
     """What each run did: its duration, the revenue rows it wrote last, batches and matches."""
     written = revenue.groupBy("run_id").agg(F.count("*").alias("revenue_rows"))
     claimed = ledger.groupBy("run_id").agg(

@@ -50,16 +50,13 @@ def doubtful_matches(control: DataFrame, log: DataFrame, revenue: DataFrame) ->
     doubtful = control.where(F.col("status") == states.NEEDS_REVIEW).selectExpr(
         "source_movie_id", "source_title", "last_attempt_id AS attempt_id"
     )
-    returned = {"title": "Title", "year": "Year", "type": "Type", "imdb_id": "imdbID"}
+    keys = {"title": "Title", "year": "Year", "type": "Type", "imdb_id": "imdbID"}
+    said = [scalar_text("document", key).alias(f"returned_{name}") for name, key in keys.items()]
     answers = (
         log.select("attempt_id", "requested_year", "payload")
-        .join(doubtful, "attempt_id", "left_semi")
+        .join(doubtful.select("attempt_id").distinct(), "attempt_id", "left_semi")
         .withColumn("document", json_object("payload"))
-        .select(
-            "attempt_id",
-            "requested_year",
-            *(scalar_text("document", key).alias(f"returned_{name}") for name, key in returned.items()),
-        )
+        .select("attempt_id", "requested_year", *said)
     )
     return (
         doubtful.join(answers, "attempt_id", "left")
@@ -111,4 +108,5 @@ def _takings(revenue: DataFrame) -> DataFrame:
 
 
 def _first_matches(log: DataFrame) -> DataFrame:
-    return matches(log).groupBy("source_movie_id").agg(F.to_date(F.min("loaded_at")).alias("load_day"))
+    first_day = F.to_date(F.min("loaded_at")).alias("load_day")
+    return matches(log).groupBy("source_movie_id").agg(first_day)

@@ -30,7 +30,8 @@ def movie_page(cleaned: DataFrame, movies: DataFrame, movie_key: int | None) ->
     """One movie's revenue records, each with its metadata. The key is pushed down to the scans."""
     key = F.lit(movie_key).cast("bigint")
     records = cleaned.where(F.col("source_movie_id") == key)
-    label = marts.movie_labels(marts.source_titles(records), movies.where(F.col("movie_key") == key))
+    metadata = movies.where(F.col("movie_key") == key)
+    label = marts.movie_labels(marts.source_titles(records), metadata)
     # The label is one row, so it goes to the records instead of them to one task.
     return (
         records.withColumn("label", label.select(F.struct("*")).scalar())
@@ -114,13 +115,13 @@ def lifetime_summary(cleaned: DataFrame, titles: DataFrame, movies: DataFrame) -
 
 def attribute_history(log: DataFrame) -> DataFrame:
     """How each movie's id, title, genres, rating and votes changed over its dated successes."""
-    observed = marts.movie_metadata(marts.matches(log).where(F.isnotnull("requested_at")))
-    return change_history(
-        observed.select("source_movie_id", *marts.RECENCY, *_TRACKED_ATTRIBUTES),
-        ["source_movie_id"],
-        marts.RECENCY,
-        _TRACKED_ATTRIBUTES,
-    )
+    key = ["source_movie_id"]
+
+    def read_payloads(successes: DataFrame) -> DataFrame:
+        return marts.movie_metadata(successes).select(*key, *marts.RECENCY, *_TRACKED_ATTRIBUTES)
+
+    dated = marts.matches(log).where(F.isnotnull("requested_at"))
+    return change_history(dated, key, marts.RECENCY, _TRACKED_ATTRIBUTES, derive=read_payloads)
 
 
 def _keyed(cleaned: DataFrame) -> DataFrame:

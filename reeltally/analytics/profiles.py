@@ -28,7 +28,7 @@ def revenue_spikes(revenue: DataFrame, factor: int = 10, reach_days: int = 3) ->
             *day,
             "level",
             (F.count("*").over(before) + F.count("*").over(after)).alias("neighbor_days"),
-            F.greatest(F.max("level").over(before), F.max("level").over(after)).alias("neighbor_peak"),
+            F.greatest(*map(F.max("level").over, (before, after))).alias("neighbor_peak"),
         )
         .where((F.col("neighbor_days") >= 2) & (F.col("level") > ceiling))
     )
@@ -81,13 +81,14 @@ def payload_fields(log: DataFrame) -> DataFrame:
     # The outer explode keeps a row for an empty object, which counts towards the shares.
     entries = (
         log.select("loaded_at", members.alias("members"))
-        .select("loaded_at", F.isnotnull("members").alias("is_object"), F.posexplode_outer("members"))
+        .selectExpr("loaded_at", "members IS NOT NULL AS is_object", "posexplode_outer(members)")
         .withColumn("json_type", json_type("value"))
     )
+    not_available = F.col("value").try_cast("string") == NOT_AVAILABLE
     profile = checkpoint(
         entries.groupBy(F.col("key").alias("field_name"), "json_type").agg(
             F.count("*").alias("attempt_count"),
-            F.count_if(F.col("value").try_cast("string") == NOT_AVAILABLE).alias("not_available_count"),
+            F.count_if(not_available).alias("not_available_count"),
             F.expr("count_if(is_object AND coalesce(pos, 0) = 0) AS objects_begun"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),

@@ -7,13 +7,13 @@ Theaters, ratings and votes are never summed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import ratio
 from reeltally.functions.periods import GRAINS, each_period, period_start
 from reeltally.functions.text import trimmed
-from reeltally.operators.keyed import stack
+from reeltally.operators.keyed import join_skewed, stack
 from reeltally.operators.marts import UNKNOWN, movie_labels, shown_title, source_titles
 from reeltally.operators.ordered import running_totals, top_per_group
 from reeltally.session import materialize
@@ -181,17 +181,15 @@ def weekly_chart(cleaned: DataFrame, titles: DataFrame, movies: DataFrame) -> Da
     )
     weekly = materialize(weekly, "weekly-revenue")
     level = ["week_start", "week_revenue"]
+    ties = weekly.groupBy(level).agg(F.count("*").alias("row_count"))
     ranks = running_totals(
-        weekly.groupBy(level).count(),
-        [F.desc("week_revenue")],
-        {"reached": F.col("count")},
-        group=["week_start"],
-    ).selectExpr(*level, "reached - count + 1 AS chart_rank")
+        ties, [F.desc("week_revenue")], {"reached": F.col("row_count")}, group=["week_start"]
+    ).selectExpr(*level, "reached - row_count + 1 AS chart_rank")
 
     career = Window.partitionBy("movie_key").orderBy(F.unix_date("week_start"))
     last_week = career.rangeBetween(-7, -7)
     return (
-        weekly.join(ranks, level)
+        join_skewed(weekly, ranks, level, spread_by=["movie_key"], counts=ties)
         .withColumns(
             {
                 "previous_rank": F.max("chart_rank").over(last_week),
@@ -213,17 +211,17 @@ def weekly_chart(cleaned: DataFrame, titles: DataFrame, movies: DataFrame) -> Da
     )
 
 
-def _month():
+def _month() -> Column:
     return period_start("revenue_date", "month").alias("month_start")
 
 
-def _year():
+def _year() -> Column:
     return F.year("revenue_date").cast("bigint").alias("revenue_year")
 
 
-def _revenue_and_rows():
+def _revenue_and_rows() -> tuple[Column, Column]:
     return F.sum("revenue").alias("total_revenue"), F.count("*").alias("row_count")
 
 
-def _rolled_up():
+def _rolled_up() -> tuple[Column, Column]:
     return F.sum("total_revenue").alias("total_revenue"), F.sum("row_count").alias("row_count")

@@ -45,7 +45,8 @@ def theater_revenue_quantiles(revenue: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("per_theater", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         revenue.where("theaters > 0")
-        .selectExpr("trunc(revenue_date, 'month') AS month", "double(revenue) / theaters AS per_theater")
+        .withColumn("month", F.trunc("revenue_date", "month"))
+        .withColumn("per_theater", F.col("revenue").cast("double") / F.col("theaters"))
         .rollup("month")
         .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
         .select(

@@ -11,7 +11,7 @@ from reeltally.functions.text import NOT_AVAILABLE, is_blank, normalized_title,
 from reeltally.operators.components import connected_components
 from reeltally.operators.identities import current_key_map, movie_identities
 from reeltally.operators.keyed import first_per_key, join_skewed
-from reeltally.operators.similarity import similar_texts
+from reeltally.operators.similarity import PAIRED_ROWS_PER_SLICE, similar_texts
 from reeltally.session import materialize
 
 
@@ -98,17 +98,23 @@ def similar_titles(revenue: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     spellings = revenue.select("title").distinct().withColumn("text", normalized_title("title"))
     spellings = materialize(spellings, "spellings").where("length(text) >= 3")
-    same_form = (
-        spellings.groupBy("text")
-        .count()
-        .where("count > 1")
-        .selectExpr("text AS text_a", "text AS text_b", "1D AS similarity")
+    forms = spellings.groupBy("text").agg(F.count("*").alias("row_count"))
+    same_form = forms.where("row_count > 1").selectExpr(
+        "text AS text_a", "text AS text_b", "1D AS similarity"
     )
-    return (
+    half_spelled = (
         similar_texts(spellings, threshold)
         .unionByName(same_form)
         .join(spellings.selectExpr("text AS text_a", "title AS one"), "text_a")
-        .join(spellings.selectExpr("text AS text_b", "title AS other"), "text_b")
-        .where("text_a != text_b OR one < other")
-        .selectExpr("least(one, other) AS title_a", "greatest(one, other) AS title_b", "similarity")
+    )
+    pairs = join_skewed(
+        half_spelled,
+        spellings.selectExpr("text AS text_b", "title AS other"),
+        ["text_b"],
+        spread_by=["one"],
+        counts=forms.withColumnRenamed("text", "text_b"),
+        rows_per_slice=PAIRED_ROWS_PER_SLICE,
+    )
+    return pairs.where("text_a != text_b OR one < other").selectExpr(
+        "least(one, other) AS title_a", "greatest(one, other) AS title_b", "similarity"
     )

@@ -37,8 +37,7 @@ def is_blank(text: Column | str) -> Column:
 
 def unless_missing(text: Column | str) -> Column:
     """``text`` trimmed, or null if that leaves nothing or exactly ``N/A``."""
-    name = trimmed(text)
-    return F.when(~name.isin("", NOT_AVAILABLE), name)
+    return F.nullif(F.nullif(trimmed(text), F.lit("")), F.lit(NOT_AVAILABLE))
 
 
 def normalized_title(title: Column | str) -> Column:

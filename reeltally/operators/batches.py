@@ -141,7 +141,8 @@ def settle_movies(
         "claimed_at": F.lit(None),
     }
     # Most movies are not held. They bypass the join, where they would all meet on the null key.
-    held, free = control.where("active_batch_id IS NOT NULL"), control.where("active_batch_id IS NULL")
+    free = control.where("active_batch_id IS NULL")
+    held = control.where("active_batch_id IS NOT NULL")
     closed = batches.selectExpr("batch_id AS active_batch_id")
     released = free.unionByName(_update(held, closed, "active_batch_id", release))
 

@@ -5,56 +5,79 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 length takes a logarithmic number of passes, and no task ever holds a whole component.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reeltally.operators.keyed import join_skewed
+from reeltally.operators.keyed import ROWS_PER_SLICE, join_skewed
 from reeltally.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` on an edge between the columns ``a`` and ``b``."""
-    edges = materialize(edges.where("a != b").select("a", "b").distinct(), "edges")
-    passes: list[DataFrame] = []
+    """A ``component`` label for every ``node`` that an edge from ``a`` to ``b`` ties to another.
+
+    The label is one of the component's nodes.
+    """
+    edges = _simplified(edges)
+    passes: list[_Contraction] = []
     while not passes or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        passes.append(leaders)
-        contracted = _relabel(_relabel(edges, "a", "b", leaders), "b", "a", leaders)
-        between = contracted.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(between.distinct(), "edges")
-
-    # Later passes are smaller, so their labels are composed first.
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        later = labels.selectExpr("node AS component", "component AS merged")
-        composed = join_skewed(earlier, later, ["component"], spread_by=["node"])
-        labels = materialize(
-            composed.selectExpr("node", "coalesce(merged, component) AS component"), "labels"
-        )
-    return labels.select("node", "component")
+        passes.append(_Contraction.choose(edges, seed=len(passes)))
+        edges = _simplified(passes[-1].apply(passes[-1].apply(edges, "a"), "b"))
 
+    # Later passes are smaller, so they are composed first.
+    composed = passes.pop()
+    while passes:
+        composed = passes.pop().followed_by(composed)
+    return composed.leaders.selectExpr("node", "leader AS component")
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node its degree, and the first of itself and its neighbors in this pass's order.
 
-    The first pass orders by value, which finishes a star around its least node at once. The
-    others order by hash, since ascending chains would shrink by only one node per pass.
-    """
+@dataclass(frozen=True)
+class _Contraction:
+    """A ``leader`` for each ``node``, and whether any node has so many neighbors as to be hot."""
 
-    def place(node: str):
-        return F.struct(
-            (F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)).alias("priority"),
-            F.col(node).alias("node"),
+    leaders: DataFrame
+    has_hubs: bool
+
+    @classmethod
+    def choose(cls, edges: DataFrame, seed: int) -> "_Contraction":
+        """Let each node follow the first of itself and its neighbors.
+
+        The first pass orders by value, which finishes a star around its least node at once. The
+        others order by hash, since an ascending chain would lose only one node per pass.
+        """
+
+        def place(node: str) -> Column:
+            priority = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+            return F.struct(priority.alias("priority"), F.col(node).alias("node"))
+
+        degrees = Observation()
+        leaders = (
+            edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
+            .groupBy(F.col("a").alias("node"))
+            .agg(
+                F.min(F.least(place("a"), place("b")))["node"].alias("leader"),
+                F.count("*").alias("degree"),
+            )
+            .observe(degrees, F.count_if(F.col("degree") > ROWS_PER_SLICE).alias("hubs"))
         )
+        return cls(materialize(leaders.drop("degree"), "leaders"), degrees.get["hubs"] > 0)
+
+    def apply(self, rows: DataFrame, column: str, salted: bool = False) -> DataFrame:
+        """Replace the nodes in a column with their leaders. Other values stay."""
+        leaders = self.leaders.selectExpr(f"node AS {column}", "leader AS _leader")
+        if self.has_hubs or salted:
+            joined = join_skewed(rows, leaders, [column], spread_by=rows.columns)
+        else:
+            joined = rows.join(leaders, column, "left")
+        return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
-    both_ways = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
-    return both_ways.groupBy(F.col("a").alias("node")).agg(
-        F.min(F.least(place("a"), place("b")))["node"].alias("component"),
-        F.count("*").alias("row_count"),
-    )
+    def followed_by(self, later: "_Contraction") -> "_Contraction":
+        """This contraction and a later one as one."""
+        leaders = later.apply(self.leaders, "leader", salted=self.has_hubs)
+        return _Contraction(materialize(leaders, "leaders"), has_hubs=False)
 
 
-def _relabel(edges: DataFrame, end: str, other: str, leaders: DataFrame) -> DataFrame:
-    by_end = leaders.withColumnRenamed("node", end)
-    joined = join_skewed(edges, by_end, [end], spread_by=[other], counts=by_end)
-    return joined.select(F.col("component").alias(end), other)
+def _simplified(edges: DataFrame) -> DataFrame:
+    between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(between.distinct(), "edges")

@@ -98,7 +98,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    reason = F.when(F.expr("broken != ''"), F.col("broken")).when(F.isnotnull("copies"), REPEATED_ID)
+    reason = F.coalesce(F.nullif("broken", F.lit("")), F.when(F.isnotnull("copies"), REPEATED_ID))
     return (
         join_skewed(checked, repeated, ["delivery_id", "id"], spread_by=RAW_REVENUE_FIELDS)
         .withColumn("reason", reason)

@@ -11,7 +11,7 @@ from reeltally import states
 from reeltally.functions.conditions import is_fatal
 from reeltally.functions.keys import attempt_id
 from reeltally.operators.keyed import join_skewed, last_per_key
-from reeltally.operators.responses import classify_payloads, redact_responses
+from reeltally.operators.responses import classify_responses
 from reeltally.session import materialize
 from reeltally.sources.tables import ATTEMPT
 
@@ -59,12 +59,12 @@ class RecordedResponses:
         turns = Window.partitionBy("source_movie_id").orderBy(F.desc("requested_year"))
         is_first = F.expr("requested_year = estimated_release_year")
         return (
-            classify_payloads(redact_responses(answered, self.credential))
+            classify_responses(answered, self.credential)
             .withColumn("asked", is_first | (F.lag("outcome").over(turns) == states.NOT_FOUND))
             .where("asked")
             .withColumn("is_final", ~is_first | (F.col("outcome") != states.NOT_FOUND))
             .withColumnRenamed("title", "requested_title")
-            .drop("asked", "redactions", "source_title", "estimated_release_year")
+            .drop("asked", "source_title", "estimated_release_year")
         )
 
     def fetch(self, movies: DataFrame, now: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from reeltally.functions.text import (
     integer_from_text,
     unless_missing,
 )
-from reeltally.operators.keyed import first_per_key, join_skewed, last_per_key
+from reeltally.operators.keyed import first_per_key, join_skewed, last_per_key, stack
 from reeltally.sources.tables import DIM_MOVIE, SILVER_MOVIES
 
 UNKNOWN = "Unknown"
@@ -116,8 +116,11 @@ def revenue_fact(cleaned: DataFrame) -> DataFrame:
 
 
 def source_titles(cleaned: DataFrame) -> DataFrame:
-    """Each movie key's ``row_count`` and the title of its earliest record."""
-    records = cleaned.where(F.isnotnull("source_movie_id")).selectExpr(
+    """Each movie key's ``row_count`` and the title of its earliest record.
+
+    Records without a key are counted too, as they can be the largest group of all.
+    """
+    records = cleaned.selectExpr(
         "source_movie_id AS movie_key", "revenue_date", "revenue_id", "source_title"
     )
     earliest = first_per_key(
@@ -128,8 +131,14 @@ def source_titles(cleaned: DataFrame) -> DataFrame:
 
 def movie_labels(titles: DataFrame, movies: DataFrame) -> DataFrame:
     """The title and attributes to show for a key. An unmatched movie has its source title."""
-    return titles.join(movies.drop("source_title"), "movie_key", "full").selectExpr(
-        "movie_key", "coalesce(movie_title, source_title) AS movie_title", *MOVIE_ATTRIBUTES
+    described = movies.select("movie_key", F.struct("movie_title", *MOVIE_ATTRIBUTES).alias("dim"))
+    return (
+        stack(titles, described)
+        .groupBy("movie_key")
+        .agg(F.max("source_title").alias("source_title"), F.max("dim").alias("dim"))
+        .select("movie_key", "source_title", "dim.*")
+        .withColumn("movie_title", F.coalesce("movie_title", "source_title"))
+        .drop("source_title")
     )
 
 
@@ -142,9 +151,18 @@ def shown_title() -> Column:
 def revenue_report(
     fact: DataFrame, movies: DataFrame, distributors: DataFrame, titles: DataFrame
 ) -> DataFrame:
-    """Every fact row with its movie and distributor, also where a dimension lacks them."""
-    named = join_skewed(fact, distributors, ["distributor_key"], spread_by=["revenue_id"])
-    labelled = join_skewed(named, movie_labels(titles, movies), ["movie_key"], ["revenue_id"], counts=titles)
+    """Every fact row with its movie and distributor, also where a dimension lacks them.
+
+    Spark broadcasts either side if its size allows. Beyond that, hot movies are salted by the
+    counts in ``titles``, and hot distributors are split by adaptive execution.
+    """
+    labelled = join_skewed(
+        fact.join(distributors, "distributor_key", "left"),
+        movie_labels(titles, movies),
+        ["movie_key"],
+        spread_by=["revenue_id"],
+        counts=titles,
+    )
     return labelled.select(
         *fact.columns,
         shown_title().alias("movie_title"),

@@ -5,7 +5,7 @@ called slices. Windows run inside a slice, and a small table of slice summaries
 cannot see across its edges.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -56,14 +56,19 @@ def top_per_group(
 
 
 def change_history(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Collapse each key's consecutive rows of equal ``values`` into numbered versions.
 
     The first column of ``order`` is the time. A version is valid from its first row's time to
-    that of the next version, and the last one has no end.
+    that of the next version, and the last one has no end. If the values are costly to compute,
+    let ``derive`` do so row by row: it runs once, after the rows are spread.
     """
-    slices = _Slices.cut(rows, key, order)
+    slices = _Slices.cut(rows, key, order, derive)
     state, position, time = F.struct(*values), F.struct(*order), order[0]
 
     previous = F.coalesce(F.lag(state).over(slices.within), "_edge.state")
@@ -99,9 +104,17 @@ class _Slices:
     across: WindowSpec
 
     @classmethod
-    def cut(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "_Slices":
+    def cut(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[Column | str],
+        derive: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> "_Slices":
         """Number the ranges. Their bounds are sampled, so a checkpoint pins them down."""
         ranges = rows.repartitionByRange(*group, *order)
+        if derive:
+            ranges = derive(ranges)
         return cls(
             checkpoint(ranges.withColumn("_slice", F.spark_partition_id())),
             group,

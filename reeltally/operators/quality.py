@@ -114,10 +114,11 @@ def _by_record(revenue: DataFrame, cleaned: DataFrame, fact: DataFrame) -> DataF
     )
     measures = []
     for layer in _LAYERS:
+        repeated = f"{layer} > 1 AND NOT blank"
         measures += [
             _sum(f"{layer}_row_count", layer),
             _sum(f"{layer}_missing_revenue_id_count", layer, "blank"),
-            _sum(f"{layer}_duplicate_revenue_id_count", f"{layer} - 1", f"{layer} > 1 AND NOT blank"),
+            _sum(f"{layer}_duplicate_revenue_id_count", f"{layer} - 1", repeated),
         ]
     return copies.agg(*measures)
 
@@ -125,25 +126,25 @@ def _by_record(revenue: DataFrame, cleaned: DataFrame, fact: DataFrame) -> DataF
 def _by_movie(cleaned: DataFrame, fact: DataFrame, movies: DataFrame) -> DataFrame:
     per_key = (
         stack(
-            cleaned.selectExpr("source_movie_id AS key", "true AS cleaned", "revenue AS cleaned_sum"),
-            fact.selectExpr("movie_key AS key", "true AS facts", "revenue AS fact_sum"),
+            cleaned.selectExpr("source_movie_id AS key", "true AS cleaned", "revenue AS silver"),
+            fact.selectExpr("movie_key AS key", "true AS facts", "revenue AS gold"),
             movies.selectExpr("movie_key AS key", "true AS members"),
         )
         .groupBy("key")
         .agg(
             *(F.expr(f"count({name}) AS {name}") for name in ("cleaned", "facts", "members")),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("cleaned_sum", "fact_sum")),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("silver", "gold")),
         )
     )
     return per_key.agg(
         *_dimension_measures("movie"),
-        _sum("silver_total_revenue", "cleaned_sum"),
-        _sum("gold_total_revenue", "fact_sum"),
+        _sum("silver_total_revenue", "silver"),
+        _sum("gold_total_revenue", "gold"),
         _sum("silver_missing_movie_id_count", "cleaned", "key IS NULL"),
         _sum("fact_missing_movie_id_count", "facts", "key IS NULL"),
         _sum("source_movie_count", "1", "key IS NOT NULL AND cleaned > 0"),
         _sum("matched_movie_count", "1", "key IS NOT NULL AND cleaned > 0 AND members > 0"),
-        _sum("revenue_without_movie_dimension", "fact_sum", "key IS NULL OR members = 0"),
+        _sum("revenue_without_movie_dimension", "gold", "key IS NULL OR members = 0"),
     )
 
 

@@ -1,5 +1,7 @@
 """What the metadata service said: a payload that is safe to store, and the outcome."""
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,39 +26,45 @@ INVALID_RESPONSE = "Invalid OMDb response"
 def redact_responses(responses: DataFrame, credential: str) -> DataFrame:
     """Replace ``response_text`` with a ``payload`` free of the credential, and count removals.
 
-    Only a JSON object that came with a status is kept. It is rewritten before the search, so a
-    credential spelled with escapes is found too.
+    Only a JSON object that came with a status is kept. One with escapes is rewritten before the
+    search, so that they cannot hide the credential. ``document`` is the payload as a variant.
     """
+    spelled = json.dumps(check_credential(credential), ensure_ascii=False)[1:-1]
     # As a one-row table, unlike a literal, the credential does not show in plans or event logs.
-    table = pa.table({"secret": [check_credential(credential)]})
-    secret = responses.sparkSession.createDataFrame(table).scalar()
+    secret = responses.sparkSession.createDataFrame(pa.table({"secret": [spelled]})).scalar()
 
-    body = F.when(F.isnotnull("http_status"), F.to_json(json_object("response_text")))
+    text = F.col("response_text")
+    plain = F.when(text.contains("\\"), F.to_json("document")).otherwise(text)
     removed = F.length("_body") - F.length(F.replace("_body", secret))
     return (
-        responses.withColumn("_body", body)
+        responses.withColumn("document", F.when(F.isnotnull("http_status"), json_object(text)))
+        .withColumn("_body", F.when(F.isnotnull("document"), plain))
         .withColumns(
             {
                 "payload": F.replace("_body", secret, F.lit(REDACTED)),
-                "redactions": F.coalesce((removed / len(credential)).cast("bigint"), F.lit(0)),
+                "redactions": F.coalesce((removed / len(spelled)).cast("bigint"), F.lit(0)),
             }
         )
+        .withColumn(
+            "document",
+            F.when(F.expr("redactions > 0"), json_object("payload")).otherwise(F.col("document")),
+        )
         .drop("response_text", "_body")
     )
 
 
-def classify_payloads(responses: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``error_message`` and, after a success, the film's ``imdb_id``.
+def classify_responses(responses: DataFrame, credential: str) -> DataFrame:
+    """Redact responses, and add ``outcome``, ``error_message`` and a success's ``imdb_id``.
 
-    The rules read ``http_status``, the redacted ``payload`` and ``requested_year``. A film that
-    is not a movie of the requested year is left to a person instead of being matched.
+    The rules read ``http_status``, the body and ``requested_year``. A film that is not a movie of
+    the requested year is left to a person instead of being matched.
     """
     names = ("Error", "Response", "Type", "Year", "imdbID")
     said = F.struct(
-        *(F.coalesce(scalar_text("_document", name), F.lit("")).alias(name) for name in names)
+        *(F.coalesce(scalar_text("document", name), F.lit("")).alias(name) for name in names)
     )
     return (
-        responses.withColumn("_document", json_object("payload"))
+        redact_responses(responses, credential)
         .withColumn("_said", said)
         .withColumn("outcome", _outcome())
         .withColumns(
@@ -65,7 +73,7 @@ def classify_payloads(responses: DataFrame) -> DataFrame:
                 "imdb_id": F.expr(f"if(outcome = '{states.SUCCEEDED}', _said.imdbID, NULL)"),
             }
         )
-        .drop("_document", "_said")
+        .drop("document", "redactions", "_said")
     )
 
 

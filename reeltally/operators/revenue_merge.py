@@ -87,7 +87,9 @@ def flat_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def account_for_records(deliveries: DataFrame, sorted_out: DataFrame, changes: DataFrame) -> DataFrame:
+def account_for_records(
+    deliveries: DataFrame, sorted_out: DataFrame, changes: DataFrame
+) -> DataFrame:
     """What became of each delivery's records, given their quarantine reasons and the changes."""
     staged = sorted_out.groupBy("delivery_id").agg(
         F.count("*").alias("staged_rows"),

@@ -33,4 +33,5 @@ def finished_rows(runs: DataFrame, control: DataFrame, now: datetime) -> DataFra
         .when(unsettled.exists(), states.PARTIAL)
         .otherwise(states.SUCCEEDED)
     )
-    return runs.withColumns({"status": status, "finished_at": F.lit(now)}).select(INGEST_RUNS.columns)
+    ended = runs.withColumns({"status": status, "finished_at": F.lit(now)})
+    return ended.select(INGEST_RUNS.columns)

@@ -17,8 +17,8 @@ from reeltally.session import materialize
 # A piece in more texts than this is too common to meet on, and is paired with a second one.
 _CROWDED = 16
 
-# Each row of a crowded signature meets many others, so its slices are kept small.
-_SIGNATURES_PER_SLICE = 2_000
+# In a join that pairs rows up, each row of a hot key meets many, so slices are kept small.
+PAIRED_ROWS_PER_SLICE = 2_000
 
 
 def pieces(text: Column | str) -> Column:
@@ -47,13 +47,14 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
         names = [name for name in signatures.columns if name != "signature"]
         return signatures.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
-    shorter = side("b").where(leaves_enough("reach_b", "2 * size_b"))
+    # Spark underestimates exploded rows, so it is told not to broadcast them.
+    shorter = side("b").where(leaves_enough("reach_b", "2 * size_b")).hint("merge")
+    met = join_skewed(
+        side("a"), shorter, ["signature"], ["id_a"], "inner", rows_per_slice=PAIRED_ROWS_PER_SLICE
+    )
     unshared = "bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)"
     candidates = (
-        join_skewed(
-            side("a"), shorter, ["signature"], ["id_a"], "inner", rows_per_slice=_SIGNATURES_PER_SLICE
-        )
-        .where("size_a > size_b OR (size_a = size_b AND id_a > id_b)")
+        met.where("size_a > size_b OR (size_a = size_b AND id_a > id_b)")
         .where(leaves_enough("least(reach_a, reach_b)", "size_a + size_b"))
         .where(leaves_enough(f"((size_a + size_b - ({unshared})) div 2)", "size_a + size_b"))
         .select("id_a", "id_b")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import batches
 from reeltally.operators.keyed import stack
-from reeltally.session import materialize
+from reeltally.session import materialize, temporary_scratch
 from reeltally.sources import attempt_lines, tables
 from reeltally.sources.warehouse import Warehouse, Write
 
@@ -20,6 +20,7 @@ def parsed_lines(files: DataFrame) -> DataFrame:
     return attempt_lines.parse_lines(attempt_lines.split_lines(files))
 
 
+@temporary_scratch()
 def load_attempt_files(warehouse: Warehouse) -> None:
     """Replace the file staging with the lines of all readable files, and report the others."""
     files = warehouse.read(tables.ATTEMPT_FILES)

@@ -17,7 +17,7 @@ from reeltally.operators import batches
 from reeltally.operators.claims import claimed_movies
 from reeltally.operators.keyed import stack
 from reeltally.operators.lookup import LookupService
-from reeltally.session import materialize
+from reeltally.session import materialize, temporary_scratch
 from reeltally.sources import attempt_lines, tables
 from reeltally.sources.batch_archive import BatchArchive
 from reeltally.sources.warehouse import Warehouse, Write
@@ -30,9 +30,11 @@ BatchIds = Sequence[str] | None
 
 def archive_of(warehouse: Warehouse) -> BatchArchive:
     """Where a warehouse keeps the batches that it has fetched."""
-    return BatchArchive(warehouse.spark, warehouse.folder.uri("batch_archive"))
+    base = archive_of(warehouse.base) if warehouse.base else None
+    return BatchArchive(warehouse.spark, warehouse.folder.uri("batch_archive"), base)
 
 
+@temporary_scratch()
 def resume_batches(
     warehouse: Warehouse, service: LookupService, now: datetime, batch_ids: BatchIds = None
 ) -> None:
@@ -52,24 +54,21 @@ def fetch_batches(
     """
     ledger, files = warehouse.read(tables.FETCH_BATCHES), warehouse.read(tables.ATTEMPT_FILES)
     archive = archive_of(warehouse)
-    open_batches = (
+    open_batches = materialize(
         _chosen(ledger, batch_ids)
         .where(F.col("status").isin(states.CREATING, states.READY))
         .selectExpr("batch_id", "batch_id AS staged_batch_id", "run_id", "file_uri", "status")
-        .join(files.selectExpr("file_uri", "true AS has_file"), "file_uri", "left")
+        .join(files.selectExpr("file_uri", "true AS has_file"), "file_uri", "left"),
+        "open-batches",
     )
     without_file = open_batches.where("has_file IS NULL")
-    unasked = without_file.where(F.col("status") == states.CREATING).join(
-        archive.lines(batch_ids).select("staged_batch_id").distinct(), "staged_batch_id", "left_anti"
-    )
+    unasked = archive.unsaved(without_file.where(F.col("status") == states.CREATING), batch_ids)
     fetched = service.fetch(claimed_movies(warehouse.read(tables.MOVIE_CONTROL), unasked), now)
     save_id = archive.save(fetched.withColumn("staged_batch_id", F.col("batch_id")), batch_ids)
 
-    from_files = attempt_lines.split_lines(
-        files.join(open_batches, "file_uri").select("staged_batch_id", "file_text")
-    )
-    from_archive = archive.lines(batch_ids).join(without_file, "staged_batch_id", "left_semi")
-    lines = stack(from_files, from_archive).select(
+    texts = files.join(open_batches, "file_uri").select("staged_batch_id", "file_text")
+    archived = archive.lines(batch_ids).join(without_file, "staged_batch_id", "left_semi")
+    lines = stack(attempt_lines.split_lines(texts), archived).select(
         "staged_batch_id", "line", (~F.col("save_id").eqNullSafe(save_id)).alias("replayed")
     )
     parsed = materialize(attempt_lines.parse_lines(lines), "batch-lines")
@@ -77,20 +76,11 @@ def fetch_batches(
     usage = parsed.groupBy(F.col("staged_batch_id").alias("batch_id")).agg(
         *batches.usage_measures(), F.count("fault").alias("faults")
     )
-    findings = open_batches.join(usage, "batch_id", "left").selectExpr(
-        "batch_id",
-        f"""CASE
-            WHEN faults > 0 THEN 'The saved file is unreadable'
-            WHEN requests_used > 0 THEN NULL
-            WHEN has_file THEN 'The saved file is empty'
-            WHEN status = '{states.READY}' THEN 'The saved file is missing'
-            ELSE 'The batch holds no movies'
-        END AS detail""",
-    )
+    findings = _with_unknown(_why_no_attempts(open_batches, usage), ledger, batch_ids)
     warehouse.publish(
         "fetch",
         Write(tables.FETCH_BATCHES, batches.mark_ready(ledger, usage.where("faults = 0"))),
-        _reporting(warehouse, _with_unknown(findings, ledger, batch_ids), NO_ATTEMPTS, now),
+        _reporting(warehouse, findings, NO_ATTEMPTS, now),
     )
     return attempt_lines.readable_lines(parsed, "staged_batch_id")
 
@@ -109,6 +99,7 @@ def stage_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
     )
 
 
+@temporary_scratch()
 def finalize_batches(warehouse: Warehouse, now: datetime, batch_ids: BatchIds = None) -> None:
     """Publish the loading batches that pass their checks: log, queue and ledger together.
 
@@ -131,6 +122,7 @@ def finalize_batches(warehouse: Warehouse, now: datetime, batch_ids: BatchIds =
     )
 
 
+@temporary_scratch()
 def log_checked_attempts(warehouse: Warehouse, now: datetime) -> None:
     """Add the attempts of passing batches to the log, leaving queue and ledger as they are."""
     passing = materialize(judge_staging(warehouse).where("error IS NULL"), "batch-verdicts")
@@ -151,12 +143,25 @@ def _chosen(ledger: DataFrame, batch_ids: BatchIds) -> DataFrame:
     return ledger if batch_ids is None else ledger.where(F.col("batch_id").isin(list(batch_ids)))
 
 
+def _why_no_attempts(open_batches: DataFrame, usage: DataFrame) -> DataFrame:
+    return open_batches.join(usage, "batch_id", "left").selectExpr(
+        "batch_id",
+        f"""CASE
+            WHEN faults > 0 THEN 'The saved file is unreadable'
+            WHEN requests_used > 0 THEN NULL
+            WHEN has_file THEN 'The saved file is empty'
+            WHEN status = '{states.READY}' THEN 'The saved file is missing'
+            ELSE 'The batch holds no movies'
+        END AS detail""",
+    )
+
+
 def _with_unknown(findings: DataFrame, ledger: DataFrame, batch_ids: BatchIds) -> DataFrame:
     if not batch_ids:
         return findings
     named = ledger.sparkSession.tvf.explode(F.lit(sorted(set(batch_ids)))).toDF("batch_id")
     unknown = named.join(_chosen(ledger, batch_ids), "batch_id", "left_anti")
-    return findings.unionByName(unknown.withColumn("detail", F.lit("The batch is not in the ledger")))
+    return findings.unionByName(unknown.withColumn("detail", F.lit("The batch is unknown")))
 
 
 def _logging(warehouse: Warehouse, attempts: DataFrame, now: datetime) -> Write:

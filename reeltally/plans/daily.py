@@ -1,8 +1,8 @@
 """The daily job, from uploaded files to reports, with its audit row."""
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from reeltally.operators.lookup import LookupService, RecordedResponses
 from reeltally.plans import ingest
 from reeltally.plans.enrichment import enrich
 from reeltally.plans.marts import build_marts
+from reeltally.plans.registration import register_movies
+from reeltally.session import materialize, temporary_scratch
 from reeltally.settings import DEFAULT_LIMITS, Limits, check_run_id, session_credential
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import read_csv_files
@@ -20,7 +22,12 @@ from reeltally.sources.warehouse import Warehouse, Write, empty
 
 logger = logging.getLogger(__name__)
 
-STATE_TABLES = (tables.BRONZE_REVENUE, tables.ATTEMPT_LOG, tables.MOVIE_CONTROL, tables.FETCH_BATCHES)
+STATE_TABLES = (
+    tables.BRONZE_REVENUE,
+    tables.ATTEMPT_LOG,
+    tables.MOVIE_CONTROL,
+    tables.FETCH_BATCHES,
+)
 
 
 def run_daily(
@@ -61,7 +68,8 @@ def run_steps(
     Rejected files, a spent budget and a refusing service do not fail the run. An error does: it
     is stored in the audit row and raised again.
     """
-    _record_start(warehouse, check_run_id(run_id), now)
+    warehouse.author = check_run_id(run_id)
+    _record_start(warehouse, run_id, now)
     try:
         ingest_files(warehouse, run_id, inbox)
         enrich(warehouse, service, run_id, now, limits)
@@ -72,6 +80,7 @@ def run_steps(
     _record_end(warehouse, run_id, now)
 
 
+@temporary_scratch()
 def ingest_files(warehouse: Warehouse, run_id: str, inbox: str | None = None) -> None:
     """Stage the uploaded files, merge them and register movies, skipping what the run has done."""
 
@@ -79,18 +88,19 @@ def ingest_files(warehouse: Warehouse, run_id: str, inbox: str | None = None) ->
         load = read_csv_files(warehouse.spark, inbox) if inbox else ingest.uploaded_files(warehouse)
         ingest.stage_files(warehouse, run_id, load)
 
-    steps: list[Callable[[], object]] = [
-        stage,
-        lambda: ingest.merge_deliveries(warehouse, ingest.Deliveries.staged_by(warehouse, run_id)),
-        lambda: ingest.register_movies(warehouse),
-    ]
-    last_run, _, finished = warehouse.marks.get("ingest_steps", "").partition("/")
-    for number, step in enumerate(steps, start=1):
-        if last_run != run_id or number > int(finished):
-            step()
-            warehouse.publish("note_progress", marks={"ingest_steps": f"{run_id}/{number}"})
+    def merge() -> None:
+        ingest.merge_deliveries(warehouse, ingest.Deliveries.staged_by(warehouse, run_id))
 
+    def register() -> None:
+        register_movies(warehouse)
 
+    warehouse.author = run_id
+    steps = {"stage_files": stage, "merge": merge, "register": register}
+    for step in dropwhile(lambda name: warehouse.last_author(name) == run_id, steps):
+        steps[step]()
+
+
+@temporary_scratch()
 def audit_deliveries(warehouse: Warehouse, deliveries: ingest.Deliveries, now: datetime) -> None:
     """Give the run behind each staged delivery its audit row, unless it has one.
 
@@ -100,15 +110,15 @@ def audit_deliveries(warehouse: Warehouse, deliveries: ingest.Deliveries, now: d
     started = runs.running_rows(unaudited.withColumnRenamed("delivered_at", "started_at"))
     warehouse.publish("start_run", warehouse.appending(tables.INGEST_RUNS, started))
 
-    errors = judge_deliveries(unaudited, deliveries.records).selectExpr("run_id", "error AS last_error")
+    verdicts = judge_deliveries(unaudited, deliveries.records)
+    errors = materialize(verdicts.selectExpr("run_id", "error AS last_error"), "verdicts")
     _publish_ends(warehouse, started.drop("last_error").join(errors, "run_id"), now)
 
 
 def _record_start(warehouse: Warehouse, run_id: str, now: datetime) -> None:
     """Mark the run as running, keeping its first start, and create the tables that are missing."""
-    run = _audit_row(warehouse, run_id).agg(
-        F.lit(run_id).alias("run_id"), F.coalesce(F.min("started_at"), F.lit(now)).alias("started_at")
-    )
+    started_at = F.coalesce(F.min("started_at"), F.lit(now)).alias("started_at")
+    run = _audit_row(warehouse, run_id).agg(F.lit(run_id).alias("run_id"), started_at)
     missing = [table for table in STATE_TABLES if not warehouse.has(table)]
     warehouse.publish(
         "start_run",

@@ -81,12 +81,12 @@ def claim_batch(
 
 def claimed_by_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     """The movies that a run claimed: their batch, the requests they got and their state now."""
-    own = F.col("run_id") == run_id
-    requests = warehouse.read(tables.ATTEMPT_LOG).where(own).groupBy(*tables.BATCH_MEMBERS.key).count()
+    own, member = F.col("run_id") == run_id, list(tables.BATCH_MEMBERS.key)
+    requests = warehouse.read(tables.ATTEMPT_LOG).where(own).groupBy(member).count()
     return (
         warehouse.read(tables.BATCH_MEMBERS)
         .where(own)
-        .join(requests, list(tables.BATCH_MEMBERS.key), "left")
+        .join(requests, member, "left")
         .join(warehouse.read(tables.MOVIE_CONTROL), "source_movie_id")
         .select(
             "source_movie_id",

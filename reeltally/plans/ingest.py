@@ -1,4 +1,4 @@
-"""Revenue ingestion: CSV files to staging, staging to the revenue table, movie registration."""
+"""Revenue ingestion: from CSV files to staging, and from staging to the revenue table."""
 
 import logging
 from dataclasses import dataclass
@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators import identities, revenue_merge
+from reeltally.operators import revenue_merge
 from reeltally.operators.deliveries import judge_deliveries, quarantine_reasons
-from reeltally.session import materialize
+from reeltally.session import materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts
-from reeltally.sources.warehouse import Warehouse, Write, empty
+from reeltally.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
 
@@ -113,6 +113,7 @@ def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:
     return row_count
 
 
+@temporary_scratch()
 def merge_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Upsert the valid deliveries in order, and log why each other one was rejected.
 
@@ -138,43 +139,5 @@ def merge_with_quarantine(warehouse: Warehouse, deliveries: Deliveries) -> DataF
     return revenue_merge.account_for_records(manifest, sorted_out, merge.changes)
 
 
-def register_movies(warehouse: Warehouse) -> bool:
-    """Key every revenue row and queue new movies, both or neither.
-
-    If two identities share a key, neither happens: the keys are reported in ``key_collisions``
-    and the result is false.
-    """
-    control = warehouse.read(tables.MOVIE_CONTROL)
-    current = current_identities(warehouse)
-    collisions = identities.key_collisions(identities.pooled_identities(current, control))
-    if not collisions.isEmpty():
-        logger.warning("Movies were not registered; see the table %s", tables.KEY_COLLISIONS.name)
-        warehouse.publish("register", Write(tables.KEY_COLLISIONS, collisions))
-        return False
-
-    warehouse.publish(
-        "register",
-        rekeying(warehouse, current),
-        Write(tables.MOVIE_CONTROL, identities.queue_movies(control, current)),
-        Write(tables.KEY_COLLISIONS, empty(warehouse.spark, tables.KEY_COLLISIONS)),
-    )
-    return True
-
-
-def current_identities(warehouse: Warehouse) -> DataFrame:
-    """The identity and key of every title in the revenue table, computed once."""
-    revenue = warehouse.read(tables.BRONZE_REVENUE)
-    return materialize(identities.movie_identities(revenue), "identities")
-
-
-def rekeying(warehouse: Warehouse, current: DataFrame) -> Write:
-    """A write that gives all revenue rows their current key, in the months where one differs."""
-    return warehouse.editing(
-        tables.BRONZE_REVENUE,
-        identities.stale_key_months(warehouse.read(tables.BRONZE_REVENUE), current),
-        lambda stored: identities.assign_movie_keys(stored, current),
-    )
-
-
 def _merged(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(tables.DELIVERY_LOG).where("error IS NULL")

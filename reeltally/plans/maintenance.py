@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import total
 from reeltally.operators import identities, marts, revenue_merge
 from reeltally.operators.keyed import stack, upsert
-from reeltally.plans import ingest
+from reeltally.plans import ingest, registration
 from reeltally.plans.marts import rebuilding
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse, Write
@@ -18,8 +18,8 @@ def backfill_movie_keys(warehouse: Warehouse) -> DataFrame:
     The queue is not consulted, and audit columns stay: a new key is no update of the record.
     """
     before = warehouse.read(tables.BRONZE_REVENUE)
-    current = ingest.current_identities(warehouse)
-    warehouse.publish("backfill", ingest.rekeying(warehouse, current))
+    current = registration.current_identities(warehouse)
+    warehouse.publish("backfill", registration.rekeying(warehouse, current))
     compared = before.withColumn("previous_movie_id", F.col("source_movie_id"))
     return identities.assign_movie_keys(compared, current).selectExpr(
         "id",
@@ -43,7 +43,7 @@ def migrate_movie_keys(warehouse: Warehouse) -> DataFrame:
     Rekeying revenue alone would cut a movie off from the metadata fetched under its old key.
     """
     log = warehouse.read(tables.ATTEMPT_LOG)
-    current = ingest.current_identities(warehouse)
+    current = registration.current_identities(warehouse)
     moves = (
         identities.current_key_map(warehouse.read(tables.MOVIE_CONTROL), current)
         .where("source_movie_id != current_movie_id")
@@ -55,7 +55,7 @@ def migrate_movie_keys(warehouse: Warehouse) -> DataFrame:
     moved_log = warehouse.editing(
         tables.ATTEMPT_LOG, affected, lambda stored: identities.rekey_attempts(stored, key_map)
     )
-    warehouse.commit("migrate", draft.draft(moved_log, ingest.rekeying(warehouse, current)))
+    warehouse.commit("migrate", draft.draft(moved_log, registration.rekeying(warehouse, current)))
 
     migrated = warehouse.read(tables.ATTEMPT_LOG)
     evidence = stack(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import audits, coverage, movies, profiles
+from reeltally.operators.keyed import stack
 from reeltally.queries.snapshot import read_tables
 from reeltally.sources.tables import (
     ATTEMPT_LOG,
@@ -13,6 +14,12 @@ from reeltally.sources.tables import (
 )
 
 
+def table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw and state table, the rows that lack a required value or repeat a key."""
+    checked = (BRONZE_REVENUE, ATTEMPT_LOG, MOVIE_CONTROL, FETCH_BATCHES, INGEST_RUNS)
+    return stack(*map(audits.declared_rules, read_tables(spark, data_dir, *checked), checked))
+
+
 def control_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies whose queue row disagrees with a replay of the attempt log."""
     return audits.queue_drift(*read_tables(spark, data_dir, MOVIE_CONTROL, ATTEMPT_LOG))
@@ -20,7 +27,8 @@ def control_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch reconciled between ledger, attempt log and queue."""
-    return audits.ledger_audit(*read_tables(spark, data_dir, FETCH_BATCHES, ATTEMPT_LOG, MOVIE_CONTROL))
+    inputs = read_tables(spark, data_dir, FETCH_BATCHES, ATTEMPT_LOG, MOVIE_CONTROL)
+    return audits.ledger_audit(*inputs)
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:

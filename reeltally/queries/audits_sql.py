@@ -11,13 +11,33 @@ from reeltally.queries.common_sql import (
     value_of,
 )
 
+# The required columns of each table, its key first.
+_REQUIRED = {
+    "bronze_revenue": "id, revenue_date, title, revenue, loaded_at, updated_at",
+    "attempt_log": "attempt_id, batch_id, run_id, source_movie_id, loaded_at",
+    "movie_control": """source_movie_id, source_title, first_revenue_date, estimated_release_year,
+        attempt_count""",
+    "fetch_batches": """batch_id, run_id, status, requests_used, reserved_requests, stop_requested,
+        created_at""",
+    "ingest_runs": "run_id, status, started_at",
+}
+
+BROKEN_DECLARATIONS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+        count(*) FILTER ({columns.replace(",", " IS NULL OR")} IS NULL) AS incomplete_rows,
+        count(*) - count(DISTINCT [{columns.partition(",")[0]}]) AS surplus_keys
+    FROM {name}"""
+    for name, columns in _REQUIRED.items()
+)
+
 QUEUE_DRIFT = f"""
 SELECT * FROM (
     SELECT source_movie_id, attempt_count, ifnull(n, 0) AS logged_attempts, last_attempt_id,
         logged_last_attempt_id, last_success_at, logged_last_success_at
     FROM movie_control FULL JOIN (
         SELECT source_movie_id, count(*) AS n,
-            last(attempt_id ORDER BY requested_at NULLS FIRST, loaded_at, attempt_id) FILTER (is_final)
+            last(attempt_id ORDER BY requested_at NULLS FIRST, loaded_at, attempt_id)
+                FILTER (is_final)
                 AS logged_last_attempt_id,
             max(requested_at) FILTER {IS_MATCH} AS logged_last_success_at
         FROM attempt_log GROUP BY ALL
@@ -62,7 +82,8 @@ FROM ingest_runs r
 REVENUE_SPIKES = """
 WITH levels AS (
     SELECT title, revenue_date + unnest([-3, -2, -1, 1, 2, 3]) AS revenue_date, peak FROM (
-        SELECT title, revenue_date, max(revenue) AS peak FROM bronze_revenue WHERE revenue > 0 GROUP BY ALL
+        SELECT title, revenue_date, max(revenue) AS peak FROM bronze_revenue WHERE revenue > 0
+        GROUP BY ALL
     )
 )
 SELECT id, title, revenue_date, revenue, count(*) AS neighbor_days, max(peak) AS neighbor_peak
@@ -72,8 +93,10 @@ GROUP BY id, title, revenue_date, revenue HAVING count(*) >= 2 AND revenue > 10
 
 LATENESS_PROFILE = f"""
 SELECT date_trunc('month', revenue_date)::DATE AS month_start, count(*) AS row_count,
-    count(*) FILTER (days > 1) AS late_rows, {money("sum(revenue) FILTER (days > 1)")} AS late_revenue,
-    count(*) FILTER (days < 0) AS future_rows, count(*) FILTER (updated_at > loaded_at) AS corrected_rows,
+    count(*) FILTER (days > 1) AS late_rows,
+        {money("sum(revenue) FILTER (days > 1)")} AS late_revenue,
+    count(*) FILTER (days < 0) AS future_rows,
+        count(*) FILTER (updated_at > loaded_at) AS corrected_rows,
     list(days ORDER BY days)[(count(*) + 1) // 2] AS median_lag,
     list(days ORDER BY days)[(99 * count(*) + 99) // 100] AS p99_lag, max(days) AS max_lag
 FROM (SELECT *, {utc_day("loaded_at")} - revenue_date AS days FROM bronze_revenue) GROUP BY 1
@@ -113,8 +136,10 @@ SELECT *, ifnull(returned_imdb_id, '') = '' AS missing_id,
         AS total_revenue
 FROM (
     SELECT c.source_movie_id, source_title, requested_year,
-        {value_of("payload", "Title")} AS returned_title, {value_of("payload", "Year")} AS returned_year,
-        {value_of("payload", "Type")} AS returned_type, {value_of("payload", "imdbID")} AS returned_imdb_id
+        {value_of("payload", "Title")} AS returned_title,
+            {value_of("payload", "Year")} AS returned_year,
+        {value_of("payload", "Type")} AS returned_type,
+            {value_of("payload", "imdbID")} AS returned_imdb_id
     FROM movie_control c LEFT JOIN attempt_log ON attempt_id = last_attempt_id
     WHERE status = 'needs_review'
 ) d
@@ -139,7 +164,8 @@ _TRACKED = "imdb_id, omdb_title, genres, imdb_rating, imdb_votes"
 _BY_TIME = "(PARTITION BY source_movie_id ORDER BY omdb_fetched_at, loaded_at, attempt_id)"
 
 ATTRIBUTE_HISTORY = f"""
-SELECT source_movie_id, row_number() OVER {_BY_TIME} AS version_number, omdb_fetched_at AS valid_from,
+SELECT source_movie_id, row_number() OVER {_BY_TIME} AS version_number,
+    omdb_fetched_at AS valid_from,
     lead(omdb_fetched_at) OVER {_BY_TIME} AS valid_to, {_TRACKED}
 FROM (
     FROM ({metadata_of("attempt_log")}) WHERE omdb_fetched_at IS NOT NULL

@@ -9,7 +9,13 @@ from reeltally import states
 from reeltally.analytics.audits import held_movies
 from reeltally.functions.payloads import json_object, scalar_text
 from reeltally.plans import attempt_files, batches
-from reeltally.queries.snapshot import AS_OF, credential, open_tables, recorded_service, working_copy
+from reeltally.queries.snapshot import (
+    AS_OF,
+    credential,
+    open_tables,
+    recorded_service,
+    working_copy,
+)
 from reeltally.sources import attempt_lines, tables
 from reeltally.sources.live_service import LiveService, Transport
 
@@ -79,8 +85,9 @@ def fetch_live_responses(
     Returns each request made, beside the usage that the ledger then records for its batch.
     """
     warehouse = working_copy(spark, data_dir)
-    attempts = batches.fetch_batches(warehouse, LiveService(transport, credential(spark)), now)
-    usage = warehouse.read(tables.FETCH_BATCHES).select("batch_id", "requests_used", "stop_requested")
+    service = LiveService(transport, credential(spark), clock=lambda: now)
+    attempts = batches.fetch_batches(warehouse, service, now)
+    usage = warehouse.read(tables.FETCH_BATCHES).drop("run_id")
     return (
         attempts.where("NOT replayed")
         .join(usage, "batch_id")

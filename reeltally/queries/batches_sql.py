@@ -54,14 +54,16 @@ FROM (
 READABLE_LINES = f"FROM ({_FILE_LINES}) QUALIFY count(fault) OVER (PARTITION BY file_uri) = 0"
 
 FILE_VERDICTS = f"""
-SELECT file_uri, count(line) AS line_count, count(*) FILTER (fault = 'malformed') AS malformed_lines,
+SELECT file_uri, count(line) AS line_count,
+    count(*) FILTER (fault = 'malformed') AS malformed_lines,
     count(*) FILTER (fault = 'incomplete') AS incomplete_lines,
     min(place) FILTER (fault IS NOT NULL) AS first_bad_line, count(fault) = 0 AS readable
 FROM attempt_files LEFT JOIN ({_FILE_LINES}) USING (file_uri) GROUP BY ALL
 """
 
 FILE_ATTEMPTS = f"""
-SELECT file_uri, {ATTEMPT_FIELDS}, {value_of("payload", "imdbID")} AS imdb_id FROM ({READABLE_LINES})
+SELECT file_uri, {ATTEMPT_FIELDS}, {value_of("payload", "imdbID")} AS imdb_id
+FROM ({READABLE_LINES})
 """
 
 EXPORTED_ATTEMPTS = f"""
@@ -72,10 +74,12 @@ FROM staged_attempts
 LEDGER_WITH_FILE_USAGE = f"""
 SELECT batch_id, CASE WHEN readable THEN 'ready' ELSE status END AS status,
     coalesce(line_count, requests_used) AS requests_used, reserved_requests,
-    CASE WHEN readable THEN b.file_uri IN (SELECT file_uri FROM ({_FILE_LINES}) WHERE outcome IN {FATAL})
+    CASE WHEN readable THEN b.file_uri IN (SELECT file_uri FROM ({_FILE_LINES})
+        WHERE outcome IN {FATAL})
         ELSE stop_requested END AS stop_requested
 FROM fetch_batches b
-LEFT JOIN (FROM ({FILE_VERDICTS}) WHERE readable) f ON f.file_uri = b.file_uri AND status != 'loaded'
+LEFT JOIN (FROM ({FILE_VERDICTS}) WHERE readable) f ON f.file_uri = b.file_uri
+    AND status != 'loaded'
 """
 
 _TO_ASK = """movie_control WHERE status = 'in_progress' AND last_success_at IS NULL
@@ -116,11 +120,13 @@ def _verdicts(ledger: str, staged: str) -> str:
         SELECT b.batch_id, requests_used AS expected_rows, count(attempt_id) AS staged_rows,
             count(attempt_id) - count(DISTINCT attempt_id) AS surplus_attempts,
             count(*) FILTER (s.batch_id != b.batch_id) AS foreign_rows,
-            count(attempt_id) FILTER (active_batch_id IS DISTINCT FROM b.batch_id) AS unassigned_rows,
+            count(attempt_id) FILTER (active_batch_id IS DISTINCT FROM b.batch_id)
+                AS unassigned_rows,
             count(DISTINCT source_movie_id) FILTER (finals != 1) AS bad_final_movies
         FROM {ledger} b
         LEFT JOIN (
-            SELECT *, count(*) FILTER (is_final) OVER (PARTITION BY staged_batch_id, source_movie_id)
+            SELECT *, count(*) FILTER (is_final)
+                OVER (PARTITION BY staged_batch_id, source_movie_id)
                 AS finals
             FROM {staged}
         ) s ON staged_batch_id = b.batch_id
@@ -165,7 +171,8 @@ SELECT source_movie_id, source_title, first_revenue_date, first_distributor, est
     requested_at AS last_attempt_at,
     if(outcome = 'succeeded', requested_at, last_success_at) AS last_success_at,
     t.http_status, error_message AS last_error,
-    {NOW} + to_hours(if(outcome IN {FATAL}, 24, if(outcome = 'retry_pending', 1, NULL))) AS next_retry_at,
+    {NOW} + to_hours(if(outcome IN {FATAL}, 24, if(outcome = 'retry_pending', 1, NULL)))
+        AS next_retry_at,
     attempt_id AS last_attempt_id
 FROM held JOIN tried t USING (source_movie_id) WHERE is_final
 """
@@ -185,7 +192,8 @@ WITH fetched AS ({_OPEN_ATTEMPTS}), ledger AS (
 ), staging AS (
     FROM staged_attempts ANTI JOIN fetched USING (staged_batch_id) UNION ALL BY NAME FROM fetched
 ), judged AS (
-    SELECT ledger.*, if(status != 'loading', 'no_attempts', if(error IS NULL, NULL, 'rejected')) AS problem
+    SELECT ledger.*, if(status != 'loading', 'no_attempts', if(error IS NULL, NULL, 'rejected'))
+        AS problem
     FROM ledger LEFT JOIN ({_verdicts("ledger", "staging")}) USING (batch_id)
 )
 SELECT batch_id, if(problem IS NULL, 'loaded', status) AS status, requests_used, reserved_requests,

@@ -45,7 +45,8 @@ def share(part: str, whole: str) -> str:
 
 
 def as_date(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d?-\d\d?') AND {text} NOT LIKE '0000%'
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d?-\d\d?')
+        AND {text} NOT LIKE '0000%'
         THEN try_cast({text} AS DATE) END"""
 
 
@@ -73,7 +74,8 @@ def identities_of(revenue: str) -> str:
     identity = """to_json({'title': title, 'first_revenue_date': revenue_date,
         'first_distributor': distributor})::VARCHAR"""
     return f"""
-    SELECT (bits - CASE WHEN bits > 9223372036854775807 THEN 18446744073709551616 ELSE 0 END)::BIGINT
+    SELECT (bits - CASE WHEN bits > 9223372036854775807 THEN 18446744073709551616
+        ELSE 0 END)::BIGINT
         AS source_movie_id, * EXCLUDE (bits)
     FROM (
         SELECT ('0x' || md5({identity})[:16])::UBIGINT::HUGEINT AS bits, title AS source_title,

@@ -61,7 +61,8 @@ GROUP BY CUBE (revenue_year, distributor, is_matched) HAVING count(*) > 0
 
 GENRE_REVENUE = f"""
 WITH listed AS (
-    SELECT *, list_distinct([nullif({trim("part")}, '') FOR part IN string_split(genres, ',')]) AS parts
+    SELECT *, list_distinct([nullif({trim("part")}, '') FOR part IN string_split(genres, ',')])
+        AS parts
     FROM ({REVENUE_REPORT})
 ), per_movie AS (
     SELECT revenue_year, genre, movie_key, imdb_rating, ways, sum(revenue) AS amount FROM (
@@ -78,7 +79,8 @@ FROM per_movie GROUP BY ALL
 
 MARKET_SHARES = f"""
 WITH monthly AS (
-    SELECT date_trunc('month', revenue_date)::DATE AS month_start, distributor, sum(revenue) AS amount
+    SELECT date_trunc('month', revenue_date)::DATE AS month_start, distributor,
+        sum(revenue) AS amount
     FROM ({CLEANED_REVENUE}) GROUP BY ALL
 )
 SELECT m.month_start, m.distributor, m.amount AS total_revenue,
@@ -96,7 +98,8 @@ WITH chart AS (
         FROM ({REVENUE_REPORT}) WHERE movie_key IS NOT NULL GROUP BY ALL
     )
 )
-SELECT c.*, p.chart_rank AS previous_rank, {share("c.week_revenue", "p.week_revenue")} AS hold_ratio,
+SELECT c.*, p.chart_rank AS previous_rank,
+    {share("c.week_revenue", "p.week_revenue")} AS hold_ratio,
     row_number() OVER (PARTITION BY c.movie_key ORDER BY c.week_start) AS weeks_on_chart
 FROM chart c LEFT JOIN chart p ON p.movie_key = c.movie_key AND p.week_start + 7 = c.week_start
 """
@@ -114,16 +117,19 @@ FROM (
 
 LIFETIME_SUMMARY = f"""
 WITH lifetimes AS (
-    SELECT movie_key, movie_title, imdb_rating, imdb_votes, first_date, max(revenue_date) AS last_date,
+    SELECT movie_key, movie_title, imdb_rating, imdb_votes, first_date,
+        max(revenue_date) AS last_date,
         count(DISTINCT revenue_date) AS days_reported, sum(revenue) AS total_revenue,
         sum(revenue) FILTER (revenue_date <= first_date + 6) AS opening_week_revenue,
         max(theaters) AS peak_theaters
-    FROM (SELECT *, min(revenue_date) OVER (PARTITION BY movie_key) AS first_date FROM ({REVENUE_REPORT}))
+    FROM (SELECT *, min(revenue_date) OVER (PARTITION BY movie_key) AS first_date
+        FROM ({REVENUE_REPORT}))
     WHERE movie_key IS NOT NULL GROUP BY ALL
 ), leaders AS (
     SELECT source_movie_id AS movie_key, distributor FROM ({CLEANED_REVENUE})
     WHERE distributor IS NOT NULL GROUP BY 1, 2
-    QUALIFY row_number() OVER (PARTITION BY source_movie_id ORDER BY sum(revenue) DESC, distributor) = 1
+    QUALIFY row_number() OVER (PARTITION BY source_movie_id ORDER BY sum(revenue) DESC,
+        distributor) = 1
 )
 SELECT lifetimes.* EXCLUDE (peak_theaters),
     {share("total_revenue", "opening_week_revenue")} AS revenue_multiple, peak_theaters,

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.analytics import models, sketches
+from reeltally.analytics import sketches
+from reeltally.analytics.models import lookup_success, run_revenue, theaters
 from reeltally.queries.snapshot import read_tables, working_copy
 from reeltally.sources.tables import BRONZE_REVENUE, MOVIE_CONTROL
 from reeltally.sources.warehouse import Write
@@ -28,7 +29,7 @@ def approx_theater_revenue_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def fit_revenue_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each title's daily revenue falls in its first eight weeks."""
-    return models.revenue_decay(*read_tables(spark, data_dir, BRONZE_REVENUE))
+    return run_revenue.revenue_decay(*read_tables(spark, data_dir, BRONZE_REVENUE))
 
 
 def predict_run_revenue(
@@ -40,14 +41,14 @@ def predict_run_revenue(
 ) -> DataFrame:
     """Each recent title's eight-week revenue as predicted from its opening week, and as it was."""
     (revenue,) = read_tables(spark, data_dir, BRONZE_REVENUE)
-    return models.predict_run_revenue(revenue, cut_off, last_opening)
+    return run_revenue.predict_run_revenue(revenue, cut_off, last_opening)
 
 
 def impute_missing_theaters(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Estimates for empty theater counts, and for recent known ones to check them against."""
-    return models.impute_theaters(*read_tables(spark, data_dir, BRONZE_REVENUE), cut_off)
+    return theaters.impute_theaters(*read_tables(spark, data_dir, BRONZE_REVENUE), cut_off)
 
 
 def predict_lookup_success(
@@ -55,4 +56,4 @@ def predict_lookup_success(
 ) -> DataFrame:
     """Waiting movies scored by their chance of being found, with settled ones as a check."""
     control, revenue = read_tables(spark, data_dir, MOVIE_CONTROL, BRONZE_REVENUE)
-    return models.predict_lookup_success(control, revenue, cut_off)
+    return lookup_success.predict_lookup_success(control, revenue, cut_off)

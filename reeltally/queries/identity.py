@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import titles
 from reeltally.operators import identities
-from reeltally.plans import ingest, maintenance
+from reeltally.plans import maintenance, registration
 from reeltally.queries.snapshot import AS_OF, read_tables, working_copy
 from reeltally.sources.tables import BRONZE_REVENUE, MOVIE_CONTROL
 
@@ -19,7 +19,7 @@ def movie_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every revenue row and queue new movies, unless keys collide; returns the queue."""
     warehouse = working_copy(spark, data_dir)
-    ingest.register_movies(warehouse)
+    registration.register_movies(warehouse)
     return warehouse.read(MOVIE_CONTROL)
 
 

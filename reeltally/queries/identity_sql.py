@@ -35,7 +35,8 @@ SELECT c.* REPLACE (
 FROM movie_control c LEFT JOIN allowed a
     ON a.source_movie_id = c.source_movie_id AND status = 'pending' AND attempt_count = 0
 UNION ALL BY NAME
-SELECT *, year(first_revenue_date) AS estimated_release_year, 'pending' AS status, 0 AS attempt_count
+SELECT *, year(first_revenue_date) AS estimated_release_year, 'pending' AS status,
+    0 AS attempt_count
 FROM allowed ANTI JOIN movie_control USING (source_movie_id)
 """
 
@@ -57,17 +58,22 @@ WITH {_CURRENT}, moves AS (
     FROM attempt_log l LEFT JOIN moves ON old_key = source_movie_id
 )
 SELECT i.source_title AS title, i.source_movie_id,
-    (SELECT count(*) FROM moves WHERE new_key = i.source_movie_id AND old_key != new_key) AS old_keys,
-    (SELECT count(*) FROM migrated l WHERE l.source_movie_id = i.source_movie_id) AS logged_attempts,
-    i.source_movie_id IN (SELECT source_movie_id FROM attempt_log WHERE {IS_MATCH}) AS matched_before,
+    (SELECT count(*) FROM moves WHERE new_key = i.source_movie_id AND old_key != new_key)
+        AS old_keys,
+    (SELECT count(*) FROM migrated l WHERE l.source_movie_id = i.source_movie_id)
+        AS logged_attempts,
+    i.source_movie_id IN (SELECT source_movie_id FROM attempt_log WHERE {IS_MATCH})
+        AS matched_before,
     m.source_movie_id IS NOT NULL AS matched_after, m.imdb_id
-FROM identities i LEFT JOIN ({latest_metadata_of("migrated")}) m ON m.source_movie_id = i.source_movie_id
+FROM identities i LEFT JOIN ({latest_metadata_of("migrated")}) m
+    ON m.source_movie_id = i.source_movie_id
 """
 
 SUPERSEDED_MOVIES = f"""
 WITH {_CURRENT}
 SELECT c.source_movie_id, source_title, status, i.source_movie_id AS current_movie_id,
-    (SELECT count(*) FROM bronze_revenue r WHERE r.source_movie_id = c.source_movie_id) AS revenue_rows,
+    (SELECT count(*) FROM bronze_revenue r WHERE r.source_movie_id = c.source_movie_id)
+        AS revenue_rows,
     coalesce({IS_DUE}, false) AS still_due
 FROM movie_control c LEFT JOIN identities i USING (source_title)
 WHERE c.source_movie_id IS DISTINCT FROM i.source_movie_id
@@ -75,7 +81,8 @@ WHERE c.source_movie_id IS DISTINCT FROM i.source_movie_id
 
 RELEASES = f"""
 WITH gaps AS (
-    SELECT *, revenue_date - lag(revenue_date) OVER (PARTITION BY title ORDER BY revenue_date, id) AS gap
+    SELECT *, revenue_date - lag(revenue_date) OVER (PARTITION BY title ORDER BY revenue_date, id)
+        AS gap
     FROM bronze_revenue
 ), numbered AS (
     SELECT *, count(*) FILTER (coalesce(gap > 180, true))
@@ -91,7 +98,8 @@ FROM numbered GROUP BY title, release_number
 
 FILM_GROUPS = f"""
 WITH RECURSIVE traits AS (
-    SELECT source_movie_id AS movie, 'title ' || {normalized("source_title")} AS trait FROM movie_control
+    SELECT source_movie_id AS movie, 'title ' || {normalized("source_title")} AS trait
+    FROM movie_control
     UNION ALL
     SELECT source_movie_id, 'id ' || matched_imdb_id FROM movie_control
     WHERE NOT {blank("matched_imdb_id")} AND matched_imdb_id != 'N/A'

@@ -18,7 +18,7 @@ def load_revenue_csv(spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID
 
 
 def ingest_revenue_files(spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID) -> DataFrame:
-    """Stage, check and merge the uploaded files, then register movies; returns the revenue table."""
+    """Check and merge the uploaded files, then register movies; returns the revenue table."""
     warehouse = working_copy(spark, data_dir)
     daily.ingest_files(warehouse, run_id)
     return warehouse.read(tables.BRONZE_REVENUE)

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.conditions import is_due
-from reeltally.functions.payloads import json_object, scalar_text
-from reeltally.operators import budget
+from reeltally.functions.payloads import scalar_text
+from reeltally.operators import budget, responses
 from reeltally.operators.lookup import distinct_answers
-from reeltally.operators.responses import classify_payloads, redact_responses
 from reeltally.plans import enrichment
 from reeltally.queries.snapshot import (
     AS_OF,
@@ -29,24 +28,20 @@ TIGHT_LIMITS = Limits(daily_budget=100, run_budget=60)
 
 def redact_response_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded response as it would be stored: a JSON object without the credential."""
-    return (
-        _redacted(spark, data_dir)
-        .withColumn("document", json_object("payload"))
-        .select(
-            "title",
-            "requested_year",
-            F.isnotnull("payload").alias("has_payload"),
-            "payload",
-            "redactions",
-            scalar_text("document", "Error").alias("error_text"),
-            scalar_text("document", "Poster").alias("poster"),
-        )
+    return responses.redact_responses(_answers(spark, data_dir), credential(spark)).select(
+        "title",
+        "requested_year",
+        F.isnotnull("payload").alias("has_payload"),
+        "payload",
+        "redactions",
+        scalar_text("document", "Error").alias("error_text"),
+        scalar_text("document", "Poster").alias("poster"),
     )
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and error message of each recorded response."""
-    return classify_payloads(_redacted(spark, data_dir)).select(
+    return responses.classify_responses(_answers(spark, data_dir), credential(spark)).select(
         "title", "requested_year", "http_status", "outcome", "error_message"
     )
 
@@ -76,7 +71,10 @@ def lookup_due_movies(spark: SparkSession, data_dir: str, *, now: datetime = AS_
 
 
 def remaining_request_budget(
-    spark: SparkSession, data_dir: str, *, settings: Sequence[Limits] = (DEFAULT_LIMITS, TIGHT_LIMITS)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    settings: Sequence[Limits] = (DEFAULT_LIMITS, TIGHT_LIMITS),
 ) -> DataFrame:
     """Requests left and movies affordable for each run and day, under each budget setting."""
     return budget.budget_balances(*read_tables(spark, data_dir, FETCH_BATCHES), settings)
@@ -104,7 +102,12 @@ def claim_fetch_batch(
         "batch_id AS active_batch_id", "status AS batch_status", "reserved_requests"
     )
     queue = warehouse.read(MOVIE_CONTROL).select(
-        "source_movie_id", "status", "attempt_count", "next_retry_at", "active_batch_id", "claimed_at"
+        "source_movie_id",
+        "status",
+        "attempt_count",
+        "next_retry_at",
+        "active_batch_id",
+        "claimed_at",
     )
     held = queue.where("active_batch_id IS NOT NULL").join(holders, "active_batch_id", "left")
     return queue.where("active_batch_id IS NULL").unionByName(held, allowMissingColumns=True)
@@ -124,6 +127,5 @@ def enrichment_loop(
     return enrichment.claimed_by_run(warehouse, run_id)
 
 
-def _redacted(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = distinct_answers(*read_tables(spark, data_dir, LOOKUP_RESPONSES))
-    return redact_responses(responses, credential(spark))
+def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_answers(*read_tables(spark, data_dir, LOOKUP_RESPONSES))

@@ -26,7 +26,8 @@ FROM (
         WHEN {_said("Response")} = 'True' THEN ['needs_review']
         WHEN {trim("lower(error)")} = 'movie not found!' THEN ['not_found']
         ELSE ['retry_pending', 'Invalid OMDb response'] END AS rule
-    FROM (SELECT DISTINCT *, coalesce({_redacted(_said("Error"))}, '') AS error FROM lookup_responses)
+    FROM (SELECT DISTINCT *, coalesce({_redacted(_said("Error"))}, '') AS error
+        FROM lookup_responses)
 )
 """
 
@@ -37,13 +38,15 @@ def lookups_of(movies: str) -> str:
     WITH answered AS (
         SELECT source_movie_id, q.requested_year, source_title AS requested_title, r.http_status,
             coalesce(outcome, 'retry_pending') AS outcome,
-            CASE WHEN outcome IS NULL THEN 'OMDb connection failure or timeout' ELSE error_message END
+            CASE WHEN outcome IS NULL THEN 'OMDb connection failure or timeout'
+                ELSE error_message END
                 AS error_message,
             imdb_id, q.requested_year = estimated_release_year AS is_first
         FROM (SELECT *, estimated_release_year - unnest([0, 1]) AS requested_year FROM {movies}) q
         LEFT JOIN ({_CLASSIFIED}) r ON title = source_title AND r.requested_year = q.requested_year
     )
-    SELECT * EXCLUDE (imdb_id, is_first), NOT is_first OR outcome != 'not_found' AS is_final, imdb_id
+    SELECT * EXCLUDE (imdb_id, is_first), NOT is_first OR outcome != 'not_found' AS is_final,
+        imdb_id
     FROM answered WHERE is_first OR source_movie_id IN (
         SELECT source_movie_id FROM answered WHERE is_first AND outcome = 'not_found'
     )"""
@@ -60,7 +63,8 @@ SELECT title, requested_year, body IS NOT NULL AS has_payload, {_redacted("body"
     {_redacted(value_of("body", "Poster"))} AS poster
 FROM (
     SELECT DISTINCT title, requested_year,
-        CASE WHEN http_status IS NOT NULL THEN json({as_object("response_text")})::VARCHAR END AS body
+        CASE WHEN http_status IS NOT NULL
+            THEN json({as_object("response_text")})::VARCHAR END AS body
     FROM lookup_responses
 )
 """
@@ -70,7 +74,8 @@ WITH charges AS (
     SELECT DISTINCT run_id, budget_day,
         sum(charge) OVER (PARTITION BY budget_day)::BIGINT AS day_charged,
         sum(charge) OVER (PARTITION BY run_id)::BIGINT AS run_charged,
-        sum(charge * (status != 'loaded')::INT) OVER (PARTITION BY budget_day)::BIGINT AS held_requests
+        sum(charge * (status != 'loaded')::INT) OVER (PARTITION BY budget_day)::BIGINT
+            AS held_requests
     FROM (SELECT *, {utc_day("created_at")} AS budget_day, {CHARGE} AS charge FROM fetch_batches)
 )
 SELECT *, least(daily_budget - day_charged, run_budget - run_charged) AS remaining,

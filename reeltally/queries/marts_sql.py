@@ -20,7 +20,8 @@ FROM ({CURRENT_METADATA})
 """
 
 DISTRIBUTOR_NAMES = f"""
-SELECT ifnull(distributor, 'Unknown') AS distributor_name FROM ({CLEANED_REVENUE}) GROUP BY distributor
+SELECT ifnull(distributor, 'Unknown') AS distributor_name FROM ({CLEANED_REVENUE})
+GROUP BY distributor
 """
 
 REVENUE_FACTS = """
@@ -39,7 +40,8 @@ FROM bronze_revenue LEFT JOIN ({MOVIE_DIMENSION}) m ON m.movie_key = source_movi
 """
 
 MATCH_FLAGGED_REVENUE = f"""
-SELECT *, ifnull(source_movie_id IN (SELECT source_movie_id FROM attempt_log WHERE {IS_MATCH}), false)
+SELECT *, ifnull(source_movie_id IN (SELECT source_movie_id FROM attempt_log WHERE {IS_MATCH}),
+    false)
     AS is_matched
 FROM ({CLEANED_REVENUE})
 """
@@ -91,8 +93,10 @@ def layer_summary(silver: str, gold: str, movies: str, distributors: str) -> str
         (SELECT count(*) - count(movie) FROM silver) AS silver_missing_movie_id_count,
         {_layer("gold")}, {_dimension("movie")}, {_dimension("distributor")},
         (SELECT count(DISTINCT movie) FROM silver) AS source_movie_count,
-        (SELECT count(DISTINCT movie) FROM silver SEMI JOIN movies USING (movie)) AS matched_movie_count,
-        (SELECT count(DISTINCT movie) FROM silver ANTI JOIN movies USING (movie)) AS unmatched_movie_count,
+        (SELECT count(DISTINCT movie) FROM silver SEMI JOIN movies USING (movie))
+            AS matched_movie_count,
+        (SELECT count(DISTINCT movie) FROM silver ANTI JOIN movies USING (movie))
+            AS unmatched_movie_count,
         (SELECT count(*) - count(movie) FROM gold) AS fact_missing_movie_id_count,
         (SELECT count(*) FROM orphans) AS fact_rows_without_movie_dimension,
         (SELECT count(*) FROM gold ANTI JOIN distributors USING (distributor))

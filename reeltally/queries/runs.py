@@ -70,9 +70,10 @@ def daily_run_restart(
 def first_run_bootstrap(
     spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID, now: datetime = AS_OF
 ) -> DataFrame:
-    """Run the daily job on the folder's uploads as if nothing had been stored; returns the queue."""
+    """Run the daily job on the uploads as if nothing had been stored; returns the queue."""
     given = open_tables(spark, data_dir)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), given.only(tables.REVENUE_FILES))
+    uploads = given.only(tables.REVENUE_FILES)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), base=uploads)
     daily.run_steps(warehouse, recorded_service(given), run_id, now)
     takings = _revenue_by_movie(warehouse).withColumnRenamed("movie_key", "source_movie_id")
     return (

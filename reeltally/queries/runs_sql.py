@@ -8,9 +8,11 @@ SELECT * FROM ingest_runs
 UNION ALL
 SELECT run_id, 'staging.revenue_' || run_id, CASE
         WHEN NOT accepted THEN 'failed'
-        WHEN (SELECT bool_or(status IN ('pending', 'retry_pending', 'in_progress')) FROM movie_control)
+        WHEN (SELECT bool_or(status IN ('pending', 'retry_pending', 'in_progress'))
+            FROM movie_control)
             THEN 'partial'
         ELSE 'succeeded' END,
     delivered_at, {NOW}, error
-FROM revenue_deliveries JOIN ({DELIVERY_VERDICTS}) USING (run_id) ANTI JOIN ingest_runs USING (run_id)
+FROM revenue_deliveries JOIN ({DELIVERY_VERDICTS}) USING (run_id)
+ANTI JOIN ingest_runs USING (run_id)
 """

@@ -39,7 +39,7 @@ def stream_movie_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each date's totals current under inserts and corrections; returns them."""
     warehouse = working_copy(spark, data_dir)
-    manifest = stream_table(spark, data_dir, tables.REVENUE_DELIVERIES)
+    manifest = stream_table(warehouse.base, tables.REVENUE_DELIVERIES)
     deliveries.start_daily_totals(warehouse, manifest).awaitTermination()
     return warehouse.read(deliveries.DAILY_TOTALS)
 
@@ -47,7 +47,7 @@ def stream_daily_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving batch file to the attempt log exactly once; returns the log."""
     warehouse = working_copy(spark, data_dir)
-    files = stream_table(spark, data_dir, tables.ATTEMPT_FILES)
+    files = stream_table(warehouse.base, tables.ATTEMPT_FILES)
     attempts.start_attempt_log(warehouse, files).awaitTermination()
     return with_film_id(warehouse.read(tables.ATTEMPT_LOG))
 
@@ -55,7 +55,7 @@ def stream_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep movie metadata at each movie's latest success; returns it."""
     warehouse = working_copy(spark, data_dir)
-    log = stream_table(spark, data_dir, tables.ATTEMPT_LOG)
+    log = stream_table(warehouse.base, tables.ATTEMPT_LOG)
     attempts.start_latest_metadata(warehouse, log).awaitTermination()
     return warehouse.read(attempts.LATEST_METADATA).select(tables.SILVER_MOVIES.columns)
 
@@ -63,7 +63,7 @@ def stream_latest_movie_metadata(spark: SparkSession, data_dir: str) -> DataFram
 def stream_request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count requests and outcomes per day against the daily budget; returns the counts."""
     warehouse = working_copy(spark, data_dir)
-    log = stream_table(spark, data_dir, tables.ATTEMPT_LOG)
+    log = stream_table(warehouse.base, tables.ATTEMPT_LOG)
     monitors.start_request_usage(warehouse, log).awaitTermination()
     return warehouse.read(monitors.REQUEST_USAGE)
 
@@ -71,22 +71,24 @@ def stream_request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect spells of failing requests to the metadata service; returns them."""
     warehouse = working_copy(spark, data_dir)
-    log = stream_table(spark, data_dir, tables.ATTEMPT_LOG)
+    log = stream_table(warehouse.base, tables.ATTEMPT_LOG)
     monitors.start_outage_watch(warehouse, log).awaitTermination()
     return warehouse.read(monitors.SERVICE_OUTAGES)
 
 
-def stream_overdue_batches(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+def stream_overdue_batches(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF
+) -> DataFrame:
     """Watch for claims that are not published within an hour; returns the alerts."""
     warehouse = working_copy(spark, data_dir)
-    ledger = stream_table(spark, data_dir, tables.FETCH_BATCHES)
-    log = stream_table(spark, data_dir, tables.ATTEMPT_LOG)
+    ledger = stream_table(warehouse.base, tables.FETCH_BATCHES)
+    log = stream_table(warehouse.base, tables.ATTEMPT_LOG)
     monitors.start_overdue_watch(warehouse, ledger, log, lambda: now).awaitTermination()
     return warehouse.read(monitors.OVERDUE_BATCHES)
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = working_copy(spark, data_dir)
-    manifest = stream_table(spark, data_dir, tables.REVENUE_DELIVERIES)
+    manifest = stream_table(warehouse.base, tables.REVENUE_DELIVERIES)
     deliveries.start_revenue_ingest(warehouse, manifest).awaitTermination()
     return warehouse

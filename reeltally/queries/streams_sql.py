@@ -18,7 +18,8 @@ SELECT {ATTEMPT_FIELDS}, loaded_at, source_uri, {value_of("payload", "imdbID")}
     UNION ALL BY NAME
     SELECT *, saved_at AS loaded_at, file_uri AS source_uri FROM ({READABLE_LINES})
 )
-QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY saved_at NULLS FIRST, file_uri, place) = 1
+QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY saved_at NULLS FIRST, file_uri,
+    place) = 1
 """
 
 REQUEST_USAGE = f"""

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results depend on these: days are UTC days, and of a repeated JSON key the last one counts.
@@ -23,6 +27,8 @@ _PREFERRED = {
 # On one machine, listing folders directly is faster than starting a job to do it.
 _PREFERRED_LOCALLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,10 +72,23 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(Folder(spark, folder).remove)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Afterwards remove the folders that ``materialize`` has made inside this block or function.
+
+    It suits a job that publishes all it computes; no DataFrame made inside may be used outside.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint; cheaper than a table when size does not matter."""
     context = rows.sparkSession.sparkContext

@@ -24,12 +24,16 @@ def attempt_line() -> Column:
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with one row per non-blank ``line``. Blank lines keep their number."""
+    """Replace ``file_text`` with one row per non-blank ``line``, numbered counting blank ones.
+
+    The lines are spread evenly over the tasks, so that no task parses a large file alone.
+    """
     return (
         files.select("*", F.posexplode(F.split("file_text", "\n")).alias("line_number", "line"))
         .drop("file_text")
         .where(~is_blank("line"))
         .withColumn("line_number", F.col("line_number").cast("bigint") + 1)
+        .hint("rebalance")
     )
 
 

@@ -27,16 +27,17 @@ _LINES = Table("saved_lines", "staged_batch_id string, save_id string, line stri
 
 
 class BatchArchive:
-    """The saved batches under ``root``."""
+    """The saved batches under ``root``, together with those of a read-only ``base``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: "BatchArchive | None" = None):
         self.spark = spark
+        self.base = base
         self.folder = Folder(spark, root)
 
     def uri(self, batch_id: str) -> str:
         """Where a batch is saved, or will be."""
         if not _is_plain(batch_id):
-            raise ValueError(f"A new batch id has only letters, digits and underscores: {batch_id!r}")
+            raise ValueError(f"Use only letters, digits and underscores, not {batch_id!r}")
         return self.folder.uri(f"batch={batch_id}")
 
     def save(self, attempts: DataFrame, batch_ids: Sequence[str] | None = None) -> str:
@@ -44,8 +45,7 @@ class BatchArchive:
 
         If the batches are known, ``batch_ids`` avoids listing the rest of the archive.
         """
-        saved = self.lines(batch_ids).select("staged_batch_id").distinct()
-        lines = attempts.join(saved, "staged_batch_id", "left_anti").select(
+        lines = self.unsaved(attempts, batch_ids).select(
             F.url_encode("staged_batch_id").alias("batch"), attempt_line().alias("line")
         )
         # The cost lies in the number of files, so all tasks share them whatever their size.
@@ -64,8 +64,17 @@ class BatchArchive:
         self.folder.create_text(f"{_MARKERS}/{save_id}", "")
         return save_id
 
+    def unsaved(self, rows: DataFrame, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose ``staged_batch_id`` is not in the archive."""
+        saved = self.lines(batch_ids).select("staged_batch_id").distinct()
+        return rows.join(saved, "staged_batch_id", "left_anti")
+
     def lines(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
         """The ``staged_batch_id``, ``save_id`` and ``line`` of some batches, or of all."""
+        own = self._own_lines(batch_ids)
+        return own.unionByName(self.base.lines(batch_ids)) if self.base else own
+
+    def _own_lines(self, batch_ids: Sequence[str] | None) -> DataFrame:
         if batch_ids is not None and all(map(_is_plain, batch_ids)):
             names = [f"batch={batch_id}" for batch_id in sorted(set(batch_ids))]
         else:

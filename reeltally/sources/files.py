@@ -23,7 +23,8 @@ class Folder:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(name):
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._path(name)))
+        listing = self._system.listStatus(self._path(name))
+        return sorted(item.getPath().getName() for item in listing)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -45,5 +46,9 @@ class Folder:
         if not self._system.rename(unfinished, self._path(name)):
             raise FileExistsError(self.uri(name))
 
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that this process has just created."""
+        self._system.delete(self._path(""), True)
+
     def _path(self, name: str):
         return self._hadoop_path(self.uri(name))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
@@ -26,8 +27,7 @@ from reeltally.operators.responses import (
     NOT_FOUND_ERROR,
     QUOTA_PHRASE,
     QUOTA_STATUSES,
-    classify_payloads,
-    redact_responses,
+    classify_responses,
 )
 from reeltally.session import materialize
 from reeltally.settings import REQUESTS_PER_MOVIE
@@ -39,6 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Ask = Callable[[str, int], tuple[int, str]]
 # Opens a connection for one task.
 Transport = Callable[[], AbstractContextManager[Ask]]
+Clock = Callable[[], datetime]
 
 _REQUEST_SCHEMA = pa.schema(
     {
@@ -70,18 +71,17 @@ class LiveService:
     transport: Transport
     credential: str = field(repr=False)
     connections: int = 4
+    clock: Clock = field(default_factory=lambda: partial(datetime.now, UTC))
 
     def fetch(self, movies: DataFrame, now: datetime) -> DataFrame:
-        """Requests are stamped with the time they were really made at, not with ``now``."""
-        transport = self.transport
+        """Each request is stamped by ``clock`` when it is made, and not with ``now``."""
+        work = partial(_work_through, self.transport, self.clock)
         requests = (
             movies.repartition(self.connections, "source_movie_id")
             .sortWithinPartitions("batch_id", "source_movie_id")
-            .mapInArrow(
-                lambda chunks: _work_through(chunks, transport), from_arrow_schema(_REQUEST_SCHEMA)
-            )
+            .mapInArrow(work, from_arrow_schema(_REQUEST_SCHEMA))
         )
-        attempts = as_attempts(classify_payloads(redact_responses(requests, self.credential)))
+        attempts = as_attempts(classify_responses(requests, self.credential))
         return materialize(attempts, "attempts")
 
     def forecast(self, movies: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def http_transport(
 
 
 def _work_through(
-    chunks: Iterator[pa.RecordBatch], transport: Transport
+    transport: Transport, clock: Clock, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     refused_batch = None
     with transport() as ask:
@@ -133,18 +133,18 @@ def _work_through(
             for movie in chunk.to_pylist():
                 if movie["batch_id"] == refused_batch:
                     continue
-                request = _request(ask, movie, movie["estimated_release_year"])
+                year = movie["estimated_release_year"]
+                request = _request(ask, movie, year, clock())
                 if _is_not_found(request):
                     requests.append(request | {"is_final": False})
-                    request = _request(ask, movie, movie["estimated_release_year"] - 1)
+                    request = _request(ask, movie, year - 1, clock())
                 requests.append(request | {"is_final": True})
                 if _is_refusal(request):
                     refused_batch = movie["batch_id"]
             yield pa.RecordBatch.from_pylist(requests, _REQUEST_SCHEMA)
 
 
-def _request(ask: Ask, movie: dict, year: int) -> dict:
-    requested_at = datetime.now(UTC)
+def _request(ask: Ask, movie: dict, year: int, requested_at: datetime) -> dict:
     try:
         status, text = ask(movie["source_title"], year)
     except (OSError, http.client.HTTPException):

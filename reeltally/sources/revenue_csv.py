@@ -15,11 +15,10 @@ from reeltally.session import materialize
 from reeltally.sources.tables import RAW_REVENUE_DDL, RAW_REVENUE_FIELDS
 
 # Every repetition is possessive, so matching is linear and needs no stack on long fields.
-_HEADER = r"\A[^\n]*+\n?"
-_LOOSE_FIELD = r'(?:"[^"]*+"?)*+(?:[^,\r\n]++|\r(?!\n))*+'
-_LOOSE_RECORD = rf"(?!\r?\n|\z){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
-_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RAW_REVENUE_FIELDS) - 1}}}\z"
+_HEADER = r"\A[^\n]*+"
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(RAW_REVENUE_FIELDS) - 1}}}"
+_NEXT_RECORD_OR_REST = rf"\G(?:\r?\n)*+({_RECORD}(?=\r?\n|\z)|(?s:.++))"
 
 
 @dataclass(frozen=True)
@@ -35,22 +34,29 @@ class CsvLoad:
 
 
 def parse_csv_texts(uploads: DataFrame) -> CsvLoad:
-    """Read files that are held in a table, one per row, in its ``file_text``. Nothing is shuffled."""
-    body = F.regexp_replace("file_text", _HEADER, "")
-    files = uploads.select(
-        "file_uri", "uploaded_at", F.regexp_extract_all(body, F.lit(_LOOSE_RECORD), 0).alias("all")
-    ).withColumn("readable", F.forall("all", lambda record: record.rlike(_RECORD)))
+    """Read files that are held in a table, one per row, in its ``file_text``.
 
+    One pass cuts a file into records until something is no record, which then comes last with all
+    that follows it. The records are spread over the tasks before their fields are taken.
+    """
+    body = F.regexp_replace("file_text", _HEADER, "")
+    last_is_record = F.try_element_at("parts", F.lit(-1)).rlike(rf"\A{_RECORD}\z")
+    files = (
+        uploads.withColumn("parts", F.regexp_extract_all(body, F.lit(_NEXT_RECORD_OR_REST)))
+        .withColumn("readable", F.coalesce(last_is_record, F.lit(True)))
+        .select("file_uri", "uploaded_at", "readable", "parts")
+    )
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
     records = (
-        files.select("file_uri", F.explode(F.when(F.col("readable"), F.col("all"))).alias("record"))
+        files.selectExpr("file_uri", "explode(if(readable, parts, NULL)) AS record")
+        .hint("rebalance")
         .select("file_uri", fields.alias("fields"))
         .select(
             "file_uri",
             *(_value(F.get("fields", i)).alias(name) for i, name in enumerate(RAW_REVENUE_FIELDS)),
         )
     )
-    return CsvLoad(files.drop("all"), records)
+    return CsvLoad(files.drop("parts"), records)
 
 
 def read_csv_files(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> CsvLoad:
@@ -95,6 +101,5 @@ def read_csv_files(spark: SparkSession, path: str, quoted_line_breaks: bool = Tr
 
 def _value(written: Column) -> Column:
     inside_quotes = F.substring(written, 2, F.length(written) - 2)
-    return F.when(written.startswith('"'), F.replace(inside_quotes, F.lit('""'), F.lit('"'))).when(
-        written != "", written
-    )
+    unquoted = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
+    return F.when(written.startswith('"'), unquoted).when(written != "", written)

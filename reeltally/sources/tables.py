@@ -4,9 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.functions.periods import period_start
+from reeltally.functions.periods import DateRange, period_start
 from reeltally.settings import check_run_id
 
 
@@ -22,6 +23,12 @@ class Partitioning:
         """The partition that a row belongs to."""
         return period_start(self.source, self.grain)
 
+    def overlaps(self, dates: DateRange) -> Column:
+        """Whether a partition can hold any of the dates. A filter on ``source`` prunes none."""
+        if dates.start and self.grain == "month":
+            dates = DateRange(dates.start.replace(day=1), dates.end)
+        return dates.contains(F.col(self.column))
+
 
 @dataclass(frozen=True)
 class Table:

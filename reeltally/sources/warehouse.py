@@ -15,7 +15,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -50,21 +50,24 @@ class Warehouse:
     """The tables under ``root``, as of its last commit when this object was made.
 
     A table that was never published here is read from ``<root>/<name>.parquet``, else from the
-    ``base`` warehouse, else it is empty. The base is never written to. Threads that share the
-    object hold ``turn`` from their first read to their commit.
+    ``base`` warehouse, else it is empty. The base is never written to.
+
+    Commits are signed with ``author``, usually a run id. Threads that share the object hold
+    ``turn`` from their first read to their commit.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.base = base
+        self.author: str | None = None
         self.turn = threading.RLock()
         commits = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
         state = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
         self._sequence: int = state.get("sequence", 0)
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self._visible: set[str] | None = None
-        self.marks: dict[str, str] = state.get("marks", {})
+        self._authors: dict[str, str | None] = state.get("authors", {})
 
     def only(self, *visible: Table) -> "Warehouse":
         """This warehouse as if it had no other tables, to serve as the base of a new one."""
@@ -128,9 +131,9 @@ class Warehouse:
         fresh = [folder for folder in self.folders(table) if not folder.endswith(names)]
         return Write(table, edit(self._scan(table, stale)), keep=fresh)
 
-    def publish(self, step: str, *writes: Write, marks: Mapping[str, str] | None = None) -> None:
+    def publish(self, step: str, *writes: Write) -> None:
         """Carry out the writes, and let readers see all of them or none."""
-        self.commit(step, self.draft(*writes), marks)
+        self.commit(step, self.draft(*writes))
 
     def draft(self, *writes: Write) -> "Warehouse":
         """Carry out the writes side by side. Only the returned object can read them so far."""
@@ -145,15 +148,31 @@ class Warehouse:
             draft._folders[write.table.name] = [*write.keep, *job.result()]
         return draft
 
-    def commit(self, step: str, draft: "Warehouse", marks: Mapping[str, str] | None = None) -> None:
-        """Make a draft the current state. ``marks`` are notes that a restarted job can read.
+    def commit(self, step: str, draft: "Warehouse") -> None:
+        """Make a draft the current state.
 
-        Raises ``FileExistsError`` if another writer has committed since this one last looked.
+        Raises ``FileExistsError`` if there has been a commit that the draft does not know of.
         """
-        sequence, marks = draft._sequence + 1, {**self.marks, **(marks or {})}
-        state = {"sequence": sequence, "step": step, "marks": marks, "tables": draft._folders}
+        sequence, authors = draft._sequence + 1, self._authors | {step: self.author}
+        state = {"sequence": sequence, "step": step, "authors": authors, "tables": draft._folders}
         self.folder.create_text(f"{_COMMITS}/{sequence:010d}.json", json.dumps(state, indent=1))
-        self._sequence, self._folders, self.marks = sequence, draft._folders, marks
+        self._sequence, self._folders, self._authors = sequence, draft._folders, authors
+
+    def last_author(self, step: str) -> str | None:
+        """Who committed a step last, which tells a restarted run what it has done already."""
+        return self._authors.get(step)
+
+    def unused_folders(self) -> list[str]:
+        """The table versions that the current state takes nothing from.
+
+        They can be deleted once no job is writing and no reader is left on an older commit.
+        """
+        unused = []
+        for name, folders in sorted(self._folders.items()):
+            current = {folder.partition("/")[0] for folder in folders}
+            versions = [child for child in self.folder.children(name) if child not in current]
+            unused += [self.folder.uri(f"{name}/{version}") for version in versions]
+        return unused
 
     def _hides(self, table: Table) -> bool:
         return self._visible is not None and table.name not in self._visible
@@ -168,12 +187,11 @@ class Warehouse:
         if dates is None:
             return self.spark.read.schema(table.ddl).parquet(*paths)
         layout = table.partitioning
-        first = dates.start.replace(day=1) if dates.start and layout.grain == "month" else dates.start
         return (
             self.spark.read.schema(f"{table.ddl}, version string, {layout.column} date")
             .option("basePath", home)
             .parquet(*paths)
-            .where(DateRange(first, dates.end).contains(F.col(layout.column)))
+            .where(layout.overlaps(dates))
             .drop("version", layout.column)
         )
 

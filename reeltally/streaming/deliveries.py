@@ -4,19 +4,15 @@ What is streamed is the manifest, ``revenue_deliveries``. A sender stages a deli
 first and lists it afterwards, so a delivery always arrives whole and can be judged as a whole.
 """
 
-from collections.abc import Sequence
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.functions.text import unless_missing
-from reeltally.operators import identities, revenue_merge
-from reeltally.operators.deliveries import judge_deliveries
+from reeltally.operators import revenue_merge
 from reeltally.operators.keyed import stack
 from reeltally.plans.ingest import Deliveries, Merge
-from reeltally.session import materialize
+from reeltally.plans.registration import merge_and_register_each
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse, Write
 from reeltally.streaming.runner import start
@@ -41,11 +37,7 @@ def start_revenue_ingest(
 
     def publish(listed: DataFrame) -> None:
         arrived = Deliveries.of_runs(listed, warehouse.read(tables.REVENUE_STAGING))
-        verdicts = judge_deliveries(arrived.unmerged(warehouse), arrived.records)
-        verdicts = materialize(verdicts, "verdicts")
-        in_order = verdicts.orderBy(*revenue_merge.DELIVERY_ORDER).select("delivery_id", "error")
-        for group in batched(in_order.toLocalIterator(), identities.MAX_TRACKED_DELIVERIES):
-            _merge_and_register(warehouse, verdicts, arrived.records, group)
+        merge_and_register_each(warehouse, arrived)
 
     return start(manifest, warehouse, "revenue_ingest", publish, every)
 
@@ -90,61 +82,3 @@ def _daily_totals(revenue: DataFrame, sign: int = 1) -> DataFrame:
     )
     signed = (measure if sign > 0 else -measure for measure in measures)
     return revenue.groupBy("revenue_date").agg(*signed).toDF(*DAILY_TOTALS.columns)
-
-
-def _merge_and_register(
-    warehouse: Warehouse, verdicts: DataFrame, records: DataFrame, group: Sequence[tuple[str, str]]
-) -> None:
-    """Publish in one pass what merging and registering delivery by delivery would.
-
-    ``group`` lists consecutive deliveries, each as its id and its error.
-    """
-    accepted = [delivery_id for delivery_id, error in group if error is None]
-    own_verdicts = verdicts.where(F.col("delivery_id").isin([member[0] for member in group]))
-    log_verdicts = warehouse.upserting(tables.DELIVERY_LOG, own_verdicts)
-    if not accepted:
-        warehouse.publish("merge", log_verdicts)
-        return
-
-    revenue, control = warehouse.read(tables.BRONZE_REVENUE), warehouse.read(tables.MOVIE_CONTROL)
-    merge = Merge.of_verdicts(warehouse, own_verdicts, records.where(F.col("delivery_id").isin(accepted)))
-    history = materialize(identities.identity_history(revenue, merge.changes, accepted), "identities")
-
-    # Bit n says that the registration after the n-th accepted delivery meets no key collision.
-    (refused,) = identities.usurping_identities(history, control).agg(F.bit_or("held")).first()
-    registered = (2 ** len(accepted) - 1) & ~(refused or 0)
-    pool = identities.pooled_identities(history, control)
-    collisions = Write(tables.KEY_COLLISIONS, identities.key_collisions(pool).where(F.lit(bool(refused))))
-    if not registered:
-        warehouse.publish("merge", *merge.writes(), collisions)
-        return
-    last = registered.bit_length() - 1
-    if last < len(accepted) - 1:
-        # Rows keep the keys of the last registration, so what follows it is merged separately.
-        split = group.index((accepted[last], None)) + 1
-        _merge_and_register(warehouse, verdicts, records, group[:split])
-        _merge_and_register(warehouse, verdicts, records, group[split:])
-        return
-
-    current = history.where(F.bit_get("held", F.lit(last)) == 1)
-    touched = revenue_merge.touched_dates(merge.changes).unionByName(
-        identities.stale_key_months(revenue, current)
-    )
-    queued = history.withColumn("held", F.col("held").bitwiseAND(registered)).where("held != 0")
-    newcomers = queued.join(control, "source_movie_id", "left_anti").withColumn(
-        "registered_by", F.get(F.lit(accepted), identities.first_delivery(F.col("held")))
-    )
-    warehouse.publish(
-        "merge",
-        warehouse.editing(
-            tables.BRONZE_REVENUE,
-            touched,
-            lambda stored: identities.assign_movie_keys(
-                revenue_merge.apply_changes(stored, merge.changes), current
-            ),
-        ),
-        Write(tables.MOVIE_CONTROL, identities.queue_movies(control, queued)),
-        warehouse.appending(tables.MOVIE_REGISTRATIONS, newcomers),
-        log_verdicts,
-        collisions,
-    )

@@ -67,7 +67,7 @@ def start_request_usage(
         .groupBy(F.to_date("requested_at").alias("request_day"))
         .agg(
             F.count("*").alias("requests"),
-            *(F.count_if(F.col("outcome") == value).alias(name) for name, value in outcomes.items()),
+            *(F.count_if(F.col("outcome") == word).alias(name) for name, word in outcomes.items()),
             F.count_if(is_fatal()).alias("fatal_errors"),
         )
         .withColumn("budget_left", limits.daily_budget - F.col("requests"))
@@ -87,8 +87,9 @@ def start_outage_watch(
     Failures are counted in spans as long as the gap that ends a spell. Those of one span always
     belong together, so spells are chains of spans, and a late failure can join two of them.
     """
+    failed = is_fatal() | (F.col("outcome") == states.RETRY_PENDING)
     spans = (
-        log.where(F.isnotnull("requested_at") & (is_fatal() | (F.col("outcome") == states.RETRY_PENDING)))
+        log.where(F.isnotnull("requested_at") & failed)
         .groupBy("run_id", _span("requested_at", OUTAGE_GAP))
         .agg(
             F.min("requested_at").alias("first_failure_at"),
@@ -128,7 +129,12 @@ def start_overdue_watch(
             (F.col("created_at") + PUBLICATION_ALLOWANCE).alias("deadline"),
         ).alias("claim"),
     )
-    publications = log.select("batch_id", _span("loaded_at", PUBLICATION_ALLOWANCE), F.expr("loaded_at AS first_at"), F.expr("loaded_at AS last_at"))
+    publications = log.select(
+        "batch_id",
+        _span("loaded_at", PUBLICATION_ALLOWANCE),
+        F.col("loaded_at").alias("first_at"),
+        F.col("loaded_at").alias("last_at"),
+    )
     bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
     def publish(events: DataFrame) -> None:

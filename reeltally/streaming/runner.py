@@ -10,20 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.session import configure, materialize
+from reeltally.session import configure, materialize, temporary_scratch
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_trigger: int | None = None
+    warehouse: Warehouse, table: Table, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The rows of ``<folder>/<table>.parquet``, a file or a folder that files keep arriving in."""
-    reader = configure(spark).readStream.schema(table.ddl)
+    """The rows of a table as they arrive.
+
+    Usually that is ``<table>.parquet``, a folder to which another system adds files. A table that
+    the batch jobs publish repeats rows from version to version, so there each key is passed on
+    the first time it is written, at the price of one state entry per key.
+    """
+    reader = warehouse.spark.readStream.schema(table.ddl)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The braces make it a pattern; a plain path would have to be a folder.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{table.name}.parquet}}")
+    if warehouse.folder.exists(table.name):
+        versions = reader.parquet(warehouse.folder.uri(table.name), recursiveFileLookup=True)
+        return versions.dropDuplicates(list(table.key))
+    # The braces make the name a pattern, which may match one file, a folder or nothing yet.
+    return reader.parquet(warehouse.folder.uri(f"{{{table.name}.parquet}}"))
 
 
 def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +62,7 @@ def start(
     warehouse object take turns.
     """
 
+    @temporary_scratch()
     def handle(batch: DataFrame, _: int) -> None:
         rows = materialize(condense(batch), name, warehouse.spark)
         with warehouse.turn:
