@@ -16,6 +16,14 @@ from reeltally.session import materialize
 _RELEASE_SIZE = {
     "takings": "log1p(greatest(double(sum(revenue)), 0))",
     "reach": "log1p(greatest(max(theaters), 0))",
+    "records": "log1p(count(*))",
+}
+
+# Signs that a title is not spelled as a catalogue would spell it.
+_TITLE_PATTERNS = {
+    "stray_space": r"(?U)\A\s|\s\s|\s\z",
+    "one_case": r"\A(?:\P{Lu}*+|\P{Ll}*+)\z",
+    "has_addition": r"[(:]| - ",
 }
 
 # Only this many of the commonest words count, which bounds the model whatever the titles are.
@@ -26,8 +34,8 @@ _MIN_WORD_SHARE = 0.005
 def predict_lookup_success(control: DataFrame, revenue: DataFrame, cut_off: date) -> DataFrame:
     """The chance of being found, for waiting movies and as a check for recently settled ones.
 
-    A logistic regression reads the words of the title, which give away re-releases and events,
-    and the size of the release. It sees none of the lookup columns.
+    A logistic regression reads the words and spelling of the title, which give away re-releases
+    and slips, and the size of the release. It sees none of the lookup columns.
     """
     examples = materialize(_examples(control, revenue), "lookup-examples")
     is_training = F.isnotnull("was_found") & (F.col("first_revenue_date") < cut_off)
@@ -43,7 +51,7 @@ def _examples(control: DataFrame, revenue: DataFrame) -> DataFrame:
     releases = revenue.groupBy(F.col("title").alias("source_title")).agg(
         *(F.expr(measure).alias(name) for name, measure in _RELEASE_SIZE.items())
     )
-    status = F.col("status")
+    title, status = F.col("source_title"), F.col("status")
     settled = status.isin(states.SUCCEEDED, states.NOT_FOUND)
     movies = control.where(settled | status.isin(*states.WAITING_STATUSES))
     return (
@@ -53,8 +61,9 @@ def _examples(control: DataFrame, revenue: DataFrame) -> DataFrame:
             "source_movie_id",
             "first_revenue_date",
             F.when(settled, status == states.SUCCEEDED).alias("was_found"),
-            F.split(normalized_title("source_title"), " ").alias("words"),
+            F.split(normalized_title(title), " ").alias("words"),
             *_RELEASE_SIZE,
+            *(title.rlike(sign).alias(name) for name, sign in _TITLE_PATTERNS.items()),
         )
     )
 
@@ -71,7 +80,8 @@ def _score(training: DataFrame, unseen: DataFrame) -> DataFrame:
         minDF=max(3, count * _MIN_WORD_SHARE),
         binary=True,
     ).fit(training)
-    assembler = VectorAssembler(inputCols=[*_RELEASE_SIZE, "word_flags"], outputCol="features")
+    inputs = [*_RELEASE_SIZE, *_TITLE_PATTERNS, "word_flags"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
 
     def encoded(movies: DataFrame) -> DataFrame:
         labelled = movies.withColumn("label", F.col("was_found").cast("double"))

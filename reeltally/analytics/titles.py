@@ -10,7 +10,7 @@ from reeltally.functions.measures import total
 from reeltally.functions.text import NOT_AVAILABLE, is_blank, normalized_title, unless_missing
 from reeltally.operators.components import connected_components
 from reeltally.operators.identities import current_key_map, movie_identities
-from reeltally.operators.keyed import first_per_key, join_skewed
+from reeltally.operators.keyed import first_per_key, join_salted, join_skewed
 from reeltally.operators.similarity import PAIRED_ROWS_PER_SLICE, similar_texts
 from reeltally.session import materialize
 
@@ -107,9 +107,9 @@ def similar_titles(revenue: DataFrame, threshold: float = 0.8) -> DataFrame:
         .unionByName(same_form)
         .join(spellings.selectExpr("text AS text_a", "title AS one"), "text_a")
     )
-    pairs = join_skewed(
+    pairs = join_salted(
         half_spelled,
-        spellings.selectExpr("text AS text_b", "title AS other"),
+        spellings.selectExpr("text AS text_b", "title AS other").hint("merge"),
         ["text_b"],
         spread_by=["one"],
         counts=forms.withColumnRenamed("text", "text_b"),

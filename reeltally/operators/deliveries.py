@@ -106,6 +106,15 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     )
 
 
+def count_reasons(sorted_out: DataFrame) -> DataFrame:
+    """How many records each delivery has, and how many of either kind are quarantined."""
+    return sorted_out.groupBy("delivery_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("reason") != REPEATED_ID).alias("invalid_rows"),
+        F.count_if(F.col("reason") == REPEATED_ID).alias("repeated_rows"),
+    )
+
+
 def typed_records(records: DataFrame) -> DataFrame:
     """Give date, revenue and theaters their types. Id, title and distributor stay as delivered."""
     return records.withColumns(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.session import fits_broadcast
+
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 256
 
@@ -40,30 +42,25 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def hot_key_slices(
-    counts: DataFrame, key: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-) -> Column:
-    """Into how many slices a row's key should be cut, given each key's ``row_count``.
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, key, how)`` for rows that may have hot keys.
 
-    Only the hashes of the ``MAX_HOT_KEYS`` largest keys are sent to the tasks, a few kilobytes
-    at any scale. Every other key has one slice.
+    A lookup within the session's broadcast threshold goes to the rows, which then are not shuffled
+    at all. A larger one takes ``join_salted``.
     """
-    key_hash = F.xxhash64(*key)
-    hot = (
-        counts.where(F.col("row_count") > rows_per_slice)
-        .select(
-            key_hash.alias("key_hash"), F.ceil(F.col("row_count") / rows_per_slice).alias("slices")
-        )
-        .orderBy(F.desc("slices"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("key_hash")
-        .agg(F.max("slices").alias("slices"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("key_hash", "slices"))))
-    )
-    return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(key), how)
+    return join_salted(rows, lookup, key, spread_by, how, counts)
 
 
-def join_skewed(
+def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
@@ -72,7 +69,7 @@ def join_skewed(
     counts: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """``rows.join(lookup, key, how)`` with the hot keys of ``rows`` salted over many tasks.
+    """``rows.join(lookup, key, how)`` with each hot key of ``rows`` spread over many tasks.
 
     A hot key's rows are dealt into slices by the hash of ``spread_by``, and its lookup rows are
     copied once per slice. The salt depends on values only, so a rerun task deals them the same
@@ -82,7 +79,7 @@ def join_skewed(
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     if counts is None:
         counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    slices = hot_key_slices(counts, key, rows_per_slice)
+    slices = _slices_of_key(counts, key, rows_per_slice)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
     copied = lookup.withColumn("_salts", F.sequence(F.lit(0), slices - 1)).withColumn(
         "_salt", F.explode("_salts")
@@ -90,6 +87,25 @@ def join_skewed(
     return salted.join(copied, [*key, "_salt"], how).drop("_salt", "_salts")
 
 
+def _slices_of_key(counts: DataFrame, key: Sequence[str], rows_per_slice: int) -> Column:
+    """Into how many slices a row's key is cut.
+
+    Only the hashes of the ``MAX_HOT_KEYS`` largest keys are sent to the tasks, a few kilobytes at
+    any scale. Any other key has one slice, which adaptive execution splits if need be.
+    """
+    key_hash, needed = F.xxhash64(*key), F.ceil(F.col("row_count") / rows_per_slice)
+    hot = (
+        counts.where(F.col("row_count") > rows_per_slice)
+        .select(key_hash.alias("key_hash"), needed.alias("slices"))
+        .orderBy(F.desc("slices"), "key_hash")
+        .limit(MAX_HOT_KEYS)
+        .groupBy("key_hash")
+        .agg(F.max("slices").alias("slices"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("key_hash", "slices"))))
+    )
+    return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
+
+
 def _sortable(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import difference, total
-from reeltally.operators.deliveries import REPEATED_ID, typed_records
+from reeltally.operators.deliveries import typed_records
 from reeltally.operators.keyed import upsert
 from reeltally.sources.tables import BRONZE_REVENUE
 
@@ -87,15 +87,8 @@ def flat_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def account_for_records(
-    deliveries: DataFrame, sorted_out: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """What became of each delivery's records, given their quarantine reasons and the changes."""
-    staged = sorted_out.groupBy("delivery_id").agg(
-        F.count("*").alias("staged_rows"),
-        F.count_if(F.col("reason") != REPEATED_ID).alias("invalid_rows"),
-        F.count_if(F.col("reason") == REPEATED_ID).alias("repeated_rows"),
-    )
+def account_for_records(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
+    """What became of each delivery's records, given its quarantine counts and the changes."""
     merged = changes.groupBy("delivery_id").agg(
         F.count_if(F.isnull("old")).alias("inserted_rows"),
         F.count("old").alias("updated_rows"),
@@ -103,7 +96,7 @@ def account_for_records(
     )
     fates = ["invalid_rows", "repeated_rows", "inserted_rows", "updated_rows"]
     return (
-        deliveries.join(staged, "delivery_id", "left")
+        verdicts.withColumnRenamed("row_count", "staged_rows")
         .join(merged, "delivery_id", "left")
         .fillna(0)
         .selectExpr(

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.keyed import join_skewed
+from reeltally.operators.keyed import join_salted, join_skewed
 from reeltally.session import materialize
 
 # A piece in more texts than this is too common to meet on, and is paired with a second one.
@@ -49,7 +49,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
 
     # Spark underestimates exploded rows, so it is told not to broadcast them.
     shorter = side("b").where(leaves_enough("reach_b", "2 * size_b")).hint("merge")
-    met = join_skewed(
+    met = join_salted(
         side("a"), shorter, ["signature"], ["id_a"], "inner", rows_per_slice=PAIRED_ROWS_PER_SLICE
     )
     unshared = "bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)"

@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltally.operators import revenue_merge
-from reeltally.operators.deliveries import judge_deliveries, quarantine_reasons
-from reeltally.session import materialize, temporary_scratch
+from reeltally.operators.deliveries import count_reasons, judge_deliveries, quarantine_reasons
+from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts
 from reeltally.sources.warehouse import Warehouse, Write
@@ -75,9 +75,12 @@ class Merge:
     @classmethod
     def of_verdicts(cls, warehouse: Warehouse, verdicts: DataFrame, records: DataFrame) -> "Merge":
         """Find what the ``records`` of the deliveries without an ``error`` change."""
-        changes = revenue_merge.change_feed(
-            warehouse.read(tables.BRONZE_REVENUE), verdicts.where("error IS NULL"), records
-        )
+        revenue, ids = warehouse.read(tables.BRONZE_REVENUE), records.select("id").distinct()
+        if not fits_broadcast(ids):
+            # Shuffling only ids and dates finds the months whose whole rows need to be shuffled.
+            known = revenue.join(ids, "id", "left_semi")
+            revenue = warehouse.read_around(tables.BRONZE_REVENUE, known)
+        changes = revenue_merge.change_feed(revenue, verdicts.where("error IS NULL"), records)
         return cls(warehouse, verdicts, materialize(changes, "revenue-changes"))
 
     def writes(self) -> list[Write]:
@@ -104,11 +107,13 @@ def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:
 
     Unreadable files are reported in the run's ``staged_files`` table.
     """
-    records = tables.staged_records(run_id)
+    records, loaded = tables.staged_records(run_id), Observation()
     warehouse.publish(
-        "stage_files", Write(records, load.records), Write(tables.staged_files(run_id), load.files)
+        "stage_files",
+        Write(records, load.records.observe(loaded, F.count("*").alias("rows"))),
+        Write(tables.staged_files(run_id), load.files),
     )
-    row_count = warehouse.read(records).count()
+    row_count = loaded.get["rows"]
     logger.info("Staged %d records in %s", row_count, records.name)
     return row_count
 
@@ -127,16 +132,15 @@ def merge_with_quarantine(warehouse: Warehouse, deliveries: Deliveries) -> DataF
     manifest = deliveries.unmerged(warehouse)
     listed = deliveries.records.join(manifest, "delivery_id", "left_semi")
     sorted_out = materialize(quarantine_reasons(listed), "sorted-records")
-    good = sorted_out.where("reason IS NULL").drop("reason")
-    verdicts = judge_deliveries(manifest, listed).withColumn("error", F.lit(None))
-    changes = revenue_merge.change_feed(warehouse.read(tables.BRONZE_REVENUE), manifest, good)
-    merge = Merge(warehouse, verdicts, materialize(changes, "revenue-changes"))
+    verdicts = manifest.join(count_reasons(sorted_out), "delivery_id", "left").fillna(0)
+    verdicts = materialize(verdicts.withColumn("error", F.lit(None).cast("string")), "verdicts")
+    merge = Merge.of_verdicts(warehouse, verdicts, sorted_out.where("reason IS NULL"))
 
     quarantined = sorted_out.where("reason IS NOT NULL").join(manifest, "delivery_id")
     warehouse.publish(
         "merge", *merge.writes(), warehouse.appending(tables.REVENUE_QUARANTINE, quarantined)
     )
-    return revenue_merge.account_for_records(manifest, sorted_out, merge.changes)
+    return revenue_merge.account_for_records(verdicts, merge.changes)
 
 
 def _merged(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -24,24 +24,32 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On one machine, listing folders directly is faster than starting a job to do it.
-_PREFERRED_LOCALLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# On one machine tasks are cheap, so small tables are worth splitting over the cores, and listing
+# folders directly is faster than starting a job for it.
+_PREFERRED_LOCALLY = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+# These can only be set at the start. A daily run has hundreds of distinct stages to compile, and
+# no second user whose classes would have to be kept apart.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a configured session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("reeltally").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("reeltally").config(map=_AT_START | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -58,6 +66,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` lets it broadcast them. This runs no job."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under the checkpoint directory, which every executor can reach."""
     return f"{_checkpoint_root(spark)}/reeltally/{label}-{uuid.uuid4().hex}"

@@ -2,7 +2,7 @@
 
 Responses cost quota, so they are saved before anything else is done with them::
 
-    batch=<batch id>/save=<save id>/part-....txt
+    batch=<batch id>.ndjson/save=<save id>/part-....txt
     _complete/<save id>
 
 One Spark job saves any number of batches. Its files count only once its marker is in
@@ -16,13 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.keyed import hot_key_slices
 from reeltally.sources.attempt_lines import attempt_line
 from reeltally.sources.files import Folder
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import empty
 
 _MARKERS = "_complete"
+_SUFFIX = ".ndjson"
 _LINES = Table("saved_lines", "staged_batch_id string, save_id string, line string")
 
 
@@ -38,25 +38,20 @@ class BatchArchive:
         """Where a batch is saved, or will be."""
         if not _is_plain(batch_id):
             raise ValueError(f"Use only letters, digits and underscores, not {batch_id!r}")
-        return self.folder.uri(f"batch={batch_id}")
+        return self.folder.uri(f"batch={batch_id}{_SUFFIX}")
 
     def save(self, attempts: DataFrame, batch_ids: Sequence[str] | None = None) -> str:
         """Save every ``staged_batch_id`` that is not saved yet, and return this save's id.
 
         If the batches are known, ``batch_ids`` avoids listing the rest of the archive.
         """
-        lines = self.unsaved(attempts, batch_ids).select(
-            F.url_encode("staged_batch_id").alias("batch"), attempt_line().alias("line")
-        )
-        # The cost lies in the number of files, so all tasks share them whatever their size.
-        sizes = lines.groupBy("batch").agg(F.count("*").alias("row_count"))
-        part = F.pmod(F.xxhash64("line"), hot_key_slices(sizes, ["batch"]))
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        save_id = uuid.uuid4().hex
+        # Neither name can be taken for a number or an empty value when it is read back.
+        name = F.concat(F.url_encode("staged_batch_id"), F.lit(_SUFFIX))
+        save_id = f"s{uuid.uuid4().hex}"
         (
-            lines.withColumn("part", part)
-            .repartition(tasks, "batch", "part")
-            .select("batch", F.lit(save_id).alias("save"), "line")
+            self.unsaved(attempts, batch_ids)
+            .hint("rebalance", "staged_batch_id")
+            .select(name.alias("batch"), F.lit(save_id).alias("save"), attempt_line())
             .write.mode("append")
             .partitionBy("batch", "save")
             .text(self.folder.root)
@@ -76,18 +71,19 @@ class BatchArchive:
 
     def _own_lines(self, batch_ids: Sequence[str] | None) -> DataFrame:
         if batch_ids is not None and all(map(_is_plain, batch_ids)):
-            names = [f"batch={batch_id}" for batch_id in sorted(set(batch_ids))]
+            names = [f"batch={batch_id}{_SUFFIX}" for batch_id in sorted(set(batch_ids))]
         else:
             names = [""]
         paths = [self.folder.uri(name) for name in names if self.folder.exists(name)]
         if not paths:
             return empty(self.spark, _LINES)
+        found = self.spark.read.option("basePath", self.folder.root).text(paths, lineSep="\n")
+        if "batch" not in found.columns:
+            return empty(self.spark, _LINES)
+        batch_id = F.url_decode(F.left("batch", F.length("batch") - len(_SUFFIX)))
         lines = (
-            self.spark.read.schema("value string, batch string, save string")
-            .option("basePath", self.folder.root)
-            .text(paths, lineSep="\n")
-            .where(F.col("save").isin(self.folder.children(_MARKERS)))
-            .select(F.url_decode(F.coalesce("batch", F.lit(""))), "save", "value")
+            found.where(F.col("save").isin(self.folder.children(_MARKERS)))
+            .select(batch_id, "save", "value")
             .toDF(*_LINES.columns)
         )
         if batch_ids is None:

@@ -141,8 +141,7 @@ INGEST_RUNS = Table(
 DELIVERY_LOG = Table(
     "delivery_log",
     """delivery_id string NOT NULL, delivered_at timestamp NOT NULL, run_id string NOT NULL,
-    source_file string NOT NULL, row_count bigint, invalid_rows bigint, surplus_ids bigint,
-    error string""",
+    source_file string NOT NULL, row_count bigint, invalid_rows bigint, error string""",
     key=("delivery_id", "delivered_at"),
 )
 REVENUE_QUARANTINE = Table(

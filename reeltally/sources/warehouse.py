@@ -99,6 +99,10 @@ class Warehouse:
             rows = empty(self.spark, table)
         return rows.where(dates.contains(F.to_date(table.partitioning.source))) if dates else rows
 
+    def read_around(self, table: Table, touched: DataFrame) -> DataFrame:
+        """The partitions that hold the dates of the ``touched`` rows; all, if not yet published."""
+        return self._split(table, touched)[0]
+
     def folders(self, table: Table) -> list[str]:
         """Where the published rows of a table lie, relative to ``<root>/<name>``."""
         return list(self._folders.get(table.name, ()))
@@ -122,14 +126,8 @@ class Warehouse:
         edit returns no rows is gone afterwards. The first edit of a table that was not yet
         published lays all of it out.
         """
-        if table.name not in self._folders:
-            return Write(table, edit(self.read(table)))
-        layout = table.partitioning
-        values = touched.select(layout.value()).distinct().collect()
-        names = tuple(f"/{layout.column}={value}" for (value,) in values)
-        stale = [folder for folder in self.folders(table) if folder.endswith(names)]
-        fresh = [folder for folder in self.folders(table) if not folder.endswith(names)]
-        return Write(table, edit(self._scan(table, stale)), keep=fresh)
+        rows, other_folders = self._split(table, touched)
+        return Write(table, edit(rows), keep=other_folders)
 
     def publish(self, step: str, *writes: Write) -> None:
         """Carry out the writes, and let readers see all of them or none."""
@@ -177,6 +175,18 @@ class Warehouse:
     def _hides(self, table: Table) -> bool:
         return self._visible is not None and table.name not in self._visible
 
+    def _split(self, table: Table, touched: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of the touched partitions, and the folders of the others."""
+        if table.name not in self._folders:
+            return self.read(table), []
+        layout = table.partitioning
+        # The calendar bounds what is collected here.
+        values = touched.select(layout.value()).distinct().collect()
+        names = tuple(f"/{layout.column}={value}" for (value,) in values)
+        inside = [folder for folder in self.folders(table) if folder.endswith(names)]
+        outside = [folder for folder in self.folders(table) if not folder.endswith(names)]
+        return self._scan(table, inside), outside
+
     def _scan(
         self, table: Table, folders: Sequence[str], dates: DateRange | None = None
     ) -> DataFrame:

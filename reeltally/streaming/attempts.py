@@ -9,7 +9,7 @@ from reeltally.operators.batches import unlogged_attempts
 from reeltally.operators.keyed import last_per_key
 from reeltally.plans.attempt_files import parsed_lines
 from reeltally.sources import attempt_lines, tables
-from reeltally.sources.warehouse import Warehouse, Write
+from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.runner import start
 
 # The columns of silver_movies, and what is needed to tell whether a later row is newer.
@@ -56,8 +56,9 @@ def start_latest_metadata(
         return last_per_key(rows, LATEST_METADATA.key, marts.RECENCY)
 
     def publish(candidates: DataFrame) -> None:
-        rows = latest(warehouse.read(LATEST_METADATA).unionByName(candidates))
-        warehouse.publish("update_metadata", Write(LATEST_METADATA, rows))
+        rivals = warehouse.read(LATEST_METADATA).join(candidates, "source_movie_id", "left_semi")
+        winners = latest(rivals.unionByName(candidates))
+        warehouse.publish("update_metadata", warehouse.upserting(LATEST_METADATA, winners))
 
     return start(
         marts.matches(log),

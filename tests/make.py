@@ -122,8 +122,8 @@ def line(*arguments, **changes):
 
 
 def batch_file(name, *lines, minute=0):
-    saved_at = NOW - timedelta(hours=1, minutes=-minute)
-    return {"file_uri": f"saved /{name}.ndjson", "saved_at": saved_at, "file_text": "\n".join(lines)}
+    uri, saved_at = f"saved /{name}.ndjson", NOW - timedelta(hours=1, minutes=-minute)
+    return {"file_uri": uri, "saved_at": saved_at, "file_text": "\n".join(lines)}
 
 
 def batch(batch_id, status, used=0, reserved=10, **changes):

@@ -38,7 +38,7 @@ REVENUE = [
     # The id 10 sorts before 9, so it names the title.
     revenue(9, "2020-01-01", "Alpha", "100.5", source_movie_id=ALPHA),
     revenue(10, "2020-01-01", "Alpha", source_movie_id=ALPHA, theaters=None, distributor="N/A"),
-    revenue(11, "2020-01-02", "Alpha", "0", source_movie_id=ALPHA, theaters=0, distributor=" Acme "),
+    revenue(11, "2020-01-02", "Alpha", "0", source_movie_id=ALPHA, theaters=0, distributor=" Acme"),
     revenue(12, "2020-06-30", "Alpha", "0.000000001", source_movie_id=ALPHA, distributor="Zed"),
     revenue(13, "2020-12-28", "Alpha", source_movie_id=ALPHA, updated_at=at("2024-01-30")),
     revenue(14, "2021-01-03", "Alpha", "7", source_movie_id=1, distributor="\xa0N/A\t"),
@@ -219,7 +219,10 @@ BATCH_FILES = [
     batch_file("saved", "", line("f1", "saved", 25, "quota_exceeded", extra=1) + "\r", "\xa0", ""),
     batch_file("copy", line("f1", "saved", 26), line("first", "x", 1), minute=-1),
     batch_file("twins", line("f2", "twins", LOWEST), line("f2", "twins", HIGHEST, payload="text")),
-    batch_file("other", line("f3", "else", 1, payload={"imdbID": 7}, requested_at="2024-01-05T06:00:00+02:00")),
+    batch_file(
+        "other",
+        line("f3", "else", 1, payload={"imdbID": 7}, requested_at="2024-01-05T06:00:00+02:00"),
+    ),
     batch_file("blank"),
     batch_file("done", '{"attempt_id": "f4", "batch_id": "", "run_id": "", "source_movie_id": 0}'),
     batch_file(

@@ -66,7 +66,8 @@ def typed(record):
         values = {"revenue_date": date(*map(int, day.groups())), "revenue": amount}
     except (InvalidOperation, OverflowError, ValueError):
         return None
-    return values | {"theaters": theaters} | {name: record[name] for name in ("title", "distributor")}
+    untyped = {name: record[name] for name in ("title", "distributor")}
+    return values | untyped | {"theaters": theaters}
 
 
 def classify(status, text, year):

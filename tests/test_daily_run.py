@@ -65,7 +65,8 @@ def test_a_first_run_starts_from_nothing(spark, sample_dir):
     assert_same_rows(
         result,
         [
-            {name: expected.queue[key][name] for name in result.columns[:-2]} | expected.takings(rows)
+            {name: expected.queue[key][name] for name in result.columns[:-2]}
+            | expected.takings(rows)
             for key, rows in records_by_movie(expected).items()
         ],
     )

@@ -39,7 +39,7 @@ def live_service(warehouse):
             raise TimeoutError
         return answers[title, year]
 
-    return LiveService(lambda: nullcontext(ask), CREDENTIAL, connections=1)
+    return LiveService(lambda: nullcontext(ask), CREDENTIAL, connections=1, clock=lambda: NOW)
 
 
 def assert_enriched_like_one_by_one(warehouse, limits):
@@ -102,7 +102,8 @@ def test_a_claim_is_made_once_and_an_empty_one_is_recorded_as_loaded(warehouse_o
         enrichment.claim_batch(warehouse, "run", batch_id, NOW, Limits(batch_size=2, run_budget=7))
 
     held = warehouse.read(MOVIE_CONTROL).where("status = 'in_progress'")
-    assert by_key(held, "source_movie_id", "active_batch_id") == {1: "first", 2: "first", 3: "second"}
+    holders = by_key(held, "source_movie_id", "active_batch_id")
+    assert holders == {1: "first", 2: "first", 3: "second"}
     ledger = by_key(warehouse.read(FETCH_BATCHES), "batch_id")
     assert ledger["third"] == dict.fromkeys(FETCH_BATCHES.columns) | batch(
         "third",
@@ -111,7 +112,7 @@ def test_a_claim_is_made_once_and_an_empty_one_is_recorded_as_loaded(warehouse_o
         run_id="run",
         created_at=NOW,
         file_uri=batches.archive_of(warehouse).uri("third"),
-        file_name="batch=third",
+        file_name="batch=third.ndjson",
     )
 
 

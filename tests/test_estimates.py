@@ -134,7 +134,8 @@ def test_found_movies_score_above_unfound_ones(spark, sample_dir):
 
 
 def test_models_answer_with_too_little_to_learn_from(spark, odd_dir, tmp_path):
-    estimated = by_key(estimates.impute_missing_theaters(spark, odd_dir), "id", "estimated_theaters")
+    imputed = estimates.impute_missing_theaters(spark, odd_dir)
+    estimated = by_key(imputed, "id", "estimated_theaters")
     assert (estimated["109"], estimated["17"]) == (82, 1)
     chances = column(estimates.predict_lookup_success(spark, odd_dir), "match_probability")
     assert set(chances) == {0.75}

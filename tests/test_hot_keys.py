@@ -8,17 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators import components
-from reeltally.operators.keyed import join_skewed
+from reeltally.operators.keyed import join_salted
 from reeltally.operators.ordered import change_history, running_totals, top_per_group
 from reeltally.operators.similarity import similar_texts
 from tests.support import assert_same_rows, by_key, column, frame, rows_of
 
-
-@pytest.fixture(autouse=True)
-def as_if_large(set_conf):
-    """Keep Spark from broadcasting small tables or folding them into one task."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
@@ -31,13 +26,13 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     lookup = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (5000, "c"), (None, "d")])
-    salted = join_skewed(lopsided, lookup, ["key"], ["id"], how, rows_per_slice=50)
+    salted = join_salted(lopsided, lookup, ["key"], ["id"], how, rows_per_slice=50)
     assert_same_rows(salted, lopsided.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, lopsided):
     lookup = spark.range(6000).selectExpr("id AS key", "id AS value")
-    joined = join_skewed(lopsided, lookup, ["key"], ["id"], rows_per_slice=50)
+    joined = join_salted(lopsided, lookup, ["key"], ["id"], rows_per_slice=50)
     tasks = column(joined.select(F.spark_partition_id().alias("task")), "task")
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
 
@@ -45,10 +40,8 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, lopsided)
 @pytest.mark.parametrize("group", [[], ["part"]])
 def test_running_totals_carry_over_from_slice_to_slice(spark, group):
     chance = random.Random(1)
-    rows = [
-        (chance.choice("aaaabcd") if group else "", n, Decimal(chance.randint(-999, 999)).scaleb(-9))
-        for n in range(400)
-    ]
+    parts, tick = "aaaabcd" if group else "a", Decimal("1e-9")
+    rows = [(chance.choice(parts), n, chance.randint(-999, 999) * tick) for n in range(400)]
     totals = {"place": F.lit(1), "so_far": F.col("amount")}
     given = frame(spark, "part string, n int, amount decimal(38,9)", rows)
     result = running_totals(given, [F.desc("n")], totals, group)
@@ -89,7 +82,8 @@ def test_long_chains_and_large_stars_are_each_one_component(spark, monkeypatch):
     monkeypatch.setattr(components, "ROWS_PER_SLICE", 20)
     chain = [(n, n + 1) for n in range(-40, 40)]
     star = [(999, n) for n in range(100, 150)]
-    edges = frame(spark, "a bigint, b bigint", [*chain, *star, (500, 501), (501, 500), (7000, 7000)])
+    pair_and_loop = [(500, 501), (501, 500), (7000, 7000)]
+    edges = frame(spark, "a bigint, b bigint", chain + star + pair_and_loop)
 
     labels = by_key(components.connected_components(edges), "node", "component")
 

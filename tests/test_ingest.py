@@ -116,7 +116,7 @@ def test_a_key_collision_refuses_the_whole_registration(warehouse_of):
     assert column(warehouse.read(tables.KEY_COLLISIONS), "movie_key") == [key_of("One")]
 
 
-def test_many_deliveries_register_as_if_one_by_one(warehouse_of):
+def test_many_deliveries_register_as_if_one_by_one(warehouse_of, as_if_large):
     chance = random.Random(5)
 
     def values():

@@ -26,7 +26,7 @@ def test_live_and_recorded_lookups_agree_on_every_kind_of_response(spark):
         return row["http_status"], row["response_text"]
 
     titles = sorted({title for title, _ in answers})
-    movies = frame(spark, MOVIES, [(title, "run", n, title, 2020) for n, title in enumerate(titles)])
+    movies = frame(spark, MOVIES, [(name, "run", n, name, 2020) for n, name in enumerate(titles)])
     live = LiveService(lambda: nullcontext(ask), CREDENTIAL)
     recorded = RecordedResponses(frame(spark, LOOKUP_RESPONSES.ddl, odd_rows.RESPONSES), CREDENTIAL)
     assert_same_rows(*(one.fetch(movies, NOW).drop("requested_at") for one in (live, recorded)))

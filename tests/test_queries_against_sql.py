@@ -105,12 +105,28 @@ WITH_DISTRIBUTOR_KEY = {
     marts.report_movie_revenue: marts_sql.REVENUE_REPORT,
 }
 
+# These take another plan once a side of a join is too large to broadcast.
+SIZE_DEPENDENT = [
+    ingest.merge_revenue_with_quarantine,
+    identity.backfill_movie_ids,
+    identity.migrate_movie_keys,
+    identity.consolidate_movie_identities,
+    batches.fetch_batch_attempts,
+    marts.build_marts,
+    dashboard.weekly_movie_chart,
+]
+
 
 @pytest.mark.parametrize("query", EXACT)
 def test_result_is_exact(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXACT[query])
 
 
+@pytest.mark.parametrize("query", SIZE_DEPENDENT)
+def test_result_is_exact_with_the_plan_for_large_tables(spark, odd_dir, as_if_large, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, EXACT[query])
+
+
 @pytest.mark.parametrize("query", EQUAL_AS_JSON)
 def test_result_is_exact_but_for_payload_layout(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EQUAL_AS_JSON[query], as_json=["payload"])

@@ -110,8 +110,8 @@ def test_batch_files_are_logged_once_and_damaged_ones_reported(warehouse_of, odd
 
 def test_batch_files_can_be_streamed_from_a_folder(spark, warehouse_of, tmp_path):
     (tmp_path / "one.ndjson").write_text(f"{line('a', 'one', 1)}\n{line('b', 'one', 2)}\n")
-    warehouse = warehouse_of({})
-    attempts.start_attempt_log(warehouse, stream_text_files(spark, str(tmp_path))).awaitTermination()
+    warehouse, files = warehouse_of({}), stream_text_files(spark, str(tmp_path))
+    attempts.start_attempt_log(warehouse, files).awaitTermination()
     assert by_key(warehouse.read(ATTEMPT_LOG), "attempt_id", "source_movie_id") == {"a": 1, "b": 2}
 
 
