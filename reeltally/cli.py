@@ -9,9 +9,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.operators.lookup import LookupService, RecordedResponses
+from reeltally.operators.lookup import LookupService
 from reeltally.plans import batches, daily, ingest, maintenance, marts, registration
-from reeltally.queries.snapshot import open_tables
 from reeltally.session import build_session
 from reeltally.settings import DEFAULT_LIMITS, Limits, session_credential
 from reeltally.sources import tables
@@ -74,7 +73,7 @@ def _migrate_keys(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the old table versions that may be deleted while no job runs."""
-    for folder in open_tables(spark, options.warehouse).unused_folders():
+    for folder in Warehouse.existing(spark, options.warehouse).unused_folders():
         print(folder)
 
 
@@ -88,12 +87,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL over the three report views."""
-    marts.Marts(open_tables(spark, options.warehouse)).register_views()
+    marts.Marts(Warehouse.existing(spark, options.warehouse)).register_views()
     _deliver(spark.sql(options.text), options)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    base = open_tables(spark, options.input) if options.input else None
+    base = Warehouse.existing(spark, options.input) if options.input else None
     return Warehouse(spark, options.warehouse, base)
 
 
@@ -102,7 +101,7 @@ def _service(warehouse: Warehouse, options: argparse.Namespace) -> LookupService
     if options.endpoint:
         transport = http_transport(options.endpoint, credential)
         return LiveService(transport, credential, options.connections)
-    return RecordedResponses(warehouse.read(tables.LOOKUP_RESPONSES), credential)
+    return daily.recorded_responses(warehouse, credential)
 
 
 def _show_rejections(verdicts: DataFrame) -> None:

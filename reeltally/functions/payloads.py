@@ -15,6 +15,19 @@ def json_object(text: Column | str) -> Column:
     return F.when(opens_object, F.try_variant_get(wrapped, "$[0].text", "variant"))
 
 
+def without_escapes(text: Column) -> Column:
+    """The text of a JSON object with every character that JSON allows written as itself.
+
+    It is rewritten no more than necessary: the last resort, needed for emoji, turns 7.0 into 7.
+    """
+    rewritten = F.get_json_object(text, "$")
+    return (
+        F.when(~text.contains("\\"), text)
+        .when(~rewritten.contains("\\uD"), rewritten)
+        .otherwise(F.to_json(json_object(text)))
+    )
+
+
 def field(document: Column | str, name: str) -> Column:
     """A top-level value as a variant; null if the key, which is case-sensitive, is absent."""
     return F.try_variant_get(document, f"$.{name}", "variant")

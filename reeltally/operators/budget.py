@@ -19,11 +19,16 @@ def remaining_requests(run_id: str, now: datetime, limits: Limits) -> Column:
         return F.coalesce(F.sum(F.when(batches, charged_requests())), F.lit(0))
 
     return F.least(
-        limits.daily_budget - charged(F.to_date("created_at") == F.to_date(F.lit(now))),
+        limits.daily_budget - charged(_created_on_day_of(now)),
         limits.run_budget - charged(F.col("run_id") == run_id),
     )
 
 
+def bears_on_budget(run_id: str, now: datetime) -> Column:
+    """Whether a ledger row counts towards ``remaining_requests``."""
+    return _created_on_day_of(now) | (F.col("run_id") == run_id)
+
+
 def affordable_movies(remaining: int, limits: Limits) -> int:
     """How many movies the next batch may claim. A single spare request buys nothing."""
     return min(max(remaining // REQUESTS_PER_MOVIE, 0), limits.batch_size)
@@ -76,3 +81,7 @@ def backlog_plan(control: DataFrame, now: datetime, limits: Limits) -> DataFrame
             "planned_day": F.date_add(F.to_date(F.lit(now)), days_ahead),
         }
     )
+
+
+def _created_on_day_of(now: datetime) -> Column:
+    return F.to_date("created_at") == F.to_date(F.lit(now))

@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     passes: list[_Contraction] = []
     while not passes or not edges.isEmpty():
-        passes.append(_Contraction.choose(edges, seed=len(passes)))
+        passes.append(_Contraction.choose(edges, seed=len(passes) // 2))
         edges = _simplified(passes[-1].apply(passes[-1].apply(edges, "a"), "b"))
 
     # Later passes are smaller, so they are composed first.
@@ -43,8 +43,9 @@ class _Contraction:
     def choose(cls, edges: DataFrame, seed: int) -> "_Contraction":
         """Let each node follow the first of itself and its neighbors.
 
-        The first pass orders by value, which finishes a star around its least node at once. The
-        others order by hash, since an ascending chain would lose only one node per pass.
+        Seed 0 orders by value, which finishes a star around its least node at once. Others order
+        by hash, since an ascending chain would lose only one node per pass. Any star is finished
+        by two passes with the same seed.
         """
 
         def place(node: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import states
-from reeltally.functions.payloads import json_object, scalar_text
+from reeltally.functions.payloads import json_object, scalar_text, without_escapes
 from reeltally.functions.text import trimmed
 from reeltally.settings import check_credential
 
@@ -34,11 +34,10 @@ def redact_responses(responses: DataFrame, credential: str) -> DataFrame:
     secret = responses.sparkSession.createDataFrame(pa.table({"secret": [spelled]})).scalar()
 
     text = F.col("response_text")
-    plain = F.when(text.contains("\\"), F.to_json("document")).otherwise(text)
     removed = F.length("_body") - F.length(F.replace("_body", secret))
     return (
         responses.withColumn("document", F.when(F.isnotnull("http_status"), json_object(text)))
-        .withColumn("_body", F.when(F.isnotnull("document"), plain))
+        .withColumn("_body", F.when(F.isnotnull("document"), without_escapes(text)))
         .withColumns(
             {
                 "payload": F.replace("_body", secret, F.lit(REDACTED)),

@@ -17,7 +17,6 @@ from reeltally.plans.registration import register_movies
 from reeltally.session import materialize, temporary_scratch
 from reeltally.settings import DEFAULT_LIMITS, Limits, check_run_id, session_credential
 from reeltally.sources import tables
-from reeltally.sources.revenue_csv import read_csv_files
 from reeltally.sources.warehouse import Warehouse, Write, empty
 
 logger = logging.getLogger(__name__)
@@ -46,15 +45,20 @@ def run_daily(
     in ``lookup_responses``. ``inbox`` is a folder or glob of CSV files to read in place of
     ``revenue_files``.
     """
-    base = Warehouse(spark, input_dir) if input_dir else None
+    base = Warehouse.existing(spark, input_dir) if input_dir else None
     warehouse = Warehouse(spark, output_dir, base)
-    if service is None:
-        responses = warehouse.read(tables.LOOKUP_RESPONSES)
-        service = RecordedResponses(responses, session_credential(spark))
+    service = service or recorded_responses(warehouse, session_credential(spark))
     run_steps(warehouse, service, run_id, now, limits, inbox)
     return warehouse
 
 
+def recorded_responses(warehouse: Warehouse, credential: str) -> RecordedResponses:
+    """The service as ``lookup_responses`` has it. Without that table every lookup would fail."""
+    if not warehouse.has(tables.LOOKUP_RESPONSES):
+        raise ValueError(f"There is neither a live service nor {tables.LOOKUP_RESPONSES.name}")
+    return RecordedResponses(warehouse.read(tables.LOOKUP_RESPONSES), credential)
+
+
 def run_steps(
     warehouse: Warehouse,
     service: LookupService,
@@ -83,19 +87,14 @@ def run_steps(
 @temporary_scratch()
 def ingest_files(warehouse: Warehouse, run_id: str, inbox: str | None = None) -> None:
     """Stage the uploaded files, merge them and register movies, skipping what the run has done."""
-
-    def stage() -> None:
-        load = read_csv_files(warehouse.spark, inbox) if inbox else ingest.uploaded_files(warehouse)
-        ingest.stage_files(warehouse, run_id, load)
-
-    def merge() -> None:
-        ingest.merge_deliveries(warehouse, ingest.Deliveries.staged_by(warehouse, run_id))
-
-    def register() -> None:
-        register_movies(warehouse)
-
     warehouse.author = run_id
-    steps = {"stage_files": stage, "merge": merge, "register": register}
+    steps = {
+        "stage_files": lambda: ingest.stage_files(
+            warehouse, run_id, ingest.uploaded_files(warehouse, inbox)
+        ),
+        "merge": lambda: ingest.merge_staged_files(warehouse, run_id),
+        "register": lambda: register_movies(warehouse),
+    }
     for step in dropwhile(lambda name: warehouse.last_author(name) == run_id, steps):
         steps[step]()
 
@@ -119,10 +118,11 @@ def _record_start(warehouse: Warehouse, run_id: str, now: datetime) -> None:
     """Mark the run as running, keeping its first start, and create the tables that are missing."""
     started_at = F.coalesce(F.min("started_at"), F.lit(now)).alias("started_at")
     run = _audit_row(warehouse, run_id).agg(F.lit(run_id).alias("run_id"), started_at)
+    others = warehouse.read(tables.INGEST_RUNS).where(F.col("run_id") != run_id)
     missing = [table for table in STATE_TABLES if not warehouse.has(table)]
     warehouse.publish(
         "start_run",
-        warehouse.upserting(tables.INGEST_RUNS, runs.running_rows(run)),
+        Write(tables.INGEST_RUNS, others.unionByName(runs.running_rows(run))),
         *(Write(table, empty(warehouse.spark, table)) for table in missing),
     )
     logger.info("Run %s has started", run_id)

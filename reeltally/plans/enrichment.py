@@ -1,17 +1,18 @@
 """The enrichment loop: claim, fetch and publish until the queue, budget or service says stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltally.functions.conditions import is_unfinished
-from reeltally.operators.budget import affordable_movies, remaining_requests
+from reeltally.functions.conditions import is_due, is_unfinished
+from reeltally.operators.budget import affordable_movies, bears_on_budget, remaining_requests
 from reeltally.operators.claims import Claim, mark_claimed, next_due_movies, reserve_requests
 from reeltally.operators.lookup import LookupService
 from reeltally.plans.batches import archive_of, resume_batches
-from reeltally.session import checkpoint
+from reeltally.session import checkpoint, fits_broadcast
 from reeltally.settings import DEFAULT_LIMITS, Limits, check_run_id
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse, Write
@@ -38,21 +39,20 @@ def enrich(
     What to do next is read from the ledger, so calling this again after a crash carries on. The
     unfinished batches of other runs are left alone and stay charged at their reservation.
     """
-    resumed: list[str] = []
-    while True:
-        progress = _progress(warehouse, run_id, now, limits)
-        if set(progress.unfinished) & set(resumed):
-            raise StuckBatchesError(
-                f"{', '.join(progress.unfinished)}: see the table {tables.BATCH_PROBLEMS.name}"
+    progress = _progress(warehouse, run_id, now, limits)
+    if _is_over(progress):
+        return
+    with _working_set(warehouse, run_id, now, limits, progress.unfinished):
+        while not _is_over(progress):
+            batch_ids = progress.unfinished or _claim_ahead(
+                warehouse, service, run_id, now, limits, progress
             )
-        if progress.unfinished:
-            resumed = progress.unfinished
-        elif progress.closed:
-            return
-        else:
-            resumed = _claim_ahead(warehouse, service, run_id, now, limits, progress)
-        if resumed:
-            resume_batches(warehouse, service, now, resumed)
+            if batch_ids:
+                resume_batches(warehouse, service, now, batch_ids)
+            progress = _progress(warehouse, run_id, now, limits)
+            if progress.unfinished:
+                stuck = ", ".join(progress.unfinished)
+                raise StuckBatchesError(f"{stuck}: see the table {tables.BATCH_PROBLEMS.name}")
 
 
 def claim_batch(
@@ -116,6 +116,39 @@ def certain_batches(queue: Sequence[Row], remaining: int, limits: Limits) -> lis
         remaining -= sum(movie.requests for movie in batch)
 
 
+@contextmanager
+def _working_set(
+    warehouse: Warehouse, run_id: str, now: datetime, limits: Limits, unfinished: list[str]
+) -> Iterator[None]:
+    """Narrow large state tables to the rows that the run can touch, which its budget bounds.
+
+    Each table is then rewritten once per run, however many batches there are.
+    """
+
+    def is_own(batch_id: str) -> Column:
+        return F.col(batch_id).startswith(batch_prefix(run_id)) | F.col(batch_id).isin(unfinished)
+
+    def is_claimable() -> Column:
+        front = next_due_movies(warehouse.read(tables.MOVIE_CONTROL), now, limits.run_budget)
+        (last_key,) = front.agg(F.max("source_movie_id")).first()
+        return is_due(now) & (F.col("source_movie_id") <= last_key)
+
+    conditions = {
+        tables.MOVIE_CONTROL: lambda: is_own("active_batch_id") | is_claimable(),
+        tables.FETCH_BATCHES: lambda: is_own("batch_id") | bears_on_budget(run_id, now),
+        tables.STAGED_ATTEMPTS: lambda: is_own("staged_batch_id"),
+    }
+    with ExitStack() as narrowed:
+        for table, condition in conditions.items():
+            if not fits_broadcast(warehouse.read(table)):
+                narrowed.enter_context(warehouse.focused(table, condition()))
+        yield
+
+
+def _is_over(progress: Row) -> bool:
+    return bool(progress.closed) and not progress.unfinished
+
+
 def _batch_number(run_id: str) -> Column:
     return F.regexp_extract("batch_id", rf"\A{batch_prefix(run_id)}(\d+)\z", 1).try_cast("bigint")
 

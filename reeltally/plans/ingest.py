@@ -10,7 +10,7 @@ from reeltally.operators import revenue_merge
 from reeltally.operators.deliveries import count_reasons, judge_deliveries, quarantine_reasons
 from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
-from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts
+from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts, read_csv_files
 from reeltally.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
@@ -39,23 +39,23 @@ class Deliveries:
         )
 
     @classmethod
-    def staged_by(cls, warehouse: Warehouse, run_id: str) -> "Deliveries":
-        """The CSV files that one run has staged, each a delivery of its own."""
-        manifest = warehouse.read(tables.staged_files(run_id)).selectExpr(
+    def of_files(cls, load: CsvLoad, run_id: str) -> "Deliveries":
+        """The CSV files that one run has read, each a delivery of its own."""
+        manifest = load.files.selectExpr(
             "file_uri AS delivery_id",
             "uploaded_at AS delivered_at",
             "file_uri AS source_file",
             "readable",
         )
-        records = warehouse.read(tables.staged_records(run_id))
         return cls(
             manifest.withColumn("run_id", F.lit(run_id)),
-            records.withColumnRenamed("file_uri", "delivery_id"),
+            load.records.withColumnRenamed("file_uri", "delivery_id"),
         )
 
     def unmerged(self, warehouse: Warehouse) -> DataFrame:
         """The manifest without finished deliveries. Merging one again could undo a correction."""
-        return self.manifest.join(_merged(warehouse), list(tables.DELIVERY_LOG.key), "left_anti")
+        merged = warehouse.read(tables.DELIVERY_LOG).where("error IS NULL")
+        return self.manifest.join(merged, list(tables.DELIVERY_LOG.key), "left_anti")
 
 
 @dataclass(frozen=True)
@@ -95,11 +95,18 @@ class Merge:
         ]
 
 
-def uploaded_files(warehouse: Warehouse) -> CsvLoad:
-    """Read the uploads in ``revenue_files`` that have not been merged yet."""
-    merged = _merged(warehouse).selectExpr("delivery_id AS file_uri", "delivered_at AS uploaded_at")
+def uploaded_files(warehouse: Warehouse, inbox: str | None = None) -> CsvLoad:
+    """Read the uploads that have no verdict yet: those in ``inbox``, or else ``revenue_files``.
+
+    A file that is uploaded again under its old name has a new time, and so counts as new.
+    """
+    judged = warehouse.read(tables.DELIVERY_LOG).selectExpr(
+        "delivery_id AS file_uri", "delivered_at AS uploaded_at"
+    )
+    if inbox:
+        return read_csv_files(warehouse.spark, inbox, skip=judged)
     uploads = warehouse.read(tables.REVENUE_FILES)
-    return parse_csv_texts(uploads.join(merged, merged.columns, "left_anti"))
+    return parse_csv_texts(uploads.join(judged, judged.columns, "left_anti"))
 
 
 def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:
@@ -118,6 +125,12 @@ def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:
     return row_count
 
 
+def merge_staged_files(warehouse: Warehouse, run_id: str) -> None:
+    """Merge the files in a run's staging."""
+    staged = (tables.staged_files(run_id), tables.staged_records(run_id))
+    merge_deliveries(warehouse, Deliveries.of_files(CsvLoad(*map(warehouse.read, staged)), run_id))
+
+
 @temporary_scratch()
 def merge_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
     """Upsert the valid deliveries in order, and log why each other one was rejected.
@@ -141,7 +154,3 @@ def merge_with_quarantine(warehouse: Warehouse, deliveries: Deliveries) -> DataF
         "merge", *merge.writes(), warehouse.appending(tables.REVENUE_QUARANTINE, quarantined)
     )
     return revenue_merge.account_for_records(verdicts, merge.changes)
-
-
-def _merged(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(tables.DELIVERY_LOG).where("error IS NULL")

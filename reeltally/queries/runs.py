@@ -24,7 +24,7 @@ def daily_run(
 ) -> DataFrame:
     """Run the daily job; returns each reported movie's revenue and lookup state afterwards."""
     service = recorded_service(open_tables(spark, data_dir))
-    output_dir = scratch_folder(spark, "warehouse")
+    output_dir = scratch_folder(spark, "warehouse").root
     warehouse = daily.run_daily(spark, run_id, now, data_dir, output_dir, service)
 
     labels = movie_labels(warehouse.read(tables.SOURCE_TITLES), warehouse.read(tables.DIM_MOVIE))
@@ -73,7 +73,7 @@ def first_run_bootstrap(
     """Run the daily job on the uploads as if nothing had been stored; returns the queue."""
     given = open_tables(spark, data_dir)
     uploads = given.only(tables.REVENUE_FILES)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), base=uploads)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").root, base=uploads)
     daily.run_steps(warehouse, recorded_service(given), run_id, now)
     takings = _revenue_by_movie(warehouse).withColumnRenamed("movie_key", "source_movie_id")
     return (

@@ -19,10 +19,7 @@ SAMPLE_CREDENTIAL = "demo-key-0000"
 
 def open_tables(spark: SparkSession, data_dir: str) -> Warehouse:
     """The tables in an existing folder, to read from."""
-    warehouse = Warehouse(spark, str(data_dir))
-    if not warehouse.folder.exists():
-        raise FileNotFoundError(data_dir)
-    return warehouse
+    return Warehouse.existing(spark, str(data_dir))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *wanted: Table) -> list[DataFrame]:
@@ -33,7 +30,7 @@ def read_tables(spark: SparkSession, data_dir: str, *wanted: Table) -> list[Data
 
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that starts with the folder's tables, without copying them."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), open_tables(spark, data_dir))
+    return Warehouse(spark, scratch_folder(spark, "warehouse").root, open_tables(spark, data_dir))
 
 
 def credential(spark: SparkSession) -> str:

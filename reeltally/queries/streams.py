@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.queries.batches import with_film_id
-from reeltally.queries.snapshot import AS_OF, working_copy
+from reeltally.queries.snapshot import AS_OF, RUN_ID, working_copy
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming import attempts, deliveries, monitors
@@ -17,6 +17,14 @@ def stream_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(spark, data_dir).read(tables.BRONZE_REVENUE)
 
 
+def stream_revenue_files(spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID) -> DataFrame:
+    """Check, merge and register uploaded CSV files as they arrive; returns the revenue table."""
+    warehouse = working_copy(spark, data_dir)
+    uploads = stream_table(warehouse.base, tables.REVENUE_FILES)
+    deliveries.start_file_ingest(warehouse, uploads, run_id).awaitTermination()
+    return warehouse.read(tables.BRONZE_REVENUE)
+
+
 def stream_movie_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register movies after each delivery; returns the queue and who brought each new key."""
     warehouse = _ingested(spark, data_dir)

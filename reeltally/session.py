@@ -1,14 +1,13 @@
 """Session settings, and the shared folder in which jobs cut their lineage."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.files import Folder
+from reeltally.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -72,9 +71,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under the checkpoint directory, which every executor can reach."""
-    return f"{_checkpoint_root(spark)}/reeltally/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A new folder under the checkpoint directory, which every executor can reach."""
+    return ScratchFolder(spark, f"{_checkpoint_root(spark)}/reeltally", label)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -86,10 +85,10 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder.root)
     if cleanup := _cleanup.get():
-        cleanup.callback(Folder(spark, folder).remove)
-    return spark.read.schema(rows.schema).parquet(folder)
+        cleanup.callback(folder.remove)
+    return spark.read.schema(rows.schema).parquet(folder.root)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from reeltally.functions.payloads import field, json_object
+from reeltally.functions.payloads import field, json_object, without_escapes
 from reeltally.functions.text import is_blank, timestamp_from_text
 from reeltally.sources.tables import ATTEMPT
 
@@ -19,8 +19,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'H
 
 def attempt_line() -> Column:
     """A row's attempt fields as one line. A payload that is no JSON object becomes null."""
-    attempt = F.struct(*ATTEMPT.columns).withField("payload", json_object("payload"))
-    return F.to_json(attempt, _JSON_OPTIONS)
+    payload = F.col("payload")
+    on_one_line = F.regexp_replace(without_escapes(payload), r"[\r\n]\s*", "")
+    nested = F.when(json_object(payload).isNotNull(), on_one_line).otherwise("null")
+    others = F.to_json(F.struct(*ATTEMPT.columns).dropFields("payload"), _JSON_OPTIONS)
+    return F.concat(F.rtrim(others, F.lit("}")), F.lit(',"payload":'), nested, F.lit("}"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -44,8 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     incomplete if it lacks a required field. Spark's JSON source would let both pass: it turns
     anything into a string and does not enforce ``NOT NULL``.
     """
-    carried = [name for name in lines.columns if name != "line"]
-    documents = lines.select(*carried, json_object("line").alias("_document"))
+    documents = lines.withColumn("_document", json_object("line"))
     typed = documents.select("*", *(_typed(column).alias(column.name) for column in ATTEMPT.schema))
 
     misfits = [
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fault = F.when(reduce(or_, misfits, F.isnull("_document")), MALFORMED).when(
         reduce(or_, gaps), INCOMPLETE
     )
-    return typed.withColumn("fault", fault).drop("_document")
+    return typed.withColumn("fault", fault).drop("line", "_document")
 
 
 def check_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -87,7 +89,9 @@ def _typed(column: StructField) -> Column:
     value = field("_document", column.name)
     found, wanted = F.schema_of_variant(value), column.dataType.simpleString().upper()
     if column.name == "payload":
-        return F.nullif(F.to_json(value), F.lit("null"))
+        # An object is cut from the line, because a variant would not keep its numbers' spelling.
+        as_written = F.when(found.startswith("OBJECT"), F.get_json_object("line", "$.payload"))
+        return F.coalesce(as_written, F.nullif(F.to_json(value), F.lit("null")))
     if wanted == "TIMESTAMP":
         return F.when(found == "STRING", timestamp_from_text(value.try_cast("string")))
     return F.when(found == wanted, F.try_variant_get(value, "$", wanted))

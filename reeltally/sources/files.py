@@ -46,9 +46,15 @@ class Folder:
         if not self._system.rename(unfinished, self._path(name)):
             raise FileExistsError(self.uri(name))
 
-    def remove(self) -> None:
-        """Delete the folder. Only for scratch folders that this process has just created."""
-        self._system.delete(self._path(""), True)
-
     def _path(self, name: str):
         return self._hadoop_path(self.uri(name))
+
+
+class ScratchFolder(Folder):
+    """A folder under ``parent`` with a new random name, so that all it holds is this process's."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._path(""), True)

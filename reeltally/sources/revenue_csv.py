@@ -59,13 +59,25 @@ def parse_csv_texts(uploads: DataFrame) -> CsvLoad:
     return CsvLoad(files.drop("parts"), records)
 
 
-def read_csv_files(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> CsvLoad:
+def read_csv_files(
+    spark: SparkSession, path: str, quoted_line_breaks: bool = True, skip: DataFrame | None = None
+) -> CsvLoad:
     """Read the files of a folder or glob with Spark's CSV source, which takes any file size.
 
     A file with line breaks inside quotes can only be read from its start. If the sender writes
-    none, turn ``quoted_line_breaks`` off and large files are split over many tasks.
+    none, turn ``quoted_line_breaks`` off and large files are split over many tasks. ``skip`` lists
+    the ``file_uri`` and ``uploaded_at`` of files to leave out.
     """
     file_uri = F.col("_metadata.file_path").alias("file_uri")
+    uploaded_at = F.col("_metadata.file_modification_time")
+    listing = spark.read.load(path, "binaryFile").select(file_uri, uploaded_at.alias("uploaded_at"))
+    if skip is not None:
+        listing = listing.join(skip, listing.columns, "left_anti")
+    listing = materialize(listing, "csv-listing")
+    # Spark applies this filter to its list of files, so older ones are not even opened.
+    (earliest,) = listing.agg(F.min(F.unix_micros("uploaded_at"))).first()
+    recent = F.unix_micros(uploaded_at) >= earliest
+
     parsed = spark.read.csv(
         path,
         schema=f"{RAW_REVENUE_DDL}, malformed string",
@@ -75,27 +87,18 @@ def read_csv_files(spark: SparkSession, path: str, quoted_line_breaks: bool = Tr
         nullValue="\uffff",
         columnNameOfCorruptRecord="malformed",
     )
-    records = materialize(parsed.select(file_uri, "*"), "csv-records")
+    records = materialize(parsed.where(recent).select(file_uri, "*"), "csv-records")
 
     # The CSV source lets the end of the file close a quote, so quotes are counted as well.
-    quotes = spark.read.text(path).select(
-        file_uri, F.regexp_count("value", F.lit('"')).alias("quotes")
-    )
-    listing = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(file_uri, F.col("modificationTime").alias("uploaded_at"))
-    )
-    files = (
-        stack(listing, quotes, records.select("file_uri", "malformed"))
+    lines = spark.read.text(path).where(recent)
+    quotes = lines.select(file_uri, F.regexp_count("value", F.lit('"')).alias("quotes"))
+    checks = (
+        stack(quotes, records.select("file_uri", "malformed"))
         .groupBy("file_uri")
-        .agg(
-            F.max("uploaded_at").alias("uploaded_at"),
-            F.expr("count(malformed) = 0 AND coalesce(sum(quotes), 0) % 2 = 0").alias("readable"),
-        )
+        .agg(F.expr("count(malformed) = 0 AND sum(quotes) % 2 = 0 AS readable"))
     )
-    files = materialize(files, "csv-files")
-    readable = records.join(files.where("NOT readable"), "file_uri", "left_anti")
+    files = materialize(listing.join(checks, "file_uri"), "csv-files")
+    readable = records.join(files.where("readable"), "file_uri", "left_semi")
     return CsvLoad(files, readable.drop("malformed"))
 
 

@@ -15,12 +15,13 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.periods import DateRange
@@ -66,15 +67,40 @@ class Warehouse:
         state = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
         self._sequence: int = state.get("sequence", 0)
         self._folders: dict[str, list[str]] = state.get("tables", {})
+        self._set_aside: dict[str, list[str]] = {}
         self._visible: set[str] | None = None
         self._authors: dict[str, str | None] = state.get("authors", {})
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Open a folder that must be there, lest a mistyped path pass for empty tables."""
+        warehouse = cls(spark, root)
+        if not warehouse.folder.exists():
+            raise FileNotFoundError(root)
+        return warehouse
+
     def only(self, *visible: Table) -> "Warehouse":
         """This warehouse as if it had no other tables, to serve as the base of a new one."""
         narrowed = copy.copy(self)
         narrowed._visible = {table.name for table in visible}
         return narrowed
 
+    @contextmanager
+    def focused(self, table: Table, condition: Column) -> Iterator[None]:
+        """Inside the block the table seems to hold only the rows that meet ``condition``.
+
+        The other rows are written once, and every commit keeps them. A loop that changes a few
+        rows again and again then rewrites only those.
+        """
+        rows, wanted = self.read(table), condition.eqNullSafe(True)
+        others = self._store(Write(table, rows.where(~wanted)))
+        self._folders = self.draft(Write(table, rows.where(wanted)))._folders
+        self._set_aside[table.name] = others
+        try:
+            yield
+        finally:
+            self._folders[table.name] = self._set_aside.pop(table.name) + self.folders(table)
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
         return not self._hides(table) and (
@@ -152,7 +178,8 @@ class Warehouse:
         Raises ``FileExistsError`` if there has been a commit that the draft does not know of.
         """
         sequence, authors = draft._sequence + 1, self._authors | {step: self.author}
-        state = {"sequence": sequence, "step": step, "authors": authors, "tables": draft._folders}
+        tables = {name: self._set_aside.get(name, []) + own for name, own in draft._folders.items()}
+        state = {"sequence": sequence, "step": step, "authors": authors, "tables": tables}
         self.folder.create_text(f"{_COMMITS}/{sequence:010d}.json", json.dumps(state, indent=1))
         self._sequence, self._folders, self._authors = sequence, draft._folders, authors
 

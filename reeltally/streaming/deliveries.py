@@ -1,7 +1,8 @@
 """Streams of revenue deliveries.
 
-What is streamed is the manifest, ``revenue_deliveries``. A sender stages a delivery's records
-first and lists it afterwards, so a delivery always arrives whole and can be judged as a whole.
+A delivery must arrive whole to be judged as a whole. A CSV file does so by itself. For staged
+records it is the manifest, ``revenue_deliveries``, that is streamed: a sender stages a delivery's
+records first and lists it afterwards.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltally.functions.text import unless_missing
 from reeltally.operators import revenue_merge
 from reeltally.operators.keyed import stack
-from reeltally.plans.ingest import Deliveries, Merge
-from reeltally.plans.registration import merge_and_register_each
+from reeltally.plans.ingest import Deliveries, Merge, merge_staged_files, stage_files
+from reeltally.plans.registration import merge_and_register_each, register_movies
 from reeltally.sources import tables
+from reeltally.sources.revenue_csv import parse_csv_texts
 from reeltally.sources.warehouse import Warehouse, Write
 from reeltally.streaming.runner import start
 
@@ -42,6 +44,19 @@ def start_revenue_ingest(
     return start(manifest, warehouse, "revenue_ingest", publish, every)
 
 
+def start_file_ingest(
+    warehouse: Warehouse, uploads: DataFrame, run_id: str, every: str | None = None
+) -> StreamingQuery:
+    """Merge CSV files as they arrive, each judged on its own, and then register their movies."""
+
+    def publish(files: DataFrame) -> None:
+        stage_files(warehouse, run_id, parse_csv_texts(files))
+        merge_staged_files(warehouse, run_id)
+        register_movies(warehouse)
+
+    return start(uploads, warehouse, "file_ingest", publish, every)
+
+
 def start_daily_totals(
     warehouse: Warehouse, manifest: DataFrame, every: str | None = None
 ) -> StreamingQuery:

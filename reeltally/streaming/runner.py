@@ -34,17 +34,14 @@ def stream_table(
     return reader.parquet(warehouse.folder.uri(f"{{{table.name}.parquet}}"))
 
 
-def stream_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that arrive in a folder, as rows of ``attempt_files``."""
-    return (
-        configure(spark)
-        .readStream.text(path, wholetext=True)
-        .selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_modification_time AS saved_at",
-            "value AS file_text",
-        )
-    )
+def stream_text_files(spark: SparkSession, path: str, like: Table) -> DataFrame:
+    """The files that arrive in a folder, as rows of ``revenue_files`` or ``attempt_files``.
+
+    Each needs a new name, and must fit in a task's memory.
+    """
+    files = configure(spark).readStream.text(path, wholetext=True)
+    described = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    return described.toDF(*like.columns)
 
 
 def start(

@@ -201,13 +201,13 @@ LOG = [
 
 STAGED = [
     staged("s1", "passes", 10, "not_found", is_final=None),
-    staged("s2", "passes", 10, requested_title=QUIRKY, payload='{\n"imdbID": "é", "n": null}'),
+    staged("s2", "passes", 10, requested_title=QUIRKY, payload='{\n"imdbID": "é", "n": 7.0}'),
     staged("s3", "passes", 11, "quota_exceeded", http_status=429, payload="[1]"),
     staged("first", "passes", 12, "retry_pending", requested_at=None, error_message="Down"),
     staged("s4", "passes", 13, None, requested_year=None),
     staged("s4", "passes_too", 15, payload="not json"),
-    staged("s5", "two_finals", 16),
-    staged("s6", "two_finals", 16),
+    staged("s5", "two_finals", 16, payload=film("Escaped é", imdbRating=7.0)),
+    staged("s6", "two_finals", 16, payload=film(QUIRKY, Plot=None)),
     staged("s7", "unassigned", LOWEST),
     staged("s8", "repeated", 16),
     staged("s8", "repeated", 16),

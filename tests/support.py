@@ -105,7 +105,7 @@ def _sort_key(row):
 
 def _canonical(text):
     try:
-        return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+        return json.dumps(json.loads(text), sort_keys=True)
     except (TypeError, ValueError):
         return text
 

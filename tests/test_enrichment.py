@@ -16,7 +16,7 @@ from reeltally.settings import DEFAULT_LIMITS, Limits
 from reeltally.sources import tables
 from reeltally.sources.live_service import LiveService
 from reeltally.sources.tables import ATTEMPT_LOG, FETCH_BATCHES, LOOKUP_RESPONSES, MOVIE_CONTROL
-from tests.make import NOT_FOUND, batch, movie, response
+from tests.make import NOT_FOUND, batch, held, movie, response, staged
 from tests.step_by_step import Installation
 from tests.support import CREDENTIAL, NOW, assert_same_rows, by_key, column, frame, rows_of
 
@@ -101,8 +101,8 @@ def test_a_claim_is_made_once_and_an_empty_one_is_recorded_as_loaded(warehouse_o
     for batch_id in ("first", "first", "second", "third"):
         enrichment.claim_batch(warehouse, "run", batch_id, NOW, Limits(batch_size=2, run_budget=7))
 
-    held = warehouse.read(MOVIE_CONTROL).where("status = 'in_progress'")
-    holders = by_key(held, "source_movie_id", "active_batch_id")
+    claimed = warehouse.read(MOVIE_CONTROL).where("status = 'in_progress'")
+    holders = by_key(claimed, "source_movie_id", "active_batch_id")
     assert holders == {1: "first", 2: "first", 3: "second"}
     ledger = by_key(warehouse.read(FETCH_BATCHES), "batch_id")
     assert ledger["third"] == dict.fromkeys(FETCH_BATCHES.columns) | batch(
@@ -129,15 +129,22 @@ def test_the_loop_ends_as_a_movie_by_movie_loop_does(spark, data_dir):
     )
 
 
-def test_a_crash_at_every_commit_changes_nothing_in_the_end(warehouse_of):
+def test_a_crash_at_every_commit_changes_nothing_in_the_end(warehouse_of, as_if_large):
     limits = Limits(batch_size=3, run_budget=10)
     steps = ("claim", "fetch", "stage_attempts", "finalize")
+    with_bystanders = {
+        MOVIE_CONTROL: [*QUEUE, held("Held", 0, "old"), *(movie("Far", key=n) for n in (20, 21))],
+        FETCH_BATCHES: [batch("old", "loading")],
+        tables.STAGED_ATTEMPTS: [staged("left over", "old", 0)],
+        LOOKUP_RESPONSES: ANSWERS,
+    }
     warehouse = rehearse_restarts(
-        warehouse_of({MOVIE_CONTROL: QUEUE, LOOKUP_RESPONSES: ANSWERS}),
+        warehouse_of(with_bystanders),
         lambda opened: enrichment.enrich(opened, recorded_service(opened), "run", NOW, limits),
         [Stop(step, committed) for step in steps for committed in (False, True)],
     )
-    assert assert_enriched_like_one_by_one(warehouse, limits) == [6, 6, 2, 0]
+    assert assert_enriched_like_one_by_one(warehouse, limits) == [10, 6, 6, 2, 0]
+    assert column(warehouse.read(tables.STAGED_ATTEMPTS), "attempt_id") == ["left over"]
     assert len(list(Path(batches.archive_of(warehouse).uri("fetch_run_1")).iterdir())) == 1
 
 

@@ -102,17 +102,28 @@ def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, quoted_li
     }
 
 
+def test_files_that_were_seen_before_are_left_out(spark, tmp_path):
+    (tmp_path / "old name.csv").write_text(HEADER + "1,b,c,d,e,f\n")
+    seen = read_csv_files(spark, str(tmp_path)).files
+    nothing_new = read_csv_files(spark, str(tmp_path), skip=seen)
+    assert nothing_new.files.isEmpty() and nothing_new.records.isEmpty()
+
+    (tmp_path / "new name.csv").write_text(HEADER + "2,b,c,d,e,f\n")
+    assert column(read_csv_files(spark, str(tmp_path), skip=seen).records, "id") == ["2"]
+
+
 def test_a_saved_line_spells_out_nulls_and_nests_the_payload(spark, tmp_path):
     archive = BatchArchive(spark, str(tmp_path))
-    row = staged("a", "one", -(2**63), requested_title="Été 🎬", payload='{\n"imdbID": "zz"}')
+    payload = json.dumps({"Title": "Été 🎬"}, indent=1)
+    row = staged("a", "one", -(2**63), requested_title="Été 🎬", payload=payload)
     archive.save(frame(spark, tables.STAGED_ATTEMPTS.ddl, [row]))
 
     (file,) = Path(archive.uri("one")).glob("*/*.txt")
     text = file.read_text(encoding="utf-8")
-    assert "Été 🎬" in text
+    assert (text.count("Été 🎬"), text.count("\n")) == (2, 1)
     assert json.loads(text) == {name: row[name] for name in tables.ATTEMPT.columns} | {
         "requested_at": "2024-01-05T04:00:00.000001Z",
-        "payload": {"imdbID": "zz"},
+        "payload": {"Title": "Été 🎬"},
     }
 
 

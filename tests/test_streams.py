@@ -81,6 +81,19 @@ def test_deliveries_that_arrive_together_register_one_by_one(spark, sample_dir):
     )
 
 
+def test_streamed_csv_files_end_as_a_batch_of_them_does(spark, warehouse_of, odd_dir):
+    def start(warehouse):
+        uploads = stream_table(warehouse.base, tables.REVENUE_FILES)
+        return deliveries.start_file_ingest(warehouse, uploads, "run_1")
+
+    expected = Installation(odd_dir).ingest_files("run_1").revenue.values()
+    assert_same_rows(streams.stream_revenue_files(spark, odd_dir), expected)
+
+    pieces = [{tables.REVENUE_FILES: part} for part in (odd_rows.FILES[:3], odd_rows.FILES[3:])]
+    restarted = feed(warehouse_of({tables.BRONZE_REVENUE: odd_rows.REVENUE}), start, pieces)
+    assert_same_rows(restarted.read(tables.BRONZE_REVENUE), expected)
+
+
 def test_revenue_ingest_survives_restarts(feed_deliveries, odd_dir):
     warehouse = feed_deliveries(deliveries.start_revenue_ingest)
     expected = Installation(odd_dir).merge_deliveries(register_each=True)
@@ -110,7 +123,7 @@ def test_batch_files_are_logged_once_and_damaged_ones_reported(warehouse_of, odd
 
 def test_batch_files_can_be_streamed_from_a_folder(spark, warehouse_of, tmp_path):
     (tmp_path / "one.ndjson").write_text(f"{line('a', 'one', 1)}\n{line('b', 'one', 2)}\n")
-    warehouse, files = warehouse_of({}), stream_text_files(spark, str(tmp_path))
+    warehouse, files = warehouse_of({}), stream_text_files(spark, str(tmp_path), ATTEMPT_FILES)
     attempts.start_attempt_log(warehouse, files).awaitTermination()
     assert by_key(warehouse.read(ATTEMPT_LOG), "attempt_id", "source_movie_id") == {"a": 1, "b": 2}
 

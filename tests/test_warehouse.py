@@ -77,6 +77,16 @@ def test_appending_adopts_the_base_once_and_then_only_adds(spark, warehouse_of):
     assert column(warehouse.base.read(NUMBERS), "id") == [9]
 
 
+def test_a_focused_table_rewrites_only_its_part_while_readers_see_all(warehouse_of):
+    warehouse = warehouse_of({NUMBERS: [(1,), (2,), (3,)]})
+    with warehouse.focused(NUMBERS, F.expr("nullif(id, 3) < 2")):
+        for _ in range(2):
+            grown = warehouse.read(NUMBERS).selectExpr("id * 9 AS id")
+            warehouse.publish("grow", Write(NUMBERS, grown))
+        assert sorted(column(reopened(warehouse).read(NUMBERS), "id")) == [2, 3, 81]
+    assert sorted(column(warehouse.read(NUMBERS), "id")) == [2, 3, 81]
+
+
 def test_rows_are_stored_by_month_and_sorted_by_their_cluster_key(laid_out):
     files = sorted(Path(laid_out.folder.root).glob("bronze_revenue/*/*/*.parquet"))
     assert {file.parent.name: pq.ParquetFile(file).read()["id"].to_pylist() for file in files} == {
