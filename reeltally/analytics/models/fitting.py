@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +10,42 @@ from pyspark.sql import functions as F
 # With fewer examples than this a model is not fitted, and a plain rule stands in for it.
 MIN_EXAMPLES = 30
 
+# Targets are logarithms, so this is a miss of five percent. Closer rows get no extra weight.
+_NEGLIGIBLE_MISS = 0.05
 
-def fit_line(training: DataFrame, target: str, features: Sequence[str], fallback: Column) -> Column:
+
+def fit_line(
+    training: DataFrame,
+    target: str,
+    features: Sequence[str],
+    fallback: Column,
+    reweightings: int = 0,
+) -> Column:
     """Fit ridge regression of one SQL expression on others, and return its prediction.
 
-    The fit is one distributed pass over the normal equations. The prediction is an expression
-    over the same columns, so scoring stays in generated code.
+    A fit is one distributed pass over the normal equations. Each reweighting fits again with less
+    weight on the rows that were missed by most, which aims at absolute instead of squared error.
+    The prediction is an expression over the same columns, so scoring stays in generated code.
     """
-    names = [f"feature_{i}" for i in range(len(features))]
-    examples = training.selectExpr(target, *features).toDF("label", *names)
-    count, spread, mean = examples.selectExpr("count(*)", "stddev(label)", "avg(label)").first()
+    summary = training.selectExpr("count(*)", f"stddev({target})", f"avg({target})")
+    count, spread, mean = summary.first()
     if count < MIN_EXAMPLES:
         return fallback
     if spread < 1e-6:
         return F.lit(mean)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(regParam=1e-4).fit(vectors)
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.expr(feature) * weight for feature, weight in weights), F.lit(model.intercept))
+
+    terms, weight = [F.expr(feature).cast("double") for feature in features], F.lit(1.0)
+    for _ in range(reweightings + 1):
+        examples = training.select(
+            F.expr(target).alias("label"),
+            array_to_vector(F.array(*terms)).alias("features"),
+            weight.alias("weight"),
+        )
+        model = GeneralizedLinearRegression(regParam=1e-4, weightCol="weight").fit(examples)
+        parts = zip(terms, model.coefficients.toArray().tolist(), strict=True)
+        prediction = sum((term * factor for term, factor in parts), F.lit(model.intercept))
+        weight = 1 / F.greatest(F.abs(F.expr(target) - prediction), F.lit(_NEGLIGIBLE_MISS))
+    return prediction
 
 
 def clamped(value: Column, least: float, most: float) -> Column:

@@ -22,6 +22,9 @@ _GROWTH_TERMS = (
     "reach * reach",
     "draw * draw",
     "draw * reach",
+    "reach * reach * reach",
+    "widening",
+    "mean_level - median_level",
 )
 
 
@@ -47,12 +50,12 @@ def predict_run_revenue(revenue: DataFrame, cut_off: date, last_opening: date) -
 
     The model gives the later weeks' revenue as a multiple of a steady opening week: one capped at
     twice what its median day suggests, so that a mistyped amount is not extrapolated. A title
-    that has stopped playing before the week ends is expected to add next to nothing.
+    that has stopped playing by the middle of the week is expected to add next to nothing.
     """
     titles = materialize(_openings(revenue), "openings").selectExpr(
         "*",
         f"least(double(opening_revenue), 2 * {OPENING_DAYS} * exp(median_level)) AS steady_revenue",
-        f"if(last_age >= {OPENING_DAYS - 2}, 1D, 0D) AS playing",
+        f"if(last_age >= {OPENING_DAYS // 2}, 1D, 0D) AS playing",
         "ln(greatest(theaters, 1)) AS reach",
         "mean_level - reach AS draw",
     )
@@ -62,6 +65,7 @@ def predict_run_revenue(revenue: DataFrame, cut_off: date, last_opening: date) -
         target=f"ln(1 + {later} / steady_revenue)",
         features=[f"playing * {term}" for term in _GROWTH_TERMS],
         fallback=F.expr("playing * ln(2)"),
+        reweightings=1,
     )
     to_come = F.col("steady_revenue") * F.expm1(clamped(growth, 0, 10))
     return titles.where(F.col("first_date").between(cut_off, last_opening)).select(
@@ -87,6 +91,8 @@ def _first_weeks(revenue: DataFrame) -> DataFrame:
 def _openings(revenue: DataFrame) -> DataFrame:
     """One row per title: what its opening week shows, and the revenue that it went on to make."""
     good_days = f"FILTER (WHERE age < {OPENING_DAYS} AND revenue > 0)"
+    counted_days = f"FILTER (WHERE age < {OPENING_DAYS} AND theaters > 0)"
+    growth = f"max_by(theaters, age) {counted_days} / min_by(theaters, age) {counted_days}"
     return (
         _first_weeks(revenue)
         .groupBy("title")
@@ -97,6 +103,7 @@ def _openings(revenue: DataFrame) -> DataFrame:
             F.expr(f"median(ln(revenue)) {good_days} AS median_level"),
             F.expr(f"avg(ln(revenue)) {good_days} AS mean_level"),
             F.expr(f"max(theaters) {good_days} AS theaters"),
+            F.expr(f"coalesce(ln({growth}), 0) AS widening"),
             F.expr(f"count(*) {good_days} AS days"),
             F.expr(f"max(age) FILTER (WHERE age < {OPENING_DAYS}) AS last_age"),
         )

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.functions.periods import DateRange
 from reeltally.operators.lookup import LookupService
 from reeltally.plans import batches, daily, ingest, maintenance, marts, registration
 from reeltally.session import build_session
@@ -86,8 +87,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over the three report views."""
-    marts.Marts(Warehouse.existing(spark, options.warehouse)).register_views()
+    """Run SQL over the three report views, optionally limited to a range of revenue dates."""
+    dates = DateRange(options.start, options.end)
+    marts.Marts(Warehouse.existing(spark, options.warehouse), dates).register_views()
     _deliver(spark.sql(options.text), options)
 
 
@@ -135,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--now", type=_moment, default=datetime.now(UTC), help="ISO 8601 time")
 
     result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--start", type=date.fromisoformat, help="first revenue date")
+    result.add_argument("--end", type=date.fromisoformat, help="last revenue date")
     result.add_argument("--output", help="new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=20, help="rows to print without --output")
 
@@ -162,8 +166,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, result)
     query.add_argument("name")
-    query.add_argument("--start", type=date.fromisoformat)
-    query.add_argument("--end", type=date.fromisoformat)
     query.add_argument("--top", type=int)
     query.add_argument("--grain")
     query.add_argument("--movie-key", type=int)

@@ -30,7 +30,7 @@ BatchIds = Sequence[str] | None
 
 def archive_of(warehouse: Warehouse) -> BatchArchive:
     """Where a warehouse keeps the batches that it has fetched."""
-    base = archive_of(warehouse.base) if warehouse.base else None
+    base = archive_of(warehouse.base) if warehouse.base and warehouse.inherit is None else None
     return BatchArchive(warehouse.spark, warehouse.folder.uri("batch_archive"), base)
 
 

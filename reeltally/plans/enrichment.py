@@ -179,8 +179,9 @@ def _claim_ahead(
     """Claim every batch that is certain, and return the ids of those with movies.
 
     A live service can refuse at any time, which makes that one batch. Recorded responses are
-    known beforehand, so all of a run's batches go through each later step together. A movie costs
-    at least one request, so the budget bounds the rows that are collected here.
+    known beforehand, so all of a run's batches go through each later step together; until they
+    are loaded their reservations can add up to more than the budget, but their requests cannot.
+    A movie costs at least one request, so the budget bounds the rows that are collected here.
     """
     control = warehouse.read(tables.MOVIE_CONTROL)
     front = next_due_movies(control, now, max(progress.remaining, 0)).select(

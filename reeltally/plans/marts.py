@@ -1,131 +1,107 @@
 """Building the cleaned tables and the star schema, and serving the reports on top of them."""
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from reeltally.functions.periods import DateRange
 from reeltally.operators import marts, quality
-from reeltally.sources import tables
+from reeltally.sources.tables import (
+    ATTEMPT_LOG,
+    BRONZE_REVENUE,
+    DIM_DISTRIBUTOR,
+    DIM_MOVIE,
+    FACT_DAILY_REVENUE,
+    SILVER_MOVIES,
+    SILVER_REVENUE,
+    SOURCE_TITLES,
+    Table,
+)
 from reeltally.sources.warehouse import Warehouse, Write
 
+# Each mart table: the operator that makes it, and the table that it is made from.
+DEFINITIONS = {
+    SILVER_REVENUE: (marts.clean_revenue, BRONZE_REVENUE),
+    SILVER_MOVIES: (marts.current_metadata, ATTEMPT_LOG),
+    FACT_DAILY_REVENUE: (marts.revenue_fact, SILVER_REVENUE),
+    DIM_DISTRIBUTOR: (marts.distributor_dimension, SILVER_REVENUE),
+    SOURCE_TITLES: (marts.source_titles, SILVER_REVENUE),
+    DIM_MOVIE: (marts.movie_dimension, SILVER_MOVIES),
+}
+
 REPORTS = ("report_movie_revenue", "report_data_quality_daily", "report_data_quality_summary")
 
 
 class Marts:
-    """The models of a warehouse, each a lazy DataFrame.
+    """The mart tables and reports of a warehouse, as lazy DataFrames.
 
-    A model is read from its table once that has been built, and until then it is derived from
-    the raw tables.
+    ``marts[table]`` reads a table once it has been built, and until then derives it from the raw
+    tables. ``dates`` limits the revenue and opens only those months, which a filter on the result
+    cannot do. Dimensions and titles do not depend on the dates.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, dates: DateRange | None = None):
         self.warehouse = warehouse
+        self.dates = dates
+        self.all_dates = Marts(warehouse) if dates else self
+        self._opened: dict[Table, DataFrame] = {}
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        if self.dates and not table.partitioning:
+            return self.all_dates[table]
+        if table not in self._opened:
+            is_stored = table not in DEFINITIONS or self.warehouse.has(table)
+            rows = self.warehouse.read(table, self.dates) if is_stored else self.derive(table)
+            self._opened[table] = rows
+        return self._opened[table]
+
+    def derive(self, table: Table) -> DataFrame:
+        """A mart table by its definition, whatever is stored under its name."""
+        operator, source = DEFINITIONS[table]
+        return operator(self[source])
 
-    def cleaned_revenue(self, dates: DateRange | None = None) -> DataFrame:
-        """``silver_revenue``, or only the partitions and rows of some dates."""
-        return self._model(
-            tables.SILVER_REVENUE,
-            lambda: marts.clean_revenue(self.warehouse.read(tables.BRONZE_REVENUE, dates)),
-            dates,
-        )
-
-    @cached_property
-    def silver_revenue(self) -> DataFrame:
-        return self.cleaned_revenue()
-
-    @cached_property
-    def silver_movies(self) -> DataFrame:
-        return self._model(tables.SILVER_MOVIES, lambda: marts.current_metadata(self._log))
-
-    @cached_property
     def matched_movies(self) -> DataFrame:
         """The ``source_movie_id`` of movies with metadata, possibly repeated."""
-        matched = self._model(tables.SILVER_MOVIES, lambda: marts.matches(self._log))
-        return matched.select("source_movie_id")
-
-    @cached_property
-    def source_titles(self) -> DataFrame:
-        return self._model(tables.SOURCE_TITLES, lambda: marts.source_titles(self.silver_revenue))
-
-    @cached_property
-    def dim_movie(self) -> DataFrame:
-        return self._model(tables.DIM_MOVIE, lambda: marts.movie_dimension(self.silver_movies))
+        if self.warehouse.has(SILVER_MOVIES):
+            return self[SILVER_MOVIES].select("source_movie_id")
+        return marts.matches(self[ATTEMPT_LOG]).select("source_movie_id")
 
-    @cached_property
-    def dim_distributor(self) -> DataFrame:
-        return self._model(
-            tables.DIM_DISTRIBUTOR, lambda: marts.distributor_dimension(self.silver_revenue)
-        )
-
-    @cached_property
-    def fact_daily_revenue(self) -> DataFrame:
-        return self._model(
-            tables.FACT_DAILY_REVENUE, lambda: marts.revenue_fact(self.silver_revenue)
-        )
-
-    @property
     def report_movie_revenue(self) -> DataFrame:
+        """Every revenue record with its movie and distributor."""
         return marts.revenue_report(
-            self.fact_daily_revenue, self.dim_movie, self.dim_distributor, self.source_titles
+            self[FACT_DAILY_REVENUE], self[DIM_MOVIE], self[DIM_DISTRIBUTOR], self[SOURCE_TITLES]
         )
 
-    @property
     def report_data_quality_daily(self) -> DataFrame:
-        return quality.daily_quality(self.silver_revenue, self.matched_movies)
+        """The quality measures of each revenue date."""
+        return quality.daily_quality(self[SILVER_REVENUE], self.matched_movies())
 
-    @property
     def report_data_quality_summary(self) -> DataFrame:
-        return quality.reconcile_layers(
-            self.warehouse.read(tables.BRONZE_REVENUE),
-            self.silver_revenue,
-            self.fact_daily_revenue,
-            self.dim_movie,
-            self.dim_distributor,
-        )
-
-    def register_views(self, *names: str) -> None:
-        """Make models queryable by name in this session's SQL; by default the three reports."""
-        for name in names or REPORTS:
-            getattr(self, name).createOrReplaceTempView(name)
+        """One row that reconciles the layers."""
+        layers = (BRONZE_REVENUE, SILVER_REVENUE, FACT_DAILY_REVENUE, DIM_MOVIE, DIM_DISTRIBUTOR)
+        return quality.reconcile_layers(*(self[table] for table in layers))
 
-    @property
-    def _log(self) -> DataFrame:
-        return self.warehouse.read(tables.ATTEMPT_LOG)
+    def register_views(self, *reports: str) -> None:
+        """Make reports queryable by name in this session's SQL; by default all three."""
+        for name in reports or REPORTS:
+            getattr(self, name)().createOrReplaceTempView(name)
 
-    def _model(
-        self, table: tables.Table, derive: Callable[[], DataFrame], dates: DateRange | None = None
-    ) -> DataFrame:
-        return self.warehouse.read(table, dates) if self.warehouse.has(table) else derive()
 
-
-def rebuilding(warehouse: Warehouse, table: tables.Table) -> Write:
-    """A write that replaces one mart table, from the tables that it is defined on."""
-    built = Marts(warehouse)
-    definitions = {
-        tables.SILVER_REVENUE: lambda: marts.clean_revenue(warehouse.read(tables.BRONZE_REVENUE)),
-        tables.SILVER_MOVIES: lambda: marts.current_metadata(warehouse.read(tables.ATTEMPT_LOG)),
-        tables.SOURCE_TITLES: lambda: marts.source_titles(built.silver_revenue),
-        tables.DIM_MOVIE: lambda: marts.movie_dimension(built.silver_movies),
-        tables.DIM_DISTRIBUTOR: lambda: marts.distributor_dimension(built.silver_revenue),
-        tables.FACT_DAILY_REVENUE: lambda: marts.revenue_fact(built.silver_revenue),
-    }
-    from_months = table == tables.FACT_DAILY_REVENUE and warehouse.folders(tables.SILVER_REVENUE)
-    return Write(table, definitions[table](), grouped=bool(from_months))
+def rebuilding(warehouse: Warehouse, table: Table) -> Write:
+    """A write that replaces one mart table, from the table that it is defined on."""
+    _, source = DEFINITIONS[table]
+    same_layout = source.partitioning == table.partitioning and bool(warehouse.folders(source))
+    return Write(table, Marts(warehouse).derive(table), grouped=same_layout)
 
 
 def build_marts(warehouse: Warehouse) -> Marts:
     """Replace all mart tables at once, and register the reports as views.
 
-    The star schema is built from the cleaned tables as written, so the raw tables are read once
-    and the fact needs no shuffle of its own.
+    The star schema is built from the cleaned tables as written, so the raw tables are read once.
+    Revenue that is already stored by month passes through both layers without a shuffle.
     """
+    cleaned = [table for table, (_, source) in DEFINITIONS.items() if source not in DEFINITIONS]
+    star = [table for table in DEFINITIONS if table not in cleaned]
     draft = warehouse
-    for layer in (
-        (tables.SILVER_REVENUE, tables.SILVER_MOVIES),
-        (tables.FACT_DAILY_REVENUE, tables.DIM_MOVIE, tables.DIM_DISTRIBUTOR, tables.SOURCE_TITLES),
-    ):
+    for layer in (cleaned, star):
         draft = draft.draft(*[rebuilding(draft, table) for table in layer])
     warehouse.commit("build_marts", draft)
     built = Marts(warehouse)

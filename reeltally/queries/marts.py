@@ -25,9 +25,11 @@ _REVENUE_COLUMNS = {
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all marts and reports; returns each one's rows and revenue as read back."""
     built = marts.build_marts(working_copy(spark, data_dir))
+    published = {table.name: built[table] for table in marts.DEFINITIONS}
+    published |= {name: spark.table(name) for name in marts.REPORTS}
     return stack(
         *(
-            (spark.table(name) if name in marts.REPORTS else getattr(built, name)).agg(
+            published[name].agg(
                 F.lit(name).alias("model_name"),
                 F.count("*").alias("row_count"),
                 (total(amount) if amount else F.lit(None).cast(MONEY)).alias("total_revenue"),

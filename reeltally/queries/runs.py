@@ -71,10 +71,8 @@ def first_run_bootstrap(
     spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID, now: datetime = AS_OF
 ) -> DataFrame:
     """Run the daily job on the uploads as if nothing had been stored; returns the queue."""
-    given = open_tables(spark, data_dir)
-    uploads = given.only(tables.REVENUE_FILES)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").root, base=uploads)
-    daily.run_steps(warehouse, recorded_service(given), run_id, now)
+    warehouse = working_copy(spark, data_dir, only=[tables.REVENUE_FILES])
+    daily.run_steps(warehouse, recorded_service(warehouse.base), run_id, now)
     takings = _revenue_by_movie(warehouse).withColumnRenamed("movie_key", "source_movie_id")
     return (
         warehouse.read(tables.MOVIE_CONTROL)

@@ -1,5 +1,6 @@
 """Opening a data folder, and the defaults under which queries look at it."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,12 @@ def read_tables(spark: SparkSession, data_dir: str, *wanted: Table) -> list[Data
     return [warehouse.read(table) for table in wanted]
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts with the folder's tables, without copying them."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse").root, open_tables(spark, data_dir))
+def working_copy(
+    spark: SparkSession, data_dir: str, only: Sequence[Table] | None = None
+) -> Warehouse:
+    """A new warehouse that starts with all or some of the folder's tables, without copying them."""
+    root = scratch_folder(spark, "warehouse").root
+    return Warehouse(spark, root, base=open_tables(spark, data_dir), inherit=only)
 
 
 def credential(spark: SparkSession) -> str:

@@ -51,16 +51,24 @@ class Warehouse:
     """The tables under ``root``, as of its last commit when this object was made.
 
     A table that was never published here is read from ``<root>/<name>.parquet``, else from the
-    ``base`` warehouse, else it is empty. The base is never written to.
+    ``base`` warehouse, else it is empty. The base is never written to, and ``inherit`` can limit
+    which tables are taken from it.
 
     Commits are signed with ``author``, usually a run id. Threads that share the object hold
     ``turn`` from their first read to their commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: "Warehouse | None" = None,
+        inherit: Sequence[Table] | None = None,
+    ):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.base = base
+        self.inherit = inherit
         self.author: str | None = None
         self.turn = threading.RLock()
         commits = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
@@ -68,7 +76,6 @@ class Warehouse:
         self._sequence: int = state.get("sequence", 0)
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self._set_aside: dict[str, list[str]] = {}
-        self._visible: set[str] | None = None
         self._authors: dict[str, str | None] = state.get("authors", {})
 
     @classmethod
@@ -79,12 +86,6 @@ class Warehouse:
             raise FileNotFoundError(root)
         return warehouse
 
-    def only(self, *visible: Table) -> "Warehouse":
-        """This warehouse as if it had no other tables, to serve as the base of a new one."""
-        narrowed = copy.copy(self)
-        narrowed._visible = {table.name for table in visible}
-        return narrowed
-
     @contextmanager
     def focused(self, table: Table, condition: Column) -> Iterator[None]:
         """Inside the block the table seems to hold only the rows that meet ``condition``.
@@ -103,23 +104,21 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
-        return not self._hides(table) and (
+        return (
             table.name in self._folders
             or self.folder.exists(f"{table.name}.parquet")
-            or (self.base is not None and self.base.has(table))
+            or (self._inherits(table) and self.base.has(table))
         )
 
     def read(self, table: Table, dates: DateRange | None = None) -> DataFrame:
         """The table in its declared schema. ``dates`` limits a partitioned table to those days."""
         if dates and not table.partitioning:
             raise ValueError(f"{table.name} is not stored by date")
-        if self._hides(table):
-            rows = empty(self.spark, table)
-        elif table.name in self._folders:
+        if table.name in self._folders:
             rows = self._scan(table, self._folders[table.name], dates)
         elif self.folder.exists(plain := f"{table.name}.parquet"):
             rows = self.spark.read.schema(table.ddl).parquet(self.folder.uri(plain))
-        elif self.base:
+        elif self._inherits(table):
             return self.base.read(table, dates)
         else:
             rows = empty(self.spark, table)
@@ -199,8 +198,8 @@ class Warehouse:
             unused += [self.folder.uri(f"{name}/{version}") for version in versions]
         return unused
 
-    def _hides(self, table: Table) -> bool:
-        return self._visible is not None and table.name not in self._visible
+    def _inherits(self, table: Table) -> bool:
+        return self.base is not None and (self.inherit is None or table in self.inherit)
 
     def _split(self, table: Table, touched: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows of the touched partitions, and the folders of the others."""

@@ -56,7 +56,7 @@ def test_a_rebuild_leaves_nothing_of_the_earlier_one(spark, warehouse_of):
 
     built = build_marts(warehouse)
 
-    assert column(built.dim_distributor, "distributor_name") == ["Acme"]
+    assert column(built[tables.DIM_DISTRIBUTOR], "distributor_name") == ["Acme"]
     assert len(warehouse.folders(tables.FACT_DAILY_REVENUE)) == 1
     assert [spark.table(name).count() for name in REPORTS] == [1, 1, 1]
 
