@@ -2,13 +2,16 @@
 
 import argparse
 import importlib
+import inspect
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally import queries
 from reeltally.functions.periods import DateRange
 from reeltally.operators.lookup import LookupService
 from reeltally.plans import batches, daily, ingest, maintenance, marts, registration
@@ -79,11 +82,9 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query such as dashboard.movie_ranking, leaving the warehouse as it is."""
-    module, _, name = options.name.partition(".")
-    query = getattr(importlib.import_module(f"reeltally.queries.{module}"), name)
+    """Run a query such as movie_ranking, leaving the warehouse as it is."""
     given = {key: value for key in _QUERY_OPTIONS if (value := getattr(options, key)) is not None}
-    _deliver(query(spark, options.warehouse, **given), options)
+    _deliver(options.query(spark, options.warehouse, **given), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,6 +120,14 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        query = getattr(importlib.import_module(found.name), name, None)
+        if inspect.isfunction(query) and query.__module__ == found.name:
+            return query
+    raise argparse.ArgumentTypeError(f"there is no query named {name!r}")
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -165,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, result).add_argument("text")
 
     query = add("query", _query, result)
-    query.add_argument("name")
+    query.add_argument("query", type=_named_query, help="its name, as listed in the README")
     query.add_argument("--top", type=int)
     query.add_argument("--grain")
     query.add_argument("--movie-key", type=int)

@@ -61,7 +61,7 @@ def mark_loaded(ledger: DataFrame, batches: DataFrame, now: datetime) -> DataFra
     return _update(ledger, batches, "batch_id", values, only_if=is_unfinished())
 
 
-def judge_batches(ledger: DataFrame, staged: DataFrame, control: DataFrame) -> DataFrame:
+def check_batches(ledger: DataFrame, staged: DataFrame, control: DataFrame) -> DataFrame:
     """Counts and an ``error`` for each loading batch; null means that it may be published.
 
     Its staged rows must be as many as the ledger says, distinct and its own. Their movies must be
@@ -128,7 +128,7 @@ def unlogged_attempts(attempts: DataFrame, log: DataFrame, precedence: list[str]
 def settle_movies(
     control: DataFrame, attempts: DataFrame, batches: DataFrame, now: datetime
 ) -> DataFrame:
-    """The queue after publishing ``batches``, whose ``attempts`` have passed ``judge_batches``.
+    """The queue after publishing ``batches``, whose ``attempts`` have passed ``check_batches``.
 
     All their movies are released. One that was tried takes the result of its final attempt, and
     one that the batch never reached waits as long as after a refusal.

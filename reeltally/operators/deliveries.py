@@ -54,7 +54,7 @@ def repeated_ids(records: DataFrame, delivery: str = "delivery_id") -> DataFrame
     )
 
 
-def judge_deliveries(deliveries: DataFrame, records: DataFrame) -> DataFrame:
+def check_deliveries(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """Add counts and an ``error`` to each delivery; null means that it may be merged.
 
     One bad record rejects its whole delivery. So does a false ``readable``, if there is such a

@@ -105,7 +105,7 @@ def finalize_batches(warehouse: Warehouse, now: datetime, batch_ids: BatchIds =
 
     A rejected batch keeps its staging and does not hold up the others.
     """
-    verdicts = materialize(judge_staging(warehouse, batch_ids), "batch-verdicts")
+    verdicts = materialize(check_staging(warehouse, batch_ids), "batch-verdicts")
     passing = verdicts.where("error IS NULL")
     staged = warehouse.read(tables.STAGED_ATTEMPTS)
     attempts = batches.attempts_of(staged, passing)
@@ -125,14 +125,14 @@ def finalize_batches(warehouse: Warehouse, now: datetime, batch_ids: BatchIds =
 @temporary_scratch()
 def log_checked_attempts(warehouse: Warehouse, now: datetime) -> None:
     """Add the attempts of passing batches to the log, leaving queue and ledger as they are."""
-    passing = materialize(judge_staging(warehouse).where("error IS NULL"), "batch-verdicts")
+    passing = materialize(check_staging(warehouse).where("error IS NULL"), "batch-verdicts")
     attempts = batches.attempts_of(warehouse.read(tables.STAGED_ATTEMPTS), passing)
     warehouse.publish("log_attempts", _logging(warehouse, attempts, now))
 
 
-def judge_staging(warehouse: Warehouse, batch_ids: BatchIds = None) -> DataFrame:
+def check_staging(warehouse: Warehouse, batch_ids: BatchIds = None) -> DataFrame:
     """The verdict on each loading batch."""
-    return batches.judge_batches(
+    return batches.check_batches(
         _chosen(warehouse.read(tables.FETCH_BATCHES), batch_ids),
         warehouse.read(tables.STAGED_ATTEMPTS),
         warehouse.read(tables.MOVIE_CONTROL),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators import runs
-from reeltally.operators.deliveries import judge_deliveries
+from reeltally.operators.deliveries import check_deliveries
 from reeltally.operators.lookup import LookupService, RecordedResponses
 from reeltally.plans import ingest
 from reeltally.plans.enrichment import enrich
@@ -109,7 +109,7 @@ def audit_deliveries(warehouse: Warehouse, deliveries: ingest.Deliveries, now: d
     started = runs.running_rows(unaudited.withColumnRenamed("delivered_at", "started_at"))
     warehouse.publish("start_run", warehouse.appending(tables.INGEST_RUNS, started))
 
-    verdicts = judge_deliveries(unaudited, deliveries.records)
+    verdicts = check_deliveries(unaudited, deliveries.records)
     errors = materialize(verdicts.selectExpr("run_id", "error AS last_error"), "verdicts")
     _publish_ends(warehouse, started.drop("last_error").join(errors, "run_id"), now)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltally.operators import revenue_merge
-from reeltally.operators.deliveries import count_reasons, judge_deliveries, quarantine_reasons
+from reeltally.operators.deliveries import check_deliveries, count_reasons, quarantine_reasons
 from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts, read_csv_files
@@ -68,8 +68,8 @@ class Merge:
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, deliveries: Deliveries) -> "Merge":
-        """Judge each unmerged delivery on its own, and find what the accepted ones change."""
-        verdicts = judge_deliveries(deliveries.unmerged(warehouse), deliveries.records)
+        """Check each unmerged delivery on its own, and find what the accepted ones change."""
+        verdicts = check_deliveries(deliveries.unmerged(warehouse), deliveries.records)
         return cls.of_verdicts(warehouse, materialize(verdicts, "verdicts"), deliveries.records)
 
     @classmethod
@@ -100,13 +100,13 @@ def uploaded_files(warehouse: Warehouse, inbox: str | None = None) -> CsvLoad:
 
     A file that is uploaded again under its old name has a new time, and so counts as new.
     """
-    judged = warehouse.read(tables.DELIVERY_LOG).selectExpr(
+    checked = warehouse.read(tables.DELIVERY_LOG).selectExpr(
         "delivery_id AS file_uri", "delivered_at AS uploaded_at"
     )
     if inbox:
-        return read_csv_files(warehouse.spark, inbox, skip=judged)
+        return read_csv_files(warehouse.spark, inbox, skip=checked)
     uploads = warehouse.read(tables.REVENUE_FILES)
-    return parse_csv_texts(uploads.join(judged, judged.columns, "left_anti"))
+    return parse_csv_texts(uploads.join(checked, checked.columns, "left_anti"))
 
 
 def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:

@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally.operators import identities, revenue_merge
-from reeltally.operators.deliveries import judge_deliveries
+from reeltally.operators.deliveries import check_deliveries
 from reeltally.plans.ingest import Deliveries, Merge
-from reeltally.session import materialize, temporary_scratch
+from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse, Write, empty
 
@@ -45,11 +46,12 @@ def merge_and_register_each(warehouse: Warehouse, deliveries: Deliveries) -> Non
     A title can so gain several keys in turn; ``movie_registrations`` says which delivery brought
     each. Dozens of deliveries share one pass over the revenue table.
     """
-    verdicts = judge_deliveries(deliveries.unmerged(warehouse), deliveries.records)
-    judged = Deliveries(materialize(verdicts, "verdicts"), deliveries.records)
-    in_order = judged.manifest.orderBy(*revenue_merge.DELIVERY_ORDER).select("delivery_id", "error")
+    verdicts = check_deliveries(deliveries.unmerged(warehouse), deliveries.records)
+    verdicts = materialize(verdicts, "verdicts")
+    checked = replace(deliveries, manifest=verdicts)
+    in_order = verdicts.orderBy(*revenue_merge.DELIVERY_ORDER).select("delivery_id", "error")
     for group in batched(in_order.toLocalIterator(), identities.MAX_TRACKED_DELIVERIES):
-        _merge_and_register(warehouse, judged, group)
+        _merge_and_register(warehouse, checked, group)
 
 
 def current_identities(warehouse: Warehouse) -> DataFrame:
@@ -71,20 +73,23 @@ def rekeying(warehouse: Warehouse, current: DataFrame, changes: DataFrame | None
         merged = rows if changes is None else revenue_merge.apply_changes(rows, changes)
         return identities.assign_movie_keys(merged, current)
 
-    return warehouse.editing(tables.BRONZE_REVENUE, touched, edit)
+    write = warehouse.editing(tables.BRONZE_REVENUE, touched, edit)
+    # Keys that are broadcast leave the rows in their months, so these need no shuffle at all.
+    in_place = changes is None and warehouse.folders(write.table) and fits_broadcast(current)
+    return replace(write, grouped=bool(in_place))
 
 
-def _merge_and_register(warehouse: Warehouse, judged: Deliveries, group: Sequence[Row]) -> None:
+def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequence[Row]) -> None:
     """Publish consecutive deliveries, given as their ``delivery_id`` and ``error``."""
     accepted = [delivery.delivery_id for delivery in group if delivery.error is None]
-    verdicts = judged.manifest.where(F.col("delivery_id").isin([row.delivery_id for row in group]))
+    verdicts = checked.manifest.where(F.col("delivery_id").isin([row.delivery_id for row in group]))
     log_verdicts = warehouse.upserting(tables.DELIVERY_LOG, verdicts)
     if not accepted:
         warehouse.publish("merge", log_verdicts)
         return
 
     revenue, control = warehouse.read(tables.BRONZE_REVENUE), warehouse.read(tables.MOVIE_CONTROL)
-    records = judged.records.where(F.col("delivery_id").isin(accepted))
+    records = checked.records.where(F.col("delivery_id").isin(accepted))
     merge = Merge.of_verdicts(warehouse, verdicts, records)
     history = materialize(identities.identity_history(revenue, merge.changes, accepted), "history")
 
@@ -107,8 +112,8 @@ def _merge_and_register(warehouse: Warehouse, judged: Deliveries, group: Sequenc
     else:
         # Rows keep the keys of the last registration, so what follows it is merged separately.
         split = [delivery.delivery_id for delivery in group].index(accepted[last]) + 1
-        _merge_and_register(warehouse, judged, group[:split])
-        _merge_and_register(warehouse, judged, group[split:])
+        _merge_and_register(warehouse, checked, group[:split])
+        _merge_and_register(warehouse, checked, group[split:])
 
 
 def _queueing(

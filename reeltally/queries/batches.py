@@ -97,7 +97,7 @@ def fetch_live_responses(
 
 def validate_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loading batch checked against its manifest, its movies and the one-final rule."""
-    return batches.judge_staging(open_tables(spark, data_dir)).drop("file_uri")
+    return batches.check_staging(open_tables(spark, data_dir)).drop("file_uri")
 
 
 def append_attempt_log(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:

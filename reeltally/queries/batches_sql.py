@@ -191,7 +191,7 @@ WITH fetched AS ({_OPEN_ATTEMPTS}), ledger AS (
     WHERE b.status IN ('creating', 'ready', 'loading')
 ), staging AS (
     FROM staged_attempts ANTI JOIN fetched USING (staged_batch_id) UNION ALL BY NAME FROM fetched
-), judged AS (
+), checked AS (
     SELECT ledger.*, if(status != 'loading', 'no_attempts', if(error IS NULL, NULL, 'rejected'))
         AS problem
     FROM ledger LEFT JOIN ({_verdicts("ledger", "staging")}) USING (batch_id)
@@ -200,5 +200,5 @@ SELECT batch_id, if(problem IS NULL, 'loaded', status) AS status, requests_used,
     stop_requested, if(problem IS NULL, {NOW}, loaded_at) AS loaded_at, problem,
     (SELECT count(problem || source_movie_id) FROM movie_control WHERE active_batch_id = batch_id)
         AS held_movies
-FROM judged
+FROM checked
 """

@@ -27,7 +27,7 @@ def ingest_revenue_files(spark: SparkSession, data_dir: str, *, run_id: str = RU
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged delivery may be merged, and why not."""
     waiting = Deliveries.waiting_in(open_tables(spark, data_dir))
-    return deliveries.judge_deliveries(waiting.manifest, waiting.records).selectExpr(
+    return deliveries.check_deliveries(waiting.manifest, waiting.records).selectExpr(
         "run_id",
         "source_file",
         "row_count",

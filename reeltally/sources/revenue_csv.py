@@ -3,23 +3,30 @@
 A quoted field may hold commas, line breaks and doubled quotes. An unquoted empty field is null
 and a quoted one is the empty string. A file with an unclosed quote, or with a record of another
 length, is unreadable and gives no records; it does not affect other files.
+
+Spark's CSV source does not fit: it lets the end of a file close a quote, rewrites line breaks
+inside titles, which changes their keys, and reads a file that has such breaks in a single task.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.operators.keyed import stack
+from reeltally.operators.ordered import running_totals
 from reeltally.session import materialize
-from reeltally.sources.tables import RAW_REVENUE_DDL, RAW_REVENUE_FIELDS
+from reeltally.sources.tables import RAW_REVENUE_FIELDS
 
 # Every repetition is possessive, so matching is linear and needs no stack on long fields.
 _HEADER = r"\A[^\n]*+"
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(RAW_REVENUE_FIELDS) - 1}}}"
+_WHOLE_RECORD = rf"\A{_RECORD}\z"
 _NEXT_RECORD_OR_REST = rf"\G(?:\r?\n)*+({_RECORD}(?=\r?\n|\z)|(?s:.++))"
 
+# A quote in the middle of a field opens nothing and is kept as it is.
+_STRAY_QUOTE = r'[^,"]"[^,"\r]'
+
 
 @dataclass(frozen=True)
 class CsvLoad:
@@ -40,66 +47,89 @@ def parse_csv_texts(uploads: DataFrame) -> CsvLoad:
     that follows it. The records are spread over the tasks before their fields are taken.
     """
     body = F.regexp_replace("file_text", _HEADER, "")
-    last_is_record = F.try_element_at("parts", F.lit(-1)).rlike(rf"\A{_RECORD}\z")
+    last_is_record = F.try_element_at("parts", F.lit(-1)).rlike(_WHOLE_RECORD)
     files = (
         uploads.withColumn("parts", F.regexp_extract_all(body, F.lit(_NEXT_RECORD_OR_REST)))
         .withColumn("readable", F.coalesce(last_is_record, F.lit(True)))
         .select("file_uri", "uploaded_at", "readable", "parts")
     )
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
-    records = (
-        files.selectExpr("file_uri", "explode(if(readable, parts, NULL)) AS record")
-        .hint("rebalance")
-        .select("file_uri", fields.alias("fields"))
-        .select(
-            "file_uri",
-            *(_value(F.get("fields", i)).alias(name) for i, name in enumerate(RAW_REVENUE_FIELDS)),
-        )
-    )
-    return CsvLoad(files.drop("parts"), records)
+    records = files.selectExpr("file_uri", "explode(if(readable, parts, NULL)) AS record")
+    return CsvLoad(files.drop("parts"), _fields(records.hint("rebalance")))
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, quoted_line_breaks: bool = True, skip: DataFrame | None = None
-) -> CsvLoad:
-    """Read the files of a folder or glob with Spark's CSV source, which takes any file size.
+def read_csv_files(spark: SparkSession, path: str, skip: DataFrame | None = None) -> CsvLoad:
+    """Read the files of a folder or glob. A file of any size is split over many tasks.
 
-    A file with line breaks inside quotes can only be read from its start. If the sender writes
-    none, turn ``quoted_line_breaks`` off and large files are split over many tasks. ``skip`` lists
-    the ``file_uri`` and ``uploaded_at`` of files to leave out.
+    ``skip`` lists the ``file_uri`` and ``uploaded_at`` of files to leave out.
     """
     file_uri = F.col("_metadata.file_path").alias("file_uri")
-    uploaded_at = F.col("_metadata.file_modification_time")
-    listing = spark.read.load(path, "binaryFile").select(file_uri, uploaded_at.alias("uploaded_at"))
+    modified = F.col("_metadata.file_modification_time")
+    listing = spark.read.load(path, "binaryFile").select(file_uri, modified.alias("uploaded_at"))
     if skip is not None:
         listing = listing.join(skip, listing.columns, "left_anti")
     listing = materialize(listing, "csv-listing")
-    # Spark applies this filter to its list of files, so older ones are not even opened.
+
+    # Spark applies a filter on metadata to its list of files, so older ones are not even opened.
     (earliest,) = listing.agg(F.min(F.unix_micros("uploaded_at"))).first()
-    recent = F.unix_micros(uploaded_at) >= earliest
-
-    parsed = spark.read.csv(
-        path,
-        schema=f"{RAW_REVENUE_DDL}, malformed string",
-        header=True,
-        multiLine=quoted_line_breaks,
-        escape='"',
-        nullValue="\uffff",
-        columnNameOfCorruptRecord="malformed",
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .where(F.unix_micros(modified) >= earliest)
+        .select(file_uri, F.col("_metadata.file_block_start").alias("block"), "value")
+    )
+    records = _records_of_lines(_numbered(lines).where("number > 1"))
+
+    is_sound = F.col("record").rlike(_WHOLE_RECORD)
+    checks = records.groupBy("file_uri").agg(F.bool_and(is_sound).alias("readable"))
+    files = materialize(listing.join(checks, "file_uri", "left").fillna(True), "csv-files")
+    return CsvLoad(files, _fields(records.join(files.where("readable"), "file_uri", "left_semi")))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1, from their place in a block and the blocks' sizes."""
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "csv-lines")
+    last_number = F.sum(F.count("*")).over(Window.partitionBy("file_uri").orderBy("block"))
+    offsets = lines.groupBy("file_uri", "block").agg((last_number - F.max("place")).alias("offset"))
+    return lines.join(materialize(offsets, "csv-blocks"), ["file_uri", "block"]).selectExpr(
+        "file_uri", "place + offset AS number", "value"
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Rejoin the lines that a quoted field spans, and drop empty ones.
+
+    Such a record begins and ends with a line that has an odd number of quotes. Only those few
+    lines are sorted and paired up; the others are records as they stand.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    edges = lines.where((quotes % 2 == 1) & ~F.col("value").rlike(_STRAY_QUOTE)).drop("value")
+    spanned = (
+        running_totals(edges, ["number"], {"edge": F.lit(1)}, group=["file_uri"])
+        .groupBy("file_uri", F.expr("(edge + 1) div 2"))
+        .agg(F.min("number").alias("start"), F.max("number").alias("stop"))
+        .selectExpr("file_uri", "start", "explode(sequence(start, stop)) AS number")
+    )
+    spanned = materialize(spanned, "csv-spans")
+
+    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))
+    rejoined = (
+        lines.join(spanned, ["file_uri", "number"])
+        .groupBy("file_uri", F.col("start").alias("number"))
+        .agg(F.array_join(pieces["value"], "\n").alias("value"))
+    )
+    return (
+        lines.join(spanned, ["file_uri", "number"], "left_anti")
+        .where(~F.col("value").isin("", "\r"))
+        .unionByName(rejoined)
+        .select("file_uri", F.regexp_replace("value", r"\r\z", "").alias("record"))
     )
-    records = materialize(parsed.where(recent).select(file_uri, "*"), "csv-records")
-
-    # The CSV source lets the end of the file close a quote, so quotes are counted as well.
-    lines = spark.read.text(path).where(recent)
-    quotes = lines.select(file_uri, F.regexp_count("value", F.lit('"')).alias("quotes"))
-    checks = (
-        stack(quotes, records.select("file_uri", "malformed"))
-        .groupBy("file_uri")
-        .agg(F.expr("count(malformed) = 0 AND sum(quotes) % 2 = 0 AS readable"))
+
+
+def _fields(records: DataFrame) -> DataFrame:
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"))
+    return records.withColumn("fields", fields).select(
+        "file_uri",
+        *(_value(F.get("fields", i)).alias(name) for i, name in enumerate(RAW_REVENUE_FIELDS)),
     )
-    files = materialize(listing.join(checks, "file_uri"), "csv-files")
-    readable = records.join(files.where("readable"), "file_uri", "left_semi")
-    return CsvLoad(files, readable.drop("malformed"))
 
 
 def _value(written: Column) -> Column:

@@ -1,6 +1,6 @@
 """Streams of revenue deliveries.
 
-A delivery must arrive whole to be judged as a whole. A CSV file does so by itself. For staged
+A delivery must arrive whole to be checked as a whole. A CSV file does so by itself. For staged
 records it is the manifest, ``revenue_deliveries``, that is streamed: a sender stages a delivery's
 records first and lists it afterwards.
 """
@@ -47,7 +47,7 @@ def start_revenue_ingest(
 def start_file_ingest(
     warehouse: Warehouse, uploads: DataFrame, run_id: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge CSV files as they arrive, each judged on its own, and then register their movies."""
+    """Merge CSV files as they arrive, each checked on its own, and then register their movies."""
 
     def publish(files: DataFrame) -> None:
         stage_files(warehouse, run_id, parse_csv_texts(files))

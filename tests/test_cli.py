@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from reeltally.cli import CREDENTIAL_VARIABLE, main
 from reeltally.sources.tables import LOOKUP_RESPONSES
@@ -30,8 +31,14 @@ def test_a_file_that_is_uploaded_again_corrects_the_reports(spark, tmp_path, mon
 
     result = tmp_path / "trend"
     options = ["--grain", "month", "--start", "2020-01-02", "--output", str(result)]
-    main(["query", warehouse, "dashboard.revenue_trend", *options])
+    main(["query", warehouse, "revenue_trend", *options])
     assert pq.read_table(result)["total_revenue"].to_pylist() == [70]
 
     main(["unused", warehouse])
     assert f"{warehouse}/fact_daily_revenue/version=" in capsys.readouterr().out
+
+
+def test_an_unknown_query_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "anywhere", "movie_rankings"])
+    assert "no query named 'movie_rankings'" in capsys.readouterr().err

@@ -32,12 +32,12 @@ def test_a_whole_run_ends_as_the_step_by_step_model_does(spark, data_dir):
         [
             {
                 "movie_key": key,
-                "movie_title": rows[0]["title"],
+                "movie_title": "Unknown movie [missing ID]" if key is None else rows[0]["title"],
                 "imdb_id": None,
                 **metadata.get(key, {}),
                 **expected.takings(rows),
-                "fetch_status": expected.queue[key]["status"],
-                "attempt_count": expected.queue[key]["attempt_count"],
+                "fetch_status": expected.queue.get(key, {}).get("status"),
+                "attempt_count": expected.queue.get(key, {}).get("attempt_count"),
                 "run_status": "partial",
             }
             for key, rows in records_by_movie(expected).items()

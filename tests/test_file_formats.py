@@ -47,10 +47,17 @@ def test_empty_fields_differ_by_their_quotes_and_nothing_is_trimmed(spark):
     assert load.records.collect() == [("f", None, "", " a ", 'b,\r\n"c"', "\\", "\rd")]
 
 
-def test_random_files_are_read_as_a_character_by_character_parser_reads_them(spark):
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_random_files_are_read_as_a_simple_parser_reads_them(spark, tmp_path, on_disk):
     chance = random.Random(7)
-    uploads = [upload(f"file{number}", random_file(chance)) for number in range(600)]
-    load = parse_csv_texts(frame(spark, tables.REVENUE_FILES.ddl, uploads))
+    uploads = [upload(f"file:{tmp_path}/{n}.csv", random_file(chance)) for n in range(400)]
+    if on_disk:
+        for file in uploads:
+            Path(file["file_uri"].removeprefix("file:")).write_bytes(file["file_text"].encode())
+        load = read_csv_files(spark, str(tmp_path))
+    else:
+        load = parse_csv_texts(frame(spark, tables.REVENUE_FILES.ddl, uploads))
+
     readable = {file["file_uri"]: parse_csv(file["file_text"]) is not None for file in uploads}
     assert set(readable.values()) == {True, False}
     assert by_key(load.files, "file_uri", "readable") == readable
@@ -77,12 +84,15 @@ def test_loading_again_replaces_the_staging_and_reports_unreadable_files(warehou
     assert sorted(column(unreadable, "file_uri")) == ["cut.csv", "short.csv"]
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, quoted_line_breaks):
-    title = "Two\nlines" if quoted_line_breaks else "One line"
+@pytest.mark.parametrize("title", ["One line", "Two\nlines", "Two\r\nlines"])
+def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, set_conf, title):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
     texts = {
         "good.csv": f'﻿{HEADER}1,2020-01-01,"{title}, ""é""", 5 ,,""\n\n#2,b,c\\,d,e,f\n',
-        "windows.csv": HEADER.replace("\n", "\r\n") + "3,b,c,d,e,f\r\n4,b,c,d,e,f",
+        "windows.csv": "\r\n".join(
+            ["header", f'3,b,"{title}",d,e,', "", '3,b,c,d,e,""', '3,b,c,d,e,"f"', "4,b,c\r,d,e,f"]
+        ),
+        "split.csv": HEADER + "".join(f'{n},b,"{title},{n}",,"",f\r\n' for n in range(100)),
         "header.csv": HEADER,
         "short.csv": HEADER + "5,b,c,d,e,f\n6,b\n",
         "long.csv": HEADER + "7,b,c,d,e,f,g\n",
@@ -91,7 +101,7 @@ def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, quoted_li
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
 
-    load = read_csv_files(spark, str(tmp_path), quoted_line_breaks)
+    load = read_csv_files(spark, str(tmp_path))
 
     def by_name(rows):
         return [row | {"file_uri": Path(row["file_uri"]).name} for row in rows_of(rows)]
@@ -102,6 +112,11 @@ def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, quoted_li
     }
 
 
+def test_stray_quotes_do_not_glue_the_records_between_them_together(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text(HEADER + '1,b,5" disk,d,e,f\n' * 2)
+    assert column(read_csv_files(spark, str(tmp_path)).records, "title") == ['5" disk'] * 2
+
+
 def test_files_that_were_seen_before_are_left_out(spark, tmp_path):
     (tmp_path / "old name.csv").write_text(HEADER + "1,b,c,d,e,f\n")
     seen = read_csv_files(spark, str(tmp_path)).files
