@@ -11,6 +11,10 @@ from reeltally.session import fits_broadcast
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 256
 
+# A Bloom filter has at most this many 64-bit words, 16 MB with their numbers. It stops nine in ten
+# foreign rows at ten million keys, and merely stops fewer beyond that.
+BLOOM_WORDS = 2**20
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *measures: Column
@@ -34,6 +38,24 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return stored.join(changed.select(*key), list(key), "left_anti").unionByName(changed)
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose key may be in ``keys`` and the rest.
+
+    Keys that fit a broadcast decide exactly. More are condensed into a Bloom filter of bounded
+    size, so that only the first part has to be shuffled for an exact join.
+    """
+    if fits_broadcast(distinct := keys.select(key).distinct()):
+        return rows.join(distinct, key, "left_semi"), rows.join(distinct, key, "left_anti")
+    word = f"pmod(xxhash64({key}), {BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))" for n in (40, 46, 52))
+    bloom = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND _bits | {bits} = _bits")
+    return (
+        rows.join(F.broadcast(bloom), passes, "left_semi"),
+        rows.join(F.broadcast(bloom), passes, "left_anti"),
+    )
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with nulls in the columns that a frame lacks.
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.measures import difference, total
 from reeltally.operators.deliveries import typed_records
-from reeltally.operators.keyed import upsert
+from reeltally.operators.keyed import sift, upsert
+from reeltally.session import fits_broadcast
 from reeltally.sources.tables import BRONZE_REVENUE
 
 VALUES = ("revenue_date", "title", "revenue", "theaters", "distributor")
@@ -30,9 +31,9 @@ def change_feed(revenue: DataFrame, deliveries: DataFrame, records: DataFrame) -
         .join(deliveries.select(stamps), "delivery_id")
         .select("id", F.struct(*VALUES).alias("new"), *stamps)
     )
-    # Taken straight from the records, whose size Spark knows, the ids of a small load are
-    # broadcast and the revenue table is not shuffled.
-    known = revenue.join(records.select("id").distinct(), "id", "left_semi").select(
+    # A stored row that was not delivered after all has no change, and drops out below.
+    possibly_delivered, _ = sift(revenue, records, "id")
+    known = possibly_delivered.select(
         "id", F.struct(*VALUES).alias("new"), F.struct(*BRONZE_REVENUE.columns).alias("stored")
     )
 
@@ -68,7 +69,11 @@ def rows_after(changes: DataFrame) -> DataFrame:
 
 def apply_changes(revenue: DataFrame, changes: DataFrame) -> DataFrame:
     """The revenue table after the changes. Nothing is deleted, and no date is too old."""
-    return upsert(revenue, rows_after(changes), BRONZE_REVENUE.key)
+    changed = rows_after(changes)
+    if fits_broadcast(changed.select("id")):
+        return upsert(revenue, changed, BRONZE_REVENUE.key)
+    possibly_changed, untouched = sift(revenue, changed, "id")
+    return untouched.unionByName(upsert(possibly_changed, changed, BRONZE_REVENUE.key))
 
 
 def touched_dates(changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import revenue_merge
 from reeltally.operators.deliveries import check_deliveries, count_reasons, quarantine_reasons
+from reeltally.operators.keyed import sift
 from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts, read_csv_files
@@ -77,8 +78,8 @@ class Merge:
         """Find what the ``records`` of the deliveries without an ``error`` change."""
         revenue, ids = warehouse.read(tables.BRONZE_REVENUE), records.select("id").distinct()
         if not fits_broadcast(ids):
-            # Shuffling only ids and dates finds the months whose whole rows need to be shuffled.
-            known = revenue.join(ids, "id", "left_semi")
+            # A join of ids and dates alone finds the months whose whole rows are needed.
+            known = sift(revenue, ids, "id")[0].join(ids, "id", "left_semi")
             revenue = warehouse.read_around(tables.BRONZE_REVENUE, known)
         changes = revenue_merge.change_feed(revenue, verdicts.where("error IS NULL"), records)
         return cls(warehouse, verdicts, materialize(changes, "revenue-changes"))

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.operators import components
+from reeltally.operators import components, keyed
 from reeltally.operators.keyed import join_salted
 from reeltally.operators.ordered import change_history, running_totals, top_per_group
 from reeltally.operators.similarity import similar_texts
@@ -37,6 +37,16 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, lopsided)
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
 
 
+@pytest.mark.parametrize(("words", "at_most"), [(keyed.BLOOM_WORDS, 1010), (4, 10_000)])
+def test_sifting_loses_no_row_even_when_the_filter_is_full(spark, monkeypatch, words, at_most):
+    monkeypatch.setattr(keyed, "BLOOM_WORDS", words)
+    parts = keyed.sift(spark.range(10_000), spark.range(0, 10_000, 10), "id")
+    candidates, others = (column(part, "id") for part in parts)
+    assert sorted(candidates + others) == list(range(10_000))
+    assert set(range(0, 10_000, 10)) <= set(candidates)
+    assert len(candidates) <= at_most
+
+
 @pytest.mark.parametrize("group", [[], ["part"]])
 def test_running_totals_carry_over_from_slice_to_slice(spark, group):
     chance = random.Random(1)
