@@ -16,6 +16,8 @@ from reeltally.sources.warehouse import Warehouse, Write
 
 logger = logging.getLogger(__name__)
 
+_FEW_DELIVERIES = 64
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -53,10 +55,18 @@ class Deliveries:
             load.records.withColumnRenamed("file_uri", "delivery_id"),
         )
 
-    def unmerged(self, warehouse: Warehouse) -> DataFrame:
-        """The manifest without finished deliveries. Merging one again could undo a correction."""
+    def unmerged(self, warehouse: Warehouse) -> "Deliveries":
+        """These deliveries without the finished ones. Merging one again could undo a correction.
+
+        Staging keeps old deliveries. If only a few are left, naming them in a filter lets the scan
+        skip the others' records.
+        """
         merged = warehouse.read(tables.DELIVERY_LOG).where("error IS NULL")
-        return self.manifest.join(merged, list(tables.DELIVERY_LOG.key), "left_anti")
+        manifest = self.manifest.join(merged, list(tables.DELIVERY_LOG.key), "left_anti")
+        names = [name for (name,) in manifest.select("delivery_id").take(_FEW_DELIVERIES + 1)]
+        if len(names) > _FEW_DELIVERIES:
+            return Deliveries(manifest, self.records)
+        return Deliveries(manifest, self.records.where(F.col("delivery_id").isin(names)))
 
 
 @dataclass(frozen=True)
@@ -70,8 +80,9 @@ class Merge:
     @classmethod
     def prepare(cls, warehouse: Warehouse, deliveries: Deliveries) -> "Merge":
         """Check each unmerged delivery on its own, and find what the accepted ones change."""
-        verdicts = check_deliveries(deliveries.unmerged(warehouse), deliveries.records)
-        return cls.of_verdicts(warehouse, materialize(verdicts, "verdicts"), deliveries.records)
+        waiting = deliveries.unmerged(warehouse)
+        verdicts = materialize(check_deliveries(waiting.manifest, waiting.records), "verdicts")
+        return cls.of_verdicts(warehouse, verdicts, waiting.records)
 
     @classmethod
     def of_verdicts(cls, warehouse: Warehouse, verdicts: DataFrame, records: DataFrame) -> "Merge":
@@ -143,9 +154,9 @@ def merge_deliveries(warehouse: Warehouse, deliveries: Deliveries) -> None:
 
 def merge_with_quarantine(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """Merge the good records of every delivery, set the bad ones aside, and account for both."""
-    manifest = deliveries.unmerged(warehouse)
-    listed = deliveries.records.join(manifest, "delivery_id", "left_semi")
-    sorted_out = materialize(quarantine_reasons(listed), "sorted-records")
+    waiting = deliveries.unmerged(warehouse)
+    manifest = waiting.manifest
+    sorted_out = materialize(quarantine_reasons(waiting.records), "sorted-records")
     verdicts = manifest.join(count_reasons(sorted_out), "delivery_id", "left").fillna(0)
     verdicts = materialize(verdicts.withColumn("error", F.lit(None).cast("string")), "verdicts")
     merge = Merge.of_verdicts(warehouse, verdicts, sorted_out.where("reason IS NULL"))

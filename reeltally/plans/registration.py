@@ -46,9 +46,9 @@ def merge_and_register_each(warehouse: Warehouse, deliveries: Deliveries) -> Non
     A title can so gain several keys in turn; ``movie_registrations`` says which delivery brought
     each. Dozens of deliveries share one pass over the revenue table.
     """
-    verdicts = check_deliveries(deliveries.unmerged(warehouse), deliveries.records)
-    verdicts = materialize(verdicts, "verdicts")
-    checked = replace(deliveries, manifest=verdicts)
+    waiting = deliveries.unmerged(warehouse)
+    verdicts = materialize(check_deliveries(waiting.manifest, waiting.records), "verdicts")
+    checked = replace(waiting, manifest=verdicts)
     in_order = verdicts.orderBy(*revenue_merge.DELIVERY_ORDER).select("delivery_id", "error")
     for group in batched(in_order.toLocalIterator(), identities.MAX_TRACKED_DELIVERIES):
         _merge_and_register(warehouse, checked, group)

@@ -23,11 +23,12 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# On one machine tasks are cheap, so small tables are worth splitting over the cores, and listing
+# On one machine small tables are worth splitting over the cores, though not 200 ways, and listing
 # folders directly is faster than starting a job for it.
 _PREFERRED_LOCALLY = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
@@ -36,6 +37,7 @@ _PREFERRED_LOCALLY = {
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -37,7 +37,9 @@ def write_tables(folder, rows_by_table):
         target = Path(folder, f"{table.name}.parquet")
         target.mkdir(exist_ok=True)
         part = target / f"part-{len(list(target.iterdir())):03d}.parquet"
-        pq.write_table(arrow_table(table.schema, rows), part)
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(table.schema, rows), target / "_unfinished")
+        (target / "_unfinished").rename(part)
     return str(folder)
 
 

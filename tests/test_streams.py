@@ -166,3 +166,22 @@ def test_a_published_table_streams_each_row_once_however_often_it_is_rewritten(w
         source.publish("rewrite", Write(ATTEMPT_LOG, source.read(ATTEMPT_LOG)))
         monitors.start_request_usage(watcher, stream_table(source, ATTEMPT_LOG)).awaitTermination()
     assert column(watcher.read(monitors.REQUEST_USAGE), "requests") == [1]
+
+
+def test_running_streams_can_share_a_warehouse(warehouse_of, odd_dir):
+    warehouse = warehouse_of({})
+    running = [
+        start(warehouse, stream_table(warehouse.base, ATTEMPT_LOG), every="100 milliseconds")
+        for start in (monitors.start_request_usage, monitors.start_outage_watch)
+    ]
+    try:
+        for piece in shuffled_log():
+            write_tables(warehouse.base.folder.root, piece)
+            for stream in running:
+                stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    published = reopened(warehouse).read
+    assert_matches_sql(published(monitors.REQUEST_USAGE), odd_dir, streams_sql.REQUEST_USAGE)
+    assert_matches_sql(published(monitors.SERVICE_OUTAGES), odd_dir, streams_sql.SERVICE_OUTAGES)
