@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally import states
 from reeltally.functions.measures import ratio, total
 from reeltally.functions.payloads import json_object, scalar_text
-from reeltally.operators.keyed import first_per_key, stack
+from reeltally.operators.keyed import first_per_key, sift, stack
 from reeltally.operators.marts import matches
 from reeltally.operators.ordered import running_totals
 from reeltally.session import checkpoint
@@ -52,11 +52,9 @@ def doubtful_matches(control: DataFrame, log: DataFrame, revenue: DataFrame) ->
     )
     keys = {"title": "Title", "year": "Year", "type": "Type", "imdb_id": "imdbID"}
     said = [scalar_text("document", key).alias(f"returned_{name}") for name, key in keys.items()]
-    answers = (
-        log.select("attempt_id", "requested_year", "payload")
-        .join(doubtful.select("attempt_id").distinct(), "attempt_id", "left_semi")
-        .withColumn("document", json_object("payload"))
-        .select("attempt_id", "requested_year", *said)
+    named, _ = sift(log, doubtful, "attempt_id")
+    answers = named.withColumn("document", json_object("payload")).select(
+        "attempt_id", "requested_year", *said
     )
     return (
         doubtful.join(answers, "attempt_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally import states
 from reeltally.functions.conditions import is_fatal, is_unfinished
 from reeltally.functions.payloads import json_object, scalar_text
-from reeltally.operators.keyed import first_per_key, stack
+from reeltally.operators.keyed import first_per_key, sift, stack
 from reeltally.sources.tables import ATTEMPT, ATTEMPT_LOG
 
 # Why a staged batch is rejected, in order of precedence.
@@ -117,10 +117,8 @@ def unlogged_attempts(attempts: DataFrame, log: DataFrame, precedence: list[str]
 
     ``attempts`` needs every column of the log.
     """
-    # Narrowing the log to these ids first lets Spark broadcast both sides of a small load, where
-    # a direct anti-join would shuffle every id in the log.
-    ids = attempts.select("attempt_id").distinct()
-    logged = log.select("attempt_id").join(ids, "attempt_id", "left_semi")
+    # A direct anti-join would shuffle every id in the log, however few the attempts are.
+    logged, _ = sift(log.select("attempt_id"), attempts, "attempt_id")
     winners = first_per_key(attempts, ["attempt_id"], precedence)
     return winners.join(logged, "attempt_id", "left_anti").select(ATTEMPT_LOG.columns)
 

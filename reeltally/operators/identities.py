@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally import states
 from reeltally.functions.keys import movie_key
-from reeltally.operators.keyed import first_per_key, join_skewed, stack
+from reeltally.operators.keyed import first_per_key, join_few, join_skewed, stack
 from reeltally.sources.tables import MOVIE_CONTROL
 
 IDENTITY = ("source_title", "first_revenue_date", "first_distributor")
@@ -138,7 +138,7 @@ def identity_history(
     first_changes = changes.groupBy("id").agg(
         F.min_by("delivery_id", before("delivery_id")).alias("replaced_by")
     )
-    stored = revenue.join(first_changes, "id", "left").select(
+    stored = join_few(revenue, first_changes, "id", "left").select(
         *record, before("replaced_by").alias("current")
     )
     delivered = changes.select("*", "new.*").select(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,21 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return stored.join(changed.select(*key), list(key), "left_anti").unionByName(changed)
 
 
+def upsert_few(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``upsert`` for a large table of which a small share changes. The rest is not shuffled."""
+    return join_few(stored, changed.select(key), key, "left_anti").unionByName(changed)
+
+
+def join_few(
+    rows: DataFrame, other: DataFrame, key: str, how: Literal["left", "left_anti"]
+) -> DataFrame:
+    """A join in which few ``rows`` have a partner. Those that surely have none go around it."""
+    if fits_broadcast(other):
+        return rows.join(other, key, how)
+    candidates, rest = sift(rows, other, key)
+    return stack(candidates.join(other, key, how), rest)
+
+
 def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those whose key may be in ``keys`` and the rest.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally import states
 from reeltally.functions.conditions import is_fatal
 from reeltally.functions.keys import attempt_id
-from reeltally.operators.keyed import join_skewed, last_per_key
+from reeltally.operators.keyed import join_skewed, last_per_key, sift
 from reeltally.operators.responses import classify_responses
 from reeltally.session import materialize
 from reeltally.sources.tables import ATTEMPT
@@ -52,7 +52,7 @@ class RecordedResponses:
             "source_title AS title",
             "explode(array(estimated_release_year, estimated_release_year - 1)) AS requested_year",
         )
-        relevant = self.responses.join(questions.select("title").distinct(), "title", "left_semi")
+        relevant, _ = sift(self.responses, questions, "title")
         answers = distinct_answers(relevant)
         answered = join_skewed(questions, answers, _QUESTION, spread_by=["source_movie_id"])
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.measures import difference, total
 from reeltally.operators.deliveries import typed_records
-from reeltally.operators.keyed import sift, upsert
-from reeltally.session import fits_broadcast
+from reeltally.operators.keyed import sift, upsert_few
 from reeltally.sources.tables import BRONZE_REVENUE
 
 VALUES = ("revenue_date", "title", "revenue", "theaters", "distributor")
@@ -69,11 +68,7 @@ def rows_after(changes: DataFrame) -> DataFrame:
 
 def apply_changes(revenue: DataFrame, changes: DataFrame) -> DataFrame:
     """The revenue table after the changes. Nothing is deleted, and no date is too old."""
-    changed = rows_after(changes)
-    if fits_broadcast(changed.select("id")):
-        return upsert(revenue, changed, BRONZE_REVENUE.key)
-    possibly_changed, untouched = sift(revenue, changed, "id")
-    return untouched.unionByName(upsert(possibly_changed, changed, BRONZE_REVENUE.key))
+    return upsert_few(revenue, rows_after(changes), "id")
 
 
 def touched_dates(changes: DataFrame) -> DataFrame:

@@ -108,13 +108,13 @@ def finalize_batches(warehouse: Warehouse, now: datetime, batch_ids: BatchIds =
     verdicts = materialize(check_staging(warehouse, batch_ids), "batch-verdicts")
     passing = verdicts.where("error IS NULL")
     staged = warehouse.read(tables.STAGED_ATTEMPTS)
-    attempts = batches.attempts_of(staged, passing)
+    consumed = passing.selectExpr("batch_id AS staged_batch_id")
+    attempts = staged.join(consumed, "staged_batch_id", "left_semi")
     control = batches.settle_movies(warehouse.read(tables.MOVIE_CONTROL), attempts, passing, now)
     ledger = batches.mark_loaded(warehouse.read(tables.FETCH_BATCHES), passing, now)
-    consumed = passing.selectExpr("batch_id AS staged_batch_id")
     warehouse.publish(
         "finalize",
-        _logging(warehouse, attempts, now),
+        _logging(warehouse, batches.attempts_of(staged, passing), now),
         Write(tables.MOVIE_CONTROL, control),
         Write(tables.FETCH_BATCHES, ledger),
         Write(tables.STAGED_ATTEMPTS, staged.join(consumed, "staged_batch_id", "left_anti")),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.measures import total
 from reeltally.operators import identities, marts, revenue_merge
-from reeltally.operators.keyed import stack, upsert
+from reeltally.operators.keyed import stack, upsert_few
 from reeltally.plans import ingest, registration
 from reeltally.plans.marts import rebuilding
 from reeltally.sources import tables
@@ -101,7 +101,9 @@ def merge_and_refresh(warehouse: Warehouse, deliveries: ingest.Deliveries) -> Da
         .where("side != 0")
     )
     arriving = differing.where("side > 0").drop("side")
-    refresh = warehouse.editing(silver, differing, lambda rows: upsert(rows, arriving, silver.key))
+    refresh = warehouse.editing(
+        silver, differing, lambda rows: upsert_few(rows, arriving, "revenue_id")
+    )
     warehouse.publish("merge", *merge.writes(), refresh)
 
     month = F.trunc("revenue_date", "month").alias("month_start")

@@ -108,10 +108,13 @@ WITH_DISTRIBUTOR_KEY = {
 # These take another plan once a side of a join is too large to broadcast.
 SIZE_DEPENDENT = [
     ingest.merge_revenue_with_quarantine,
+    ingest.refresh_changed_months,
     identity.backfill_movie_ids,
     identity.migrate_movie_keys,
     identity.consolidate_movie_identities,
     batches.fetch_batch_attempts,
+    batches.append_attempt_log,
+    audits.match_review_queue,
     marts.build_marts,
     dashboard.weekly_movie_chart,
 ]
