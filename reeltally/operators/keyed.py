@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from reeltally.session import fits_broadcast
 
 ROWS_PER_SLICE = 50_000
-MAX_HOT_KEYS = 256
+
+# A table is cut into about this many slices at most: beyond 50 billion rows the slices grow.
+SLICES_PER_TABLE = 2**20
 
 # A Bloom filter has at most this many 64-bit words, 16 MB with their numbers. It stops nine in ten
 # foreign rows at ten million keys, and merely stops fewer beyond that.
@@ -117,31 +119,32 @@ def join_salted(
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     if counts is None:
         counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    slices = _slices_of_key(counts, key, rows_per_slice)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = lookup.withColumn("_salts", F.sequence(F.lit(0), slices - 1)).withColumn(
-        "_salt", F.explode("_salts")
+    hot = F.broadcast(hot_keys(counts, key, rows_per_slice))
+    is_hot, slices = F.col("_hot_key") == F.xxhash64(*key), F.coalesce("_slices", F.lit(1))
+    salted = rows.join(hot, is_hot, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread_by), slices)
+    )
+    copied = lookup.join(hot, is_hot, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return salted.join(copied, [*key, "_salt"], how).drop("_salt", "_salts")
+    salted, copied = (side.drop("_hot_key", "_slices") for side in (salted, copied))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _slices_of_key(counts: DataFrame, key: Sequence[str], rows_per_slice: int) -> Column:
-    """Into how many slices a row's key is cut.
+def hot_keys(counts: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """The hash ``_hot_key`` of every key that overfills a slice, and the ``_slices`` it needs.
 
-    Only the hashes of the ``MAX_HOT_KEYS`` largest keys are sent to the tasks, a few kilobytes at
-    any scale. Any other key has one slice, which adaptive execution splits if need be.
+    A slice holds at least one in ``SLICES_PER_TABLE`` of all rows. So fewer keys than that can be
+    hot, and the result is under 16 MB at any scale.
     """
-    key_hash, needed = F.xxhash64(*key), F.ceil(F.col("row_count") / rows_per_slice)
-    hot = (
-        counts.where(F.col("row_count") > rows_per_slice)
-        .select(key_hash.alias("key_hash"), needed.alias("slices"))
-        .orderBy(F.desc("slices"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .groupBy("key_hash")
-        .agg(F.max("slices").alias("slices"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("key_hash", "slices"))))
+    total = counts.agg(F.sum("row_count")).scalar()
+    needed = F.col("row_count") / F.greatest(F.lit(rows_per_slice), total / SLICES_PER_TABLE)
+    return (
+        counts.where(needed > 1)
+        .select(F.xxhash64(*key).alias("_hot_key"), F.ceil(needed).alias("_slices"))
+        .groupBy("_hot_key")
+        .agg(F.max("_slices").alias("_slices"))
     )
-    return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
 
 
 def _sortable(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:

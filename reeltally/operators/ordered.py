@@ -41,6 +41,31 @@ def running_totals(
     ).drop("_slice", "_edge")
 
 
+def last_known(
+    rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add each named value as it last was not null, up to and including the current row."""
+    slices = _Slices.cut(rows, (), order)
+    before = slices.across.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def last_of_slice(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+
+    carried = slices.with_edges(
+        {
+            name: F.last(last_of_slice(value), ignorenulls=True).over(before)
+            for name, value in values.items()
+        }
+    )
+    return carried.withColumns(
+        {
+            name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), f"_edge.{name}")
+            for name, value in values.items()
+        }
+    ).drop("_slice", "_edge")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], top: int, rank: str
 ) -> DataFrame:

@@ -16,6 +16,10 @@ class Folder:
     def uri(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def qualified(self) -> str:
+        """The folder's URI with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
