@@ -48,13 +48,16 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def one_row_per_key(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+def one_row_per_key(
+    docs: DataFrame, key: Column, keys: DataFrame, how: str, per_text: bool = False
+) -> DataFrame:
     """The ``docs`` that a semi or anti join of ``key`` with ``keys.key`` leaves, one for each key.
 
-    Of rows with one key, the longest text stays, then the first in sort order. The columns are
-    those of ``docs``, whatever their names.
+    Of rows with one key the longest text stays, then the first in sort order; with ``per_text``,
+    each distinct text does. The columns are those of ``docs``, whatever their names.
     """
-    longest = Window.partitionBy("key").orderBy(F.length("row.text").desc_nulls_last(), "row.text")
+    alike = Window.partitionBy("key", *([F.xxhash64("row.text")] if per_text else []))
+    longest = alike.orderBy(F.length("row.text").desc_nulls_last(), "row.text")
     return (
         docs.select(F.struct("*").alias("row"), key.alias("key"))
         .join(keys, "key", how)

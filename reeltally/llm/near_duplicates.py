@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import Words, chunks, offsets_of, pack, ranges, run_sets, shingles, unpack
-from reeltally.llm.corpus import id_and_text, leaves_only_its_result, one_row_per_key, row_key
+from reeltally.llm.corpus import id_and_text, leaves_only_its_result, one_row_per_key
 from reeltally.llm.hyperminhash import (
     BUCKETS,
     band_keys,
@@ -105,9 +105,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps. A repeated row stays once."""
     dropped = near_duplicate_groups(docs, similarity).where("NOT kept")
-    by_id = F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(F.lit(0)).alias("hash"))
-    key = F.when(F.col("doc_id").isNull(), row_key()).otherwise(by_id)
-    return one_row_per_key(docs, key, dropped.select(by_id.alias("key")), "left_anti")
+    own_id = F.col("doc_id").cast("bigint")
+    # Rows without an id are spread by their text, lest they all meet in one task.
+    spread = F.when(own_id.isNull(), F.xxhash64("text")).otherwise(0)
+    key = F.struct(own_id.alias("doc_id"), spread.alias("spread"))
+    keys = dropped.selectExpr("struct(doc_id, 0L AS spread) AS key")
+    return one_row_per_key(docs, key, keys, "left_anti", per_text=True)
 
 
 def _describe(docs: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
