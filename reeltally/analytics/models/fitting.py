@@ -7,9 +7,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this a model is not fitted, and a plain rule stands in for it.
-MIN_EXAMPLES = 30
-
 # Targets are logarithms, so this is a miss of five percent. Closer rows get no extra weight.
 _NEGLIGIBLE_MISS = 0.05
 
@@ -26,14 +23,17 @@ def fit_line(
     A fit is one distributed pass over the normal equations. Each reweighting fits again with less
     weight on the rows that were missed by most, which aims at absolute instead of squared error.
     The prediction is an expression over the same columns, so scoring stays in generated code.
+    Any number of rows is fitted; with none, the prediction is ``fallback``.
     """
-    summary = training.selectExpr("count(*)", f"stddev({target})", f"avg({target})")
+    summary = training.selectExpr("count(*)", f"stddev_pop({target})", f"avg({target})")
     count, spread, mean = summary.first()
-    if count < MIN_EXAMPLES:
+    if count == 0:
         return fallback
     if spread < 1e-6:
         return F.lit(mean)
 
+    # The penalty weighs about as much as one row, so it steadies a small fit and fades in a large.
+    penalty = 1e-4 + 1 / count
     terms, weight = [F.expr(feature).cast("double") for feature in features], F.lit(1.0)
     for _ in range(reweightings + 1):
         examples = training.select(
@@ -41,7 +41,7 @@ def fit_line(
             array_to_vector(F.array(*terms)).alias("features"),
             weight.alias("weight"),
         )
-        model = GeneralizedLinearRegression(regParam=1e-4, weightCol="weight").fit(examples)
+        model = GeneralizedLinearRegression(regParam=penalty, weightCol="weight").fit(examples)
         parts = zip(terms, model.coefficients.toArray().tolist(), strict=True)
         prediction = sum((term * factor for term, factor in parts), F.lit(model.intercept))
         weight = 1 / F.greatest(F.abs(F.expr(target) - prediction), F.lit(_NEGLIGIBLE_MISS))

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import states
-from reeltally.analytics.models.fitting import MIN_EXAMPLES
 from reeltally.functions.text import normalized_title
 from reeltally.operators.keyed import join_skewed
 from reeltally.session import materialize
@@ -26,9 +26,10 @@ _TITLE_PATTERNS = {
     "has_addition": r"[(:]| - ",
 }
 
-# Only this many of the commonest words count, which bounds the model whatever the titles are.
-_VOCABULARY_SIZE = 256
-_MIN_WORD_SHARE = 0.005
+# Every word is hashed to one of this many weights, which bounds the model whatever the titles are.
+_WORD_WEIGHTS = 2**16
+
+_MOST_STEPS = 500
 
 
 def predict_lookup_success(control: DataFrame, revenue: DataFrame, cut_off: date) -> DataFrame:
@@ -69,27 +70,32 @@ def _examples(control: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def _score(training: DataFrame, unseen: DataFrame) -> DataFrame:
-    count, found = training.agg(F.count("*"), F.count_if("was_found")).first()
-    if count < MIN_EXAMPLES or found in (0, count):
+    """Fit on any number of examples. Unless both outcomes are among them, predict their rate."""
+    sizes = (F.struct(F.avg(name), F.stddev_pop(name)) for name in _RELEASE_SIZE)
+    count, found, *moments = training.agg(F.count("*"), F.count_if("was_found"), *sizes).first()
+    if found in (0, count):
         return unseen.withColumn("prediction", F.lit((found + 1) / (count + 2)))
 
-    words = CountVectorizer(
-        inputCol="words",
-        outputCol="word_flags",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=max(3, count * _MIN_WORD_SHARE),
-        binary=True,
-    ).fit(training)
+    words = HashingTF(
+        inputCol="words", outputCol="word_flags", numFeatures=_WORD_WEIGHTS, binary=True
+    )
     inputs = [*_RELEASE_SIZE, *_TITLE_PATTERNS, "word_flags"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    standardized = {
+        name: (F.col(name) - mean) / (spread or 1)
+        for name, (mean, spread) in zip(_RELEASE_SIZE, moments, strict=True)
+    }
 
     def encoded(movies: DataFrame) -> DataFrame:
-        labelled = movies.withColumn("label", F.col("was_found").cast("double"))
+        labelled = movies.withColumns(standardized | {"label": F.col("was_found").cast("double")})
         return assembler.transform(words.transform(labelled))
 
-    # Newton steps converge in a handful of passes, where gradient descent takes dozens. Spark
-    # weighs the penalty against the mean loss; this one is about a unit normal prior per weight.
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=4 / count, maxIter=8, tol=1e-2
-    )
-    return regression.fit(encoded(training)).transform(encoded(unseen))
+    # Spark weighs the penalty against the mean loss; this one is a tight normal prior per weight.
+    # Word flags are not standardized, which would free the rarest words from it.
+    model = LogisticRegression(
+        regParam=4 / count, standardization=False, maxIter=_MOST_STEPS, tol=1e-4
+    ).fit(encoded(training))
+    if model.summary.totalIterations >= _MOST_STEPS:
+        raise ArithmeticError(f"The lookup model has not converged in {_MOST_STEPS} steps")
+    scored = model.transform(encoded(unseen))
+    return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])

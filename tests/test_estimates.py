@@ -8,6 +8,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.analytics.models.fitting import fit_line
 from reeltally.analytics.models.run_revenue import predict_run_revenue
 from reeltally.analytics.models.theaters import impute_theaters
 from reeltally.queries import estimates
@@ -133,10 +134,10 @@ def test_found_movies_score_above_unfound_ones(spark, sample_dir):
     assert fmean((a > b) + (a == b) / 2 for a in found for b in unfound) >= 0.65
 
 
-def test_models_answer_with_too_little_to_learn_from(spark, odd_dir, tmp_path):
+def test_models_answer_with_little_or_nothing_to_learn_from(spark, odd_dir, tmp_path):
     imputed = estimates.impute_missing_theaters(spark, odd_dir)
     estimated = by_key(imputed, "id", "estimated_theaters")
-    assert (estimated["109"], estimated["17"]) == (82, 1)
+    assert (estimated["109"], estimated["17"]) == (pytest.approx(82, 0.1), pytest.approx(10, 0.2))
     chances = column(estimates.predict_lookup_success(spark, odd_dir), "match_probability")
     assert set(chances) == {0.75}
 
@@ -144,6 +145,23 @@ def test_models_answer_with_too_little_to_learn_from(spark, odd_dir, tmp_path):
     folder = write_tables(tmp_path, {BRONZE_REVENUE: only_recent})
     predicted = column(estimates.predict_run_revenue(spark, folder), "predicted_revenue")
     assert predicted == [pytest.approx(400)]
+    assert column(estimates.impute_missing_theaters(spark, folder), "estimated_theaters") == [1, 1]
+
+
+def test_ten_rows_are_really_fitted(spark):
+    rows = spark.range(10).selectExpr("double(id) AS x", "double(3 * id + 1) AS y")
+    line = fit_line(rows, "y", ["x"], fallback=F.lit(0.0))
+    assert column(rows.select(line.alias("y")), "y") == pytest.approx(column(rows, "y"), abs=1.5)
+
+
+def test_a_word_seen_once_among_many_reaches_the_lookup_model(spark, tmp_path):
+    known = [movie(f"Word{n} Word{n + 1} Word{n + 2}", status="succeeded") for n in range(400)]
+    known += [movie("Bootleg", status="not_found")]
+    waiting = [movie("New Bootleg", key=1), movie("New Feature", key=2)]
+    folder = write_tables(tmp_path, {MOVIE_CONTROL: known + waiting})
+    scored = estimates.predict_lookup_success(spark, folder)
+    chances = by_key(scored, "source_movie_id", "match_probability")
+    assert chances[1] < chances[2]
 
 
 def test_lookups_are_scored_when_no_feature_varies(spark, tmp_path):
