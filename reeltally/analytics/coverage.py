@@ -56,8 +56,10 @@ def doubtful_matches(control: DataFrame, log: DataFrame, revenue: DataFrame) ->
     answers = named.withColumn("document", json_object("payload")).select(
         "attempt_id", "requested_year", *said
     )
+    # Movies without an attempt bypass the join, where they would all meet on the null key.
+    answered = doubtful.where("attempt_id IS NOT NULL").join(answers, "attempt_id", "left")
     return (
-        doubtful.join(answers, "attempt_id", "left")
+        answered.unionByName(doubtful.where("attempt_id IS NULL"), allowMissingColumns=True)
         .join(_takings(revenue), "source_movie_id", "left")
         .selectExpr(
             "source_movie_id",

@@ -1,5 +1,8 @@
 """Arithmetic on amounts that keeps all nine decimal places."""
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,12 @@ def total(amount: str, where: Column | None = None) -> Column:
 
 def difference(minuend: Column, subtrahend: Column) -> Column:
     """Exact subtraction. At full precision Spark would give up the ninth decimal place."""
-    return minuend.cast("decimal(37,9)") - subtrahend.cast("decimal(37,9)")
+    return _exactly(operator.sub, minuend, subtrahend)
+
+
+def exact_sum(one: Column, other: Column) -> Column:
+    """Exact addition of two amounts."""
+    return _exactly(operator.add, one, other)
 
 
 def multiple(amount: Column, factor: int) -> Column:
@@ -27,3 +35,15 @@ def ratio(part: str, whole: str) -> Column:
     """One column divided by another, as a double; null unless the divisor is positive."""
     divisor = F.col(whole)
     return F.when(divisor > 0, F.col(part).cast("double") / divisor.cast("double"))
+
+
+def _exactly(combine: Callable[[Column, Column], Column], *amounts: Column) -> Column:
+    """Combine amounts with a digit to spare or, if they have none, as whole billionths."""
+    narrowed = (amount.try_cast("decimal(37,9)") for amount in amounts)
+    billionths = combine(*map(_in_billionths, amounts)).cast("string")
+    return F.coalesce(combine(*narrowed), F.concat(billionths, F.lit("E-9")).cast(MONEY))
+
+
+def _in_billionths(amount: Column) -> Column:
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    return whole * 10**9 + (amount % 1 * 10**9).cast("bigint")

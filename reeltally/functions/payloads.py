@@ -1,18 +1,26 @@
 """Reading JSON of unknown shape. Parse once with ``json_object``, then take fields from it."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No text can know this, so none can imitate the end of the array that ``json_object`` parses.
+_END_MARK = secrets.token_hex(16)
+
 
 def json_object(text: Column | str) -> Column:
     """``text`` as a variant if it is one JSON object, else null.
 
-    Spark's parser stops after the first value. Parsing the text inside a wrapper makes it read
-    on, so that anything which trails the object is noticed.
+    Spark's parser stops after the first value. So the text is parsed as the first element of an
+    array, and counts only if the second element is the mark that was put right after it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     opens_object = F.regexp_like(text, F.lit(r"\A\s*+\{"))
-    return F.when(opens_object, F.try_variant_get(wrapped, "$[0].text", "variant"))
+    whole = F.filter(
+        F.array(wrapped), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+    )
+    return F.when(opens_object, F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
 
 
 def without_escapes(text: Column) -> Column:
@@ -36,10 +44,15 @@ def field(document: Column | str, name: str) -> Column:
 def scalar_text(document: Column | str, name: str) -> Column:
     """A top-level string, number or boolean as text; null if it is absent, null or nested.
 
-    A number is written by its value, so ``7.50`` gives ``7.5``.
+    A number is written by its value but keeps its point: ``7.50`` gives ``7.5``, ``7.00`` ``7.0``.
     """
-    nested = F.regexp_like(F.schema_of_variant(field(document, name)), F.lit("^(ARRAY|OBJECT)"))
-    return F.when(~nested, F.try_variant_get(document, f"$.{name}", "string"))
+    kind = F.schema_of_variant(field(document, name))
+    text = F.try_variant_get(document, f"$.{name}", "string")
+    # Integers of this size are parsed as such, so a whole decimal was written with a fraction.
+    lost_its_point = kind.rlike(r"^DECIMAL\((\d|1[0-8]),0\)")
+    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).when(
+        ~kind.rlike("^(ARRAY|OBJECT)"), text
+    )
 
 
 def json_type(value: Column | str) -> Column:

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reeltally.functions.measures import MONEY, exact_sum
 from reeltally.session import checkpoint
 
 # Up to this rank Spark prunes every task's rows before it shuffles them for a window.
@@ -167,6 +168,6 @@ class _Slices:
 
 
 def _add(carried: Column, local: Column, rows: DataFrame) -> Column:
-    """Add two partial sums, leaving a decimal one digit of room so that it keeps its scale."""
-    kind = rows.select(carried).dtypes[0][1].replace("decimal(38,", "decimal(37,")
-    return F.coalesce(carried, F.lit(0)).cast(kind) + F.coalesce(local, F.lit(0)).cast(kind)
+    """Add two partial sums, so that an amount of money keeps all its decimal places."""
+    parts = F.coalesce(carried, F.lit(0)), F.coalesce(local, F.lit(0))
+    return exact_sum(*parts) if rows.select(carried).dtypes[0][1] == MONEY else parts[0] + parts[1]

@@ -77,12 +77,15 @@ def test_only_top_level_scalars_of_one_whole_object_are_read(spark):
     good = {
         '\n {"k": "[\\u00e9]"}\r': "[é]",
         '{"k": 2020}': "2020",
+        '{"k": 2020.0}': "2020.0",
+        '{"k": 7.50}': "7.5",
         '{"k": true}': "true",
         '{"k": "first", "k": "last"}': "last",
     }
     bad = [
         *('{"K": 1}', '{"k": null}', '{"k": [1]}', '{"k": {}}', '{"a": {"k": 1}}'),
         *('[{"k": 1}]', "{'k': 1}", '{"k": 1', '{"k": 1}}', '{"k": 1}{"k": 2}', "", None),
+        *('{"k": 1}}]<html>', '{"k": 1},"x":1', '{"k": 1}]', '{"k": 1},"x"', '{"k": 1},"x"] tail'),
     ]
     assert_maps(
         spark,
@@ -113,6 +116,15 @@ def test_money_keeps_its_ninth_decimal_place(spark):
     assert tuple(result) == (Decimal("1e-9"), Decimal("2e-8"))
 
 
+def test_the_widest_amounts_subtract_exactly(spark):
+    largest = "9" * 29 + "." + "9" * 9
+    pairs = [(largest, "1e-9"), (largest, largest), ("-0.5", "1e28"), (f"-{largest}", "-0.25")]
+    amounts = frame(spark, "a decimal(38,9), b decimal(38,9)", [map(Decimal, p) for p in pairs])
+    result = amounts.select(measures.difference(F.col("a"), F.col("b")).alias("difference"))
+    expected = [largest[:-1] + "8", "0", f"-{10**28}.5", f"-{'9' * 29}.749999999"]
+    assert column(result, "difference") == list(map(Decimal, expected))
+
+
 def test_nonsense_periods_are_refused(spark):
     with pytest.raises(ValueError, match="after its end"):
         DateRange(date(2020, 1, 2), date(2020, 1, 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators import components, keyed
 from reeltally.operators.keyed import join_salted
-from reeltally.operators.ordered import change_history, running_totals, top_per_group
+from reeltally.operators.ordered import change_history, last_known, running_totals, top_per_group
 from reeltally.operators.similarity import similar_texts
 from tests.support import assert_same_rows, by_key, column, frame, rows_of
 
@@ -37,6 +37,19 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, lopsided)
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 4
 
 
+def test_every_hot_key_is_split_and_their_number_is_bounded(spark, monkeypatch):
+    counts = spark.range(3000).selectExpr("id AS key", "if(id < 1000, 120, 50) AS row_count")
+    assert column(keyed.hot_keys(counts, ["key"], rows_per_slice=50), "_slices") == [3] * 1000
+    monkeypatch.setattr(keyed, "SLICES_PER_TABLE", 2200)
+    assert column(keyed.hot_keys(counts, ["key"], rows_per_slice=1), "_slices") == [2] * 1000
+
+
+def test_the_last_known_value_carries_over_slices_that_have_none(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id IN (5, 20, 900), -id, NULL) AS value")
+    known = by_key(last_known(rows, ["id"], {"known": F.col("value")}), "id", "known")
+    assert [known[n] for n in range(1000)] == [None] * 5 + [-5] * 15 + [-20] * 880 + [-900] * 100
+
+
 @pytest.mark.parametrize(("words", "at_most"), [(keyed.BLOOM_WORDS, 1010), (4, 10_000)])
 def test_sifting_loses_no_row_even_when_the_filter_is_full(spark, monkeypatch, words, at_most):
     monkeypatch.setattr(keyed, "BLOOM_WORDS", words)
