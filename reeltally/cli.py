@@ -18,7 +18,8 @@ from reeltally.plans import batches, daily, ingest, maintenance, marts, registra
 from reeltally.session import build_session
 from reeltally.settings import DEFAULT_LIMITS, Limits, session_credential
 from reeltally.sources import tables
-from reeltally.sources.live_service import LiveService, http_transport
+from reeltally.sources.http_client import http_transport
+from reeltally.sources.live_service import LiveService
 from reeltally.sources.warehouse import Warehouse
 
 CREDENTIAL_VARIABLE = "REELTALLY_LOOKUP_SECRET"
@@ -65,6 +66,12 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse.read(tables.BATCH_PROBLEMS).show(truncate=False)
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Free the movies that no batch can finish; use it while no run is under way."""
+    findings = batches.release_stuck_movies(_warehouse(spark, options), options.now)
+    findings.where("finding IS NOT NULL").groupBy("finding", "status").count().show()
+
+
 def _build_marts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the cleaned tables and the star schema."""
     marts.build_marts(_warehouse(spark, options))
@@ -159,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("daily", _daily, job, lookup)
     run.add_argument("--run-id", required=True)
-    run.add_argument("--inbox", help="folder or glob of CSV files; else revenue_files")
+    run.add_argument("--inbox", help="folder of CSV files, or a pattern in one; else revenue_files")
     run.add_argument("--batch-size", type=int, default=DEFAULT_LIMITS.batch_size)
     run.add_argument("--daily-budget", type=int, default=DEFAULT_LIMITS.daily_budget)
     run.add_argument("--run-budget", type=int, default=DEFAULT_LIMITS.run_budget)
@@ -168,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine", action="store_true", help="set bad records aside instead of rejecting"
     )
     add("recover", _recover, job, lookup)
+    add("release", _release, job).add_argument("--now", type=_moment, default=datetime.now(UTC))
     add("build-marts", _build_marts, job)
     add("migrate-keys", _migrate_keys, job)
     add("unused", _unused)

@@ -7,13 +7,13 @@ or staged for. In a damaged batch that differs from their own ``batch_id``.
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally import states
 from reeltally.functions.conditions import is_fatal, is_unfinished
 from reeltally.functions.payloads import json_object, scalar_text
-from reeltally.operators.keyed import first_per_key, sift, stack
+from reeltally.operators.keyed import first_per_key, join_skewed, sift, stack
 from reeltally.sources.tables import ATTEMPT, ATTEMPT_LOG
 
 # Why a staged batch is rejected, in order of precedence.
@@ -21,6 +21,13 @@ MANIFEST_MISMATCH = "Batch contents do not match manifest"
 UNASSIGNED_MOVIE = "Unassigned movie"
 NOT_ONE_FINAL = "Expected one final outcome per processed movie"
 
+# What has become of the batch that holds a movie, in order of precedence.
+UNKNOWN_BATCH = "unknown_batch"
+BATCH_CLOSED = "batch_closed"
+RESPONSES_KEPT = "responses_kept"
+NOT_FETCHED = "not_fetched"
+FILE_LOST = "file_lost"
+
 # How long a movie waits after a passing failure, and after the service refused its batch.
 TRANSIENT_BACKOFF = timedelta(hours=1)
 REFUSAL_BACKOFF = timedelta(hours=24)
@@ -34,7 +41,7 @@ def usage_measures() -> list[Column]:
     ]
 
 
-def mark_ready(ledger: DataFrame, usage: DataFrame, on: str = "batch_id") -> DataFrame:
+def mark_ready(ledger: DataFrame, usage: DataFrame | Row, on: str = "batch_id") -> DataFrame:
     """The ledger with each saved batch ready and carrying its usage. Loaded batches stay so."""
     values = {
         "status": F.lit(states.READY),
@@ -44,13 +51,13 @@ def mark_ready(ledger: DataFrame, usage: DataFrame, on: str = "batch_id") -> Dat
     return _update(ledger, usage, on, values, only_if=is_unfinished())
 
 
-def mark_loading(ledger: DataFrame, batches: DataFrame, load_job_id: str) -> DataFrame:
+def mark_loading(ledger: DataFrame, batches: DataFrame | Row, load_job_id: str) -> DataFrame:
     """The ledger with ``batches`` loading under the job that staged them."""
     values = {"status": F.lit(states.LOADING), "load_job_id": F.lit(load_job_id)}
     return _update(ledger, batches, "batch_id", values, only_if=is_unfinished())
 
 
-def mark_loaded(ledger: DataFrame, batches: DataFrame, now: datetime) -> DataFrame:
+def mark_loaded(ledger: DataFrame, batches: DataFrame | Row, now: datetime) -> DataFrame:
     """The ledger with ``batches`` closed. From now on they are charged their real usage."""
     values = {
         "status": F.lit(states.LOADED),
@@ -124,7 +131,7 @@ def unlogged_attempts(attempts: DataFrame, log: DataFrame, precedence: list[str]
 
 
 def settle_movies(
-    control: DataFrame, attempts: DataFrame, batches: DataFrame, now: datetime
+    control: DataFrame, attempts: DataFrame, batches: DataFrame | Row, now: datetime
 ) -> DataFrame:
     """The queue after publishing ``batches``, whose ``attempts`` have passed ``check_batches``.
 
@@ -132,17 +139,11 @@ def settle_movies(
     one that the batch never reached waits as long as after a refusal.
     """
     after_refusal, after_failure = F.lit(now + REFUSAL_BACKOFF), F.lit(now + TRANSIENT_BACKOFF)
-    release = {
-        "status": F.lit(states.RETRY_PENDING),
-        "next_retry_at": after_refusal,
-        "active_batch_id": F.lit(None),
-        "claimed_at": F.lit(None),
-    }
     # Most movies are not held. They bypass the join, where they would all meet on the null key.
     free = control.where("active_batch_id IS NULL")
     held = control.where("active_batch_id IS NOT NULL")
-    closed = batches.selectExpr("batch_id AS active_batch_id")
-    released = free.unionByName(_update(held, closed, "active_batch_id", release))
+    held = held.withColumn("batch_id", F.col("active_batch_id"))
+    released = free.unionByName(_update(held, batches, "batch_id", _release(now)).drop("batch_id"))
 
     final = F.struct(
         *(name for name in ATTEMPT.columns if name != "payload"),
@@ -172,19 +173,59 @@ def settle_movies(
     return _update(released, results, "source_movie_id", record_result)
 
 
+def free_stuck_movies(
+    control: DataFrame, ledger: DataFrame, answered: DataFrame, now: datetime
+) -> DataFrame:
+    """The queue with a ``finding`` on each movie in progress, and those of lost batches released.
+
+    ``answered`` has the ``batch_id`` of batches with saved or staged responses. These, and batches
+    that have yet to ask, can still be finished and keep their movies.
+    """
+    finding = (
+        F.when(~is_unfinished(), BATCH_CLOSED)
+        .when(F.col("answered"), RESPONSES_KEPT)
+        .when(F.col("status") == states.CREATING, NOT_FETCHED)
+        .otherwise(FILE_LOST)
+    )
+    findings = ledger.join(
+        answered.selectExpr("batch_id", "true AS answered").distinct(), "batch_id", "left"
+    ).select(F.col("batch_id").alias("active_batch_id"), finding.alias("finding"))
+
+    is_held = F.col("status").eqNullSafe(states.IN_PROGRESS)
+    is_lost = F.col("finding").isin(UNKNOWN_BATCH, BATCH_CLOSED, FILE_LOST)
+    held = join_skewed(control.where(is_held), findings, ["active_batch_id"], ["source_movie_id"])
+    judged = held.fillna(UNKNOWN_BATCH, "finding").withColumns(
+        {name: F.when(is_lost, new).otherwise(F.col(name)) for name, new in _release(now).items()}
+    )
+    return stack(control.where(~is_held), judged)
+
+
+def _release(now: datetime) -> dict[str, Column]:
+    """The values of a movie that its batch has let go without a result."""
+    return {
+        "status": F.lit(states.RETRY_PENDING),
+        "next_retry_at": F.lit(now + REFUSAL_BACKOFF),
+        "active_batch_id": F.lit(None),
+        "claimed_at": F.lit(None),
+    }
+
+
 def _update(
     table: DataFrame,
-    changes: DataFrame,
+    changes: DataFrame | Row,
     on: str,
     values: Mapping[str, Column],
     only_if: Column | None = None,
 ) -> DataFrame:
-    """Set ``values`` on the rows that have a partner in ``changes``, which they see as ``_new``."""
+    """Set ``values`` on the rows that have a partner in ``changes``, which they see as ``_new``.
+
+    A single change can be given as a row, and then needs no join.
+    """
+    if isinstance(changes, Row):
+        change = F.struct(*(F.lit(value).alias(name) for name, value in changes.asDict().items()))
+        partnered = table.withColumn("_new", F.when(F.col(on) == changes[on], change))
+    else:
+        partnered = table.join(changes.select(on, F.struct("*").alias("_new")), on, "left")
     matched = F.isnotnull("_new") if only_if is None else F.isnotnull("_new") & only_if
-    return (
-        table.join(changes.select(on, F.struct("*").alias("_new")), on, "left")
-        .withColumns(
-            {name: F.when(matched, value).otherwise(F.expr(name)) for name, value in values.items()}
-        )
-        .select(table.columns)
-    )
+    updated = {name: F.when(matched, new).otherwise(F.expr(name)) for name, new in values.items()}
+    return partnered.withColumns(updated).selectExpr(*table.columns)

@@ -3,11 +3,10 @@
 Movies are claimed in key order, so a claim is a range of due keys and marking it needs no join.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally import states
@@ -17,58 +16,45 @@ from reeltally.settings import REQUESTS_PER_MOVIE
 
 @dataclass(frozen=True)
 class Claim:
-    """A batch of ``movies`` due movies: those up to ``last_key`` that no earlier claim takes."""
+    """A run's batch of ``movies`` due movies: those up to ``last_key``."""
 
     batch_id: str
+    run_id: str
     file_uri: str
     movies: int
     last_key: int | None
 
+    def as_row(self, spark: SparkSession) -> DataFrame:
+        """The claim's ``batch_id``, ``run_id`` and ``file_uri``."""
+        values = [self.batch_id, self.run_id, self.file_uri]
+        return spark.sql("SELECT ? AS batch_id, ? AS run_id, ? AS file_uri", values)
+
 
 def next_due_movies(control: DataFrame, now: datetime, count: int) -> DataFrame:
     """The ``count`` due movies with the lowest signed keys."""
     return control.where(is_due(now)).orderBy("source_movie_id").limit(count)
 
 
-def mark_claimed(control: DataFrame, claims: Sequence[Claim], now: datetime) -> DataFrame:
+def mark_claimed(control: DataFrame, claim: Claim, now: datetime) -> DataFrame:
     """The queue with the claimed movies in progress under their batch."""
-    ranges = [
-        F.when(F.col("source_movie_id") <= claim.last_key, claim.batch_id)
-        for claim in claims
-        if claim.movies
-    ]
-    if not ranges:
-        return control
-    claimed = F.isnotnull("_batch")
-    return (
-        control.withColumn("_batch", F.when(is_due(now), F.coalesce(*ranges)))
-        .withColumns(
-            {
-                "status": F.when(claimed, states.IN_PROGRESS).otherwise(F.col("status")),
-                "active_batch_id": F.coalesce("_batch", "active_batch_id"),
-                "claimed_at": F.when(claimed, F.lit(now)).otherwise(F.col("claimed_at")),
-            }
-        )
-        .drop("_batch")
+    claimed = is_due(now) & (F.col("source_movie_id") <= claim.last_key)
+    values = {"status": states.IN_PROGRESS, "active_batch_id": claim.batch_id, "claimed_at": now}
+    return control.withColumns(
+        {name: F.when(claimed, value).otherwise(F.col(name)) for name, value in values.items()}
     )
 
 
-def reserve_requests(
-    ledger: DataFrame, claims: Sequence[Claim], run_id: str, now: datetime
-) -> DataFrame:
-    """The ledger with a row for each claim. An empty claim has nothing to do and starts loaded."""
-    listed = F.array(
-        *(F.struct(*map(F.lit, (c.batch_id, c.file_uri, c.movies))) for c in claims)
-    ).cast("array<struct<batch_id: string, file_uri: string, movies: bigint>>")
+def reserve_requests(ledger: DataFrame, claim: Claim, now: datetime) -> DataFrame:
+    """The ledger with a row for the claim. An empty claim has nothing to do and starts loaded."""
     added = (
-        ledger.sparkSession.tvf.inline(listed)
-        .withColumns({"run_id": F.lit(run_id), "created_at": F.lit(now)})
+        claim.as_row(ledger.sparkSession)
+        .withColumn("created_at", F.lit(now))
         .selectExpr(
-            "* EXCEPT (movies)",
+            "*",
             "nullif(substring_index(file_uri, '/', -1), '') AS file_name",
-            f"if(movies > 0, '{states.CREATING}', '{states.LOADED}') AS status",
+            f"'{states.CREATING if claim.movies else states.LOADED}' AS status",
             "0L AS requests_used",
-            f"movies * {REQUESTS_PER_MOVIE} AS reserved_requests",
+            f"{claim.movies * REQUESTS_PER_MOVIE}L AS reserved_requests",
             "false AS stop_requested",
         )
     )

@@ -16,6 +16,9 @@ from reeltally.sources.tables import MOVIE_CONTROL
 
 IDENTITY = ("source_title", "first_revenue_date", "first_distributor")
 
+# What of a revenue record bears on an identity.
+RECORD = ("title", "revenue_date", "id", "distributor")
+
 # A set of deliveries is held as the bits of one positive 64-bit integer.
 MAX_TRACKED_DELIVERIES = 62
 
@@ -23,12 +26,12 @@ MAX_TRACKED_DELIVERIES = 62
 def movie_identities(revenue: DataFrame) -> DataFrame:
     """Each title's identity, ``source_movie_id`` and ``row_count``. Ties go to the least id."""
     earliest = first_per_key(
-        revenue.select("title", "revenue_date", "id", "distributor"),
+        revenue.select(*RECORD),
         ["title"],
         ["revenue_date", "id"],
         F.count("*").alias("row_count"),
     )
-    return _keyed(earliest, "row_count")
+    return keyed(earliest, "row_count")
 
 
 def pooled_identities(identities: DataFrame, control: DataFrame) -> DataFrame:
@@ -53,15 +56,14 @@ def key_collisions(pool: DataFrame, key: Sequence[str] = ("movie_key",)) -> Data
 
 
 def assign_movie_keys(revenue: DataFrame, identities: DataFrame) -> DataFrame:
-    """Give every revenue row its title's key. No other column changes."""
+    """Give the revenue rows of these titles their key. No other row or column changes."""
     titles = identities.withColumnRenamed("source_title", "title")
-    return join_skewed(
-        revenue.drop("source_movie_id"),
-        titles.select("title", "source_movie_id"),
-        ["title"],
-        spread_by=["id"],
-        counts=titles,
-    ).select(revenue.columns)
+    keys = titles.selectExpr("title", "source_movie_id AS _current")
+    return (
+        join_skewed(revenue, keys, ["title"], spread_by=["id"], counts=titles)
+        .withColumn("source_movie_id", F.coalesce("_current", "source_movie_id"))
+        .select(revenue.columns)
+    )
 
 
 def stale_key_months(revenue: DataFrame, identities: DataFrame) -> DataFrame:
@@ -134,15 +136,14 @@ def identity_history(
         count = F.coalesce(position, F.lit(len(delivery_ids))).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), count) - 1
 
-    record = ["title", "revenue_date", "id", "distributor"]
     first_changes = changes.groupBy("id").agg(
         F.min_by("delivery_id", before("delivery_id")).alias("replaced_by")
     )
     stored = join_few(revenue, first_changes, "id", "left").select(
-        *record, before("replaced_by").alias("current")
+        *RECORD, before("replaced_by").alias("current")
     )
     delivered = changes.select("*", "new.*").select(
-        *record, (before("replaced_by") - before("delivery_id")).alias("current")
+        *RECORD, (before("replaced_by") - before("delivery_id")).alias("current")
     )
     candidates = first_per_key(
         stored.unionByName(delivered),
@@ -165,7 +166,7 @@ def identity_history(
         .groupBy("title", "revenue_date", "distributor", "row_count")
         .agg(F.bit_or("held").alias("held"))
     )
-    return _keyed(identities, "row_count", "held")
+    return keyed(identities, "row_count", "held")
 
 
 def first_delivery(deliveries: Column) -> Column:
@@ -187,7 +188,8 @@ def usurping_identities(history: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(earliest: DataFrame, *carried: str) -> DataFrame:
+def keyed(earliest: DataFrame, *carried: str) -> DataFrame:
+    """The identity and key that each earliest record gives its title, and some more columns."""
     named = earliest.withColumnsRenamed(
         dict(zip(("title", "revenue_date", "distributor"), IDENTITY, strict=True))
     )

@@ -24,15 +24,14 @@ class LookupService(Protocol):
     ``movies`` has ``source_movie_id``, ``source_title`` and ``estimated_release_year``.
     """
 
+    credential: str
+
     def fetch(self, movies: DataFrame, now: datetime) -> DataFrame:
         """The attempts for movies that also carry their ``batch_id`` and ``run_id``.
 
         The result is stored, so reading it again makes no further request.
         """
 
-    def forecast(self, movies: DataFrame) -> DataFrame:
-        """Each movie's ``requests`` at most, and whether it ``may_stop`` the run. Asks nothing."""
-
 
 @dataclass(frozen=True)
 class RecordedResponses:
@@ -69,14 +68,7 @@ class RecordedResponses:
 
     def fetch(self, movies: DataFrame, now: datetime) -> DataFrame:
         attempts = as_attempts(self.look_up(movies).withColumn("requested_at", F.lit(now)))
-        return stop_at_first_fatal(materialize(attempts, "attempts"))
-
-    def forecast(self, movies: DataFrame) -> DataFrame:
-        return (
-            self.look_up(movies)
-            .groupBy("source_movie_id")
-            .agg(F.count("*").alias("requests"), F.bool_or(is_fatal()).alias("may_stop"))
-        )
+        return materialize(stop_at_first_fatal(attempts), "attempts")
 
 
 def distinct_answers(responses: DataFrame) -> DataFrame:
@@ -91,12 +83,10 @@ def as_attempts(requests: DataFrame) -> DataFrame:
 
 
 def stop_at_first_fatal(attempts: DataFrame) -> DataFrame:
-    """Keep each batch's movies, in key order, up to and including the first that was refused."""
-    stops = (
-        attempts.where(is_fatal()).groupBy("batch_id").agg(F.min("source_movie_id").alias("stop"))
-    )
-    return (
-        join_skewed(attempts, stops, ["batch_id"], spread_by=["source_movie_id"])
-        .where("stop IS NULL OR source_movie_id <= stop")
-        .select(attempts.columns)
-    )
+    """Keep each batch's movies, in key order, up to and including the first that was refused.
+
+    A batch goes to one task, as it does to be saved; its claim has bounded its size.
+    """
+    stop = F.min(F.when(is_fatal(), F.col("source_movie_id"))).over(Window.partitionBy("batch_id"))
+    stopped = attempts.withColumn("stop", stop)
+    return stopped.where("stop IS NULL OR source_movie_id <= stop").drop("stop")

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally import states
+from reeltally.functions.conditions import is_unfinished
 from reeltally.operators import batches
-from reeltally.operators.claims import claimed_movies
+from reeltally.operators.claims import Claim, claimed_movies
 from reeltally.operators.keyed import stack
 from reeltally.operators.lookup import LookupService
 from reeltally.session import materialize, temporary_scratch
@@ -43,6 +44,49 @@ def resume_batches(
     finalize_batches(warehouse, now, batch_ids)
 
 
+@temporary_scratch()
+def complete_claim(
+    warehouse: Warehouse, service: LookupService, claim: Claim, now: datetime
+) -> None:
+    """``resume_batches`` for a new batch, of which nothing is saved, staged or logged so far.
+
+    It makes the same commits and checks, but searches no table for earlier traces of the batch. A
+    batch that fails a check is left for ``resume_batches`` to report. Queue and ledger go through
+    one task, so they must be small or narrowed to the run.
+    """
+    batch = claim.as_row(warehouse.spark).selectExpr("*", "batch_id AS staged_batch_id")
+    archive, control = archive_of(warehouse), warehouse.read(tables.MOVIE_CONTROL).coalesce(1)
+    _fetch_and_save(archive, service, claimed_movies(control, batch), now)
+    parsed = attempt_lines.parse_lines(archive.lines(batch))
+    attempts = materialize(parsed, "batch-lines").coalesce(1)
+    usage = _usage(attempts).first()
+    if usage is None or usage.faults:
+        return
+    ledger = warehouse.read(tables.FETCH_BATCHES).coalesce(1)
+    warehouse.publish("fetch", Write(tables.FETCH_BATCHES, batches.mark_ready(ledger, usage)))
+
+    other_staging = warehouse.read(tables.STAGED_ATTEMPTS)
+    loading = batches.mark_loading(warehouse.read(tables.FETCH_BATCHES), usage, _new_load_job())
+    warehouse.publish(
+        "stage_attempts",
+        warehouse.appending(tables.STAGED_ATTEMPTS, attempts),
+        Write(tables.FETCH_BATCHES, loading),
+    )
+
+    ledger = warehouse.read(tables.FETCH_BATCHES)
+    verdict = batches.check_batches(_chosen(ledger, [claim.batch_id]), attempts, control)
+    if verdict.where("error IS NULL").isEmpty():
+        return
+    logged = attempts.withColumns({"loaded_at": F.lit(now), "source_uri": F.lit(claim.file_uri)})
+    warehouse.publish(
+        "finalize",
+        warehouse.appending(tables.ATTEMPT_LOG, logged, few=True),
+        Write(tables.MOVIE_CONTROL, batches.settle_movies(control, attempts, usage, now)),
+        Write(tables.FETCH_BATCHES, batches.mark_loaded(ledger, usage, now)),
+        Write(tables.STAGED_ATTEMPTS, other_staging),
+    )
+
+
 def fetch_batches(
     warehouse: Warehouse, service: LookupService, now: datetime, batch_ids: BatchIds = None
 ) -> DataFrame:
@@ -58,24 +102,25 @@ def fetch_batches(
         _chosen(ledger, batch_ids)
         .where(F.col("status").isin(states.CREATING, states.READY))
         .selectExpr("batch_id", "batch_id AS staged_batch_id", "run_id", "file_uri", "status")
-        .join(files.selectExpr("file_uri", "true AS has_file"), "file_uri", "left"),
+        .join(files.selectExpr("file_uri", "true AS has_file"), "file_uri", "left")
+        .hint("rebalance")
+        .withColumn("archived", archive.is_saved("batch_id")),
         "open-batches",
     )
     without_file = open_batches.where("has_file IS NULL")
-    unasked = archive.unsaved(without_file.where(F.col("status") == states.CREATING), batch_ids)
-    fetched = service.fetch(claimed_movies(warehouse.read(tables.MOVIE_CONTROL), unasked), now)
-    save_id = archive.save(fetched.withColumn("staged_batch_id", F.col("batch_id")), batch_ids)
+    unasked = without_file.where(f"NOT archived AND status = '{states.CREATING}'")
+    movies = claimed_movies(warehouse.read(tables.MOVIE_CONTROL), unasked)
+    _fetch_and_save(archive, service, movies, now)
 
     texts = files.join(open_batches, "file_uri").select("staged_batch_id", "file_text")
-    archived = archive.lines(batch_ids).join(without_file, "staged_batch_id", "left_semi")
-    lines = stack(attempt_lines.split_lines(texts), archived).select(
-        "staged_batch_id", "line", (~F.col("save_id").eqNullSafe(save_id)).alias("replayed")
-    )
+    lines = stack(
+        attempt_lines.split_lines(texts),
+        archive.lines(without_file.where("archived")),
+        archive.lines(unasked).withColumn("is_new", F.lit(True)),
+    ).selectExpr("staged_batch_id", "line", "is_new IS NULL AS replayed")
     parsed = materialize(attempt_lines.parse_lines(lines), "batch-lines")
 
-    usage = parsed.groupBy(F.col("staged_batch_id").alias("batch_id")).agg(
-        *batches.usage_measures(), F.count("fault").alias("faults")
-    )
+    usage = _usage(parsed)
     findings = _with_unknown(_why_no_attempts(open_batches, usage), ledger, batch_ids)
     warehouse.publish(
         "fetch",
@@ -90,7 +135,7 @@ def stage_attempts(warehouse: Warehouse, attempts: DataFrame) -> None:
     staged_ids = attempts.select("staged_batch_id").distinct()
     others = warehouse.read(tables.STAGED_ATTEMPTS).join(staged_ids, "staged_batch_id", "left_anti")
     ledger = batches.mark_loading(
-        warehouse.read(tables.FETCH_BATCHES), staged_ids.toDF("batch_id"), f"job_{uuid.uuid4().hex}"
+        warehouse.read(tables.FETCH_BATCHES), staged_ids.toDF("batch_id"), _new_load_job()
     )
     warehouse.publish(
         "stage_attempts",
@@ -139,6 +184,39 @@ def check_staging(warehouse: Warehouse, batch_ids: BatchIds = None) -> DataFrame
     )
 
 
+def release_stuck_movies(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Free the movies that no batch can finish; returns the queue with a ``finding`` for held ones.
+
+    Saved responses, staging and the ledger's counts and reservations stay as they are.
+    """
+    ledger = warehouse.read(tables.FETCH_BATCHES)
+    unfinished = ledger.where(is_unfinished())
+    answered = stack(
+        unfinished.join(warehouse.read(tables.ATTEMPT_FILES), "file_uri", "left_semi"),
+        unfinished.where(archive_of(warehouse).is_saved("batch_id")),
+        warehouse.read(tables.STAGED_ATTEMPTS).selectExpr("staged_batch_id AS batch_id"),
+    )
+    queue = batches.free_stuck_movies(warehouse.read(tables.MOVIE_CONTROL), ledger, answered, now)
+    warehouse.publish("release", Write(tables.MOVIE_CONTROL, queue))
+    return queue
+
+
+def _fetch_and_save(
+    archive: BatchArchive, service: LookupService, movies: DataFrame, now: datetime
+) -> None:
+    archive.save(service.fetch(movies, now).selectExpr("*", "batch_id AS staged_batch_id"))
+
+
+def _usage(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy(F.col("staged_batch_id").alias("batch_id")).agg(
+        *batches.usage_measures(), F.count("fault").alias("faults")
+    )
+
+
+def _new_load_job() -> str:
+    return f"job_{uuid.uuid4().hex}"
+
+
 def _chosen(ledger: DataFrame, batch_ids: BatchIds) -> DataFrame:
     return ledger if batch_ids is None else ledger.where(F.col("batch_id").isin(list(batch_ids)))
 

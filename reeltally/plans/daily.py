@@ -1,8 +1,9 @@
 """The daily job, from uploaded files to reports, with its audit row."""
 
+import json
 import logging
 from datetime import datetime
-from itertools import dropwhile
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltally.operators import runs
 from reeltally.operators.deliveries import check_deliveries
 from reeltally.operators.lookup import LookupService, RecordedResponses
+from reeltally.operators.responses import REDACTED
 from reeltally.plans import ingest
 from reeltally.plans.enrichment import enrich
 from reeltally.plans.marts import build_marts
@@ -29,6 +31,13 @@ STATE_TABLES = (
 )
 
 
+class KeyCollisionError(RuntimeError):
+    """Two movies would share a key; the table ``key_collisions`` says which."""
+
+    def __init__(self):
+        super().__init__("Movie ID hash collision: different source identities share the same ID")
+
+
 def run_daily(
     spark: SparkSession,
     run_id: str,
@@ -37,13 +46,13 @@ def run_daily(
     output_dir: str,
     service: LookupService | None = None,
     limits: Limits = DEFAULT_LIMITS,
-    inbox: str | None = None,
+    inbox: str | DataFrame | None = None,
 ) -> Warehouse:
     """Run the daily job on the warehouse in ``output_dir``, which need not exist yet.
 
     Tables that it lacks are read from ``input_dir``. Without a ``service``, movies are looked up
-    in ``lookup_responses``. ``inbox`` is a folder or glob of CSV files to read in place of
-    ``revenue_files``.
+    in ``lookup_responses``. ``inbox`` is a folder of CSV files, or a DataFrame of uploads, to read
+    in place of ``revenue_files``.
     """
     base = Warehouse.existing(spark, input_dir) if input_dir else None
     warehouse = Warehouse(spark, output_dir, base)
@@ -65,38 +74,40 @@ def run_steps(
     run_id: str,
     now: datetime,
     limits: Limits = DEFAULT_LIMITS,
-    inbox: str | None = None,
+    inbox: str | DataFrame | None = None,
 ) -> None:
     """Ingest, enrich and rebuild the marts. Under the same ``run_id``, a stopped run resumes.
 
-    Rejected files, a spent budget and a refusing service do not fail the run. An error does: it
-    is stored in the audit row and raised again.
+    Rejected files, a spent budget and a refusing service do not fail the run. A key collision or
+    any other error does: it is stored in the audit row, as JSON without the credential, and raised.
     """
     warehouse.author = check_run_id(run_id)
     _record_start(warehouse, run_id, now)
     try:
-        ingest_files(warehouse, run_id, inbox)
+        if not ingest_files(warehouse, run_id, inbox):
+            raise KeyCollisionError
         enrich(warehouse, service, run_id, now, limits)
         build_marts(warehouse)
     except Exception as error:
-        _record_end(warehouse, run_id, now, f"{type(error).__name__}: {error}")
+        _record_end(warehouse, run_id, now, _described(error, service.credential))
         raise
     _record_end(warehouse, run_id, now)
 
 
 @temporary_scratch()
-def ingest_files(warehouse: Warehouse, run_id: str, inbox: str | None = None) -> None:
-    """Stage the uploaded files, merge them and register movies, skipping what the run has done."""
+def ingest_files(warehouse: Warehouse, run_id: str, inbox: str | DataFrame | None = None) -> bool:
+    """Stage the uploaded files, merge them and register movies, skipping what the run has done.
+
+    The result is false if the registration was refused.
+    """
     warehouse.author = run_id
-    steps = {
-        "stage_files": lambda: ingest.stage_files(
-            warehouse, run_id, ingest.uploaded_files(warehouse, inbox)
-        ),
-        "merge": lambda: ingest.merge_staged_files(warehouse, run_id),
-        "register": lambda: register_movies(warehouse),
-    }
-    for step in dropwhile(lambda name: warehouse.last_author(name) == run_id, steps):
-        steps[step]()
+    if is_behind := warehouse.last_author("stage_files") != run_id:
+        ingest.stage_files(warehouse, run_id, ingest.uploaded_files(warehouse, inbox))
+    if is_behind := is_behind or warehouse.last_author("merge") != run_id:
+        ingest.merge_staged_files(warehouse, run_id)
+    if is_behind or warehouse.last_author("register") != run_id:
+        return register_movies(warehouse)
+    return True
 
 
 @temporary_scratch()
@@ -114,6 +125,13 @@ def audit_deliveries(warehouse: Warehouse, deliveries: ingest.Deliveries, now: d
     _publish_ends(warehouse, started.drop("last_error").join(errors, "run_id"), now)
 
 
+def _described(error: Exception, credential: str) -> str:
+    message = str(error)
+    for spelling in (credential, quote_plus(credential), repr(credential)[1:-1]):
+        message = message.replace(spelling, REDACTED)
+    return json.dumps({"type": type(error).__name__, "message": message})
+
+
 def _record_start(warehouse: Warehouse, run_id: str, now: datetime) -> None:
     """Mark the run as running, keeping its first start, and create the tables that are missing."""
     started_at = F.coalesce(F.min("started_at"), F.lit(now)).alias("started_at")

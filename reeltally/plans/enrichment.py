@@ -1,6 +1,6 @@
 """The enrichment loop: claim, fetch and publish until the queue, budget or service says stop."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
@@ -11,7 +11,7 @@ from reeltally.functions.conditions import is_due, is_unfinished
 from reeltally.operators.budget import affordable_movies, bears_on_budget, remaining_requests
 from reeltally.operators.claims import Claim, mark_claimed, next_due_movies, reserve_requests
 from reeltally.operators.lookup import LookupService
-from reeltally.plans.batches import archive_of, resume_batches
+from reeltally.plans.batches import archive_of, complete_claim, resume_batches
 from reeltally.session import checkpoint, fits_broadcast
 from reeltally.settings import DEFAULT_LIMITS, Limits, check_run_id
 from reeltally.sources import tables
@@ -36,21 +36,29 @@ def enrich(
 ) -> None:
     """Look up due movies in batches, ending with an empty claim or the batch that was refused.
 
+    A batch is claimed only when the one before it is published, so no commit exceeds the budget.
     What to do next is read from the ledger, so calling this again after a crash carries on. The
     unfinished batches of other runs are left alone and stay charged at their reservation.
     """
-    progress = _progress(warehouse, run_id, now, limits)
+    progress = _progress(warehouse.read(tables.FETCH_BATCHES), run_id, now, limits)
     if _is_over(progress):
         return
+    archive, last_traced = archive_of(warehouse), _last_traced_batch(warehouse, run_id)
     with _working_set(warehouse, run_id, now, limits, progress.unfinished):
         while not _is_over(progress):
-            batch_ids = progress.unfinished or _claim_ahead(
-                warehouse, service, run_id, now, limits, progress
-            )
-            if batch_ids:
-                resume_batches(warehouse, service, now, batch_ids)
-            progress = _progress(warehouse, run_id, now, limits)
-            if progress.unfinished:
+            resumed = progress.unfinished
+            if resumed:
+                resume_batches(warehouse, service, now, resumed)
+            else:
+                batch_id = f"{batch_prefix(run_id)}{progress.last_number + 1}"
+                size = affordable_movies(progress.remaining, limits)
+                claim = _claim(warehouse, run_id, batch_id, size, now)
+                is_new = progress.last_number >= last_traced and not archive.has(batch_id)
+                if claim.movies and is_new:
+                    complete_claim(warehouse, service, claim, now)
+            ledger = warehouse.read(tables.FETCH_BATCHES).coalesce(1)
+            progress = _progress(ledger, run_id, now, limits)
+            if resumed and progress.unfinished:
                 stuck = ", ".join(progress.unfinished)
                 raise StuckBatchesError(f"{stuck}: see the table {tables.BATCH_PROBLEMS.name}")
 
@@ -67,16 +75,8 @@ def claim_batch(
         )
         .first()
     )
-    if known:
-        return
-    control = warehouse.read(tables.MOVIE_CONTROL)
-    movies, last_key = (
-        next_due_movies(control, now, affordable_movies(remaining, limits))
-        .agg(F.count("*"), F.max("source_movie_id"))
-        .first()
-    )
-    claim = Claim(batch_id, archive_of(warehouse).uri(batch_id), movies, last_key)
-    _publish_claims(warehouse, [claim], run_id, now)
+    if not known:
+        _claim(warehouse, run_id, batch_id, affordable_movies(remaining, limits), now)
 
 
 def claimed_by_run(warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -100,22 +100,6 @@ def claimed_by_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     )
 
 
-def certain_batches(queue: Sequence[Row], remaining: int, limits: Limits) -> list[Sequence[Row]]:
-    """Cut the front of the queue into the batches that are sure to be claimed one after another.
-
-    A batch's size depends on what the batches before it used, and there is none after a refusal.
-    So the list ends with an empty batch, or with the first that has a movie that ``may_stop``.
-    """
-    batches = []
-    while True:
-        size = affordable_movies(remaining, limits)
-        batch, queue = queue[:size], queue[size:]
-        batches.append(batch)
-        if not batch or any(movie.may_stop for movie in batch):
-            return batches
-        remaining -= sum(movie.requests for movie in batch)
-
-
 @contextmanager
 def _working_set(
     warehouse: Warehouse, run_id: str, now: datetime, limits: Limits, unfinished: list[str]
@@ -153,66 +137,37 @@ def _batch_number(run_id: str) -> Column:
     return F.regexp_extract("batch_id", rf"\A{batch_prefix(run_id)}(\d+)\z", 1).try_cast("bigint")
 
 
-def _progress(warehouse: Warehouse, run_id: str, now: datetime, limits: Limits) -> Row:
+def _progress(ledger: DataFrame, run_id: str, now: datetime, limits: Limits) -> Row:
     own = F.col("run_id") == run_id
     is_last = F.expr("stop_requested OR reserved_requests = 0")
-    return (
-        warehouse.read(tables.FETCH_BATCHES)
-        .agg(
-            remaining_requests(run_id, now, limits).alias("remaining"),
-            F.coalesce(F.max(_batch_number(run_id)), F.lit(0)).alias("last_number"),
-            F.collect_list(F.when(own & is_unfinished(), F.col("batch_id"))).alias("unfinished"),
-            F.bool_or(own & is_last).alias("closed"),
-        )
-        .first()
-    )
+    return ledger.agg(
+        remaining_requests(run_id, now, limits).alias("remaining"),
+        F.coalesce(F.max(_batch_number(run_id)), F.lit(0)).alias("last_number"),
+        F.collect_list(F.when(own & is_unfinished(), F.col("batch_id"))).alias("unfinished"),
+        F.bool_or(own & is_last).alias("closed"),
+    ).first()
 
 
-def _claim_ahead(
-    warehouse: Warehouse,
-    service: LookupService,
-    run_id: str,
-    now: datetime,
-    limits: Limits,
-    progress: Row,
-) -> list[str]:
-    """Claim every batch that is certain, and return the ids of those with movies.
-
-    A live service can refuse at any time, which makes that one batch. Recorded responses are
-    known beforehand, so all of a run's batches go through each later step together; until they
-    are loaded their reservations can add up to more than the budget, but their requests cannot.
-    A movie costs at least one request, so the budget bounds the rows that are collected here.
-    """
-    control = warehouse.read(tables.MOVIE_CONTROL)
-    front = next_due_movies(control, now, max(progress.remaining, 0)).select(
-        "source_movie_id", "source_title", "estimated_release_year"
-    )
-    queue = sorted(
-        service.forecast(checkpoint(front)).collect(), key=lambda movie: movie.source_movie_id
-    )
-    archive, claims = archive_of(warehouse), []
-    for batch in certain_batches(queue, progress.remaining, limits):
-        batch_id = f"{batch_prefix(run_id)}{progress.last_number + len(claims) + 1}"
-        last_key = batch[-1].source_movie_id if batch else None
-        claims.append(Claim(batch_id, archive.uri(batch_id), len(batch), last_key))
-    _publish_claims(warehouse, claims, run_id, now)
-    return [claim.batch_id for claim in claims if claim.movies]
+def _last_traced_batch(warehouse: Warehouse, run_id: str) -> int:
+    """The run's highest batch number in log or staging. Later batches need not look there."""
+    staged = warehouse.read(tables.STAGED_ATTEMPTS).select("staged_batch_id")
+    traces = warehouse.read(tables.ATTEMPT_LOG).select("batch_id").union(staged)
+    own = traces.where(F.col("batch_id").startswith(batch_prefix(run_id)))
+    return own.agg(F.max(_batch_number(run_id))).first()[0] or 0
 
 
-def _publish_claims(
-    warehouse: Warehouse, claims: Sequence[Claim], run_id: str, now: datetime
-) -> None:
+def _claim(warehouse: Warehouse, run_id: str, batch_id: str, size: int, now: datetime) -> Claim:
     ledger, control = warehouse.read(tables.FETCH_BATCHES), warehouse.read(tables.MOVIE_CONTROL)
-    writes = [Write(tables.FETCH_BATCHES, reserve_requests(ledger, claims, run_id, now))]
-    if any(claim.movies for claim in claims):
-        control = mark_claimed(control, claims, now)
-        members = (
-            control.withColumnRenamed("active_batch_id", "batch_id")
-            .where(F.col("batch_id").isin([claim.batch_id for claim in claims]))
-            .withColumn("run_id", F.lit(run_id))
-        )
+    chosen = next_due_movies(control, now, size).select("source_movie_id")
+    extent = chosen.selectExpr("count(*)", "max(source_movie_id)").first()
+    claim = Claim(batch_id, run_id, archive_of(warehouse).uri(batch_id), *extent)
+
+    writes = [Write(tables.FETCH_BATCHES, reserve_requests(ledger, claim, now))]
+    if claim.movies:
+        members = chosen.withColumns({"batch_id": F.lit(batch_id), "run_id": F.lit(run_id)})
         writes += [
-            Write(tables.MOVIE_CONTROL, control),
+            Write(tables.MOVIE_CONTROL, mark_claimed(control, claim, now)),
             warehouse.appending(tables.BATCH_MEMBERS, members),
         ]
     warehouse.publish("claim", *writes)
+    return claim

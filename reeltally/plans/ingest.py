@@ -3,12 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators import revenue_merge
-from reeltally.operators.deliveries import check_deliveries, count_reasons, quarantine_reasons
+from reeltally.operators.deliveries import (
+    UNREADABLE,
+    check_deliveries,
+    count_reasons,
+    quarantine_reasons,
+)
 from reeltally.operators.keyed import sift
+from reeltally.operators.title_summaries import moves_of
 from reeltally.session import fits_broadcast, materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.revenue_csv import CsvLoad, parse_csv_texts, read_csv_files
@@ -96,8 +102,11 @@ class Merge:
         return cls(warehouse, verdicts, materialize(changes, "revenue-changes"))
 
     def writes(self) -> list[Write]:
-        """The changed months of the revenue table, and every verdict for the delivery log."""
-        return [
+        """The changed months of the revenue table, and every verdict for the delivery log.
+
+        Once movies have been registered, the moved records are noted for the next registration.
+        """
+        writes = [
             self.warehouse.editing(
                 tables.BRONZE_REVENUE,
                 revenue_merge.touched_dates(self.changes),
@@ -105,22 +114,40 @@ class Merge:
             ),
             self.warehouse.upserting(tables.DELIVERY_LOG, self.verdicts),
         ]
+        if self.warehouse.has(tables.TITLE_SUMMARIES):
+            moves = moves_of(self.changes)
+            writes.append(self.warehouse.appending(tables.UNREGISTERED_MOVES, moves))
+        return writes
 
 
-def uploaded_files(warehouse: Warehouse, inbox: str | None = None) -> CsvLoad:
+def uploaded_files(warehouse: Warehouse, inbox: str | DataFrame | None = None) -> CsvLoad:
     """Read the uploads that have no verdict yet: those in ``inbox``, or else ``revenue_files``.
 
+    The inbox is a folder, a pattern in one, or a DataFrame like ``revenue_files``.
     A file that is uploaded again under its old name has a new time, and so counts as new.
     """
     checked = warehouse.read(tables.DELIVERY_LOG).selectExpr(
         "delivery_id AS file_uri", "delivered_at AS uploaded_at"
     )
-    if inbox:
+    if isinstance(inbox, str):
         return read_csv_files(warehouse.spark, inbox, skip=checked)
-    uploads = warehouse.read(tables.REVENUE_FILES)
+    uploads = warehouse.read(tables.REVENUE_FILES) if inbox is None else inbox
     return parse_csv_texts(uploads.join(checked, checked.columns, "left_anti"))
 
 
+def check_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The verdict that each file of an inbox would get. An unreadable one has null counts."""
+    waiting = Deliveries.of_files(read_csv_files(spark, inbox), run_id="check")
+    is_readable = ~F.col("error").eqNullSafe(UNREADABLE)
+    counts = ("row_count", "invalid_rows", "surplus_ids")
+    return check_deliveries(waiting.manifest, waiting.records).select(
+        F.col("source_file").alias("file_uri"),
+        *(F.when(is_readable, F.col(name)).alias(name) for name in counts),
+        "error",
+        F.isnull("error").alias("accepted"),
+    )
+
+
 def stage_files(warehouse: Warehouse, run_id: str, load: CsvLoad) -> int:
     """Replace the run's staging with ``load``, and return the number of records.
 

@@ -87,16 +87,13 @@ class Marts:
 
 def rebuilding(warehouse: Warehouse, table: Table) -> Write:
     """A write that replaces one mart table, from the table that it is defined on."""
-    _, source = DEFINITIONS[table]
-    same_layout = source.partitioning == table.partitioning and bool(warehouse.folders(source))
-    return Write(table, Marts(warehouse).derive(table), grouped=same_layout)
+    return Write(table, Marts(warehouse).derive(table))
 
 
 def build_marts(warehouse: Warehouse) -> Marts:
     """Replace all mart tables at once, and register the reports as views.
 
     The star schema is built from the cleaned tables as written, so the raw tables are read once.
-    Revenue that is already stored by month passes through both layers without a shuffle.
     """
     cleaned = [table for table, (_, source) in DEFINITIONS.items() if source not in DEFINITIONS]
     star = [table for table in DEFINITIONS if table not in cleaned]

@@ -1,17 +1,23 @@
-"""Movie registration: keys on the revenue rows, and new movies in the lookup queue."""
+"""Movie registration: keys on the revenue rows, and new movies in the lookup queue.
+
+Only the first registration reads all revenue. It leaves a summary of each title, and later ones
+work from the records that merges have moved. They open a month of the revenue table only to change
+keys in it, or to find the successor of an earliest record that has moved.
+"""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltally.operators import identities, revenue_merge
+from reeltally.operators import identities, revenue_merge, title_summaries
 from reeltally.operators.deliveries import check_deliveries
+from reeltally.operators.keyed import join_few, join_skewed, sift, stack
 from reeltally.plans.ingest import Deliveries, Merge
-from reeltally.session import fits_broadcast, materialize, temporary_scratch
+from reeltally.session import materialize, temporary_scratch
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse, Write, empty
 
@@ -19,22 +25,22 @@ logger = logging.getLogger(__name__)
 
 
 @temporary_scratch()
-def register_movies(warehouse: Warehouse) -> bool:
+def register_movies(warehouse: Warehouse, from_scratch: bool = False) -> bool:
     """Key every revenue row and queue new movies, both or neither.
 
     If two identities share a key, neither happens: the keys are reported in ``key_collisions``
-    and the result is false.
+    and the result is false. Use ``from_scratch`` after revenue or queue were edited by hand.
     """
-    current = current_identities(warehouse)
-    if not _collisions(warehouse, current).isEmpty():
-        warehouse.publish("register", _reporting(warehouse, current, refused=True))
+    backlog = _Backlog.of(warehouse, from_scratch)
+    if not _collisions(warehouse, backlog.current).isEmpty():
+        warehouse.publish("refuse_keys", _reporting(warehouse, backlog.current, refused=True))
         return False
-    queue = identities.queue_movies(warehouse.read(tables.MOVIE_CONTROL), current)
+    queue = identities.queue_movies(warehouse.read(tables.MOVIE_CONTROL), backlog.current)
     warehouse.publish(
         "register",
-        rekeying(warehouse, current),
+        *backlog.settling(),
         Write(tables.MOVIE_CONTROL, queue),
-        _reporting(warehouse, current, refused=False),
+        _reporting(warehouse, backlog.current, refused=False),
     )
     return True
 
@@ -44,7 +50,7 @@ def merge_and_register_each(warehouse: Warehouse, deliveries: Deliveries) -> Non
     """Merge deliveries in order, registering movies after each accepted one.
 
     A title can so gain several keys in turn; ``movie_registrations`` says which delivery brought
-    each. Dozens of deliveries share one pass over the revenue table.
+    each. Dozens of deliveries share one pass and one commit.
     """
     waiting = deliveries.unmerged(warehouse)
     verdicts = materialize(check_deliveries(waiting.manifest, waiting.records), "verdicts")
@@ -60,23 +66,90 @@ def current_identities(warehouse: Warehouse) -> DataFrame:
     return materialize(identities.movie_identities(revenue), "identities")
 
 
-def rekeying(warehouse: Warehouse, current: DataFrame, changes: DataFrame | None = None) -> Write:
-    """A write that gives all revenue rows their current key, in the months where one differs.
+def rekeying(warehouse: Warehouse, current: DataFrame) -> Write:
+    """A write that gives all revenue rows their current key, in the months where one differs."""
+    touched = identities.stale_key_months(warehouse.read(tables.BRONZE_REVENUE), current)
+    return warehouse.editing(
+        tables.BRONZE_REVENUE, touched, lambda rows: identities.assign_movie_keys(rows, current)
+    )
+
 
-    The ``changes`` of a merge can be applied first, in the same pass.
+@dataclass(frozen=True)
+class _Backlog:
+    """What a registration has to settle.
+
+    ``current`` summarizes the titles that may have changed and ``settled`` all others. ``dates``
+    lie in the months in which a row may lack its key.
     """
-    touched = identities.stale_key_months(warehouse.read(tables.BRONZE_REVENUE), current)
-    if changes is not None:
-        touched = touched.unionByName(revenue_merge.touched_dates(changes))
 
-    def edit(rows: DataFrame) -> DataFrame:
-        merged = rows if changes is None else revenue_merge.apply_changes(rows, changes)
-        return identities.assign_movie_keys(merged, current)
+    warehouse: Warehouse
+    current: DataFrame
+    settled: DataFrame
+    dates: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, from_scratch: bool = False) -> "_Backlog":
+        nothing = empty(warehouse.spark, tables.TITLE_SUMMARIES)
+        if from_scratch or not warehouse.has(tables.TITLE_SUMMARIES):
+            revenue = warehouse.read(tables.BRONZE_REVENUE)
+            current = materialize(title_summaries.summarize_titles(revenue), "titles")
+            return cls(warehouse, current, nothing, identities.stale_key_months(revenue, current))
+
+        stored = warehouse.read(tables.TITLE_SUMMARIES)
+        backlog = cls(warehouse, nothing, stored, title_summaries.months_of(nothing))
+        moves = title_summaries.net_moves(warehouse.read(tables.UNREGISTERED_MOVES))
+        if moves.isEmpty():
+            return backlog
+        moves = materialize(moves, "moves")
+        backlog = backlog.including(moves)
+        return backlog.after(moves, backlog.contenders(moves))
+
+    def including(self, records: DataFrame) -> "_Backlog":
+        """With the titles of some records among those that may change."""
+        titles = materialize(records.selectExpr("title AS source_title").distinct(), "titles")
+        added = sift(self.settled, titles, "source_title")[0].join(titles, "source_title")
+        return replace(
+            self,
+            current=materialize(stack(self.current, added), "titles"),
+            settled=join_few(self.settled, titles, "source_title", "left_anti"),
+        )
 
-    write = warehouse.editing(tables.BRONZE_REVENUE, touched, edit)
-    # Keys that are broadcast leave the rows in their months, so these need no shuffle at all.
-    in_place = changes is None and warehouse.folders(write.table) and fits_broadcast(current)
-    return replace(write, grouped=bool(in_place))
+    def contenders(self, moving: DataFrame) -> DataFrame:
+        """Each current title's earliest record or, if that has a ``moving`` id, all its records."""
+        ids = moving.selectExpr("id AS first_id")
+        shaken = materialize(self.current.join(ids, "first_id", "left_semi"), "titles")
+        months = title_summaries.months_of(shaken)
+        revenue = self.warehouse.read_around(tables.BRONZE_REVENUE, months)
+        titles = shaken.selectExpr("source_title AS title", "row_count")
+        rows, _ = sift(revenue.select(*identities.RECORD), titles, "title")
+        return stack(
+            title_summaries.earliest_records(self.current.join(shaken, "first_id", "left_anti")),
+            join_skewed(rows, titles, ["title"], ["id"], "left_semi", counts=titles),
+        )
+
+    def after(self, moves: DataFrame, contenders: DataFrame) -> "_Backlog":
+        """After net moves among the current titles."""
+        current = title_summaries.after_moves(self.current, contenders, moves)
+        current = materialize(current, "titles")
+        rekeyed = current.join(self.current, ["source_title", "source_movie_id"], "left_anti")
+        arrivals = moves.where("weight > 0").select("revenue_date")
+        dates = stack(self.dates, arrivals, title_summaries.months_of(rekeyed))
+        return replace(self, current=current, dates=dates)
+
+    def settling(self, changes: DataFrame | None = None) -> list[Write]:
+        """Writes for the keys and summaries. A merge's ``changes`` can go in the same pass."""
+
+        def edit(rows: DataFrame) -> DataFrame:
+            merged = rows if changes is None else revenue_merge.apply_changes(rows, changes)
+            return identities.assign_movie_keys(merged, self.current)
+
+        changed = [] if changes is None else [revenue_merge.touched_dates(changes)]
+        no_moves = empty(self.warehouse.spark, tables.UNREGISTERED_MOVES)
+        return [
+            self.warehouse.editing(tables.BRONZE_REVENUE, stack(self.dates, *changed), edit),
+            Write(tables.TITLE_SUMMARIES, stack(self.settled, self.current)),
+            Write(tables.UNREGISTERED_MOVES, no_moves),
+        ]
 
 
 def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequence[Row]) -> None:
@@ -88,10 +161,14 @@ def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequen
         warehouse.publish("merge", log_verdicts)
         return
 
-    revenue, control = warehouse.read(tables.BRONZE_REVENUE), warehouse.read(tables.MOVIE_CONTROL)
+    control = warehouse.read(tables.MOVIE_CONTROL)
     records = checked.records.where(F.col("delivery_id").isin(accepted))
     merge = Merge.of_verdicts(warehouse, verdicts, records)
-    history = materialize(identities.identity_history(revenue, merge.changes, accepted), "history")
+    versions = merge.changes.selectExpr("explode(array(old.title, new.title)) AS title")
+    backlog = _Backlog.of(warehouse).including(versions)
+    contenders = materialize(backlog.contenders(merge.changes), "contenders")
+    history = identities.identity_history(contenders, merge.changes, accepted)
+    history = materialize(history, "history")
 
     # Bit n stands for the registration after the n-th accepted delivery.
     (refused,) = identities.usurping_identities(history, control).agg(F.bit_or("held")).first()
@@ -101,10 +178,10 @@ def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequen
     if not registered:
         warehouse.publish("merge", *merge.writes(), report)
     elif last == len(accepted) - 1:
-        current = history.where(F.bit_get("held", F.lit(last)) == 1)
+        moves = materialize(title_summaries.moves_of(merge.changes), "moves")
         warehouse.publish(
             "merge",
-            rekeying(warehouse, current, merge.changes),
+            *backlog.after(moves, contenders).settling(merge.changes),
             *_queueing(warehouse, history, registered, accepted),
             log_verdicts,
             report,

@@ -9,15 +9,9 @@ from reeltally import states
 from reeltally.analytics.audits import held_movies
 from reeltally.functions.payloads import json_object, scalar_text
 from reeltally.plans import attempt_files, batches
-from reeltally.queries.snapshot import (
-    AS_OF,
-    credential,
-    open_tables,
-    recorded_service,
-    working_copy,
-)
+from reeltally.queries.snapshot import AS_OF, open_tables, recorded_service, working_copy
 from reeltally.sources import attempt_lines, tables
-from reeltally.sources.live_service import LiveService, Transport
+from reeltally.sources.live_service import LiveService
 
 
 def with_film_id(attempts: DataFrame) -> DataFrame:
@@ -46,9 +40,9 @@ def load_attempt_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_attempt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the staged attempts as JSON lines, batch by batch; returns them as loaded back."""
     warehouse = working_copy(spark, data_dir)
-    archive = batches.archive_of(warehouse)
-    archive.save(warehouse.read(tables.STAGED_ATTEMPTS))
-    loaded = attempt_lines.parse_lines(archive.lines())
+    archive, staged = batches.archive_of(warehouse), warehouse.read(tables.STAGED_ATTEMPTS)
+    archive.save(staged)
+    loaded = attempt_lines.parse_lines(archive.lines(staged.select("staged_batch_id").distinct()))
     return with_film_id(loaded.select(tables.STAGED_ATTEMPTS.columns))
 
 
@@ -78,14 +72,13 @@ def fetch_batch_attempts(spark: SparkSession, data_dir: str, *, now: datetime =
 
 
 def fetch_live_responses(
-    spark: SparkSession, data_dir: str, *, transport: Transport, now: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, service: LiveService, now: datetime = AS_OF
 ) -> DataFrame:
     """Ask the live service for every claimed batch that is not saved yet.
 
     Returns each request made, beside the usage that the ledger then records for its batch.
     """
     warehouse = working_copy(spark, data_dir)
-    service = LiveService(transport, credential(spark), clock=lambda: now)
     attempts = batches.fetch_batches(warehouse, service, now)
     usage = warehouse.read(tables.FETCH_BATCHES).drop("run_id")
     return (
@@ -140,3 +133,16 @@ def recover_unfinished_batches(
             "coalesce(held_movies, 0) AS held_movies",
         )
     )
+
+
+def release_stuck_movies(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Free the movies that no batch can finish; returns the queue, with why each was held."""
+    return batches.release_stuck_movies(working_copy(spark, data_dir), now).select(
+        "source_movie_id",
+        "finding",
+        "status",
+        "attempt_count",
+        "next_retry_at",
+        "active_batch_id",
+        "claimed_at",
+    )

@@ -202,3 +202,21 @@ SELECT batch_id, if(problem IS NULL, 'loaded', status) AS status, requests_used,
         AS held_movies
 FROM checked
 """
+
+QUEUE_AFTER_RELEASE = f"""
+WITH judged AS (
+    SELECT c.*, CASE
+        WHEN c.status IS DISTINCT FROM 'in_progress' THEN NULL
+        WHEN b.batch_id IS NULL THEN 'unknown_batch'
+        WHEN b.status = 'loaded' THEN 'batch_closed'
+        WHEN b.file_uri IN (SELECT file_uri FROM attempt_files)
+            OR b.batch_id IN (SELECT staged_batch_id FROM staged_attempts) THEN 'responses_kept'
+        WHEN b.status = 'creating' THEN 'not_fetched'
+        ELSE 'file_lost' END AS finding
+    FROM movie_control c LEFT JOIN fetch_batches b ON b.batch_id = c.active_batch_id
+)
+SELECT source_movie_id, finding, if(freed, 'retry_pending', status) AS status, attempt_count,
+    if(freed, {NOW} + INTERVAL 24 HOURS, next_retry_at) AS next_retry_at,
+    if(freed, NULL, active_batch_id) AS active_batch_id, if(freed, NULL, claimed_at) AS claimed_at
+FROM (SELECT *, finding NOT IN ('responses_kept', 'not_fetched') AS freed FROM judged)
+"""

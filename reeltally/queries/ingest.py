@@ -24,6 +24,11 @@ def ingest_revenue_files(spark: SparkSession, data_dir: str, *, run_id: str = RU
     return warehouse.read(tables.BRONZE_REVENUE)
 
 
+def inbox_verdicts(spark: SparkSession, inbox: str) -> DataFrame:
+    """Whether the daily job would accept each CSV file in a folder, and why not."""
+    return ingest.check_inbox(spark, inbox)
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged delivery may be merged, and why not."""
     waiting = Deliveries.waiting_in(open_tables(spark, data_dir))

@@ -1,63 +1,99 @@
 """Whole runs of the daily job, and their audit."""
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally import states
 from reeltally.analytics.audits import logged_by_batch
+from reeltally.functions.measures import total
+from reeltally.operators.keyed import stack
+from reeltally.operators.lookup import RecordedResponses
 from reeltally.operators.marts import movie_labels, shown_title
 from reeltally.plans import daily
-from reeltally.plans.drill import Stop, rehearse_restarts
 from reeltally.plans.ingest import Deliveries
-from reeltally.queries.snapshot import AS_OF, RUN_ID, open_tables, recorded_service, working_copy
+from reeltally.plans.marts import Marts
+from reeltally.queries.snapshot import (
+    AS_OF,
+    RUN_ID,
+    credential,
+    open_tables,
+    recorded_service,
+    working_copy,
+)
 from reeltally.session import scratch_folder
 from reeltally.sources import tables
 from reeltally.sources.warehouse import Warehouse
 
-# Between merge and registration, between saving and publishing attempts, and inside the rebuild.
-DRILL_STOPS = (Stop("merge"), Stop("fetch"), Stop("build_marts", committed=False))
-
 
 def daily_run(
     spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID, now: datetime = AS_OF
 ) -> DataFrame:
-    """Run the daily job; returns each reported movie's revenue and lookup state afterwards."""
-    service = recorded_service(open_tables(spark, data_dir))
-    output_dir = scratch_folder(spark, "warehouse").root
-    warehouse = daily.run_daily(spark, run_id, now, data_dir, output_dir, service)
+    """Run the daily job; returns each reported movie's revenue and lookup state afterwards.
 
-    labels = movie_labels(warehouse.read(tables.SOURCE_TITLES), warehouse.read(tables.DIM_MOVIE))
+    Every row also has the run's status and, if a key collision has failed it, the error.
+    """
+    output_dir = scratch_folder(spark, "warehouse").root
+    service = recorded_service(open_tables(spark, data_dir))
+    warehouse = _after_run(spark, run_id, now, data_dir, output_dir, service=service)
+    status, error = _outcome(warehouse, run_id)
     queue = warehouse.read(tables.MOVIE_CONTROL).selectExpr(
         "source_movie_id AS movie_key", "status AS fetch_status", "attempt_count"
     )
-    run = warehouse.read(tables.INGEST_RUNS).where(F.col("run_id") == run_id)
     return (
-        _revenue_by_movie(warehouse)
-        .join(labels, "movie_key", "left")
+        _reported_movies(warehouse, status)
         .join(queue, "movie_key", "left")
-        .select(
-            "movie_key",
-            shown_title().alias("movie_title"),
-            "imdb_id",
-            "row_count",
-            "total_revenue",
-            "fetch_status",
-            "attempt_count",
-            run.select("status").scalar().alias("run_status"),
-        )
+        .withColumns({"run_status": F.lit(status), "run_error": F.lit(error).cast("string")})
     )
 
 
-def daily_run_restart(
-    spark: SparkSession, data_dir: str, *, run_id: str = RUN_ID, now: datetime = AS_OF
+def consecutive_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    next_uploads: DataFrame,
+    next_responses: DataFrame,
+    next_time: datetime,
+    now: datetime = AS_OF,
 ) -> DataFrame:
-    """Run the daily job with three crashes and restarts; returns its batches beside the log."""
-    warehouse = rehearse_restarts(
-        working_copy(spark, data_dir),
-        lambda reopened: daily.run_steps(reopened, recorded_service(reopened), run_id, now),
-        DRILL_STOPS,
+    """Run the daily job as ``run_1``, and as ``run_2`` on what that has stored.
+
+    Returns each queued movie with its requests in either run, its revenue, and the
+    ``changed_rows`` that the second run has written.
+    """
+    output_dir = scratch_folder(spark, "warehouse").root
+    service = recorded_service(open_tables(spark, data_dir))
+    _after_run(spark, "run_1", now, data_dir, output_dir, service=service)
+    service = RecordedResponses(next_responses, credential(spark))
+    warehouse = _after_run(
+        spark, "run_2", next_time, data_dir, output_dir, service=service, inbox=next_uploads
+    )
+
+    status, _ = _outcome(warehouse, "run_2")
+    facts = stack(
+        warehouse.read(tables.ATTEMPT_LOG).select("source_movie_id", "run_id"),
+        warehouse.read(tables.BRONZE_REVENUE).selectExpr("source_movie_id", "run_id AS changed_by"),
+        _reported_movies(warehouse, status).withColumnRenamed("movie_key", "source_movie_id"),
     )
+    by_movie = facts.groupBy("source_movie_id").agg(
+        *(F.expr(f"count_if(run_id = 'run_{n}') AS run_{n}_requests") for n in (1, 2)),
+        *(F.max(name).alias(name) for name in ("movie_title", "imdb_id", "row_count")),
+        total("total_revenue").alias("total_revenue"),
+        F.expr("count_if(changed_by = 'run_2') AS changed_rows"),
+    )
+    return (
+        warehouse.read(tables.MOVIE_CONTROL)
+        .select("source_movie_id", "status", "attempt_count", "next_retry_at")
+        .join(by_movie, "source_movie_id", "left")
+        .fillna(0)
+        .withColumn("run_status", F.lit(status))
+    )
+
+
+def batches_of_run(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """A run's batches as the ledger has them, beside what the log holds of each."""
     ledger = warehouse.read(tables.FETCH_BATCHES).where(F.col("run_id") == run_id)
     logged = warehouse.read(tables.ATTEMPT_LOG).join(ledger, "batch_id", "left_semi")
     return (
@@ -72,8 +108,9 @@ def first_run_bootstrap(
 ) -> DataFrame:
     """Run the daily job on the uploads as if nothing had been stored; returns the queue."""
     warehouse = working_copy(spark, data_dir, only=[tables.REVENUE_FILES])
-    daily.run_steps(warehouse, recorded_service(warehouse.base), run_id, now)
-    takings = _revenue_by_movie(warehouse).withColumnRenamed("movie_key", "source_movie_id")
+    with suppress(daily.KeyCollisionError):
+        daily.run_steps(warehouse, recorded_service(warehouse.base), run_id, now)
+    takings = _revenue_by_movie(Marts(warehouse)).withColumnRenamed("movie_key", "source_movie_id")
     return (
         warehouse.read(tables.MOVIE_CONTROL)
         .select(
@@ -97,9 +134,36 @@ def record_run_status(spark: SparkSession, data_dir: str, *, now: datetime = AS_
     return warehouse.read(tables.INGEST_RUNS)
 
 
-def _revenue_by_movie(warehouse: Warehouse) -> DataFrame:
+def _after_run(
+    spark: SparkSession, run_id: str, now: datetime, data_dir: str, output_dir: str, **options
+) -> Warehouse:
+    """The warehouse that a run leaves, also if it fails on a key collision."""
+    with suppress(daily.KeyCollisionError):
+        daily.run_daily(spark, run_id, now, data_dir, output_dir, **options)
+    return Warehouse(spark, output_dir, open_tables(spark, data_dir))
+
+
+def _outcome(warehouse: Warehouse, run_id: str) -> tuple[str, str | None]:
+    run = warehouse.read(tables.INGEST_RUNS).where(F.col("run_id") == run_id)
+    return run.select("status", F.get_json_object("last_error", "$.message")).first()
+
+
+def _reported_movies(warehouse: Warehouse, run_status: str) -> DataFrame:
+    """Each movie's labels and totals. A failed run built no marts, so they are then derived."""
+    if run_status == states.FAILED:
+        view = scratch_folder(warehouse.spark, "raw-tables").root
+        warehouse = Warehouse(warehouse.spark, view, base=warehouse, inherit=daily.STATE_TABLES)
+    marts = Marts(warehouse)
+    labels = movie_labels(marts[tables.SOURCE_TITLES], marts[tables.DIM_MOVIE])
+    labelled = _revenue_by_movie(marts).join(labels, "movie_key", "left")
+    return labelled.select(
+        "movie_key", shown_title().alias("movie_title"), "imdb_id", "row_count", "total_revenue"
+    )
+
+
+def _revenue_by_movie(marts: Marts) -> DataFrame:
     return (
-        warehouse.read(tables.FACT_DAILY_REVENUE)
+        marts[tables.FACT_DAILY_REVENUE]
         .groupBy("movie_key")
         .agg(F.count("*").alias("row_count"), F.sum("revenue").alias("total_revenue"))
     )

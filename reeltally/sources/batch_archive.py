@@ -1,95 +1,101 @@
-"""The write-once archive of lookup attempts, with one folder of JSON lines per batch.
+"""The write-once archive of lookup attempts, with one file of JSON lines per batch.
 
-Responses cost quota, so they are saved before anything else is done with them::
-
-    batch=<batch id>.ndjson/save=<save id>/part-....txt
-    _complete/<save id>
-
-One Spark job saves any number of batches. Its files count only once its marker is in
-``_complete``, so whatever a crashed job left behind is ignored without being deleted.
+Responses cost quota, so they are saved before anything else is done with them. A batch's id gives
+its file's name, and the file appears whole or not at all. So the archive is never listed: whoever
+needs a batch tests for, and opens, that one file.
 """
 
-import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.sources.attempt_lines import attempt_line
 from reeltally.sources.files import Folder
-from reeltally.sources.tables import Table
-from reeltally.sources.warehouse import empty
+from reeltally.sources.task_files import SharedFolder, send_with_tasks
 
-_MARKERS = "_complete"
-_SUFFIX = ".ndjson"
-_LINES = Table("saved_lines", "staged_batch_id string, save_id string, line string")
+send_with_tasks(__name__)
+
+_LONGEST_NAME = 200
+_LINES_AT_ONCE = 1000
 
 
 class BatchArchive:
     """The saved batches under ``root``, together with those of a read-only ``base``."""
 
     def __init__(self, spark: SparkSession, root: str, base: "BatchArchive | None" = None):
-        self.spark = spark
-        self.base = base
         self.folder = Folder(spark, root)
+        self._folders = [SharedFolder(self.folder.qualified()), *(base._folders if base else [])]
 
     def uri(self, batch_id: str) -> str:
         """Where a batch is saved, or will be."""
-        if not _is_plain(batch_id):
-            raise ValueError(f"Use only letters, digits and underscores, not {batch_id!r}")
-        return self.folder.uri(f"batch={batch_id}{_SUFFIX}")
-
-    def save(self, attempts: DataFrame, batch_ids: Sequence[str] | None = None) -> str:
-        """Save every ``staged_batch_id`` that is not saved yet, and return this save's id.
-
-        If the batches are known, ``batch_ids`` avoids listing the rest of the archive.
-        """
-        # Neither name can be taken for a number or an empty value when it is read back.
-        name = F.concat(F.url_encode("staged_batch_id"), F.lit(_SUFFIX))
-        save_id = f"s{uuid.uuid4().hex}"
+        return self.folder.uri(_file_name(batch_id))
+
+    def has(self, batch_id: str) -> bool:
+        return _home(self._folders, batch_id) is not None
+
+    def is_saved(self, batch_id: str) -> Column:
+        """Whether the batch that a column names is in the archive."""
+        folders = self._folders
+
+        @F.arrow_udf("boolean")
+        def is_saved(batch_ids: pa.Array) -> pa.Array:
+            return pa.array([_home(folders, name) is not None for name in batch_ids.to_pylist()])
+
+        return is_saved(batch_id)
+
+    def save(self, attempts: DataFrame) -> None:
+        """Save the attempts of every ``staged_batch_id`` that is not saved yet."""
+        folders = self._folders
+
+        def save(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for chunk in chunks for row in chunk.to_pylist())
+            for batch_id, batch in groupby(rows, itemgetter("staged_batch_id")):
+                if _home(folders, batch_id) is None:
+                    folders[0].create(_file_name(batch_id), (row["line"] + b"\n" for row in batch))
+            yield from ()
+
         (
-            self.unsaved(attempts, batch_ids)
-            .hint("rebalance", "staged_batch_id")
-            .select(name.alias("batch"), F.lit(save_id).alias("save"), attempt_line())
-            .write.mode("append")
-            .partitionBy("batch", "save")
-            .text(self.folder.root)
+            attempts.select("staged_batch_id", attempt_line().cast("binary").alias("line"))
+            .repartition("staged_batch_id")
+            .sortWithinPartitions("staged_batch_id", "line")
+            .mapInArrow(save, "nothing boolean")
+            .collect()
         )
-        self.folder.create_text(f"{_MARKERS}/{save_id}", "")
-        return save_id
-
-    def unsaved(self, rows: DataFrame, batch_ids: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose ``staged_batch_id`` is not in the archive."""
-        saved = self.lines(batch_ids).select("staged_batch_id").distinct()
-        return rows.join(saved, "staged_batch_id", "left_anti")
-
-    def lines(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
-        """The ``staged_batch_id``, ``save_id`` and ``line`` of some batches, or of all."""
-        own = self._own_lines(batch_ids)
-        return own.unionByName(self.base.lines(batch_ids)) if self.base else own
-
-    def _own_lines(self, batch_ids: Sequence[str] | None) -> DataFrame:
-        if batch_ids is not None and all(map(_is_plain, batch_ids)):
-            names = [f"batch={batch_id}{_SUFFIX}" for batch_id in sorted(set(batch_ids))]
-        else:
-            names = [""]
-        paths = [self.folder.uri(name) for name in names if self.folder.exists(name)]
-        if not paths:
-            return empty(self.spark, _LINES)
-        found = self.spark.read.option("basePath", self.folder.root).text(paths, lineSep="\n")
-        if "batch" not in found.columns:
-            return empty(self.spark, _LINES)
-        batch_id = F.url_decode(F.left("batch", F.length("batch") - len(_SUFFIX)))
-        lines = (
-            found.where(F.col("save").isin(self.folder.children(_MARKERS)))
-            .select(batch_id, "save", "value")
-            .toDF(*_LINES.columns)
+
+    def lines(self, batches: DataFrame) -> DataFrame:
+        """The ``staged_batch_id`` and each ``line`` of those ``batches`` that are saved."""
+        folders = self._folders
+
+        def saved_lines(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for chunk in chunks:
+                for batch_id in chunk["staged_batch_id"].to_pylist():
+                    if home := _home(folders, batch_id):
+                        for line in home.lines(_file_name(batch_id)):
+                            yield {"staged_batch_id": batch_id, "line": line}
+
+        def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batched(saved_lines(chunks), _LINES_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(list(rows))
+
+        return (
+            batches.select("staged_batch_id")
+            .mapInArrow(read, "staged_batch_id string, line binary")
+            .withColumn("line", F.col("line").cast("string"))
         )
-        if batch_ids is None:
-            return lines
-        return lines.where(F.col("staged_batch_id").isin(list(batch_ids)))
 
 
-def _is_plain(batch_id: str) -> bool:
-    return re.fullmatch(r"\w+", batch_id, re.ASCII) is not None
+def _file_name(batch_id: str) -> str:
+    name = quote(batch_id, safe="")
+    if len(name) > _LONGEST_NAME:
+        name = f"sha256={sha256(batch_id.encode()).hexdigest()}"
+    return f"{name}.ndjson"
+
+
+def _home(folders: list[SharedFolder], batch_id: str) -> SharedFolder | None:
+    return next((folder for folder in folders if folder.has(_file_name(batch_id))), None)

@@ -18,11 +18,15 @@ class Folder:
 
     def qualified(self) -> str:
         """The folder's URI with its scheme, which means the same on every machine."""
-        return self._system.makeQualified(self._path("")).toUri().toString()
+        uri = self._system.makeQualified(self._path("")).toUri().toASCIIString()
+        return uri.replace(":///", ":/", 1)
 
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path(""))
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(name):

@@ -1,21 +1,16 @@
 """Looking movies up over HTTP, from the executors.
 
-This is the only Python that runs inside tasks. It decides whether to make another request;
-redaction and outcomes are left to the same Spark expressions that handle recorded responses.
+A task decides only whether to make another request. Redaction and outcomes are left to the same
+Spark expressions that handle recorded responses.
 """
 
-import http.client
 import json
-import sys
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,15 +25,11 @@ from reeltally.operators.responses import (
     classify_responses,
 )
 from reeltally.session import materialize
-from reeltally.settings import REQUESTS_PER_MOVIE
+from reeltally.sources.http_client import Ask, Transport
+from reeltally.sources.task_files import send_with_tasks
 
-# Sends this module's functions along with the task, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)
 
-# Takes a title and a year and returns the status and body, or raises OSError or HTTPException.
-Ask = Callable[[str, int], tuple[int, str]]
-# Opens a connection for one task.
-Transport = Callable[[], AbstractContextManager[Ask]]
 Clock = Callable[[], datetime]
 
 _REQUEST_SCHEMA = pa.schema(
@@ -75,57 +66,23 @@ class LiveService:
 
     def fetch(self, movies: DataFrame, now: datetime) -> DataFrame:
         """Each request is stamped by ``clock`` when it is made, and not with ``now``."""
-        work = partial(_work_through, self.transport, self.clock)
         requests = (
             movies.repartition(self.connections, "source_movie_id")
             .sortWithinPartitions("batch_id", "source_movie_id")
-            .mapInArrow(work, from_arrow_schema(_REQUEST_SCHEMA))
+            .mapInArrow(self.task(), from_arrow_schema(_REQUEST_SCHEMA))
         )
         attempts = as_attempts(classify_responses(requests, self.credential))
         return materialize(attempts, "attempts")
 
-    def forecast(self, movies: DataFrame) -> DataFrame:
-        return movies.select(
-            "source_movie_id",
-            F.lit(REQUESTS_PER_MOVIE).alias("requests"),
-            F.lit(True).alias("may_stop"),
-        )
-
-
-def http_transport(
-    endpoint: str, credential: str, connect_timeout: float = 5, read_timeout: float = 20
-) -> Transport:
-    """A transport that keeps one connection to ``endpoint`` open per task. Timeouts are seconds."""
-    address = urlsplit(endpoint)
-    kinds = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
-    if address.scheme not in kinds:
-        raise ValueError(f"The endpoint must be an http or https URL, not {endpoint!r}")
-
-    @contextmanager
-    def connect() -> Iterator[Ask]:
-        connection = kinds[address.scheme](address.netloc, timeout=connect_timeout)
-
-        def ask(title: str, year: int) -> tuple[int, str]:
-            # The parameter names are the service's.
-            query = urlencode({"apikey": credential, "t": title, "y": year, "type": "movie"})
-            try:
-                connection.request("GET", f"{address.path or '/'}?{query}")
-                connection.sock.settimeout(read_timeout)
-                response = connection.getresponse()
-                return response.status, response.read().decode(errors="replace")
-            except (OSError, http.client.HTTPException):
-                connection.close()
-                raise
-
-        with closing(connection):
-            yield ask
-
-    return connect
+    def task(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """What each connection does with its movies."""
+        return partial(work_through, self.transport, self.clock)
 
 
-def _work_through(
+def work_through(
     transport: Transport, clock: Clock, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The requests made for some movies, which come sorted by batch."""
     refused_batch = None
     with transport() as ask:
         for chunk in chunks:
@@ -147,8 +104,10 @@ def _work_through(
 def _request(ask: Ask, movie: dict, year: int, requested_at: datetime) -> dict:
     try:
         status, text = ask(movie["source_title"], year)
-    except (OSError, http.client.HTTPException):
-        # The exception is not kept, as its text can quote the URL with the credential.
+        status, text = int(status), text and text.encode(errors="replace").decode()
+    except Exception:
+        # A failed task would lose the requests that it has made. The exception is not kept, as
+        # its text can quote the URL with the credential.
         status, text = None, None
     return movie | {
         "requested_title": movie["source_title"],
@@ -162,7 +121,7 @@ def _request(ask: Ask, movie: dict, year: int, requested_at: datetime) -> dict:
 def _body(request: dict) -> dict:
     try:
         body = json.loads(request["response_text"] or "")
-    except ValueError:
+    except (ValueError, RecursionError):
         return {}
     return body if isinstance(body, dict) else {}
 

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.ordered import running_totals
 from reeltally.session import materialize
+from reeltally.sources.inbox import Inbox
 from reeltally.sources.tables import RAW_REVENUE_FIELDS
 
+# In a file on disk, a quote that stays open for more lines than this counts as unclosed.
+MOST_LINES_PER_RECORD = 250_000
+
+_FILE = ("file_uri", "uploaded_at", "readable")
+
 # Every repetition is possessive, so matching is linear and needs no stack on long fields.
 _HEADER = r"\A[^\n]*+"
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
@@ -48,45 +54,38 @@ def parse_csv_texts(uploads: DataFrame) -> CsvLoad:
     """
     body = F.regexp_replace("file_text", _HEADER, "")
     last_is_record = F.try_element_at("parts", F.lit(-1)).rlike(_WHOLE_RECORD)
-    files = (
+    parsed = materialize(
         uploads.withColumn("parts", F.regexp_extract_all(body, F.lit(_NEXT_RECORD_OR_REST)))
         .withColumn("readable", F.coalesce(last_is_record, F.lit(True)))
-        .select("file_uri", "uploaded_at", "readable", "parts")
+        .selectExpr(*_FILE, "posexplode_outer(if(readable, parts, NULL)) AS (place, record)"),
+        "csv-records",
     )
-    records = files.selectExpr("file_uri", "explode(if(readable, parts, NULL)) AS record")
-    return CsvLoad(files.drop("parts"), _fields(records.hint("rebalance")))
+    records = parsed.where("record IS NOT NULL").hint("rebalance")
+    return CsvLoad(parsed.where("coalesce(place, 0) = 0").select(*_FILE), _fields(records))
 
 
 def read_csv_files(spark: SparkSession, path: str, skip: DataFrame | None = None) -> CsvLoad:
-    """Read the files of a folder or glob. A file of any size is split over many tasks.
+    """Read every file of an ``Inbox``. A file of any size is split over many tasks.
 
     ``skip`` lists the ``file_uri`` and ``uploaded_at`` of files to leave out.
     """
-    file_uri = F.col("_metadata.file_path").alias("file_uri")
-    modified = F.col("_metadata.file_modification_time")
-    listing = spark.read.load(path, "binaryFile").select(file_uri, modified.alias("uploaded_at"))
+    inbox = Inbox(spark, path)
+    listing = inbox.listing()
     if skip is not None:
-        listing = listing.join(skip, listing.columns, "left_anti")
+        listing = listing.join(skip, ["file_uri", "uploaded_at"], "left_anti")
     listing = materialize(listing, "csv-listing")
-
-    # Spark applies a filter on metadata to its list of files, so older ones are not even opened.
-    (earliest,) = listing.agg(F.min(F.unix_micros("uploaded_at"))).first()
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.unix_micros(modified) >= earliest)
-        .select(file_uri, F.col("_metadata.file_block_start").alias("block"), "value")
-    )
-    records = _records_of_lines(_numbered(lines).where("number > 1"))
+    records = _records_of_lines(_numbered(inbox.lines(listing)).where("number > 1"))
 
     is_sound = F.col("record").rlike(_WHOLE_RECORD)
     checks = records.groupBy("file_uri").agg(F.bool_and(is_sound).alias("readable"))
-    files = materialize(listing.join(checks, "file_uri", "left").fillna(True), "csv-files")
+    files = listing.join(checks, "file_uri", "left").fillna(True).select(*_FILE)
+    files = materialize(files, "csv-files")
     return CsvLoad(files, _fields(records.join(files.where("readable"), "file_uri", "left_semi")))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number each file's lines from 1, from their place in a block and the blocks' sizes."""
-    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "csv-lines")
+    lines = materialize(lines, "csv-lines")
     last_number = F.sum(F.count("*")).over(Window.partitionBy("file_uri").orderBy("block"))
     offsets = lines.groupBy("file_uri", "block").agg((last_number - F.max("place")).alias("offset"))
     return lines.join(materialize(offsets, "csv-blocks"), ["file_uri", "block"]).selectExpr(
@@ -98,7 +97,8 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Rejoin the lines that a quoted field spans, and drop empty ones.
 
     Such a record begins and ends with a line that has an odd number of quotes. Only those few
-    lines are sorted and paired up; the others are records as they stand.
+    lines are sorted and paired up; the others are records as they stand. So are the lines between
+    two quotes that lie too far apart, the first of which then makes its file unreadable.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     edges = lines.where((quotes % 2 == 1) & ~F.col("value").rlike(_STRAY_QUOTE)).drop("value")
@@ -106,6 +106,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         running_totals(edges, ["number"], {"edge": F.lit(1)}, group=["file_uri"])
         .groupBy("file_uri", F.expr("(edge + 1) div 2"))
         .agg(F.min("number").alias("start"), F.max("number").alias("stop"))
+        .where(F.col("stop") - F.col("start") < MOST_LINES_PER_RECORD)
         .selectExpr("file_uri", "start", "explode(sequence(start, stop)) AS number")
     )
     spanned = materialize(spanned, "csv-spans")

@@ -136,6 +136,21 @@ INGEST_RUNS = Table(
     key=("run_id",),
 )
 
+# Each title as of the last registration, and the records that merges have moved since.
+
+TITLE_SUMMARIES = Table(
+    "title_summaries",
+    """source_movie_id bigint NOT NULL, source_title string NOT NULL,
+    first_revenue_date date NOT NULL, first_distributor string, first_id string NOT NULL,
+    row_count bigint NOT NULL, months array<date> NOT NULL""",
+    key=("source_title",),
+)
+UNREGISTERED_MOVES = Table(
+    "unregistered_moves",
+    """title string NOT NULL, revenue_date date NOT NULL, id string NOT NULL, distributor string,
+    weight bigint NOT NULL""",
+)
+
 # What the jobs report about their own work.
 
 DELIVERY_LOG = Table(

@@ -30,21 +30,20 @@ from reeltally.session import configure
 from reeltally.sources.files import Folder
 from reeltally.sources.tables import Table
 
-_COMMITS = "_commits"
+COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
 class Write:
     """New content for a table: ``rows``, plus any current folders that it keeps.
 
-    ``grouped`` promises that the rows of each partition already lie together, as when they come
-    from a table of the same layout. That saves the shuffle before the write.
+    ``few`` promises so few rows that one task can sort and write them.
     """
 
     table: Table
     rows: DataFrame
     keep: Sequence[str] = ()
-    grouped: bool = False
+    few: bool = False
 
 
 class Warehouse:
@@ -71,8 +70,8 @@ class Warehouse:
         self.inherit = inherit
         self.author: str | None = None
         self.turn = threading.RLock()
-        commits = [name for name in self.folder.children(_COMMITS) if name.endswith(".json")]
-        state = json.loads(self.folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        commits = [name for name in self.folder.children(COMMITS) if name.endswith(".json")]
+        state = json.loads(self.folder.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
         self._sequence: int = state.get("sequence", 0)
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self._set_aside: dict[str, list[str]] = {}
@@ -132,10 +131,10 @@ class Warehouse:
         """Where the published rows of a table lie, relative to ``<root>/<name>``."""
         return list(self._folders.get(table.name, ()))
 
-    def appending(self, table: Table, rows: DataFrame) -> Write:
+    def appending(self, table: Table, rows: DataFrame, few: bool = False) -> Write:
         """A write that adds rows and leaves the published files alone."""
         if table.name in self._folders:
-            return Write(table, rows, keep=self.folders(table))
+            return Write(table, rows, keep=self.folders(table), few=few)
         return Write(table, self.read(table).unionByName(rows.select(table.columns)))
 
     def upserting(self, table: Table, rows: DataFrame) -> Write:
@@ -179,7 +178,7 @@ class Warehouse:
         sequence, authors = draft._sequence + 1, self._authors | {step: self.author}
         tables = {name: self._set_aside.get(name, []) + own for name, own in draft._folders.items()}
         state = {"sequence": sequence, "step": step, "authors": authors, "tables": tables}
-        self.folder.create_text(f"{_COMMITS}/{sequence:010d}.json", json.dumps(state, indent=1))
+        self.folder.create_text(f"{COMMITS}/{sequence:010d}.json", json.dumps(state, indent=1))
         self._sequence, self._folders, self._authors = sequence, draft._folders, authors
 
     def last_author(self, step: str) -> str | None:
@@ -243,10 +242,11 @@ class Warehouse:
             return [version]
 
         rows = rows.withColumn(layout.column, layout.value())
-        if not write.grouped:
-            # Rebalancing packs small partitions together and splits a large one over many tasks.
-            rows = rows.hint("rebalance", layout.column)
-        rows = rows.sortWithinPartitions(layout.column, *table.cluster_by)
+        # Ranges give a partition's files disjoint keys, so a lookup by key reads one of them. The
+        # table's own key lets a range end inside a hot cluster key.
+        order = dict.fromkeys([layout.column, *table.cluster_by, *table.key])
+        rows = rows.coalesce(1) if write.few else rows.repartitionByRange(*order)
+        rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(layout.column).parquet(self.folder.uri(target))
         written = self.folder.children(target)
         return [f"{version}/{name}" for name in written if name.startswith(f"{layout.column}=")]

@@ -17,7 +17,7 @@ from reeltally.operators.keyed import stack, upsert
 from reeltally.settings import DEFAULT_LIMITS, Limits
 from reeltally.sources.tables import Table
 from reeltally.sources.warehouse import Warehouse, Write
-from reeltally.streaming.runner import start
+from reeltally.streaming.runner import start, weight_of
 
 REQUEST_USAGE = Table(
     "request_usage",
@@ -66,9 +66,9 @@ def start_request_usage(
         log.where(F.isnotnull("requested_at"))
         .groupBy(F.to_date("requested_at").alias("request_day"))
         .agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(F.col("outcome") == word).alias(name) for name, word in outcomes.items()),
-            F.count_if(is_fatal()).alias("fatal_errors"),
+            F.sum(weight_of(log)).alias("requests"),
+            *(_count(log, F.col("outcome") == word).alias(name) for name, word in outcomes.items()),
+            _count(log, is_fatal()).alias("fatal_errors"),
         )
         .withColumn("budget_left", limits.daily_budget - F.col("requests"))
     )
@@ -94,8 +94,8 @@ def start_outage_watch(
         .agg(
             F.min("requested_at").alias("first_failure_at"),
             F.max("requested_at").alias("last_failure_at"),
-            F.count("*").alias("failures"),
-            F.count_if(is_fatal()).alias("fatal_failures"),
+            F.sum(weight_of(log)).alias("failures"),
+            _count(log, is_fatal()).alias("fatal_failures"),
         )
     )
 
@@ -128,12 +128,14 @@ def start_overdue_watch(
             "reserved_requests",
             (F.col("created_at") + PUBLICATION_ALLOWANCE).alias("deadline"),
         ).alias("claim"),
+        weight_of(ledger),
     )
     publications = log.select(
         "batch_id",
         _span("loaded_at", PUBLICATION_ALLOWANCE),
         F.col("loaded_at").alias("first_at"),
         F.col("loaded_at").alias("last_at"),
+        weight_of(log),
     )
     bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
@@ -183,6 +185,10 @@ def _alerting(unanswered: DataFrame, now: datetime) -> Write:
     return Write(OVERDUE_BATCHES, unanswered.where(F.col("deadline") <= now))
 
 
+def _count(stream: DataFrame, condition: Column) -> Column:
+    return F.sum(F.when(condition, weight_of(stream)).otherwise(0))
+
+
 def _span(time: str, length: timedelta) -> Column:
     """The start, in microseconds, of the span of that length which holds a time."""
     micros = F.unix_micros(time)

@@ -7,12 +7,14 @@ a watermark, because no record is ever too late.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltally.session import configure, materialize, temporary_scratch
+from reeltally.sources.commit_feed import WEIGHT, committed_changes
 from reeltally.sources.tables import Table
-from reeltally.sources.warehouse import Warehouse
+from reeltally.sources.warehouse import COMMITS, Warehouse
 
 
 def stream_table(
@@ -21,19 +23,24 @@ def stream_table(
     """The rows of a table as they arrive.
 
     Usually that is ``<table>.parquet``, a folder to which another system adds files. A table that
-    the batch jobs publish repeats rows from version to version, so there each key is passed on
-    the first time it is written, at the price of one state entry per key.
+    the batch jobs publish is followed commit by commit, and its rows carry a ``weight_of`` 1 or -1
+    as they come or go.
     """
     reader = warehouse.spark.readStream.schema(table.ddl)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if warehouse.folder.exists(table.name):
-        versions = reader.parquet(warehouse.folder.uri(table.name), recursiveFileLookup=True)
-        return versions.dropDuplicates(list(table.key))
+    is_plain = warehouse.folder.exists(f"{table.name}.parquet") and not warehouse.folders(table)
+    if warehouse.folder.exists(COMMITS) and not is_plain:
+        return committed_changes(reader, warehouse, table)
     # The braces make the name a pattern, which may match one file, a folder or nothing yet.
     return reader.parquet(warehouse.folder.uri(f"{{{table.name}.parquet}}"))
 
 
+def weight_of(stream: DataFrame) -> Column:
+    """How often a row counts: -1 if it takes back an earlier one, else 1."""
+    return F.col(WEIGHT) if WEIGHT in stream.columns else F.lit(1).alias(WEIGHT)
+
+
 def stream_text_files(spark: SparkSession, path: str, like: Table) -> DataFrame:
     """The files that arrive in a folder, as rows of ``revenue_files`` or ``attempt_files``.
 
@@ -61,7 +68,7 @@ def start(
 
     @temporary_scratch()
     def handle(batch: DataFrame, _: int) -> None:
-        rows = materialize(condense(batch), name, warehouse.spark)
+        rows = materialize(condense(_net_arrivals(batch)), name, warehouse.spark)
         with warehouse.turn:
             publish(rows)
 
@@ -72,3 +79,11 @@ def start(
         .foreachBatch(handle)
         .start()
     )
+
+
+def _net_arrivals(batch: DataFrame) -> DataFrame:
+    """The new and corrected rows of a micro-batch. Those that were only rewritten cancel out."""
+    if WEIGHT not in batch.columns:
+        return batch
+    netted = batch.groupBy(batch.drop(WEIGHT).columns).agg(F.sum(WEIGHT).alias(WEIGHT))
+    return netted.where(F.col(WEIGHT) > 0).drop(WEIGHT)

@@ -104,7 +104,7 @@ class Installation:
         def state(table):
             return {} if fresh else {row[table.key[0]]: row for row in stored(folder, table)}
 
-        self.folder = folder
+        self.folder, self.now = folder, NOW
         self.revenue = state(tables.BRONZE_REVENUE)
         self.queue = state(tables.MOVIE_CONTROL)
         self.ledger = state(tables.FETCH_BATCHES)
@@ -116,8 +116,8 @@ class Installation:
         self.registered_by = {}
         self.claimed = {}
 
-    def ingest_files(self, run_id):
-        uploads = stored(self.folder, tables.REVENUE_FILES)
+    def ingest_files(self, run_id, table=tables.REVENUE_FILES):
+        uploads = stored(self.folder, table)
         for file in sorted(uploads, key=lambda row: (row["uploaded_at"], row["file_uri"])):
             self.merge(parse_csv(file["file_text"]), run_id, file["file_uri"], file["uploaded_at"])
         self.register(run_id)
@@ -171,7 +171,8 @@ class Installation:
     def enrich(self, run_id, limits):
         for number in range(1, limits.run_budget + 2):
             size = min(limits.batch_size, max(self.remaining(run_id, limits) // 2, 0))
-            movies = [self.queue[key] for key in sorted(self.queue) if _due(self.queue[key])][:size]
+            in_order = (self.queue[key] for key in sorted(self.queue))
+            movies = [movie for movie in in_order if _due(movie, self.now)][:size]
             batch = self.ledger[f"fetch_{run_id}_{number}"] = {
                 "batch_id": f"fetch_{run_id}_{number}",
                 "run_id": run_id,
@@ -179,7 +180,7 @@ class Installation:
                 "reserved_requests": 2 * len(movies),
                 "requests_used": 0,
                 "stop_requested": False,
-                "created_at": NOW,
+                "created_at": self.now,
             }
             for movie in movies:
                 before = batch["requests_used"]
@@ -187,7 +188,7 @@ class Installation:
                 if not batch["stop_requested"]:
                     self.look_up(movie, batch)
                 if batch["stop_requested"]:
-                    movie.update(status="retry_pending", next_retry_at=NOW + timedelta(hours=24))
+                    movie.update(status="retry_pending", next_retry_at=self.now + timedelta(days=1))
                 self.claimed[movie["source_movie_id"]] = (number, batch["requests_used"] - before)
             if not movies or batch["stop_requested"]:
                 break
@@ -213,7 +214,7 @@ class Installation:
         today = this_run = 0
         for batch in self.ledger.values():
             charge = batch["requests_used" if batch["status"] == "loaded" else "reserved_requests"]
-            today += charge * (batch["created_at"].date() == NOW.date())
+            today += charge * (batch["created_at"].date() == self.now.date())
             this_run += charge * (batch["run_id"] == run_id)
         return min(limits.daily_budget - today, limits.run_budget - this_run)
 
@@ -230,23 +231,24 @@ class Installation:
                 "source_movie_id": movie["source_movie_id"],
                 "requested_title": movie["source_title"],
                 "requested_year": year,
-                "requested_at": NOW,
+                "requested_at": self.now,
                 "http_status": status,
                 "error_message": message,
                 "payload": None if body is None else json.dumps(body),
                 "outcome": outcome,
                 "is_final": is_final,
-                "loaded_at": NOW,
+                "loaded_at": self.now,
             }
         )
         batch["requests_used"] += 1
         batch["stop_requested"] = outcome in FATAL
         movie["attempt_count"] += 1
         movie.update(status=outcome, http_status=status, last_error=message)
-        movie.update(last_requested_year=year, last_attempt_at=NOW)
-        movie["next_retry_at"] = NOW + timedelta(hours=1) if outcome == "retry_pending" else None
+        movie.update(last_requested_year=year, last_attempt_at=self.now)
+        retry_at = self.now + timedelta(hours=1)
+        movie["next_retry_at"] = retry_at if outcome == "retry_pending" else None
         if outcome == "succeeded":
-            movie.update(matched_imdb_id=body["imdbID"], last_success_at=NOW)
+            movie.update(matched_imdb_id=body["imdbID"], last_success_at=self.now)
         if not is_final:
             self.look_up(movie, batch, years_back=1)
 
@@ -256,6 +258,6 @@ def _recency(attempt):
     return bool(requested_at), requested_at or NOW, attempt["loaded_at"], attempt["attempt_id"]
 
 
-def _due(movie):
+def _due(movie, now):
     waiting = movie["status"] in ("pending", "retry_pending") and movie["last_success_at"] is None
-    return waiting and (movie["next_retry_at"] or NOW) <= NOW
+    return waiting and (movie["next_retry_at"] or now) <= now

@@ -1,16 +1,27 @@
 """The daily job from end to end."""
 
+import json
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
 from reeltally.plans import daily
 from reeltally.queries import runs
 from reeltally.queries.snapshot import recorded_service
-from reeltally.settings import DEFAULT_LIMITS
+from reeltally.settings import DEFAULT_LIMITS, Limits
 from reeltally.sources import tables
+from tests.make import HEADER, key_of, movie, response, revenue, upload
 from tests.step_by_step import Installation
-from tests.support import NOW, assert_same_rows, reopened, rows_of
+from tests.support import (
+    CREDENTIAL,
+    NOW,
+    assert_same_rows,
+    by_key,
+    reopened,
+    rows_of,
+    write_tables,
+)
 
 
 def finished(folder, fresh=False):
@@ -24,8 +35,7 @@ def records_by_movie(installation):
     return groups
 
 
-def test_a_whole_run_ends_as_the_step_by_step_model_does(spark, data_dir):
-    expected = finished(data_dir)
+def assert_run_reports(spark, data_dir, expected, status="partial", error=None):
     metadata = expected.metadata()
     assert_same_rows(
         runs.daily_run(spark, data_dir),
@@ -38,25 +48,50 @@ def test_a_whole_run_ends_as_the_step_by_step_model_does(spark, data_dir):
                 **expected.takings(rows),
                 "fetch_status": expected.queue.get(key, {}).get("status"),
                 "attempt_count": expected.queue.get(key, {}).get("attempt_count"),
-                "run_status": "partial",
+                "run_status": status,
+                "run_error": error,
             }
             for key, rows in records_by_movie(expected).items()
         ],
     )
 
 
-def test_restarts_double_no_request_and_no_charge(spark, sample_dir):
-    expected = finished(sample_dir)
-    rows = []
-    for batch in expected.ledger.values():
-        if batch.pop("run_id") == "run_1":
-            attempts = [row for row in expected.log if row["batch_id"] == batch["batch_id"]]
-            del batch["created_at"]
-            batch["logged_attempts"] = len(attempts)
-            batch["logged_movies"] = len({row["source_movie_id"] for row in attempts})
-            batch["logged_successes"] = sum(row["outcome"] == "succeeded" for row in attempts)
-            rows.append(batch)
-    assert_same_rows(runs.daily_run_restart(spark, sample_dir), rows)
+def test_a_whole_run_ends_as_the_step_by_step_model_does(spark, data_dir):
+    assert_run_reports(spark, data_dir, finished(data_dir))
+
+
+def test_a_whole_run_ends_alike_with_the_plans_for_large_tables(spark, odd_dir, as_if_large):
+    assert_run_reports(spark, odd_dir, finished(odd_dir))
+
+
+def test_a_key_collision_fails_the_run_and_only_the_merge_stays(spark, tmp_path):
+    stored = {
+        tables.BRONZE_REVENUE: [revenue(1, "2020-01-01", "Alpha", source_movie_id=5)],
+        tables.MOVIE_CONTROL: [movie("Usurper", key=key_of("Alpha")), movie("Old", key=5)],
+        tables.REVENUE_FILES: [upload("new.csv", HEADER + "2,2020-01-02,Beta,7,1,Acme\n")],
+    }
+    folder = write_tables(tmp_path, stored)
+    error = "Movie ID hash collision: different source identities share the same ID"
+    assert_run_reports(spark, folder, Installation(folder).ingest_files("run_1"), "failed", error)
+
+
+def test_the_next_day_renews_the_budget_and_leaves_unchanged_months_alone(warehouse_of):
+    first = upload("one.csv", HEADER + "1,2020-01-01,Alpha,1,1,Acme\n2,2020-02-01,Alpha,2,1,Acme")
+    second = upload("two.csv", HEADER + "2,2020-02-01,Alpha,9,1,Acme", minute=-5)
+    warehouse, limits = warehouse_of({tables.REVENUE_FILES: [first]}), Limits(daily_budget=2)
+    daily.run_steps(warehouse, recorded_service(warehouse), "monday", NOW, limits)
+    january = next(name for name in warehouse.folders(tables.BRONZE_REVENUE) if "-01-01" in name)
+
+    arrivals = {tables.REVENUE_FILES: [second], tables.LOOKUP_RESPONSES: [response("Alpha")]}
+    write_tables(warehouse.base.folder.root, arrivals)
+    warehouse, tomorrow = reopened(warehouse), NOW + timedelta(days=1)
+    daily.run_steps(warehouse, recorded_service(warehouse), "tuesday", tomorrow, limits)
+
+    stamps = by_key(warehouse.read(tables.BRONZE_REVENUE), "id", "run_id")
+    assert stamps == {"1": "monday", "2": "tuesday"}
+    assert january in warehouse.folders(tables.BRONZE_REVENUE)
+    audit = by_key(warehouse.read(tables.INGEST_RUNS), "run_id", "status")
+    assert audit == {"monday": "partial", "tuesday": "succeeded"}
 
 
 def test_a_first_run_starts_from_nothing(spark, sample_dir):
@@ -74,7 +109,7 @@ def test_a_first_run_starts_from_nothing(spark, sample_dir):
 
 def test_a_failure_is_audited_and_the_retry_creates_every_table(warehouse_of, monkeypatch):
     def fail(*_):
-        raise OSError("the disk is full")
+        raise OSError(f"the disk is full of {CREDENTIAL}")
 
     warehouse = warehouse_of({})
     service = recorded_service(warehouse)
@@ -82,7 +117,8 @@ def test_a_failure_is_audited_and_the_retry_creates_every_table(warehouse_of, mo
         patch.setattr(daily, "build_marts", fail)
         daily.run_steps(warehouse, service, "run", NOW)
     (failed,) = rows_of(warehouse.read(tables.INGEST_RUNS))
-    assert (failed["status"], failed["last_error"]) == ("failed", "OSError: the disk is full")
+    error = {"type": "OSError", "message": "the disk is full of [REDACTED]"}
+    assert (failed["status"], json.loads(failed["last_error"])) == ("failed", error)
 
     warehouse, later = reopened(warehouse), NOW.replace(hour=13)
     daily.run_steps(warehouse, service, "run", later)

@@ -5,20 +5,28 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Row
 
 from reeltally.operators.budget import affordable_movies, remaining_requests
 from reeltally.plans import batches, enrichment
-from reeltally.plans.drill import Stop, rehearse_restarts
 from reeltally.queries.lookups import enrichment_loop
 from reeltally.queries.snapshot import recorded_service
 from reeltally.settings import DEFAULT_LIMITS, Limits
 from reeltally.sources import tables
 from reeltally.sources.live_service import LiveService
 from reeltally.sources.tables import ATTEMPT_LOG, FETCH_BATCHES, LOOKUP_RESPONSES, MOVIE_CONTROL
-from tests.make import NOT_FOUND, batch, held, movie, response, staged
+from tests.crashes import around_commits, finish_despite_crashes
+from tests.make import NOT_FOUND, batch, film, held, movie, response, staged
 from tests.step_by_step import Installation
-from tests.support import CREDENTIAL, NOW, assert_same_rows, by_key, column, frame, rows_of
+from tests.support import (
+    CREDENTIAL,
+    NOW,
+    assert_same_rows,
+    by_key,
+    column,
+    frame,
+    reopened,
+    rows_of,
+)
 
 # Nine movies, of which the second is found a year earlier, the fourth never and the fifth is down.
 QUEUE = [movie(f"Film {key}", key=key) for key in range(1, 10)]
@@ -80,20 +88,28 @@ def test_the_tighter_of_day_and_run_decides(spark, ledger, remaining, movies):
     assert affordable_movies(remaining, DEFAULT_LIMITS) == movies
 
 
-@pytest.mark.parametrize(
-    ("requests", "stop_at", "remaining", "sizes"),
-    [
-        ([1] * 20, None, 10, [3, 3, 2, 1, 0]),
-        ([2] * 20, None, 10, [3, 2, 0]),
-        ([1] * 4, None, 99, [3, 1, 0]),
-        ([1] * 20, 3, 99, [3, 3]),
-        ([1] * 20, None, -1, [0]),
-    ],
-)
-def test_batches_are_certain_up_to_an_empty_one_or_a_refusal(requests, stop_at, remaining, sizes):
-    queue = [Row(requests=cost, may_stop=n == stop_at) for n, cost in enumerate(requests)]
-    planned = enrichment.certain_batches(queue, remaining, Limits(batch_size=3))
-    assert list(map(len, planned)) == sizes
+def test_every_commit_has_one_open_batch_at_most_and_keeps_the_budget(warehouse_of, monkeypatch):
+    limits, statuses = Limits(batch_size=3, run_budget=10), []
+
+    def audit(warehouse, _, committed):
+        if committed:
+            ledger = reopened(warehouse).read(FETCH_BATCHES)
+            assert ledger.agg(remaining_requests("run", NOW, limits)).first()[0] >= 0
+            statuses.append(column(ledger.where("status != 'loaded'"), "status"))
+
+    around_commits(monkeypatch, audit)
+    warehouse = warehouse_of({MOVIE_CONTROL: QUEUE, LOOKUP_RESPONSES: ANSWERS})
+    enrichment.enrich(warehouse, recorded_service(warehouse), "run", NOW, limits)
+    assert statuses == [["creating"], ["ready"], ["loading"], []] * 3 + [[]]
+    assert assert_enriched_like_one_by_one(warehouse, limits) == [6, 6, 2, 0]
+
+
+def test_an_answer_with_a_tail_is_retried_and_the_run_finishes(warehouse_of):
+    damaged = response("Film 1", text=film("Film 1") + "}]<html>")
+    warehouse = warehouse_of({MOVIE_CONTROL: QUEUE[:1], LOOKUP_RESPONSES: [damaged]})
+    enrichment.enrich(warehouse, recorded_service(warehouse), "run", NOW)
+    assert column(warehouse.read(MOVIE_CONTROL), "status") == ["retry_pending"]
+    assert column(warehouse.read(ATTEMPT_LOG), "payload") == [None]
 
 
 def test_a_claim_is_made_once_and_an_empty_one_is_recorded_as_loaded(warehouse_of):
@@ -112,7 +128,7 @@ def test_a_claim_is_made_once_and_an_empty_one_is_recorded_as_loaded(warehouse_o
         run_id="run",
         created_at=NOW,
         file_uri=batches.archive_of(warehouse).uri("third"),
-        file_name="batch=third.ndjson",
+        file_name="third.ndjson",
     )
 
 
@@ -129,7 +145,7 @@ def test_the_loop_ends_as_a_movie_by_movie_loop_does(spark, data_dir):
     )
 
 
-def test_a_crash_at_every_commit_changes_nothing_in_the_end(warehouse_of, as_if_large):
+def test_a_crash_at_every_commit_changes_nothing_in_the_end(warehouse_of, as_if_large, monkeypatch):
     limits = Limits(batch_size=3, run_budget=10)
     steps = ("claim", "fetch", "stage_attempts", "finalize")
     with_bystanders = {
@@ -138,14 +154,15 @@ def test_a_crash_at_every_commit_changes_nothing_in_the_end(warehouse_of, as_if_
         tables.STAGED_ATTEMPTS: [staged("left over", "old", 0)],
         LOOKUP_RESPONSES: ANSWERS,
     }
-    warehouse = rehearse_restarts(
+    warehouse = finish_despite_crashes(
+        monkeypatch,
         warehouse_of(with_bystanders),
         lambda opened: enrichment.enrich(opened, recorded_service(opened), "run", NOW, limits),
-        [Stop(step, committed) for step in steps for committed in (False, True)],
+        steps,
     )
     assert assert_enriched_like_one_by_one(warehouse, limits) == [10, 6, 6, 2, 0]
     assert column(warehouse.read(tables.STAGED_ATTEMPTS), "attempt_id") == ["left over"]
-    assert len(list(Path(batches.archive_of(warehouse).uri("fetch_run_1")).iterdir())) == 1
+    assert len(list(Path(batches.archive_of(warehouse).folder.root).iterdir())) == 3
 
 
 def test_a_live_service_is_asked_batch_by_batch_until_it_refuses(warehouse_of):
@@ -154,7 +171,7 @@ def test_a_live_service_is_asked_batch_by_batch_until_it_refuses(warehouse_of):
     limits = Limits(batch_size=3)
     enrichment.enrich(warehouse, live_service(warehouse), "run", NOW, limits)
     assert assert_enriched_like_one_by_one(warehouse, limits) == [6, 6]
-    saved = "".join(column(batches.archive_of(warehouse).lines(), "line"))
+    saved = Path(batches.archive_of(warehouse).uri("fetch_run_2")).read_text()
     assert "Bad [REDACTED]" in saved
     assert CREDENTIAL not in saved
 

@@ -3,12 +3,13 @@
 import json
 import random
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from reeltally.plans import ingest
 from reeltally.queries.ingest import load_revenue_csv
-from reeltally.sources import tables
+from reeltally.sources import inbox, revenue_csv, tables
 from reeltally.sources.attempt_lines import parse_lines
 from reeltally.sources.batch_archive import BatchArchive
 from reeltally.sources.revenue_csv import parse_csv_texts, read_csv_files
@@ -85,8 +86,8 @@ def test_loading_again_replaces_the_staging_and_reports_unreadable_files(warehou
 
 
 @pytest.mark.parametrize("title", ["One line", "Two\nlines", "Two\r\nlines"])
-def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, set_conf, title):
-    set_conf("spark.sql.files.maxPartitionBytes", "500")
+def test_files_on_disk_are_read_like_files_in_a_table(spark, tmp_path, monkeypatch, title):
+    monkeypatch.setattr(inbox, "BLOCK_BYTES", 37)
     texts = {
         "good.csv": f'﻿{HEADER}1,2020-01-01,"{title}, ""é""", 5 ,,""\n\n#2,b,c\\,d,e,f\n',
         "windows.csv": "\r\n".join(
@@ -117,6 +118,26 @@ def test_stray_quotes_do_not_glue_the_records_between_them_together(spark, tmp_p
     assert column(read_csv_files(spark, str(tmp_path)).records, "title") == ['5" disk'] * 2
 
 
+def test_every_inbox_file_gets_a_verdict_whatever_its_name_or_size(spark, tmp_path):
+    good = ["a.csv", "_b.csv", ".c.csv", "d [1] {2}*.csv", ".e.csv.crc", "f%20é.gz"]
+    for name in good:
+        (tmp_path / name).write_text(HEADER + "1,2020-01-01,Alpha,5,1,Acme\n")
+    (tmp_path / "zero.csv").touch()
+
+    verdicts = by_key(ingest.check_inbox(spark, str(tmp_path)), "file_uri", "error")
+    by_name = {unquote(Path(uri).name): error for uri, error in verdicts.items()}
+    assert by_name == dict.fromkeys(good) | {"zero.csv": "Source is empty"}
+    assert inbox.Inbox(spark, f"{tmp_path}/*.csv").listing().count() == 5
+
+
+def test_distant_unclosed_quotes_reject_a_file_without_gathering_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revenue_csv, "MOST_LINES_PER_RECORD", 10)
+    for name, between in (("near", 8), ("far", 9)):
+        (tmp_path / name).write_text(HEADER + '1,b,"c\n' + "more\n" * between + 'c",d,e,f\n')
+    readable = by_key(read_csv_files(spark, str(tmp_path)).files, "file_uri", "readable")
+    assert readable == {f"file:{tmp_path}/near": True, f"file:{tmp_path}/far": False}
+
+
 def test_files_that_were_seen_before_are_left_out(spark, tmp_path):
     (tmp_path / "old name.csv").write_text(HEADER + "1,b,c,d,e,f\n")
     seen = read_csv_files(spark, str(tmp_path)).files
@@ -133,8 +154,7 @@ def test_a_saved_line_spells_out_nulls_and_nests_the_payload(spark, tmp_path):
     row = staged("a", "one", -(2**63), requested_title="Été 🎬", payload=payload)
     archive.save(frame(spark, tables.STAGED_ATTEMPTS.ddl, [row]))
 
-    (file,) = Path(archive.uri("one")).glob("*/*.txt")
-    text = file.read_text(encoding="utf-8")
+    text = Path(archive.uri("one")).read_text(encoding="utf-8")
     assert (text.count("Été 🎬"), text.count("\n")) == (2, 1)
     assert json.loads(text) == {name: row[name] for name in tables.ATTEMPT.columns} | {
         "requested_at": "2024-01-05T04:00:00.000001Z",
@@ -148,14 +168,26 @@ def test_a_batch_is_saved_once_and_a_half_written_one_does_not_count(spark, tmp_
 
     archive = BatchArchive(spark, str(tmp_path))
     save(staged("first", "one", 1))
-    saved = {file: file.read_bytes() for file in Path(archive.uri("one")).glob("*/*.txt")}
-    crashed = Path(archive.uri("two"), "save=crashed")
-    crashed.mkdir(parents=True)
-    (crashed / "part-0.txt").write_text('{"attempt_id": "hal')
+    saved = Path(archive.uri("one")).read_bytes()
+    (tmp_path / "crashed.unfinished").write_text('{"attempt_id": "hal')
+    odd_name = "../é " * 100
+
+    save(staged("second", "one", 1), staged("whole", odd_name, 2))
 
-    save(staged("second", "one", 1), staged("whole", "two", 2))
+    assert Path(archive.uri("one")).read_bytes() == saved
+    wanted = frame(spark, "staged_batch_id string", [("one",), (odd_name,), ("three",)])
+    loaded = by_key(parse_lines(archive.lines(wanted)), "staged_batch_id", "attempt_id")
+    assert loaded == {"one": "first", odd_name: "whole"}
 
-    assert {file: file.read_bytes() for file in Path(archive.uri("one")).glob("*/*.txt")} == saved
-    loaded = by_key(parse_lines(archive.lines()), "staged_batch_id", "attempt_id")
-    assert loaded == {"one": "first", "two": "whole"}
-    assert column(archive.lines(["two", "three"]), "staged_batch_id") == ["two"]
+
+def test_reading_one_batch_opens_no_other_and_no_payload_changes_a_field(spark, tmp_path):
+    archive = BatchArchive(spark, str(tmp_path))
+    intruder = '{"a":1},"outcome":"succeeded","source_movie_id":99'
+    attempt = staged("a", "one", 1, "not_found", payload=intruder)
+    attempts = frame(spark, tables.STAGED_ATTEMPTS.ddl, [attempt])
+    archive.save(attempts)
+    unopenable = Path(archive.uri("other"))
+    unopenable.symlink_to(unopenable)
+
+    loaded = parse_lines(archive.lines(attempts))
+    assert rows_of(loaded) == [attempt | {"payload": None, "fault": None}]

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reeltally.operators import identities
+from reeltally.operators import identities, title_summaries
 from reeltally.operators.marts import clean_revenue
 from reeltally.plans import daily, ingest, maintenance, registration
 from reeltally.plans.ingest import Deliveries
@@ -132,6 +132,45 @@ def test_many_deliveries_register_as_if_one_by_one(warehouse_of, as_if_large):
     assert len(assert_registers_like_one_by_one(warehouse).queue) > 20
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_later_registrations_follow_moved_records_without_a_full_pass(
+    warehouse_of, monkeypatch, streamed
+):
+    stored = [
+        revenue(f"{title}{month}", f"2020-0{month}-01", title)
+        for title in ("Redated", "Retitled", "Untouched")
+        for month in (1, 2)
+    ]
+    warehouse = warehouse_of({BRONZE_REVENUE: [*stored, revenue("Lone", "2019-01-01", "Gone")]})
+    days = [
+        [record("one", "Still", "2018-01-01", "Still")],
+        [
+            record("two", "Redated1", "2020-05-01", "Redated"),
+            record("two", "Retitled1", "2020-01-01", "Fresh"),
+            record("two", "Lone", "2019-01-01", "Fresh"),
+        ],
+        [record("three", "Redated2", "2020-06-01", "Gone")],
+    ]
+    for minute, records in enumerate(days):
+        listed = {tables.REVENUE_DELIVERIES: [delivery(records[0]["run_id"], minute)]}
+        write_tables(warehouse.base.folder.root, listed | {tables.REVENUE_STAGING: records})
+        if streamed:
+            registration.merge_and_register_each(warehouse, Deliveries.waiting_in(warehouse))
+        else:
+            ingest.merge_deliveries(warehouse, Deliveries.waiting_in(warehouse))
+            registration.register_movies(warehouse)
+        if minute == 0:
+            monkeypatch.delattr(title_summaries, "summarize_titles")
+            oldest_month = warehouse.folders(BRONZE_REVENUE)[0]
+
+    expected = Installation(warehouse.base.folder.root).merge_deliveries(register_each=True)
+    assert_same_rows(warehouse.read(BRONZE_REVENUE), expected.revenue.values())
+    assert_same_rows(warehouse.read(MOVIE_CONTROL), expected.queue.values())
+    afresh = identities.movie_identities(warehouse.read(BRONZE_REVENUE))
+    assert_same_rows(warehouse.read(tables.TITLE_SUMMARIES).select(afresh.columns), afresh)
+    assert oldest_month in warehouse.folders(BRONZE_REVENUE)
+
+
 def test_a_collision_refuses_only_the_registrations_during_which_it_lasts(warehouse_of):
     deliveries = delivering(
         record("collides", "1", "2020-01-01", "Clash"),

@@ -7,7 +7,8 @@ from unittest.mock import Mock, call
 import pytest
 
 from reeltally.operators.lookup import RecordedResponses
-from reeltally.sources.live_service import LiveService, http_transport
+from reeltally.sources.http_client import MOST_REDIRECTS, http_transport
+from reeltally.sources.live_service import LiveService
 from reeltally.sources.tables import LOOKUP_RESPONSES
 from tests import odd_rows
 from tests.support import CREDENTIAL, NOW, assert_same_rows, column, frame
@@ -44,6 +45,44 @@ def test_each_connection_stops_at_its_refusal_and_every_request_is_kept_once(spa
     assert set(column(attempts, "requested_title")) == {file.name for file in tmp_path.iterdir()}
 
 
+def test_any_error_of_the_transport_is_a_failed_attempt(spark):
+    def ask(title, year):
+        if title == "Film 4":
+            raise ValueError(f"bad URL /?apikey={CREDENTIAL}")
+        return 503, "[" * 10**5 + "\ud800"
+
+    movies = frame(spark, MOVIES, [("batch", "run", n, f"Film {n}", 2020) for n in range(6)])
+    attempts = LiveService(lambda: nullcontext(ask), CREDENTIAL, connections=1).fetch(movies, NOW)
+    assert column(attempts, "http_status") == [503, 503, 503, 503, None, 503]
+    assert CREDENTIAL not in str(attempts.collect())
+
+
+def test_redirects_are_followed_to_other_hosts_but_not_forever():
+    def moved(location):
+        return Mock(status=301, getheader={"Location": location}.get)
+
+    dial = Mock()
+    replies = [moved("//new.invalid/v2?q"), Mock(status=200, read=lambda: b"found")]
+    dial.return_value.getresponse.side_effect = replies + [moved("/again")] * (MOST_REDIRECTS + 1)
+    with http_transport("https://films.invalid", CREDENTIAL, dial=dial)() as ask:
+        assert ask("A", 2020) == (200, "found")
+        dial.assert_called_with("https", "new.invalid", 5)
+        dial.return_value.request.assert_called_with("GET", "/v2?q")
+        with pytest.raises(http.client.HTTPException, match="redirects"):
+            ask("B", 2020)
+
+
+def test_the_environments_proxy_is_used(monkeypatch):
+    # The proxy's login is made up for the test.
+    monkeypatch.setenv("https_proxy", "http://me:pw@proxy.invalid:3128")
+    dial = Mock()
+    with http_transport("https://films.invalid", CREDENTIAL, dial=dial)() as ask:
+        ask("A", 2020)
+    dial.assert_called_once_with("https", "proxy.invalid:3128", 5)
+    login = {"Proxy-Authorization": "Basic bWU6cHc="}
+    dial.return_value.set_tunnel.assert_called_once_with("films.invalid", headers=login)
+
+
 def test_the_http_transport_reuses_its_connection_and_sets_both_timeouts(monkeypatch):
     connect = Mock()
     connection = connect.return_value

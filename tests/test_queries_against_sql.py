@@ -56,6 +56,7 @@ EXACT = {
     batches.append_attempt_log: batches_sql.APPENDED_LOG,
     batches.finalize_batches: batches_sql.FINALIZED_QUEUE,
     batches.recover_unfinished_batches: batches_sql.RECOVERED_BATCHES,
+    batches.release_stuck_movies: batches_sql.QUEUE_AFTER_RELEASE,
     marts.build_marts: marts_sql.MODEL_SIZES,
     marts.silver_revenue: marts_sql.CLEANED_REVENUE,
     marts.silver_movies: marts_sql.CURRENT_METADATA,
@@ -107,6 +108,9 @@ WITH_DISTRIBUTOR_KEY = {
 
 # These take another plan once a side of a join is too large to broadcast.
 SIZE_DEPENDENT = [
+    ingest.merge_revenue_deliveries,
+    lookups.lookup_due_movies,
+    batches.release_stuck_movies,
     ingest.merge_revenue_with_quarantine,
     ingest.refresh_changed_months,
     identity.backfill_movie_ids,
@@ -141,6 +145,11 @@ def test_result_is_exact_beside_the_distributor_key(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, sql, without=["distributor_key"])
 
 
+def test_the_revenue_report_is_exact_with_the_plan_for_large_tables(spark, odd_dir, as_if_large):
+    report = marts.report_movie_revenue(spark, odd_dir)
+    assert_matches_sql(report, odd_dir, marts_sql.REVENUE_REPORT, without=["distributor_key"])
+
+
 def test_distributor_keys_and_cleaned_names_correspond_one_to_one(spark, odd_dir):
     pairs = (
         marts.fact_daily_revenue(spark, odd_dir)

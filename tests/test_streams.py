@@ -14,7 +14,7 @@ from reeltally.sources.warehouse import Write
 from reeltally.streaming import attempts, deliveries, monitors
 from reeltally.streaming.runner import stream_table, stream_text_files
 from tests import odd_rows
-from tests.make import line, logged
+from tests.make import batch, line, logged
 from tests.step_by_step import Installation
 from tests.support import (
     NOW,
@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     column,
+    frame,
     reopened,
     write_tables,
 )
@@ -168,6 +169,31 @@ def test_a_published_table_streams_each_row_once_however_often_it_is_rewritten(w
     assert column(watcher.read(monitors.REQUEST_USAGE), "requests") == [1]
 
 
+def test_what_was_never_committed_is_not_streamed_and_rows_leave_no_state(spark, warehouse_of):
+    def adding(*names):
+        rows = frame(spark, ATTEMPT_LOG.ddl, [logged(name, "batch", 1) for name in names])
+        return source.appending(ATTEMPT_LOG, rows)
+
+    source, watcher = warehouse_of({}), warehouse_of({})
+    source.publish("log", adding(*map(str, range(50))))
+    source.draft(adding("abandoned"))
+    stream = monitors.start_request_usage(watcher, stream_table(source, ATTEMPT_LOG))
+    stream.awaitTermination()
+    assert column(watcher.read(monitors.REQUEST_USAGE), "requests") == [50]
+    assert [state["numRowsTotal"] for state in stream.lastProgress["stateOperators"]] == [1]
+
+
+def test_a_correction_to_a_published_row_reaches_the_stream(spark, warehouse_of):
+    source, watcher = warehouse_of({}), warehouse_of({})
+    for corrections in ([10], [8, 6]):
+        for reserved in corrections:
+            ledger = frame(spark, FETCH_BATCHES.ddl, [batch("slow", "creating", reserved=reserved)])
+            source.publish("claim", Write(FETCH_BATCHES, ledger))
+        inputs = (stream_table(source, table) for table in (FETCH_BATCHES, ATTEMPT_LOG))
+        monitors.start_overdue_watch(watcher, *inputs, clock=lambda: NOW).awaitTermination()
+        assert column(watcher.read(monitors.OVERDUE_BATCHES), "reserved_requests") == [reserved]
+
+
 def test_running_streams_can_share_a_warehouse(warehouse_of, odd_dir):
     warehouse = warehouse_of({})
     running = [

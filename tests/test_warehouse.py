@@ -97,6 +97,16 @@ def test_rows_are_stored_by_month_and_sorted_by_their_cluster_key(laid_out):
     assert_same_rows(laid_out.read(BRONZE_REVENUE), ROWS)
 
 
+def test_the_files_of_a_month_hold_disjoint_key_ranges(spark, warehouse_of, as_if_large):
+    rows = [revenue(n * 7919 % 1000, "2020-01-01", "Title") for n in range(1000)]
+    warehouse = warehouse_of({})
+    warehouse.publish("lay_out", Write(BRONZE_REVENUE, frame(spark, BRONZE_REVENUE.ddl, rows)))
+    files = sorted(Path(warehouse.folder.root).rglob("*.parquet"))
+    ids = [name for file in files for name in pq.ParquetFile(file).read()["id"].to_pylist()]
+    assert len(files) > 3
+    assert ids == sorted(row["id"] for row in rows)
+
+
 def test_a_date_range_opens_only_its_months(laid_out):
     # Ruining the other months' files proves that they are not read.
     for file in Path(laid_out.folder.root).glob("bronze_revenue/*/*=2020-0[13]-01/*.parquet"):
