@@ -59,11 +59,19 @@ def join_few(
 def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those whose key may be in ``keys`` and the rest.
 
-    Keys that fit a broadcast decide exactly. More are condensed into a Bloom filter of bounded
-    size, so that only the first part has to be shuffled for an exact join.
+    Keys that fit a broadcast decide exactly, and more take ``bloom_sift``.
+    """
+    if not fits_broadcast(distinct := keys.select(key).distinct()):
+        return bloom_sift(rows, keys, key)
+    distinct = F.broadcast(distinct)
+    return rows.join(distinct, key, "left_semi"), rows.join(distinct, key, "left_anti")
+
+
+def bloom_sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``sift`` through a Bloom filter, whose size is bounded however many the keys are.
+
+    The first part can hold foreign rows. Only it has to be shuffled for an exact join.
     """
-    if fits_broadcast(distinct := keys.select(key).distinct()):
-        return rows.join(distinct, key, "left_semi"), rows.join(distinct, key, "left_anti")
     word = f"pmod(xxhash64({key}), {BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))" for n in (40, 46, 52))
     bloom = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))

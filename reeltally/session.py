@@ -83,13 +83,16 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
     The result survives the loss of any executor. Spark also knows its real size, so a join
     broadcasts it only when it is small, and then leaves the other side unshuffled. ``spark``
-    names the session to read in, if that is not the rows' own.
+    names the session to read in, if that is not the rows' own. The table lasts as long as the
+    enclosing ``temporary_scratch``, or else as the application.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.mode("errorifexists").parquet(folder.root)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.root)
 
 

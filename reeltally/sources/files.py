@@ -66,3 +66,7 @@ class ScratchFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._path(""), True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._system.deleteOnExit(self._path(""))
