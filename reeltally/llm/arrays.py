@@ -58,7 +58,7 @@ def run_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts and ends of the runs of true flags, cut at ``bounds``, and the runs before each."""
+    """Starts and ends of the runs of true flags, cut at ``bounds``, and the runs before each."""
     padded = np.pad(flags, 1)
     before, after = padded[:-1], padded[1:]
     is_cut = before != after

@@ -17,7 +17,7 @@ from reeltally.llm.corpus import (
     one_row_per_key,
     row_key,
 )
-from reeltally.operators.keyed import join_skewed, sift, stack
+from reeltally.operators.keyed import bloom_sift, join_skewed, stack
 from reeltally.session import materialize
 
 # A run of ASCII letters, ASCII digits and characters beyond ASCII.
@@ -66,7 +66,7 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 3
 ) -> DataFrame:
-    """The rows, unchanged, in which ``benchmark_overlap`` hits no word. A repeated row stays once."""
+    """The rows, unchanged, in which ``benchmark_overlap`` hits no word. Repeats stay once."""
     found = _occurrences(id_and_text(docs), _item_windows(benchmark, window), window, shingle)
     return one_row_per_key(docs, row_key(), found.select("key").distinct(), "left_anti")
 
@@ -117,7 +117,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, shingle: int)
     worded = docs.select(row_key().alias("key"), _words(F.col("text")).alias("words"))
     in_corpus = _shingles(worded, F.lit(widths), shingle)
 
-    frequencies = sift(in_corpus, wanted, "token")[0].groupBy("token").count()
+    frequencies = bloom_sift(in_corpus, wanted, "token")[0].groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("row_count"), "token", "offset", "length")
     prefixes = materialize(
         wanted.join(frequencies, "token", "left")
@@ -130,7 +130,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, shingle: int)
 
     # A candidate takes along only the words that a window around it could cover.
     first = F.greatest(F.col("place") - window + 1, F.lit(0))
-    candidates = sift(in_corpus, prefixes, "token")[0].select(
+    candidates = bloom_sift(in_corpus, prefixes, "token")[0].select(
         "key",
         "token",
         "place",

@@ -89,7 +89,7 @@ class ContentIndex:
 
 @leaves_only_its_result
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the content's ``digest``.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and its ``digest``.
 
     Equality and the keeper are those of ``ContentIndex``. Repeated rows each count and each get a
     result. A row is ``kept`` if it has its keeper's id, even a null one.

@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""A quality classifier: kernel ridge regression on document statistics, with calibration.
 
 Random Fourier features stand in for a Gaussian kernel (Rahimi and Recht, "Random Features for
 Large-Scale Kernel Machines", NIPS 2007), which makes the fit one linear system of fixed size. Each

@@ -105,7 +105,8 @@ WITH texts AS (
                    FOR n IN range(1, len(words) - size + 2)]) AS passage
     FROM worded JOIN lengths ON NOT is_item OR size = least(len(words), 10)
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.size)) AS hit
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.size)) AS hit
     FROM windows doc JOIN windows item USING (passage) WHERE item.is_item AND NOT doc.is_item
 )
 SELECT id AS doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,

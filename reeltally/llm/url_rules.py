@@ -32,15 +32,15 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """For every row of ``pages``: ``page_id``, ``host``, ``path``, its ``rule`` and the ``verdict``.
+    """For every row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     A rule has a ``host``, a ``path`` and a ``verdict``. It fits that host and its subdomains if the
     URL's path starts with its own. The longest rule wins, then the one with the longer host, then
     ``block``. Without a fitting rule, ``rule`` is null and the verdict is ``default``.
 
-    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``. Both
-    are empty if the ``url`` is null or has no ``://``. Null ids and repeated rows pass through. A
-    rule with a null host or verdict is ignored, and one with a null path fits every path.
+    The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``.
+    Both are empty if the ``url`` is null or has no ``://``. Null ids and repeated rows pass
+    through. A rule with a null host or verdict is ignored; one with a null path fits every path.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     addresses = checkpoint(

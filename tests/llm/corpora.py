@@ -19,7 +19,8 @@ def tokenizer_path(name):
 
 def prose(seed, length, syllables=("ta", "ri", "mon", "sel", "u", "ka", "do", "ven", "pi", "ch")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    words = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(length))
+    return " ".join(map("".join, words))
 
 
 def words_of(text):

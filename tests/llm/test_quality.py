@@ -65,5 +65,5 @@ def test_odd_rows_and_odd_labels_give_defined_scores(spark, labels, scores):
 def test_held_out_documents_are_classified(spark, sample_dir):
     held_out = quality_scores(spark, sample_dir).where("held_out")
     judged = held_out.join(read_table(spark, sample_dir, "labels"), "doc_id")
-    recalls = judged.groupBy("quality").agg(F.avg(F.expr("int(predicted = quality)")).alias("recall"))
+    recalls = judged.groupBy("quality").agg(F.expr("avg(int(predicted = quality)) AS recall"))
     assert sum(column(recalls, "recall")) / 2 > 0.9

@@ -34,9 +34,11 @@ def test_deeply_nested_rules_and_a_hot_url_across_many_ranges(spark, as_if_large
         return "".join(chance.choices(["/", "/x", "/xy", "/😀", "/."], k=chance.randrange(4)))
 
     rules = [(chance.choice(["allow", "block"]), host(1), path()) for _ in range(300)]
-    pages = [(n, f"http://{host(0)}{path()}{chance.choice(['', '?/x', '#/'])}") for n in range(2000)]
+    tails = ["", "?/x", "#/"]
+    pages = [(n, f"http://{host(0)}{path()}{chance.choice(tails)}") for n in range(2000)]
     pages += [(n, "https://A.AB.a/x/xy") for n in range(2000, 3000)]
-    pages += [(None, None), (None, None), (7, ""), (7, "a/x"), *pages[:9], (8, "x://a/" + "x" * 10**5)]
+    pages += [(None, None), (None, None), (7, ""), (7, "a/x"), *pages[:9]]
+    pages += [(8, "x://a/" + "x" * 10**5)]
     table = frame(spark, PAGES, pages).selectExpr("*", "1 AS host", "2 AS key", "3 AS verdict")
 
     result = judge_urls(table, frame(spark, RULES, rules))
@@ -61,6 +63,7 @@ def test_a_rule_fits_whole_labels_and_the_start_of_the_path(spark):
 def test_null_and_missing_rules_and_pages(spark):
     pages = frame(spark, PAGES, [(1, "x://a"), (2, "x://b/")])
     rules = frame(spark, RULES, [("allow", "A", None), (None, "b", "/"), ("allow", None, "/")])
-    assert by_key(judge_urls(pages, rules, "block"), "page_id", "verdict") == {1: "allow", 2: "block"}
+    verdicts = by_key(judge_urls(pages, rules, default="block"), "page_id", "verdict")
+    assert verdicts == {1: "allow", 2: "block"}
     assert by_key(judge_urls(pages, rule_table(spark, [])), "page_id", "rule") == {1: None, 2: None}
     assert rows_of(judge_urls(pages.limit(0), rules)) == []
