@@ -35,11 +35,10 @@ def register_movies(warehouse: Warehouse, from_scratch: bool = False) -> bool:
     if not _collisions(warehouse, backlog.current).isEmpty():
         warehouse.publish("refuse_keys", _reporting(warehouse, backlog.current, refused=True))
         return False
-    queue = identities.queue_movies(warehouse.read(tables.MOVIE_CONTROL), backlog.current)
     warehouse.publish(
         "register",
         *backlog.settling(),
-        Write(tables.MOVIE_CONTROL, queue),
+        _enqueuing(warehouse, backlog.current),
         _reporting(warehouse, backlog.current, refused=False),
     )
     return True
@@ -161,7 +160,6 @@ def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequen
         warehouse.publish("merge", log_verdicts)
         return
 
-    control = warehouse.read(tables.MOVIE_CONTROL)
     records = checked.records.where(F.col("delivery_id").isin(accepted))
     merge = Merge.of_verdicts(warehouse, verdicts, records)
     versions = merge.changes.selectExpr("explode(array(old.title, new.title)) AS title")
@@ -170,6 +168,7 @@ def _merge_and_register(warehouse: Warehouse, checked: Deliveries, group: Sequen
     history = identities.identity_history(contenders, merge.changes, accepted)
     history = materialize(history, "history")
 
+    control, _ = _queue_around(warehouse, history)
     # Bit n stands for the registration after the n-th accepted delivery.
     (refused,) = identities.usurping_identities(history, control).agg(F.bit_or("held")).first()
     registered = (2 ** len(accepted) - 1) & ~(refused or 0)
@@ -197,19 +196,34 @@ def _queueing(
     warehouse: Warehouse, history: DataFrame, registered: int, delivery_ids: list[str]
 ) -> list[Write]:
     """Writes that queue every identity which held at one of the ``registered`` deliveries."""
-    control = warehouse.read(tables.MOVIE_CONTROL)
+    control, _ = _queue_around(warehouse, history)
     seen = history.withColumn("held", F.col("held").bitwiseAND(registered)).where("held != 0")
     newcomers = seen.join(control, "source_movie_id", "left_anti").withColumn(
         "registered_by", F.get(F.lit(delivery_ids), identities.first_delivery(F.col("held")))
     )
     return [
-        Write(tables.MOVIE_CONTROL, identities.queue_movies(control, seen)),
+        _enqueuing(warehouse, seen),
         warehouse.appending(tables.MOVIE_REGISTRATIONS, newcomers),
     ]
 
 
+def _queue_around(warehouse: Warehouse, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queue rows that may have the key of a found identity, and the rest."""
+    return sift(warehouse.read(tables.MOVIE_CONTROL), found, "source_movie_id")
+
+
+def _enqueuing(warehouse: Warehouse, found: DataFrame) -> Write:
+    """A write that queues identities. Unless a stored row changes, it only appends."""
+    known, others = _queue_around(warehouse, found)
+    queued = identities.queue_movies(known, found)
+    if warehouse.folders(tables.MOVIE_CONTROL) and known.subtract(queued).isEmpty():
+        added = queued.join(known, "source_movie_id", "left_anti")
+        return warehouse.appending(tables.MOVIE_CONTROL, added)
+    return Write(tables.MOVIE_CONTROL, stack(others, queued))
+
+
 def _collisions(warehouse: Warehouse, found: DataFrame) -> DataFrame:
-    pool = identities.pooled_identities(found, warehouse.read(tables.MOVIE_CONTROL))
+    pool = identities.pooled_identities(found, _queue_around(warehouse, found)[0])
     return identities.key_collisions(pool)
 
 
