@@ -47,10 +47,10 @@ _MASK = 0xA282EAD8
 
 _INDEX = "doc_id long, file string, offset long, n_tokens long, start long"
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_TOKENS_AT_ONCE = 1 << 21
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_TOKENS_AT_ONCE = 1 << 19
 _TOKENS_PER_TASK = 1 << 23
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 class DamagedRecordError(ValueError):
@@ -187,11 +187,15 @@ class _Encoder:
             self._words, self._word_ids = self._words[:0], self._word_ids[:0]
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        known = len(self._words)
-        merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
-        self._words = merged.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(self._words[known:])])
-        by_word = self._word_ids.take(merged.indices[known:]).take(words.indices)
+        # The few words at hand are hashed, and the many remembered ones only looked up in them.
+        met = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.dictionary), -1, np.int32)
+        entries[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new_words = words.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(new_words)])
+        by_word = self._word_ids.take(entries).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
@@ -213,6 +217,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoding: Encoding)
                     stream.write(frame_record(doc_id, ids))
                     tokens += len(ids)
                 yield pa.RecordBatch.from_pylist(entries).add_column(0, "doc_id", doc_ids)
+                pa.default_memory_pool().release_unused()
     file_system.move(unfinished, f"{folder}/{name}")
 
 
