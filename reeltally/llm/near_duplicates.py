@@ -3,8 +3,9 @@
 1. Every document is sketched, and documents with equal sets are represented by one.
 2. Sketches that agree in a band of registers share a bucket. All buckets with the same smallest
    document make up that document's neighbourhood, so many bands do not multiply the work.
-3. A neighbourhood is cut into blocks of bounded size. Inside a block, similarity is estimated from
-   the registers and then verified on the full sets. Only a spanning forest leaves the task.
+3. A neighbourhood is cut into blocks of bounded size, and its texts, which are smaller than their
+   sets, go there. Inside a block, similarity is estimated from the registers and then verified on
+   the full sets. Only a spanning forest leaves the task.
 4. Where a neighbourhood had several blocks, their members still have to meet. Those already in
    its largest group need not meet each other, so a crowd of near copies costs linear work.
 """
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.arrays import Words, chunks, offsets_of, pack, ranges, run_sets, shingles, unpack
+from reeltally.llm.arrays import Words, chunks, offsets_of, ranges, run_sets, shingles, unpack
 from reeltally.llm.corpus import id_and_text, leaves_only_its_result, one_row_per_key
 from reeltally.llm.hyperminhash import (
     BUCKETS,
@@ -31,7 +32,7 @@ from reeltally.llm.hyperminhash import (
     zero_count_chances,
 )
 from reeltally.operators.components import connected_components
-from reeltally.operators.keyed import join_skewed, sift
+from reeltally.operators.keyed import bloom_sift, join_skewed
 from reeltally.session import materialize
 
 # An estimate rules a pair out only if it is this many standard errors below the threshold.
@@ -76,24 +77,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     kept with a null component. Rows that share an id share their links and their component.
     """
     docs = id_and_text(docs)
-    sketches = materialize(_describe(docs, similarity, with_sets=False), "sketches")
+    sketches = materialize(_sketches(docs, similarity), "sketches")
     classes = materialize(
         sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        .groupBy("digest", "registers")
+        .groupBy("digest", "n_shingles", "registers")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("row_count")),
         "classes",
     )
-    neighbours = materialize(_neighbours(classes, similarity), "neighbours")
-    wanted = materialize(neighbours.select("doc_id").distinct(), "wanted")
-    texts = sift(docs, wanted, "doc_id")[0].join(wanted, "doc_id", "left_semi")
-    sets = materialize(_describe(texts, similarity, with_sets=True).where("n_shingles > 0"), "sets")
-
     copied = classes.where("row_count > 1")
     originals = copied.selectExpr("digest", "doc_id AS b")
     copies = join_skewed(
         sketches.selectExpr("digest", "doc_id AS a"), originals, ["digest"], ["a"], "inner", copied
     )
-    groups = _linked_groups(neighbours, sets, copies.select("a", "b"), similarity)
+    groups = _linked_groups(docs, _neighbours(classes, similarity), copies["a", "b"], similarity)
     return sketches.join(groups, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
@@ -113,77 +109,84 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return one_row_per_key(docs, key, keys, "left_anti", per_text=True)
 
 
-def _describe(docs: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
-    """Each document's set size and registers, with the sorted ``shingles`` or just a ``digest``."""
-    content = "shingles" if with_sets else "digest"
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingle hashes, sorted, and its offset in them."""
+    words = Words.of(pc.ascii_lower(texts))
+    return run_sets(*shingles(words.hashes(), words.offsets, width))
+
+
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``n_shingles``, ``registers`` and a ``digest`` of its whole set."""
 
     def describe(batches):
         for batch in batches:
             for part in chunks(batch["text"]):
-                words = Words.of(pc.ascii_lower(batch["text"][part]))
-                hashes, offsets = run_sets(
-                    *shingles(words.hashes(), words.offsets, similarity.width)
-                )
-                registers = pack(sketch(hashes, offsets), np.arange(len(offsets)) * BUCKETS)
+                hashes, offsets = _shingle_sets(batch["text"][part], similarity.width)
+                sets = (hashes[start:end] for start, end in pairwise(offsets.tolist()))
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part],
                         "n_shingles": np.diff(offsets),
-                        "registers": registers,
-                        content: (pack if with_sets else _digests)(hashes, offsets),
+                        "registers": [row.tobytes() for row in sketch(hashes, offsets)],
+                        "digest": list(map(xxhash.xxh3_128_digest, sets)),
                     }
                 )
 
-    return docs.mapInArrow(
-        describe, f"doc_id long, n_shingles long, registers binary, {content} binary"
-    )
-
-
-def _digests(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(offsets.tolist())])
+    schema = "doc_id long, n_shingles long, registers binary, digest binary"
+    return docs.mapInArrow(describe, schema)
 
 
 def _neighbours(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` that shares a bucket, once for each ``leader``, a bucket's smallest id."""
+    """Each ``doc_id`` that shares a bucket, once for each ``leader``, a bucket's smallest id.
+
+    ``load`` is the room that it takes, and ``blocks`` how many its neighbourhood needs.
+    """
     width = registers_per_band(similarity.threshold, similarity.miss_rate)
 
     @F.arrow_udf("array<long>")
     def buckets_of(registers: pa.Array) -> pa.Array:
-        keys = band_keys(_as_registers(registers), width)
+        keys = band_keys(unpack(registers)[0].view(np.uint16).reshape(-1, BUCKETS), width)
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.reshape(-1))
 
-    members = sketches.select("doc_id", F.explode_outer(buckets_of("registers")).alias("bucket"))
+    members = sketches.select(
+        "doc_id",
+        (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"),
+        F.explode_outer(buckets_of("registers")).alias("bucket"),
+    )
     shared = materialize(
         members.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("row_count"))
         .where("row_count > 1"),
         "buckets",
     )
-    members, _ = sift(members, shared, "bucket")
+    members, _ = bloom_sift(members, shared, "bucket")
     led = join_skewed(members, shared.drop("row_count"), ["bucket"], ["doc_id"], "inner", shared)
-    return led.select("leader", "doc_id").distinct()
+    neighbours = materialize(led.select("leader", "doc_id", "load").distinct(), "neighbours")
+    blocks = _blocks_for(F.sum("load"), similarity).alias("blocks")
+    return materialize(_with_totals(neighbours, "leader", blocks), "neighbours")
 
 
 def _linked_groups(
-    neighbours: DataFrame, sets: DataFrame, known: DataFrame, similarity: Similarity
+    docs: DataFrame, neighbours: DataFrame, known: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The ``component_id`` of each ``doc_id`` with a link, be it ``known`` or to a neighbour."""
-    loads = sets.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"))
-    members = neighbours.join(loads, "doc_id")
-    members = _with_totals(members, "leader", _blocks_for(F.sum("load"), similarity).alias("blocks"))
-    members = materialize(members, "members")
-    seats = members.select("doc_id", "leader", _block_among("blocks").alias("block")).selectExpr(
+    seats = neighbours.withColumn("block", _block_among("blocks")).selectExpr(
         "doc_id", "leader", "block", "block AS low", "block AS high", "doc_id AS component"
     )
-    groups = connected_components(known.unionByName(_links(seats, sets, similarity)))
+    texts, _ = bloom_sift(docs, neighbours, "doc_id")
+    groups = connected_components(known.unionByName(_links(seats, texts, similarity)))
 
-    crowded = members.where("blocks > 1").select("leader", "doc_id", "load")
+    crowded = neighbours.where("blocks > 1").drop("blocks")
     if not crowded.isEmpty():
-        crowded = crowded.join(_loners(sets, crowded, similarity), "doc_id", "left_anti")
-        labelled = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        texts = bloom_sift(docs, crowded, "doc_id")[0].join(crowded, "doc_id", "left_semi")
+        texts = materialize(texts, "crowded-texts")
+        labelled = (
+            crowded.join(_loners(texts, similarity), "doc_id", "left_anti")
+            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id"))
+        )
         seats = _seats_across_blocks(materialize(labelled, "crowded"), similarity)
-        bridges = materialize(_links(seats, sets, similarity), "bridges")
+        bridges = materialize(_links(seats, texts, similarity), "bridges")
         if not bridges.isEmpty():
             groups = connected_components(bridges.union(groups))
 
@@ -191,28 +194,30 @@ def _linked_groups(
     return named.selectExpr("node AS doc_id", "component_id")
 
 
-def _loners(sets: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Crowded documents with too many shingles of their own to be linked with any of the others.
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents with too many shingles of their own to be linked with any of the others.
 
-    They are drawn together by boilerplate, and would otherwise all have to be compared.
+    Boilerplate draws them into one neighbourhood, where they would otherwise all be compared.
     """
 
     @F.arrow_udf("array<long>")
-    def listed(sets: pa.Array) -> pa.Array:
-        data, offsets = unpack(sets)
-        return pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
+    def set_of(texts: pa.Array) -> pa.Array:
+        sets = (_shingle_sets(texts[part], similarity.width) for part in chunks(texts))
+        return pa.concat_arrays(
+            [pa.ListArray.from_arrays(offsets, hashes.view(np.int64)) for hashes, offsets in sets]
+        )
 
-    size = F.col("n_shingles")
+    size = F.col("size")
     return (
-        sets.join(crowded, "doc_id", "left_semi")
-        .select("doc_id", size, F.explode_outer(listed("shingles")).alias("shingle"))
+        texts.select("doc_id", set_of("text").alias("hashes"))
+        .selectExpr("doc_id", "bigint(size(hashes)) AS size", "explode_outer(hashes) AS shingle")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.min(size).alias("n_shingles"), F.count("*").alias("n"))
-        .where("n = 1")
+        .agg(F.min("doc_id").alias("doc_id"), F.min(size).alias("size"), F.count("*").alias("uses"))
+        .where("uses = 1")
         .groupBy("doc_id", size)
         .agg(F.count("*").alias("own"))
         .where(~similarity.is_reached(size - F.col("own"), size))
-        .join(sets.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
+        .join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
     )
 
 
@@ -244,28 +249,28 @@ def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``a`` to ``b`` between the components that meet in blocks ``low`` and ``high``."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, similarity)
 
-    tiles = seats.join(sets, "doc_id").groupBy("leader", "low", "high")
+    tiles = seats.join(texts, "doc_id").groupBy("leader", "low", "high")
     return tiles.applyInArrow(link, "a long, b long")
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare the documents of a tile's low block with all that are not yet in their component."""
-    registers = _as_registers(tile["registers"].combine_chunks())
-    hashes = unpack(tile["shingles"].combine_chunks())[0].view(np.uint64)
-    sizes, before = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
-    offsets, chances, after = offsets_of(sizes), zero_count_chances(sizes), before.copy()
+    hashes, offsets = _shingle_sets(tile["text"].combine_chunks(), similarity.width)
+    sizes, before = np.diff(offsets), tile["component"].to_numpy()
+    registers, chances, after = sketch(hashes, offsets), zero_count_chances(sizes), before.copy()
     blocks, threshold = tile["block"].to_numpy(), similarity.threshold
     waiting = blocks == tile["high"][0].as_py()
 
-    for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
+    for one in np.flatnonzero((blocks == tile["low"][0].as_py()) & (sizes > 0)):
         waiting[one] = False
-        fitting = similarity.is_reached(np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one]))
+        smaller, larger = np.minimum(sizes, sizes[one]), np.maximum(sizes, sizes[one])
+        fitting = similarity.is_reached(smaller, larger)
         others = np.flatnonzero(waiting & fitting & (after != after[one]))
         if not len(others):
             continue
@@ -297,7 +302,3 @@ def _blocks_for(load: Column, similarity: Similarity) -> Column:
 
 def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id"), blocks)
-
-
-def _as_registers(column: pa.Array) -> np.ndarray:
-    return unpack(column)[0].view(np.uint16).reshape(-1, BUCKETS)
