@@ -13,6 +13,7 @@ and as ``start`` the number of tokens before it. It is written last, so it marks
 Executors reach the folder through ``pyarrow.fs``: a shared mount, HDFS or an object store.
 """
 
+import os
 import struct
 import uuid
 import zlib
@@ -47,7 +48,10 @@ _MASK = 0xA282EAD8
 
 _INDEX = "doc_id long, file string, offset long, n_tokens long, start long"
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+# A word that texts hardly ever have. Where one does, words are encoded one by one.
+_MARK = "\x01"
+
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _TOKENS_AT_ONCE = 1 << 19
 _TOKENS_PER_TASK = 1 << 23
 _REMEMBERED_BYTES = 32 << 20
@@ -158,6 +162,8 @@ class _Encoder:
     """One task's tokenizer, with a bounded memory of the words that it has encoded."""
 
     def __init__(self, encoding: Encoding):
+        # A task has one core, so the library's own threads would only add overhead.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._encoding, self._tokenizer = encoding, Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -182,6 +188,18 @@ class _Encoder:
             parts.append(pa.array([each.ids for each in encoded], self._lists))
         return pa.concat_arrays(parts)
 
+    def _each(self, words: pa.Array) -> pa.Array:
+        """``_whole`` for words, at half the cost: many go as one text, with a mark after each."""
+        marked = pc.binary_join_element_wise(words, _MARK, " ")
+        groups = pa.ListArray.from_arrays([*range(0, len(words), 50), len(words)], marked)
+        ids = self._whole(pc.binary_join(groups, " ")).flatten().to_numpy()
+        mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._whole(words)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
     def _by_word(self, texts: pa.Array) -> pa.Array:
         if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._words, self._word_ids = self._words[:0], self._word_ids[:0]
@@ -194,7 +212,7 @@ class _Encoder:
         new_words = words.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(new_words)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._each(new_words)])
         by_word = self._word_ids.take(entries).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
@@ -217,7 +235,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoding: Encoding)
                     stream.write(frame_record(doc_id, ids))
                     tokens += len(ids)
                 yield pa.RecordBatch.from_pylist(entries).add_column(0, "doc_id", doc_ids)
-                pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
     file_system.move(unfinished, f"{folder}/{name}")
 
 

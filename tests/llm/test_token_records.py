@@ -38,7 +38,7 @@ def test_files_and_index_give_back_every_odd_row(spark, tmp_path, monkeypatch, e
     monkeypatch.setattr(token_records, "_TEXT_BYTES_AT_ONCE", 500)
     monkeypatch.setattr(token_records, "_REMEMBERED_BYTES", 3000)
     rows = [*odd_documents(), (12, "e ́ it 's ΟΔΟΣ a\x1cb\x85c d")]
-    rows += [(n, prose(n, 40)) for n in range(100, 200)]
+    rows += [(n, prose(n, 40)) for n in range(100, 200)] + [(200, "the mark\x01 itself \x01")]
     path = tmp_path / "token records"
     write_token_records(documents(spark, rows), str(path), encoding)
 
