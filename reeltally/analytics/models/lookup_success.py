@@ -97,5 +97,7 @@ def _score(training: DataFrame, unseen: DataFrame) -> DataFrame:
     ).fit(encoded(training))
     if model.summary.totalIterations >= _MOST_STEPS:
         raise ArithmeticError(f"The lookup model has not converged in {_MOST_STEPS} steps")
+    # The summary holds the session, which cannot be sent to a task once it has made an observation.
+    model._java_obj.setSummary(unseen.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(encoded(unseen))
     return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
