@@ -9,6 +9,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from io import BufferedReader
@@ -57,17 +58,21 @@ class SharedFolder:
     def make(self) -> None:
         self._system.create_dir(self._path(""))
 
-    def create(self, name: str, parts: Iterable[bytes]) -> None:
-        """Make a file appear whole or not at all. An existing one stays as it is."""
-        if self.has(name):
-            return
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
+        """A stream whose content appears under ``name`` whole or not at all."""
         self.make()
         unfinished = self._path(f"{uuid.uuid4().hex}.unfinished")
         with self._system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-            for part in parts:
-                stream.write(part)
+            yield stream
         self._system.move(unfinished, self._path(name))
 
+    def create(self, name: str, parts: Iterable[bytes]) -> None:
+        """Write a new file. An existing one stays as it is."""
+        if not self.has(name):
+            with self.writing(name) as stream:
+                stream.writelines(parts)
+
     @cached_property
     def _location(self) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.uri))
