@@ -15,7 +15,6 @@ Executors reach the folder through ``pyarrow.fs``: a shared mount, HDFS or an ob
 
 import os
 import struct
-import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +35,7 @@ from reeltally.llm.corpus import corpus_bytes, id_and_text, share, valid_text
 from reeltally.operators.ordered import running_totals
 from reeltally.session import materialize, temporary_scratch
 from reeltally.sources.files import Folder
+from reeltally.sources.task_files import SharedFolder
 
 FILE_BYTES = 128 << 20
 
@@ -108,7 +107,7 @@ def write_token_records(
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(path)
-    uri, shared = folder.qualified(), share(spark, encoding)
+    target, shared = SharedFolder(folder.qualified()), share(spark, encoding)
 
     # Whole waves of tasks, since each task encodes one file from start to end.
     wave = spark.sparkContext.defaultParallelism
@@ -118,7 +117,7 @@ def write_token_records(
         docs.repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
         .select("doc_id", valid_text())
-        .mapInArrow(lambda batches: _write_file(batches, uri, shared.value), _INDEX),
+        .mapInArrow(lambda batches: _write_file(batches, target, shared.value), _INDEX),
         "records",
     )
     sizes = written.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
@@ -136,13 +135,14 @@ def read_token_records(spark: SparkSession, path: str, seed: int | None = None)
     Records come in stored order or, given a ``seed``, in a shuffled order that the seed fixes.
     """
     folder = Folder(spark, path)
-    uri, index = folder.qualified(), spark.read.schema(_INDEX).parquet(folder.uri("index"))
+    source = SharedFolder(folder.qualified())
+    index = spark.read.schema(_INDEX).parquet(folder.uri("index"))
     tasks = (index.agg(F.sum("n_tokens")).first()[0] or 0) // _TOKENS_PER_TASK + 1
     order = F.col("start") if seed is None else F.xxhash64(F.lit(seed), "start")
     return (
         index.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), order)
         .sortWithinPartitions(order)
-        .mapInArrow(lambda batches: _read_at(batches, uri), "doc_id long, start long, ids binary")
+        .mapInArrow(lambda rows: _read_at(rows, source), "doc_id long, start long, ids binary")
     )
 
 
@@ -217,14 +217,11 @@ class _Encoder:
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoding: Encoding):
+def _write_file(batches: Iterator[pa.RecordBatch], folder: SharedFolder, encoding: Encoding):
     """Write a partition as one file. Yields its index, with ``start`` counted within the file."""
-    file_system, folder = FileSystem.from_uri(uri)
-    file_system.create_dir(folder)
     name = f"part-{TaskContext.get().partitionId():08d}.records"
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     encoder, tokens = _Encoder(encoding), 0
-    with file_system.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
+    with folder.writing(name) as stream:
         for batch in batches:
             for part in chunks(batch["text"], _TEXT_BYTES_AT_ONCE):
                 doc_ids, entries = batch["doc_id"][part], []
@@ -236,18 +233,16 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str, encoding: Encoding)
                     tokens += len(ids)
                 yield pa.RecordBatch.from_pylist(entries).add_column(0, "doc_id", doc_ids)
             pa.default_memory_pool().release_unused()
-    file_system.move(unfinished, f"{folder}/{name}")
 
 
-def _read_at(batches: Iterator[pa.RecordBatch], uri: str):
+def _read_at(batches: Iterator[pa.RecordBatch], folder: SharedFolder):
     """The records of some index entries, in their order. Each run opens a file only once."""
-    file_system, folder = FileSystem.from_uri(uri)
     for batch in batches:
         for part in runs_of_size(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
             entries, found = batch[part], {}
             places = [(entry["file"], entry["offset"]) for entry in entries.to_pylist()]
             for name, in_file in groupby(sorted(places), key=lambda place: place[0]):
-                with file_system.open_input_file(f"{folder}/{name}") as stream:
+                with folder.open(name) as stream:
                     for place in in_file:
                         stream.seek(place[1])
                         if (record := next(scan_records(stream), None)) is None:
