@@ -20,8 +20,10 @@ from reeltally.llm.corpus import (
 from reeltally.operators.keyed import bloom_sift, join_skewed, stack
 from reeltally.session import materialize
 
-# A run of ASCII letters, ASCII digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are parted by any ASCII character but a letter or digit. Java looks listed characters up
+# in a table, which is more than twice as fast as testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def benchmark_overlap(
