@@ -22,6 +22,9 @@ FILE_BYTES = 128 << 20
 
 _ROUNDS = 6
 
+# Shards are written once and read in every epoch, which is worth some more compression.
+_ZSTD_LEVEL = 7
+
 
 @dataclass(frozen=True)
 class FeistelPermutation:
@@ -100,6 +103,7 @@ def write_shards(
         )
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard")
+        .option("parquet.compression.codec.zstd.level", _ZSTD_LEVEL)
         .parquet(path, compression="zstd")
     )
     return spark.read.schema(placed.schema).parquet(path).to(placed.schema.toNullable())
