@@ -9,7 +9,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.session import configure, scratch_folder, temporary_scratch
+from reeltally.operators.keyed import BLOOM_WORDS, bloom_sift, stack
+from reeltally.session import configure, materialize, scratch_folder, temporary_scratch
+
+# With more ids a Bloom filter stops under half of the other rows, too few to pay for a second scan.
+SIFTED_IDS = 32 * BLOOM_WORDS
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -48,23 +52,32 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(Parcel())
 
 
-def one_row_per_key(
-    docs: DataFrame, key: Column, keys: DataFrame, how: str, per_text: bool = False
-) -> DataFrame:
-    """The ``docs`` that a semi or anti join of ``key`` with ``keys.key`` leaves, one for each key.
+def drop_rows(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """One row of ``docs``, the longest, for each ``key`` that is not among ``dropped.key``.
 
-    Of rows with one key the longest text stays, then the first in sort order; with ``per_text``,
-    each distinct text does. The columns are those of ``docs``, whatever their names.
+    A key is a struct with the document's ``id`` as a field. Texts whose id is neither dropped nor
+    repeated go around the shuffle, and a task sends at most one row for each of the other keys.
+    The columns are those of ``docs``, whatever their names.
     """
-    alike = Window.partitionBy("key", *([F.xxhash64("row.text")] if per_text else []))
-    longest = alike.orderBy(F.length("row.text").desc_nulls_last(), "row.text")
-    return (
-        docs.select(F.struct("*").alias("row"), key.alias("key"))
-        .join(keys, "key", how)
-        .withColumn("place", F.row_number().over(longest))
-        .where("place = 1")
-        .select("row.*")
+    own_id = F.col("doc_id").cast("bigint").alias("id")
+    repeated = docs.groupBy(own_id).count().where("count > 1").select("id")
+    disputed = materialize(stack(dropped.select("key.id", "key"), repeated), "disputed")
+
+    rows = docs.select(own_id, key.alias("key"), F.struct("*").alias("row"))
+    undisputed = rows.limit(0)
+    if disputed.count() <= SIFTED_IDS:
+        rows, undisputed = bloom_sift(rows, disputed, "id")
+
+    # A dropped key joins its rows as a null that takes the first place from them.
+    precedence = Window.partitionBy("key").orderBy(
+        F.isnotnull("row"), F.length("row.text").desc_nulls_last(), F.xxhash64("row.text")
+    )
+    winners = (
+        stack(rows, disputed.where("key IS NOT NULL"))
+        .withColumn("place", F.row_number().over(precedence))
+        .where("place = 1 AND row IS NOT NULL")
     )
+    return undisputed.select("row.*").union(winners.select("row.*"))
 
 
 def leaves_only_its_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:

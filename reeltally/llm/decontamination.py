@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import (
     ascii_lower,
+    drop_rows,
     id_and_text,
     leaves_only_its_result,
-    one_row_per_key,
     row_key,
 )
 from reeltally.operators.keyed import bloom_sift, join_skewed, stack
@@ -70,7 +70,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which ``benchmark_overlap`` hits no word. Repeats stay once."""
     found = _occurrences(id_and_text(docs), _item_windows(benchmark, window), window, shingle)
-    return one_row_per_key(docs, row_key(), found.select("key").distinct(), "left_anti")
+    return drop_rows(docs, row_key(), found.select("key").distinct())
 
 
 def _words(text: Column) -> Column:

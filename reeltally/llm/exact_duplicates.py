@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import chunks
-from reeltally.llm.corpus import corpus_bytes, id_and_text, leaves_only_its_result, one_row_per_key
+from reeltally.llm.corpus import corpus_bytes, drop_rows, id_and_text, leaves_only_its_result
 from reeltally.llm.cuckoo import CuckooFilter
 from reeltally.operators.keyed import join_skewed
 from reeltally.session import materialize
@@ -104,14 +104,9 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row, unchanged, of each group of equal texts: the keeper of ``ContentIndex``."""
-    own_id = F.col("doc_id").cast("bigint")
-    key = F.struct(own_id.alias("keep_id"), _digest(_content()).alias("digest"))
-    return one_row_per_key(docs, key, _keepers(docs), "left_semi")
-
-
-@leaves_only_its_result
-def _keepers(docs: DataFrame) -> DataFrame:
-    return ContentIndex.of(docs).groups().select(F.struct("keep_id", "digest").alias("key"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("id"), _digest(_content()).alias("digest"))
+    copies = exact_duplicate_groups(docs).where("NOT kept")
+    return drop_rows(docs, key, copies.selectExpr("struct(doc_id AS id, digest) AS key"))
 
 
 def _content() -> Column:

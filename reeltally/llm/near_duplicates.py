@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import Words, chunks, offsets_of, ranges, run_sets, shingles, unpack
-from reeltally.llm.corpus import id_and_text, leaves_only_its_result, one_row_per_key
+from reeltally.llm.corpus import drop_rows, id_and_text, leaves_only_its_result, row_key
 from reeltally.llm.hyperminhash import (
     BUCKETS,
     band_keys,
@@ -100,13 +100,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps. A repeated row stays once."""
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept")
-    own_id = F.col("doc_id").cast("bigint")
-    # Rows without an id are spread by their text, lest they all meet in one task.
-    spread = F.when(own_id.isNull(), F.xxhash64("text")).otherwise(0)
-    key = F.struct(own_id.alias("doc_id"), spread.alias("spread"))
-    keys = dropped.selectExpr("struct(doc_id, 0L AS spread) AS key")
-    return one_row_per_key(docs, key, keys, "left_anti", per_text=True)
+    ids = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    keys = id_and_text(docs).select("doc_id", row_key().alias("key")).distinct()
+    return drop_rows(docs, row_key(), join_skewed(keys, ids, ["doc_id"], ["key"], "left_semi"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
