@@ -107,9 +107,10 @@ class Merge:
         Once movies have been registered, the moved records are noted for the next registration.
         """
         writes = [
-            self.warehouse.editing(
+            self.warehouse.patching(
                 tables.BRONZE_REVENUE,
                 revenue_merge.touched_dates(self.changes),
+                lambda stored: sift(stored, self.changes, "id"),
                 lambda stored: revenue_merge.apply_changes(stored, self.changes),
             ),
             self.warehouse.upserting(tables.DELIVERY_LOG, self.verdicts),
