@@ -83,3 +83,32 @@ def test_a_patch_lays_scattered_rows_out_anew(warehouse, monkeypatch):
     ingest.merge_staged_files(warehouse, "run")
     files = files_of(warehouse, BRONZE_REVENUE)
     assert [name for file in files for name in file.read()["id"].to_pylist()] == sorted(KEYS)
+
+
+def test_facts_take_their_layout_from_the_cleaned_revenue_without_a_shuffle(spark, warehouse):
+    warehouse.publish("clean", rebuilding(warehouse, SILVER_REVENUE))
+    with shuffled(spark) as moved:
+        warehouse.publish("facts", rebuilding(warehouse, FACT_DAILY_REVENUE))
+    assert moved["rows"] == 0
+    assert sorted(column(warehouse.read(FACT_DAILY_REVENUE), "revenue_id")) == sorted(KEYS)
+    for file in files_of(warehouse, FACT_DAILY_REVENUE):
+        keys = file.read()["movie_key"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_laying_out_mixed_movies_shuffles_no_more_than_grouped_ones(spark, warehouse_of):
+    def bytes_shuffled(movie):
+        rows = spark.range(100_000, numPartitions=1).selectExpr(
+            "string(id) AS revenue_id",
+            f"xxhash64({movie}) AS source_movie_id",
+            "date'2020-01-01' AS revenue_date",
+            f"sha2(string({movie}), 512) AS source_title",
+            "1 AS revenue",
+            "1 AS theaters",
+            "'Acme' AS distributor",
+        )
+        with shuffled(spark) as moved:
+            warehouse_of({}).publish("clean", Write(SILVER_REVENUE, rows))
+        return moved["bytes"]
+
+    assert bytes_shuffled("id % 5000") < 1.5 * bytes_shuffled("id div 20")
