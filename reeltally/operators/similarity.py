@@ -20,6 +20,11 @@ _CROWDED = 16
 # In a join that pairs rows up, each row of a hot key meets many, so slices are kept small.
 PAIRED_ROWS_PER_SLICE = 2_000
 
+# Unrelated sketches differ in only half their bits, which similar texts may do too if they are
+# long. So a text of more pieces than this has a wide sketch beside its narrow one.
+_LONG = 64
+_NARROW_WORDS, _WIDE_WORDS = 2, 16
+
 
 def pieces(text: Column | str) -> Column:
     """The distinct runs of three consecutive code points in ``text``."""
@@ -37,65 +42,82 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
 
     numbered = texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
     numbered = materialize(numbered, "texts")
-    signatures = _signatures(materialize(_profiles(numbered, part, whole), "profiles"), part, whole)
+    candidates = _candidates(numbered, part, whole)
+    for suffix in "ab":
+        texts_of_side = numbered.selectExpr(f"id AS id_{suffix}", f"text AS text_{suffix}")
+        candidates = candidates.join(texts_of_side, f"id_{suffix}")
+    # Pieces take many times the room of their text, so they are cut after the last shuffle.
+    return (
+        candidates.withColumns({"pieces_a": pieces("text_a"), "pieces_b": pieces("text_b")})
+        .selectExpr(
+            "text_a",
+            "text_b",
+            "bigint(size(array_intersect(pieces_a, pieces_b))) AS shared",
+            "bigint(size(pieces_a) + size(pieces_b)) AS sizes",
+        )
+        .where(_is_enough("shared", "sizes", part, whole))
+        .selectExpr("text_a", "text_b", "shared / (sizes - shared) AS similarity")
+    )
+
 
-    # Sets of these sizes reach the threshold only by sharing part / (part + whole) of their sum.
-    def leaves_enough(shared: str, sizes: str) -> str:
-        return f"{shared} * {part + whole} >= ({sizes}) * {part}"
+def _candidates(numbered: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` that share a signature and that their sketches leave open."""
+    signatures = _signatures(materialize(_profiles(numbered, part, whole), "profiles"), part, whole)
 
     def side(suffix: str) -> DataFrame:
         names = [name for name in signatures.columns if name != "signature"]
         return signatures.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
+    def sketches_allow(sketch: str, words: int) -> str:
+        unshared = " + ".join(f"bit_count({sketch}_a.w{n} ^ {sketch}_b.w{n})" for n in range(words))
+        shared = f"((size_a + size_b - ({unshared})) div 2)"
+        return _is_enough(shared, "size_a + size_b", part, whole)
+
     # Spark underestimates exploded rows, so it is told not to broadcast them.
-    shorter = side("b").where(leaves_enough("reach_b", "2 * size_b")).hint("merge")
     met = join_salted(
-        side("a"), shorter, ["signature"], ["id_a"], "inner", rows_per_slice=PAIRED_ROWS_PER_SLICE
+        side("a"),
+        side("b").where(_is_enough("reach_b", "2 * size_b", part, whole)),
+        ["signature"],
+        ["id_a"],
+        "inner",
+        rows_per_slice=PAIRED_ROWS_PER_SLICE,
+        hint="merge",
     )
-    unshared = "bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)"
-    candidates = (
+    return (
         met.where("size_a > size_b OR (size_a = size_b AND id_a > id_b)")
-        .where(leaves_enough("least(reach_a, reach_b)", "size_a + size_b"))
-        .where(leaves_enough(f"((size_a + size_b - ({unshared})) div 2)", "size_a + size_b"))
+        .where(_is_enough("least(reach_a, reach_b)", "size_a + size_b", part, whole))
+        .where(sketches_allow("narrow", _NARROW_WORDS))
+        .where(f"size_b <= {_LONG} OR {sketches_allow('wide', _WIDE_WORDS)}")
         .select("id_a", "id_b")
         .distinct()
     )
-    for suffix in "ab":
-        texts_of_side = numbered.selectExpr(f"id AS id_{suffix}", f"text AS text_{suffix}")
-        candidates = candidates.join(
-            texts_of_side.withColumn(f"pieces_{suffix}", pieces(f"text_{suffix}")), f"id_{suffix}"
-        )
-    return (
-        candidates.selectExpr(
-            "text_a",
-            "text_b",
-            "bigint(size(array_intersect(pieces_a, pieces_b))) AS shared",
-            "bigint(size(pieces_a) + size(pieces_b)) AS sizes",
-        )
-        .where(leaves_enough("shared", "sizes"))
-        .selectExpr("text_a", "text_b", "shared / (sizes - shared) AS similarity")
-    )
 
 
 def _profiles(numbered: DataFrame, part: int, whole: int) -> DataFrame:
-    """Each text's ``size``, its ``rarest`` pieces and a 128-bit sketch of all of them.
+    """Each text's ``size``, its ``rarest`` pieces and a ``narrow`` and ``wide`` sketch of all.
 
-    Every bit in which two sketches differ stands for a piece that only one of the texts has.
+    Each piece flips one bit, so shared pieces cancel out however many they are, and every bit in
+    which two sketches differ stands for a piece that only one of the texts has.
     """
     occurrences = numbered.select("id", F.explode(pieces("text")).alias("piece")).select(
         "id", F.xxhash64("piece").alias("piece")
     )
     counts = occurrences.groupBy("piece").agg(F.count("*").alias("row_count"))
     counts = materialize(counts, "piece-counts")
-    bit = "shiftleft(1L, int(piece & 63))"
+
+    def sketch(words: int) -> Column:
+        word, bit = f"pmod(piece >> 6, {words})", "shiftleft(1L, int(piece & 63))"
+        flips = (f"bit_xor(if({word} = {n}, {bit}, 0L)) AS w{n}" for n in range(words))
+        return F.struct(*map(F.expr, flips))
+
     return (
         join_skewed(occurrences, counts, ["piece"], spread_by=["id"], counts=counts)
         .groupBy("id")
         .agg(
             F.expr("count(*) AS size"),
             F.expr("sort_array(collect_list(struct(row_count, piece))) AS ordered"),
-            F.expr(f"bit_or(if(piece < 0, {bit}, 0L)) AS low"),
-            F.expr(f"bit_or(if(piece < 0, 0L, {bit})) AS high"),
+            sketch(_NARROW_WORDS).alias("narrow"),
+            F.when(F.count("*") > _LONG, sketch(_WIDE_WORDS)).alias("wide"),
         )
         .selectExpr(
             "* EXCEPT (ordered)", f"slice(ordered, 1, int({_spare(part, whole)}) + 2) AS rarest"
@@ -119,14 +141,19 @@ def _signatures(profiles: DataFrame, part: int, whole: int) -> DataFrame:
         .selectExpr(
             "id",
             "size",
-            "low",
-            "high",
+            "narrow",
+            "wide",
             "xxhash64(rarest[first].piece, rarest[second].piece) AS signature",
             "size - second + if(second > first, 1, 0) AS reach",
         )
     )
 
 
+def _is_enough(shared: str, sizes: str, part: int, whole: int) -> str:
+    """Two sets reach the threshold only by sharing part / (part + whole) of their summed sizes."""
+    return f"{shared} * {part + whole} >= ({sizes}) * {part}"
+
+
 def _spare(part: int, whole: int) -> str:
     """How many of a text's pieces a similar text can lack."""
     return f"(size * {whole - part} div {whole})"

@@ -112,3 +112,14 @@ def test_laying_out_mixed_movies_shuffles_no_more_than_grouped_ones(spark, wareh
         return moved["bytes"]
 
     assert bytes_shuffled("id % 5000") < 1.5 * bytes_shuffled("id div 20")
+
+
+def test_long_texts_with_common_words_are_not_shuffled_pair_by_pair(spark):
+    chance = random.Random(4)
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(40)]
+    texts = [" ".join(chance.choices(words, k=50)) for _ in range(200)]
+    texts.append(texts[0] + " 2")
+    numbered = frame(spark, "id bigint, text string", enumerate(texts))
+    assert similarity._candidates(numbered, 4, 5).count() < len(texts)
+    found = similarity.similar_texts(numbered, 0.8).collect()
+    assert [{row.text_a, row.text_b} for row in found] == [{texts[0], texts[-1]}]
