@@ -123,3 +123,10 @@ def test_long_texts_with_common_words_are_not_shuffled_pair_by_pair(spark):
     assert similarity._candidates(numbered, 4, 5).count() < len(texts)
     found = similarity.similar_texts(numbered, 0.8).collect()
     assert [{row.text_a, row.text_b} for row in found] == [{texts[0], texts[-1]}]
+
+
+@pytest.mark.parametrize("table", [BRONZE_REVENUE, REVENUE_FILES], ids=lambda table: table.name)
+def test_tables_are_stored_with_the_denser_codec(warehouse, table):
+    warehouse.publish("copy", Write(table, warehouse.read(table)))
+    filled = [file.metadata for file in files_of(warehouse, table) if file.metadata.num_rows]
+    assert {file.row_group(0).column(0).compression for file in filled} == {"ZSTD"}
