@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reeltally import states
 from reeltally.functions.keys import movie_key
-from reeltally.operators.keyed import first_per_key, join_few, join_skewed, stack
+from reeltally.operators.keyed import first_per_key, join_few, join_skewed, sift, stack
+from reeltally.session import materialize
 from reeltally.sources.tables import MOVIE_CONTROL
 
 IDENTITY = ("source_title", "first_revenue_date", "first_distributor")
@@ -66,6 +67,24 @@ def assign_movie_keys(revenue: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def sift_stale_keys(revenue: DataFrame, identities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the revenue into the rows that ``assign_movie_keys`` may change, and the rest.
+
+    Only the distinct pairs of title and key are shuffled to find them.
+    """
+    pair = F.xxhash64("title", "source_movie_id")
+    current = identities.selectExpr("source_title AS title", "source_movie_id AS _current")
+    stale = (
+        revenue.select("title", "source_movie_id")
+        .distinct()
+        .join(current, "title")
+        .where("source_movie_id IS DISTINCT FROM _current")
+        .select(pair.alias("_pair"))
+    )
+    suspects, rest = sift(revenue.withColumn("_pair", pair), materialize(stale, "stale"), "_pair")
+    return suspects.drop("_pair"), rest.drop("_pair")
+
+
 def stale_key_months(revenue: DataFrame, identities: DataFrame) -> DataFrame:
     """A ``revenue_date`` in each month where some row lacks its title's current key."""
     current = identities.select(F.col("source_title").alias("title"), "source_movie_id")

@@ -138,14 +138,22 @@ class _Backlog:
     def settling(self, changes: DataFrame | None = None) -> list[Write]:
         """Writes for the keys and summaries. A merge's ``changes`` can go in the same pass."""
 
+        def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            stale, others = identities.sift_stale_keys(rows, self.current)
+            if changes is None:
+                return stale, others
+            replaced, others = sift(others, changes, "id")
+            return stack(stale, replaced), others
+
         def edit(rows: DataFrame) -> DataFrame:
             merged = rows if changes is None else revenue_merge.apply_changes(rows, changes)
             return identities.assign_movie_keys(merged, self.current)
 
         changed = [] if changes is None else [revenue_merge.touched_dates(changes)]
+        touched = stack(self.dates, *changed)
         no_moves = empty(self.warehouse.spark, tables.UNREGISTERED_MOVES)
         return [
-            self.warehouse.editing(tables.BRONZE_REVENUE, stack(self.dates, *changed), edit),
+            self.warehouse.patching(tables.BRONZE_REVENUE, touched, split, edit),
             Write(tables.TITLE_SUMMARIES, stack(self.settled, self.current)),
             Write(tables.UNREGISTERED_MOVES, no_moves),
         ]

@@ -130,3 +130,11 @@ def test_tables_are_stored_with_the_denser_codec(warehouse, table):
     warehouse.publish("copy", Write(table, warehouse.read(table)))
     filled = [file.metadata for file in files_of(warehouse, table) if file.metadata.num_rows]
     assert {file.row_group(0).column(0).compression for file in filled} == {"ZSTD"}
+
+
+def test_streamed_files_are_registered_without_shuffling_keyed_rows(spark, warehouse):
+    with shuffled(spark) as moved:
+        uploads = stream_table(warehouse.base, REVENUE_FILES)
+        start_file_ingest(warehouse, uploads, "run").awaitTermination()
+    assert moved["rows"] < ROWS / 10
+    assert by_key(warehouse.read(BRONZE_REVENUE), "id", "source_movie_id") == KEYS
