@@ -68,8 +68,11 @@ def current_identities(warehouse: Warehouse) -> DataFrame:
 def rekeying(warehouse: Warehouse, current: DataFrame) -> Write:
     """A write that gives all revenue rows their current key, in the months where one differs."""
     touched = identities.stale_key_months(warehouse.read(tables.BRONZE_REVENUE), current)
-    return warehouse.editing(
-        tables.BRONZE_REVENUE, touched, lambda rows: identities.assign_movie_keys(rows, current)
+    return warehouse.patching(
+        tables.BRONZE_REVENUE,
+        touched,
+        lambda rows: identities.sift_stale_keys(rows, current),
+        lambda rows: identities.assign_movie_keys(rows, current),
     )
 
 

@@ -138,3 +138,11 @@ def test_streamed_files_are_registered_without_shuffling_keyed_rows(spark, wareh
         start_file_ingest(warehouse, uploads, "run").awaitTermination()
     assert moved["rows"] < ROWS / 10
     assert by_key(warehouse.read(BRONZE_REVENUE), "id", "source_movie_id") == KEYS
+
+
+@pytest.mark.parametrize("job", [registration.register_movies, maintenance.backfill_movie_keys])
+def test_only_rows_without_their_key_are_shuffled_to_get_it(spark, warehouse, job):
+    with shuffled(spark) as moved:
+        job(warehouse)
+    assert moved["rows"] < ROWS / 10
+    assert by_key(warehouse.read(BRONZE_REVENUE), "id", "source_movie_id") == KEYS
